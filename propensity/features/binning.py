@@ -8,26 +8,22 @@ number of jobs depends on the number of bins and not on the number of features.
 
 from __future__ import annotations
 
+import bisect
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from propensity.features.stage import Stage
 from propensity.functions.literals import double, quoted
 from propensity.functions.values import edges_below
-from propensity.operators.columns import (
-    MELTED_LABEL,
-    derive,
-    melt_numbers,
-    parse_numbers,
-    summarize,
-)
+from propensity.operators.columns import derive, parse_numbers, summarize
 from propensity.operators.distributions import estimate_cuts, tally_features
-from propensity.operators.ordering import Tally
+from propensity.operators.lookups import join_schema_sized
+from propensity.operators.ordering import replace_by_bands
 from propensity.runtime import local_table, stored
 
 # Gains closer than this are equal, and the lowest cut wins; a smaller gain is no gain.
@@ -67,8 +63,8 @@ class BinModel(Model, Stage):
 class EntropyBinner(Estimator, Stage):
     """Learns up to ``max_intervals`` bins per feature, besides the bin for missing values.
 
-    Every midpoint of neighbouring values is tried. With ``max_candidates``, only the midpoints at
-    that many estimated quantiles are, which avoids shuffling the distinct values.
+    Every midpoint of neighbouring values is tried. With ``max_candidates``, only that many estimated
+    quantiles are, so that what is shuffled does not grow with the number of distinct values.
     """
 
     features: Sequence[str]
@@ -79,51 +75,41 @@ class EntropyBinner(Estimator, Stage):
     def _fit(self, dataset: DataFrame) -> BinModel:
         if self.max_intervals < 2:
             raise ValueError(f"max_intervals must be at least 2, not {self.max_intervals}")
-        candidates = stored(
-            self._running_counts(dataset).selectExpr(
-                "feature", "(value + next_value) / 2 AS cut", "cum_rows", "cum_positives"
-            )
-        )
-        # A boundary is the (rows, positives) at or below a cut. Only a feature's last row has no cut.
+        if self.max_candidates is None:
+            return BinModel(self._greedy_cuts(dataset))
+        thresholds = estimate_cuts(dataset, self.features, self.max_candidates)
+        banded = replace_by_bands(parse_numbers(dataset, self.features), thresholds)
+        between_bands = self._greedy_cuts(banded).items()
+        return BinModel({n: [thresholds[n][int(cut)] for cut in cuts] for n, cuts in between_bands})
+
+    def _greedy_cuts(self, dataset: DataFrame) -> dict[str, list[float]]:
+        running = tally_features(dataset, self.features, self.label).running()
+        midpoint = "(value + next_value) / 2 AS cut"
+        candidates = stored(running.selectExpr("feature", midpoint, "cum_rows", "cum_positives"))
+        # Only a feature's last row has no cut, and its running counts are the feature's totals.
         boundaries = {
-            row.feature: [(0, 0), (row.cum_rows, row.cum_positives)]
+            row.feature: [_Boundary(0, 0), _Boundary(row.cum_rows, row.cum_positives)]
             for row in candidates.where("cut IS NULL").collect()
             if 0 < row.cum_positives < row.cum_rows
         }
         cuts: dict[str, list[float]] = {name: [] for name in self.features}
         for _ in range(self.max_intervals - 1):
-            if not boundaries:
-                break
-            splits = _best_splits(candidates, boundaries)
+            splits = _best_splits(candidates, boundaries) if boundaries else []
+            boundaries = {split.feature: boundaries[split.feature] for split in splits}
             for split in splits:
-                cuts[split.feature] = sorted([*cuts[split.feature], split.cut])
-            boundaries = {
-                split.feature: sorted([*boundaries[split.feature], (split.rows, split.positives)])
-                for split in splits
-            }
-        return BinModel(cuts)
-
-    def _running_counts(self, dataset: DataFrame) -> DataFrame:
-        if self.max_candidates is None:
-            return tally_features(dataset, self.features, self.label).running()
-        thresholds = stored(estimate_cuts(dataset, self.features, self.max_candidates))
-        cells = melt_numbers(dataset, self.features, self.label)
-        # Binary search for the number of thresholds below the value.
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(self.max_candidates.bit_length())))
-        band = f"""aggregate(array({steps}), 0, (below, step) ->
-                       IF(get(cuts, below + step - 1) < value, below + step, below))"""
-        bands = summarize(
-            derive(cells.join(F.broadcast(thresholds), "feature"), {"band": band}),
-            ["feature", "band"],
-            value="min(value)",
-            highest="max(value)",
-            row_count="count(*)",
-            positives=f"count_if({MELTED_LABEL} = 1)",
-        )
-        return derive(Tally(stored(bands), ["feature"]).running(), {"value": "highest"})
-
-
-def _best_splits(candidates: DataFrame, boundaries: dict[str, list[tuple[int, int]]]) -> list[Row]:
+                bisect.insort(cuts[split.feature], split.cut)
+                bisect.insort(boundaries[split.feature], _Boundary(split.rows, split.positives))
+        return cuts
+
+
+class _Boundary(NamedTuple):
+    """The counts at or below a cut."""
+
+    rows: int
+    positives: int
+
+
+def _best_splits(candidates: DataFrame, boundaries: dict[str, list[_Boundary]]) -> list[Row]:
     """The winning cut, with its running counts, of each feature that can still gain."""
     intervals = local_table(
         candidates.sparkSession,
@@ -131,20 +117,22 @@ def _best_splits(candidates: DataFrame, boundaries: dict[str, list[tuple[int, in
             (name, *start, *end, *points[-1])
             for name, points in boundaries.items()
             for start, end in itertools.pairwise(points)
-            if end[0] - start[0] >= points[-1][0] // SPLITTABLE_ONE_IN
+            if end.rows - start.rows >= points[-1].rows // SPLITTABLE_ONE_IN
         ],
         """feature string, start_rows long, start_positives long, end_rows long, end_positives long,
            total_rows long, total_positives long""",
     )
-    gain = f"{_impurity('start', 'end')} - {_impurity('start', 'cum')} - {_impurity('cum', 'end')}"
-    inside = candidates.join(F.broadcast(intervals), "feature").where(
+    intervals = derive(intervals, {"impurity": _impurity("start", "end")})
+    inside = join_schema_sized(candidates, intervals).where(
         "start_rows < cum_rows AND cum_rows < end_rows"
     )
-    splits = inside.selectExpr(*candidates.columns, f"{gain} AS gain")
+    gain = f"(impurity - {_impurity('start', 'cum')} - {_impurity('cum', 'end')}) / ln(2) AS gain"
+    splits = inside.selectExpr(*candidates.columns, gain)
     best = summarize(splits, ["feature"], best_gain="max(gain)")
     tolerance = double(GAIN_TOLERANCE)
-    ties = splits.join(F.broadcast(best), "feature").where(
-        f"best_gain > {tolerance} AND gain >= best_gain - {tolerance}"
+    # Without nvl, Spark infers a null check that computes every gain a second time.
+    ties = join_schema_sized(splits, best.where(f"best_gain > {tolerance}")).where(
+        f"nvl(gain, 0D) >= best_gain - {tolerance}"
     )
     # Running counts rise with the cut, so the three minima all come from the lowest tied cut.
     lowest = {"cut": "min(cut)", "rows": "min(cum_rows)", "positives": "min(cum_positives)"}
@@ -152,12 +140,9 @@ def _best_splits(candidates: DataFrame, boundaries: dict[str, list[tuple[int, in
 
 
 def _impurity(start: str, end: str) -> str:
-    """SQL for weight times entropy, in bits, of the rows between two running counts."""
+    """SQL for weight times entropy, in nats, of the rows between two running counts."""
     positives = f"({end}_positives - {start}_positives)"
     good = f"(0.5D * {positives} / total_positives)"
     bad = f"(0.5D * ({end}_rows - {start}_rows - {positives}) / (total_rows - total_positives))"
-
-    def x_log_x(weight: str) -> str:
-        return f"nvl({weight} * log2({weight}), 0D)"
-
-    return f"({x_log_x(f'({good} + {bad})')} - {x_log_x(good)} - {x_log_x(bad)})"
+    terms = (f"nvl({weight} * ln({weight} / ({good} + {bad})), 0D)" for weight in (good, bad))
+    return f"(-{' - '.join(terms)})"

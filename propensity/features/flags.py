@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
@@ -28,9 +28,12 @@ class MissingFlagModel(Model, Stage):
         """The feature behind each added column."""
         return {f"{feature}#Missing": feature for feature in self.features}
 
+    def columns(self, missing: Mapping[str, str]) -> dict[str, str]:
+        """SQL for the flags, given SQL for whether each feature is missing."""
+        return {flag: f"int({missing[feature]})" for flag, feature in self.flags.items()}
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        missing = each(dataset, self.features, is_missing)
-        return derive(dataset, {flag: f"int({missing[name]})" for flag, name in self.flags.items()})
+        return derive(dataset, self.columns(each(dataset, self.features, is_missing)))
 
 
 @dataclass(eq=False)
@@ -70,13 +73,15 @@ class SpecialValueFlagModel(Model, Stage):
             for value in values
         }
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        numbers = each(dataset, self.values, as_number)
-        flags = {
+    def columns(self, numbers: Mapping[str, str]) -> dict[str, str]:
+        """SQL for the flags, given SQL for each feature as a finite number."""
+        return {
             flag: f"int({numbers[feature]} <=> {double(value)})"
             for flag, (feature, value) in self.flags.items()
         }
-        return derive(dataset, flags)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return derive(dataset, self.columns(each(dataset, self.values, as_number)))
 
 
 @dataclass(eq=False)

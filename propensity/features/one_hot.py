@@ -16,7 +16,7 @@ from propensity.features.stage import Stage
 from propensity.functions.literals import quoted
 from propensity.functions.values import as_level
 from propensity.operators.columns import derive, each, melt, melt_levels, summarize, union_all
-from propensity.operators.lookups import Lookup, attach, row_bytes
+from propensity.operators.lookups import Lookup, attach, join_schema_sized, row_bytes
 from propensity.operators.ordering import ranked
 from propensity.runtime import local_table, stored
 
@@ -67,7 +67,7 @@ class OneHotModel(Model, Stage):
         on = {"feature": "feature", "level_value": "value"}
         slotted = attach(cells, Lookup(self.table, on, sum(self.table_bytes.values())))
         widths = local_table(dataset.sparkSession, self.widths.items(), "feature string, width int")
-        return slotted.join(F.broadcast(widths), "feature").selectExpr(
+        return join_schema_sized(slotted, widths).selectExpr(
             *map(quoted, keys), "feature", "value AS level_value", "slot", "width"
         )
 

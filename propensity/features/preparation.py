@@ -13,7 +13,8 @@ from propensity.features.flags import MissingFlagModel, SpecialValueFlagModel
 from propensity.features.risk import RiskEncoder, RiskModel
 from propensity.features.scaling import ScaleModel
 from propensity.features.stage import Stage
-from propensity.operators.columns import parse_numbers
+from propensity.functions.literals import quoted
+from propensity.operators.columns import derive, parse_numbers
 from propensity.operators.distributions import tally_features
 from propensity.operators.ordering import Tally
 from propensity.runtime import concurrently
@@ -50,10 +51,15 @@ class PreparationModel(Model, Stage):
         }
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows = parse_numbers(self.risk.transform(dataset), self.scale.features)
-        for stage in (self.missing, self.special, self.scale):
-            rows = stage.transform(rows)
-        return rows.drop(*(name for name in self.scale.features if name not in self.scale.units))
+        continuous = self.scale.features
+        numbers = {name: quoted(name) for name in continuous}
+        columns = {
+            **self.missing.columns({name: f"{sql} IS NULL" for name, sql in numbers.items()}),
+            **self.special.columns(numbers),
+            **self.scale.columns(numbers),
+        }
+        prepared = derive(parse_numbers(self.risk.transform(dataset), continuous), columns)
+        return prepared.drop(*(name for name in continuous if name not in self.scale.units))
 
 
 @dataclass(eq=False)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
@@ -65,12 +65,16 @@ class ScaleModel(Model, Stage):
         )
         return cls(scale.features, scale.centres, scale.units, fill.fills)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def columns(self, numbers: Mapping[str, str]) -> dict[str, str]:
+        """SQL for the scaled features, given SQL for each feature as a finite number."""
         scaled = {}
-        for name, number in each(dataset, self.features, as_number).items():
-            centred = f"nvl({number}, {double(self.fills.get(name))}) - {double(self.centres.get(name))}"
-            scaled[name] = f"({centred}) / {double(self.units.get(name))}"
-        return derive(dataset, scaled)
+        for name in self.features:
+            fill, centre, unit = (double(by.get(name)) for by in (self.fills, self.centres, self.units))
+            scaled[name] = f"(nvl({numbers[name]}, {fill}) - {centre}) / {unit}"
+        return scaled
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return derive(dataset, self.columns(each(dataset, self.features, as_number)))
 
 
 @dataclass(eq=False)

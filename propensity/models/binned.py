@@ -78,7 +78,7 @@ class BinnedSample:
     def __init__(self, sample: Sample, margins: int = 0):
         if not sample.features:
             raise ValueError("Trees need at least one feature")
-        found = dict(estimate_cuts(sample.rows, sample.features, BINS - 1).collect())
+        found = estimate_cuts(sample.rows, sample.features, BINS - 1)
         self._cuts = cuts = np.full((len(sample.features), BINS), np.inf)
         for row, name in zip(cuts, sample.features):
             row[: len(found.get(name, []))] = found.get(name, [])

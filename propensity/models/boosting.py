@@ -12,11 +12,12 @@ import numpy as np
 from propensity.models.binned import DRAW_RANGE, BinnedSample, Block, row_draws
 from propensity.models.growth import grow
 from propensity.models.learners import Learner, Scorer
-from propensity.models.samples import Sample
+from propensity.models.samples import HeldSample
 from propensity.models.trees import Tree, TreeScorer, add_up, sigmoid
 
 # Margins are written out after this many trees. In between, each pass replays the newer trees.
 _TREES_PER_UPDATE = 10
+_CELLS_PER_TASK = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -70,14 +71,14 @@ class BoostedTrees(Learner):
         )
 
     @classmethod
-    def fit_all(cls, learners: Sequence[BoostedTrees], sample: Sample) -> list[Scorer]:
+    def fit_all(cls, learners: Sequence[BoostedTrees], sample: HeldSample) -> list[Scorer]:
         """All learners advance in the same passes; those that differ only in length share trees."""
         lengths: dict[BoostedTrees, int] = {}
         for learner in learners:
             lengths[learner._shape()] = max(learner.rounds, lengths.get(learner._shape(), 0))
         chains: dict[BoostedTrees, list[Tree]] = {shape: [] for shape in lengths}
 
-        with BinnedSample(sample, margins=len(chains)) as binned:
+        with BinnedSample(sample.in_tasks_of(_CELLS_PER_TASK // len(chains)), margins=len(chains)) as binned:
             applied = 0
             for tree_no in range(max(lengths.values())):
                 if tree_no - applied == _TREES_PER_UPDATE:
@@ -120,7 +121,7 @@ def _derivatives(
 
 class _BoostingRule:
     def __init__(
-        self, settings: BoostedTrees, tree_no: int, chain_no: int, recent: list[Tree], sample: Sample
+        self, settings: BoostedTrees, tree_no: int, chain_no: int, recent: list[Tree], sample: HeldSample
     ):
         random = np.random.default_rng([settings.seed, tree_no])
         features = len(sample.features)

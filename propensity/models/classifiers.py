@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from propensity.functions.literals import quoted
 from propensity.models.learners import Learner, Scorer
-from propensity.models.samples import Sample
+from propensity.models.samples import HeldSample
 from propensity.runtime import concurrently
 
 
@@ -46,7 +46,7 @@ class SparkClassifier(Learner):
     estimator: ProbabilisticClassifier
 
     @classmethod
-    def fit_all(cls, learners: Sequence[SparkClassifier], sample: Sample) -> list[Scorer]:
+    def fit_all(cls, learners: Sequence[SparkClassifier], sample: HeldSample) -> list[Scorer]:
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         design = sample.rows.select(
             feature_vector(sample.features).alias("_features"),
@@ -61,7 +61,8 @@ class SparkClassifier(Learner):
                 estimator.rawPredictionCol: "_raw",
                 estimator.predictionCol: "_class",
             }
-            return ClassifierScorer(estimator.fit(design, columns), sample.features)
+            with sample.room_for_copy:
+                return ClassifierScorer(estimator.fit(design, columns), sample.features)
 
         jobs = [functools.partial(fit, learner.estimator) for learner in learners]
         return concurrently(design.sparkSession, jobs)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from propensity.functions.draws import key_fold
 from propensity.models.learners import Learner, fit_models
-from propensity.models.samples import Sample
+from propensity.models.samples import HeldSample, Sample
 from propensity.models.search import predictions
 from propensity.operators.columns import derive, union_all
 from propensity.operators.separation import ks_statistic
@@ -28,8 +28,8 @@ def out_of_fold_scores(
         raise ValueError(f"Out-of-fold scoring needs at least 2 folds, not {folds}")
     fold_of_row = key_fold(fold_key, folds)
 
-    def score_fold(held: Sample, fold: int) -> DataFrame:
-        others = held.with_rows(held.rows.where(f"{fold_of_row} != {fold}"))
+    def score_fold(held: HeldSample, fold: int) -> DataFrame:
+        others = held.where(f"{fold_of_row} != {fold}")
         own = held.with_rows(held.rows.where(f"{fold_of_row} = {fold}"))
         models = dict(enumerate(fit_models(learners, others)))
         return derive(predictions(models, own), {"fold": str(fold)})

@@ -13,7 +13,7 @@ import numpy as np
 from propensity.models.binned import DRAW_RANGE, BinnedSample, Block, row_draws
 from propensity.models.growth import grow
 from propensity.models.learners import Learner, Scorer
-from propensity.models.samples import ClassCounts, ClassWeights, Sample
+from propensity.models.samples import ClassCounts, ClassWeights, HeldSample
 from propensity.models.trees import TreeScorer
 
 _FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2, "all": int}
@@ -67,7 +67,7 @@ class RandomForest(Learner):
         )
 
     @classmethod
-    def fit_all(cls, learners: Sequence[RandomForest], sample: Sample) -> list[Scorer]:
+    def fit_all(cls, learners: Sequence[RandomForest], sample: HeldSample) -> list[Scorer]:
         """A tree's random choices depend only on the seed and its number.
 
         So a forest with fewer or shallower trees is a part of a larger one, and is not grown again.
@@ -116,7 +116,7 @@ def _bootstrap_counts(stream: int, block: Block) -> tuple[np.ndarray, np.ndarray
 class _ForestRule:
     min_gain = 0.0
 
-    def __init__(self, forest: RandomForest, tree_no: int, depth: int, sample: Sample):
+    def __init__(self, forest: RandomForest, tree_no: int, depth: int, sample: HeldSample):
         self._forest = forest
         self._random = np.random.default_rng([forest.seed, tree_no])
         self._features = len(sample.features)

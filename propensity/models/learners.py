@@ -12,7 +12,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
 from propensity.functions.literals import quoted
-from propensity.models.samples import Sample
+from propensity.models.samples import HeldSample, Sample
 from propensity.runtime import concurrently
 
 
@@ -36,8 +36,8 @@ class Learner(ABC):
 
     @classmethod
     @abstractmethod
-    def fit_all(cls, learners: Sequence[Any], sample: Sample) -> list[Scorer]:
-        """Fit several learners of this family on a held sample, sharing what work they can."""
+    def fit_all(cls, learners: Sequence[Any], sample: HeldSample) -> list[Scorer]:
+        """Fit several learners of this family, sharing what work they can."""
 
     def fit(self, sample: Sample) -> Scorer:
         with sample.held() as held:
@@ -55,8 +55,8 @@ def grid(family: type[Learner], **choices: Iterable[Any]) -> list[Learner]:
     return [family(**dict(zip(choices, point))) for point in itertools.product(*choices.values())]
 
 
-def fit_models(learners: Sequence[Learner], sample: Sample) -> list[Scorer]:
-    """Fit learners of any families on a held sample, the families side by side."""
+def fit_models(learners: Sequence[Learner], sample: HeldSample) -> list[Scorer]:
+    """Fit learners of any families, the families side by side."""
     families: dict[type[Learner], list[Learner]] = {}
     for learner in learners:
         families.setdefault(type(learner), []).append(learner)

@@ -14,11 +14,11 @@ from propensity.features.stage import Stage
 from propensity.functions.literals import double, quoted
 from propensity.models.classifiers import feature_vector
 from propensity.models.learners import Learner, Scorer
-from propensity.models.samples import Sample
+from propensity.models.samples import HeldSample
 from propensity.runtime import concurrently
 
-_TOLERANCE = 1e-9
 _MAX_ITERATIONS = 1000
+_CELLS_PER_TASK = 2_500_000
 
 
 @dataclass(eq=False)
@@ -58,13 +58,13 @@ class L1Logistic(Learner):
         self._require(c_value=self.c_value > 0)
 
     @classmethod
-    def fit_all(cls, learners: Sequence[L1Logistic], sample: Sample) -> list[Scorer]:
+    def fit_all(cls, learners: Sequence[L1Logistic], sample: HeldSample) -> list[Scorer]:
         counts = sample.counts
         if not (counts.has_both_classes and sample.features):
             return [LinearScorer(dict.fromkeys(sample.features, 0.0), 0.0) for _ in learners]
         weights = counts.balanced_weights
         total_weight = 2 * counts.positives * weights.positive
-        design = sample.rows.select(
+        design = sample.in_tasks_of(_CELLS_PER_TASK).rows.select(
             feature_vector(sample.features).alias("features"),
             F.col(quoted(sample.label)).alias("label"),
             F.expr(weights.sql(sample.label)).alias("weight"),
@@ -72,15 +72,16 @@ class L1Logistic(Learner):
 
         def fit(c_value: float) -> LinearScorer:
             # Spark minimises the weighted mean loss, so its penalty is ours over the total weight.
-            model = LogisticRegression(
+            estimator = LogisticRegression(
                 family="binomial",
                 weightCol="weight",
                 regParam=1 / (c_value * total_weight),
                 elasticNetParam=1.0,
                 standardization=False,
-                tol=_TOLERANCE,
                 maxIter=_MAX_ITERATIONS,
-            ).fit(design)
+            )
+            with sample.room_for_copy:
+                model = estimator.fit(design)
             coefficients = model.coefficients.toArray().tolist()
             # With balanced classes and no feature, any intercept but 0 is rounding error.
             intercept = model.intercept if any(coefficients) else 0.0

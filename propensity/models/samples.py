@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import dataclasses
 import math
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,9 @@ from propensity.operators.duplicates import distinct_features
 from propensity.runtime import cached
 
 # A fit makes dozens of passes, and a task with fewer cells than this costs more to start than run.
-_CELLS_PER_TASK = 500_000
+_MIN_CELLS_PER_TASK = 200_000
+# How much of the executors' memory concurrent fits may fill with their copies: 128 MB of doubles.
+_MAX_CELLS_PER_CORE = 16_000_000
 
 
 class ClassWeights(NamedTuple):
@@ -67,13 +69,9 @@ class Sample:
         """Take every column but the label and the keys as a feature."""
         return cls(rows, [name for name in rows.columns if name not in (label, *keys)], label, keys)
 
-    @cached_property
-    def counts(self) -> ClassCounts:
-        return ClassCounts.of(self.rows, self.label)
-
     def with_rows(self, rows: DataFrame) -> Sample:
         """Other rows in the same roles, such as the holdout that belongs to this sample."""
-        return dataclasses.replace(self, rows=rows)
+        return Sample(rows, self.features, self.label, self.keys)
 
     def without_duplicate_features(self) -> Sample:
         """Of features that are equal on every row, keep only the last."""
@@ -81,12 +79,36 @@ class Sample:
         return dataclasses.replace(self, features=features)
 
     @contextmanager
-    def held(self) -> Iterator[Sample]:
+    def held(self) -> Iterator[HeldSample]:
         """This sample, cached for repeated passes and spread over the cores it can keep busy."""
         rows = pick(self.rows, [*self.keys, *self.features, self.label])
+        counts = ClassCounts.of(rows, self.label)
+        cells = max(counts.rows * len(self.features), 1)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        useful = min(cores, math.ceil(self.counts.rows * len(self.features) / _CELLS_PER_TASK))
-        if rows.rdd.getNumPartitions() < 2 * useful:
-            rows = rows.repartition(useful, *map(quoted, self.keys))
+        tasks = math.ceil(cells / _MIN_CELLS_PER_TASK)
+        if min(tasks, rows.rdd.getNumPartitions()) <= cores:
+            rows = rows.repartition(min(tasks, cores), *map(quoted, self.keys))
+        copies = threading.Semaphore(max(cores * _MAX_CELLS_PER_CORE // cells, 1))
         with cached(rows):
-            yield self.with_rows(rows)
+            yield HeldSample(rows, self.features, self.label, self.keys, counts, copies)
+
+
+@dataclass(frozen=True)
+class HeldSample(Sample):
+    """A counted and cached sample.
+
+    A ``pyspark.ml`` fit caches a copy of its own. Holding ``room_for_copy`` during such a fit lets
+    many run side by side on a small sample, and makes them take turns on a large one.
+    """
+
+    counts: ClassCounts
+    room_for_copy: threading.Semaphore
+
+    def in_tasks_of(self, cells: int) -> HeldSample:
+        """With no more tasks than can each get ``cells``, for fits that make many light passes."""
+        tasks = max(math.ceil(self.counts.rows * len(self.features) / cells), 1)
+        return dataclasses.replace(self, rows=self.rows.coalesce(tasks))
+
+    def where(self, condition: str) -> HeldSample:
+        rows = self.rows.where(condition)
+        return dataclasses.replace(self, rows=rows, counts=ClassCounts.of(rows, self.label))

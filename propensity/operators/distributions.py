@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from propensity.functions.literals import double
 from propensity.operators.columns import MELTED_LABEL, derive, melt_numbers, summarize
+from propensity.operators.lookups import join_schema_sized
 from propensity.operators.ordering import Tally
 from propensity.runtime import local_table
 
@@ -31,7 +31,7 @@ def for_every_feature(
 ) -> DataFrame:
     """Complete a one-row-per-feature report: absent features get nulls, or 0 in ``zero``."""
     names = local_table(report.sparkSession, [(name,) for name in features], "feature string")
-    return names.join(F.broadcast(report), "feature", "left").fillna(0, list(zero))
+    return join_schema_sized(names, report, how="left").fillna(0, list(zero))
 
 
 def quantiles(tally: Tally, shares: Mapping[str, float]) -> DataFrame:
@@ -43,8 +43,8 @@ def quantiles(tally: Tally, shares: Mapping[str, float]) -> DataFrame:
         neighbours[f"_high_{name}"] = f"min(IF(cum_rows > ceil({position}), value, NULL))"
         part = f"({position} - floor({position}))"
         interpolated[name] = f"_low_{name} + {part} * (_high_{name} - _low_{name})"
-        is_near.append(f"(through_rows > floor({position}) AND before_rows <= ceil({position}))")
-    running = tally.running(slice_filter=" OR ".join(is_near))
+        is_near.append(f"cum_rows > floor({position}) AND cum_rows - row_count <= ceil({position})")
+    running = tally.running(detail=" OR ".join(is_near))
     found = summarize(running, tally.groups, total_rows="max(total_rows)", **neighbours)
     return derive(found, interpolated).drop("total_rows", *neighbours)
 
@@ -65,7 +65,7 @@ def moments(tally: Tally) -> DataFrame:
     mean = "least(max_value, greatest(min_value, value_sum / value_count))"
     totals = derive(totals, {"mean": mean})
     powers = {f"s{k}": f"sum(row_count * pow(value - mean, {k})) / value_count" for k in range(1, 5)}
-    sums = summarize(tally.table.join(F.broadcast(totals), "feature"), totals.columns, **powers)
+    sums = summarize(join_schema_sized(tally.table, totals), totals.columns, **powers)
     # s1 is the rounding error of the mean; these are the moments around the true mean.
     central = {
         "n": "CAST(value_count AS DOUBLE)",
@@ -85,7 +85,7 @@ def moments(tally: Tally) -> DataFrame:
 def numeric_summary(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per feature with its moments and exact quartiles, from one scan of ``rows``."""
     tally = tally_features(rows, features)
-    summary = moments(tally).join(F.broadcast(quantiles(tally, QUARTILES)), "feature")
+    summary = join_schema_sized(moments(tally), quantiles(tally, QUARTILES))
     return for_every_feature(summary, features, zero=["value_count"]).selectExpr(
         "feature",
         "value_count",
@@ -118,11 +118,12 @@ def estimate_quartiles(
     return for_every_feature(named.drop("estimates"), features, zero=["value_count"])
 
 
-def estimate_cuts(rows: DataFrame, features: Sequence[str], count: int) -> DataFrame:
-    """Per feature, up to ``count`` ascending ``cuts``: its minimum and evenly spaced quantiles."""
+def estimate_cuts(rows: DataFrame, features: Sequence[str], count: int) -> dict[str, list[float]]:
+    """Up to ``count`` ascending cuts per feature with values: its minimum and even quantiles."""
     shares = ", ".join(double(place / count) for place in range(count))
-    cuts = f"array_distinct(percentile_approx(value, array({shares}), {4 * count}))"
-    return summarize(melt_numbers(rows, features), ["feature"], cuts=cuts)
+    # Each cut is off by at most a twentieth of the distance to the next.
+    cuts = f"array_distinct(percentile_approx(value, array({shares}), {20 * count}))"
+    return dict(summarize(melt_numbers(rows, features), ["feature"], cuts=cuts).collect())
 
 
 def special_values(tally: Tally) -> DataFrame:
@@ -133,7 +134,7 @@ def special_values(tally: Tally) -> DataFrame:
     """
     totals = summarize(tally.table, ["feature"], total="sum(row_count)", level_count="count(*)")
     return (
-        tally.table.join(F.broadcast(totals), "feature")
+        join_schema_sized(tally.table, totals)
         .where(f"level_count > 1 AND row_count * {SPECIAL_ONE_IN} > total")
         .selectExpr(
             "feature",

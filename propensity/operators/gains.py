@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from propensity.functions.literals import double, quoted
 from propensity.functions.values import as_number, edges_below
-from propensity.operators.columns import derive, pick, summarize
+from propensity.operators.columns import derive, summarize
 from propensity.operators.lookups import Lookup, attach
 from propensity.operators.ordering import Tally
 from propensity.operators.separation import tally_scores, usable_scores
@@ -22,6 +22,10 @@ from propensity.operators.separation import tally_scores, usable_scores
 TOP_DECILE = 9
 
 _EDGE_POSITIONS = {f"edge_{k}": f"({k} * (total_rows - 1) DIV 10)" for k in range(1, 10)}
+_HOLDS_EDGE = " OR ".join(
+    f"cum_rows - row_count <= {position} AND {position} < cum_rows"
+    for position in _EDGE_POSITIONS.values()
+)
 
 
 def _finite_scores(rows: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
@@ -32,12 +36,8 @@ def _finite_scores(rows: DataFrame, groups: Sequence[str], score: str) -> DataFr
 def decile_edges(rows: DataFrame, groups: Sequence[str] = (), score: str = "score") -> Lookup:
     """The exact ``edge_1`` to ``edge_9`` of each group's finite scores."""
     tally = Tally.of(_finite_scores(rows, groups, score), groups)
-    holds_edge = " OR ".join(
-        f"(before_rows <= {position} AND {position} < through_rows)"
-        for position in _EDGE_POSITIONS.values()
-    )
     edges = {name: f"min(IF(cum_rows > {at}, value, NULL))" for name, at in _EDGE_POSITIONS.items()}
-    return Lookup.of(summarize(tally.running(slice_filter=holds_edge), groups, **edges), groups)
+    return Lookup.of(summarize(tally.running(detail=_HOLDS_EDGE), groups, **edges), groups)
 
 
 def estimate_decile_edges(
@@ -62,10 +62,18 @@ def gains_table(
     scored: DataFrame, groups: Sequence[str] = (), score: str = "score", label: str = "label"
 ) -> DataFrame:
     """Score range, ``total`` rows and ``goods`` (positives) of each group's non-empty deciles."""
-    running = tally_scores(scored, groups, score, label).running()
+    running = tally_scores(scored, groups, score, label).running(detail=_HOLDS_EDGE)
     # A score exceeds the edge at a position exactly when more rows than that lie below it.
     decile = edges_below("(cum_rows - row_count)", _EDGE_POSITIONS.values())
-    return _per_decile(derive(running, {"decile": decile}), groups, "row_count", "positives")
+    parts = running.selectExpr(
+        *map(quoted, groups),
+        f"{decile} AS decile",
+        "first_value AS min_score",
+        "value AS max_score",
+        "row_count AS total",
+        "positives AS goods",
+    )
+    return combine_gains(parts, groups)
 
 
 def gains_at_edges(
@@ -74,18 +82,8 @@ def gains_at_edges(
     """A gains table with exact counts between given edges, for the groups that have edges."""
     groups = list(edges.on)
     placed = with_deciles(usable_scores(scored, groups, score, label), edges, "value")
-    return _per_decile(placed, groups, "1", "int(is_positive)").where("decile IS NOT NULL")
-
-
-def _per_decile(placed: DataFrame, groups: Sequence[str], rows: str, positives: str) -> DataFrame:
-    return summarize(
-        placed,
-        [*groups, "decile"],
-        min_score="min(value)",
-        max_score="max(value)",
-        total=f"sum({rows})",
-        goods=f"sum({positives})",
-    )
+    single = {"min_score": "value", "max_score": "value", "total": "1", "goods": "int(is_positive)"}
+    return combine_gains(derive(placed, single), groups).where("decile IS NOT NULL")
 
 
 def combine_gains(parts: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType
 
 from propensity.functions.literals import quoted
 from propensity.runtime import BROADCAST_BYTES, stored
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
+
 _SMALLEST_HOT_SHARE = 0.001
 
 
@@ -32,11 +33,25 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, keys: Iterable[str]) -> Lookup:
         """Compute and measure a table whose key columns have the same names on both sides."""
-        table = stored(table)
+        return cls.measured(stored(table), keys)
+
+    @classmethod
+    def measured(cls, table: DataFrame, keys: Iterable[str]) -> Lookup:
+        """The same for a table that is already stored, and so is cheap to read twice."""
         size = table.selectExpr(f"sum({row_bytes(table)})").first()[0] or 0
         return cls(table, {key: quoted(key) for key in keys}, size)
 
 
+def join_schema_sized(
+    rows: DataFrame, table: DataFrame, on: str | list[str] = "feature", how: str = "inner"
+) -> DataFrame:
+    """Broadcast and join a table with a few rows per column of the data, such as each one's range.
+
+    Its size is bounded by a schema and does not depend on the number of rows.
+    """
+    return rows.join(F.broadcast(table), on, how)
+
+
 def row_bytes(table: DataFrame) -> str:
     """SQL for the memory that one row of a flat table takes in a hash join."""
     fixed = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)
@@ -66,36 +81,45 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return result
 
 
-def _left_join(rows: DataFrame, table: DataFrame, on: Mapping[str, str]) -> DataFrame:
-    condition = " AND ".join(f"({sql}) <=> {key}" for key, sql in on.items())
+def _left_join(
+    rows: DataFrame, table: DataFrame, on: Mapping[str, str], also: str = "true"
+) -> DataFrame:
+    condition = " AND ".join([also, *(f"({sql}) <=> {key}" for key, sql in on.items())])
     return rows.join(table, F.expr(condition), "left").drop(*on)
 
 
-def _salts(rows: DataFrame) -> int:
+def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hot_key_hashes(rows: DataFrame, on: Mapping[str, str]) -> list[int]:
     """Hashes of the keys that could fill half a shuffle partition: a thousand at the most."""
-    hashes = rows.selectExpr(f"xxhash64({', '.join(on.values())}) AS key_hash")
-    share = max(0.5 / _salts(rows), _SMALLEST_HOT_SHARE)
+    hashes = rows.selectExpr(f"{_key_hash(on.values())} AS key_hash")
+    share = max(0.5 / _shuffle_partitions(rows), _SMALLEST_HOT_SHARE)
     return hashes.stat.freqItems(["key_hash"], share).first()[0]
 
 
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: Mapping[str, str], hot_hashes: list[int]
 ) -> DataFrame:
-    def is_hot(keys: Iterable[str]) -> str:
-        listed = ", ".join(f"{value}L" for value in hot_hashes)
-        return f"xxhash64({', '.join(keys)}) IN ({listed})" if hot_hashes else "false"
-
-    # The salt is the row's input partition, which a retried task reproduces and rand() would not.
-    salts = _salts(rows)
-    salt = f"IF({is_hot(on.values())}, pmod(spark_partition_id(), {salts}), 0) AS _row_salt"
-    copies = f"explode(sequence(0, IF({is_hot(on)}, {salts - 1}, 0))) AS _salt"
+    """Send an ordinary key to one task, and deal a hot key's rows out over all the tasks."""
+    tasks = _shuffle_partitions(rows)
+    listed = ", ".join(["NULL", *(f"{value}L" for value in hot_hashes)])
+    row_key, table_key = _key_hash(on.values()), _key_hash(on)
+    # A retried task reproduces a row's input partition and ids, where it would not reproduce rand().
+    ids = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, LongType)]
+    salt = f"bigint(spark_partition_id()) + hash({', '.join(['0', *ids])})"
+    row_task = f"int(pmod(IF({row_key} IN ({listed}), {salt}, {row_key}), {tasks})) AS _row_task"
+    table_tasks = f"""explode(IF({table_key} IN ({listed}), sequence(0, {tasks - 1}),
+                                 array(int(pmod({table_key}, {tasks}))))) AS _task"""
     joined = _left_join(
-        rows.selectExpr("*", salt),
-        table.selectExpr("*", copies).hint("merge"),
-        {**on, "_salt": "_row_salt"},
+        rows.selectExpr("*", row_task).repartitionById(tasks, "_row_task"),
+        table.selectExpr("*", table_tasks).repartitionById(tasks, "_task").hint("merge"),
+        on,
+        also="_row_task = _task",
     )
-    return joined.drop("_row_salt")
+    return joined.drop("_row_task", "_task")
+
+
+def _key_hash(keys: Iterable[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"

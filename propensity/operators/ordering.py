@@ -9,7 +9,7 @@ The cuts are estimates, but they only decide where work is done: results are exa
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,8 +24,12 @@ from propensity.runtime import WINDOW_ROWS, stored
 
 # Count columns of a tally, and the suffix of the running columns made from each.
 _MEASURES = {"row_count": "rows", "positives": "positives"}
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 _SLICE_ROWS = 1_000_000
 _MAX_SLICES = 20_000
+# The finer a tally is sliced, the less of it has to be sorted.
+_MIN_TALLY_SLICES = 256
 
 
 @dataclass(frozen=True)
@@ -56,61 +60,83 @@ class Tally:
     def size(self) -> int:
         return self.table.count()
 
-    def running(self, descending: bool = False, slice_filter: str = "true") -> DataFrame:
+    def running(self, descending: bool = False, detail: str = "true") -> DataFrame:
         """The tally with running totals in value order.
 
-        Adds ``cum_rows`` and ``cum_positives`` (this value included), the group's ``total_rows``
-        and ``total_positives``, and ``next_value`` (null after the last).
+        Adds ``cum_rows`` and ``cum_positives`` (this row included), the group's ``total_rows`` and
+        ``total_positives``, and ``next_value`` (null after the last row).
 
-        ``slice_filter`` is a promise that the caller has no use for slices that fail it, which then
-        need not be sorted. It is SQL over a slice's ``before_*``, ``through_*`` and ``total_*``
-        counts, and may use the window ``whole_group``.
+        Most callers need single values only in a few places, such as around a quantile. A slice
+        for which the SQL condition ``detail`` does not hold is not sorted, and comes as one row
+        that spans ``first_value`` to ``value``. The condition sees that row, and may use
+        ``OVER whole_group``.
         """
-        spark = self.table.sparkSession
         direction = "DESC" if descending else "ASC"
-        if self.size > WINDOW_ROWS.get(spark):
-            return self._running_by_slice(direction, slice_filter)
-        so_far, whole = _so_far(self.groups, f"value {direction}"), _whole(self.groups)
-        columns = {"next_value": f"lead(value) OVER {_ordered(self.groups, f'value {direction}')}"}
-        for measure, name in _MEASURES.items():
-            columns[f"cum_{name}"] = f"sum({measure}) OVER {so_far}"
-            columns[f"total_{name}"] = f"sum({measure}) OVER {whole}"
-        return derive(self.table, columns)
+        order = f"value {direction}"
+        if self.size <= WINDOW_ROWS.get(self.table.sparkSession):
+            return _with_totals(derive(self.table, {"first_value": "value"}), self.groups, order)
 
-    def _running_by_slice(self, direction: str, slice_filter: str) -> DataFrame:
-        sliced = self._sliced()
-        offsets = self._slice_offsets(sliced, direction, slice_filter)
         within = [*self.groups, "_slice"]
-        wanted = attach(sliced, Lookup.of(offsets, within)).where("total_rows IS NOT NULL")
-        order = f"value {direction}"
-        columns = {"next_value": f"nvl(lead(value) OVER {_ordered(within, order)}, next_value)"}
-        for measure, name in _MEASURES.items():
-            columns[f"cum_{name}"] = f"before_{name} + sum({measure}) OVER {_so_far(within, order)}"
-        return derive(wanted, columns).drop("_slice", "before_rows", "before_positives")
+        first, last = ("max(value)", "min(value)") if descending else ("min(value)", "max(value)")
+        sums = {measure: f"sum({measure})" for measure in _MEASURES}
+        slices = summarize(self._sliced, within, first_value=first, value=last, **sums)
+        is_wanted = f"nvl({detail.replace('whole_group', _whole(self.groups))}, false)"
+        slices = stored(derive(_with_totals(slices, self.groups, order), {"_wanted": is_wanted}))
+        single_values = self._expand(slices.where("_wanted"), within, order)
+        return single_values.unionByName(slices.where("NOT _wanted").drop("_wanted")).drop("_slice")
 
+    @cached_property
     def _sliced(self) -> DataFrame:
-        """Number the slices. All groups share the cuts: a part of a small slice is small."""
-        slices = _slice_count(self.table.sparkSession, self.size)
+        """The tally with slice numbers. All groups share the cuts, as a part of a slice is small."""
+        slices = max(_slice_count(self.table.sparkSession, self.size), _MIN_TALLY_SLICES)
         shares = [place / slices for place in range(slices)]
-        cuts = sorted(set(self.table.approxQuantile("value", shares, 0.25 / slices)))
-        splits = [-math.inf, *cuts, math.inf]
-        numbered = Bucketizer(splits=splits, inputCol="value", outputCol="_slice")
-        return derive(numbered.transform(self.table), {"_slice": "CAST(_slice AS INT)"})
-
-    def _slice_offsets(self, sliced: DataFrame, direction: str, slice_filter: str) -> DataFrame:
-        first = "max(value)" if direction == "DESC" else "min(value)"
-        sums = {measure: f"sum({measure})" for measure in _MEASURES}
-        slices = summarize(sliced, [*self.groups, "_slice"], first_value=first, **sums)
-        order, whole = f"_slice {direction}", _whole(self.groups)
-        columns = {"next_value": f"lead(first_value) OVER {_ordered(self.groups, order)}"}
+        cuts = self.table.approxQuantile("value", shares, 0.5 / slices)
+        return replace_by_bands(derive(self.table, {"_slice": "value"}), {"_slice": cuts})
+
+    def _expand(self, slices: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+        """The single values of some slices, with running totals that go on from the slice before."""
+        offsets = slices.selectExpr(
+            *map(quoted, within),
+            "next_value",
+            *(f"cum_{name} - {measure} AS cum_{name}" for measure, name in _MEASURES.items()),
+            *(f"total_{name}" for name in _MEASURES.values()),
+        )
+        columns = {
+            "first_value": "value",
+            "next_value": f"nvl(lead(value) OVER {_ordered(within, order)}, next_value)",
+        }
         for measure, name in _MEASURES.items():
-            through = f"sum({measure}) OVER {_so_far(self.groups, order)}"
-            columns[f"through_{name}"] = through
-            columns[f"before_{name}"] = f"{through} - {measure}"
-            columns[f"total_{name}"] = f"sum({measure}) OVER {whole}"
-        is_wanted = slice_filter.replace("whole_group", whole)
-        wanted = derive(derive(slices, columns), {"_wanted": is_wanted}).where("_wanted")
-        return wanted.drop("_wanted", "first_value", "through_rows", "through_positives", *sums)
+            columns[f"cum_{name}"] = f"cum_{name} + sum({measure}) OVER {_so_far(within, order)}"
+        values = attach(self._sliced, Lookup.measured(offsets, within))
+        return derive(values.where("total_rows IS NOT NULL"), columns)
+
+
+def _with_totals(counts: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+    columns = {"next_value": f"lead(first_value) OVER {_ordered(groups, order)}"}
+    for measure, name in _MEASURES.items():
+        columns[f"cum_{name}"] = f"sum({measure}) OVER {_so_far(groups, order)}"
+        # Ordered like the others, so that Spark computes all the columns in one window operator.
+        columns[f"total_{name}"] = f"sum({measure}) OVER {_ordered(groups, order, _ALL_ROWS)}"
+    return derive(counts, columns)
+
+
+def replace_by_bands(rows: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Replace each named number by how many of its distinct cuts lie strictly below it.
+
+    Every name needs at least one cut. This is a binary search, for hundreds or thousands of them.
+    """
+    if not cuts:
+        return rows
+    inputs = {f"_number_{place}": quoted(name) for place, name in enumerate(cuts)}
+    outputs = {name: f"_band_{place}" for place, name in enumerate(cuts)}
+    splits = [
+        sorted({-math.inf, *(math.nextafter(cut, math.inf) for cut in own), math.inf})
+        for own in cuts.values()
+    ]
+    bands = Bucketizer(splitsArray=splits, inputCols=list(inputs), outputCols=list(outputs.values()))
+    banded = bands.transform(derive(rows, inputs))
+    numbered = derive(banded, {name: f"int({output})" for name, output in outputs.items()})
+    return numbered.drop(*inputs, *outputs.values())
 
 
 def ranked(
@@ -159,9 +185,9 @@ def _whole(groups: Sequence[str]) -> str:
     return f"({_partition(groups)})"
 
 
-def _ordered(groups: Sequence[str], order: str) -> str:
-    return f"({_partition(groups)} ORDER BY {order})"
+def _ordered(groups: Sequence[str], order: str, frame: str = "") -> str:
+    return f"({_partition(groups)} ORDER BY {order} {frame})"
 
 
 def _so_far(groups: Sequence[str], order: str) -> str:
-    return f"({_partition(groups)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    return _ordered(groups, order, "ROWS UNBOUNDED PRECEDING")

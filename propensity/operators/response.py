@@ -6,7 +6,6 @@ import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from propensity.functions.literals import quoted
 from propensity.functions.values import as_level
@@ -20,8 +19,9 @@ from propensity.operators.columns import (
     summarize,
 )
 from propensity.operators.distributions import for_every_feature, tally_features
+from propensity.operators.lookups import join_schema_sized
 from propensity.operators.ordering import Tally
-from propensity.operators.separation import LEAD, ks_of_tally
+from propensity.operators.separation import ks_both_ways, ks_of_tally
 from propensity.runtime import local_table, spread, stored
 
 
@@ -47,7 +47,7 @@ def binned_response(
     ranges = summarize(cells, ["feature"], low="min(value)", high="max(value)")
     place = f"floor(({bins} * (value - low)) / (high - low))"
     bin_no = f"IF(high = low, 1, 1 + int(least({place}, {bins - 1})))"
-    placed = derive(cells.join(F.broadcast(ranges), "feature"), {"bin_no": bin_no})
+    placed = derive(join_schema_sized(cells, ranges), {"bin_no": bin_no})
     counts = response_counts(placed, ["feature", "bin_no", "low", "high"], MELTED_LABEL)
     left_edge = f"IF(bin_no = 1, low, low + (bin_no - 1) * (high - low) / {bins}) AS left_edge"
     return with_rate(counts.selectExpr("feature", "bin_no", left_edge, "row_count", "positives"))
@@ -76,15 +76,8 @@ def monotonicity(rows: DataFrame, features: Sequence[str], label: str, bins: int
 
 def feature_ks(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """KS of each feature used as a score: ``ks_high`` as it is, ``ks_low`` negated."""
-    # Walking up, the lead of the low values is the negation of the lead of the values above them.
-    report = summarize(
-        tally_features(rows, features, label).running(),
-        ["feature"],
-        value_count="max(total_rows)",
-        positives="max(total_positives)",
-        ks_high=f"100 * abs(min({LEAD}))",
-        ks_low=f"100 * max({LEAD})",
-    )
+    report = ks_both_ways(tally_features(rows, features, label))
+    report = report.withColumnRenamed("row_count", "value_count")
     return for_every_feature(report, features, zero=["value_count", "positives"])
 
 

@@ -19,22 +19,21 @@ from propensity.operators.lookups import Lookup, attach
 from propensity.operators.ordering import Tally
 
 
-def lead(positives: str, negatives: str) -> str:
-    """SQL for the positives' share minus the negatives' share, over a tally's running totals."""
-    return (
-        f"(try_divide({positives}, total_positives)"
-        f" - try_divide({negatives}, total_rows - total_positives))"
-    )
+def _share(count: str, total: str) -> str:
+    return f"try_divide({count}, {total})"
 
 
-LEAD = lead("cum_positives", "cum_rows - cum_positives")
+_POSITIVE_SHARE = _share("cum_positives", "total_positives")
+_NEGATIVE_SHARE = _share("cum_rows - cum_positives", "total_rows - total_positives")
+_LEAD = f"({_POSITIVE_SHARE} - {_NEGATIVE_SHARE})"
 
-# The lead inside a slice is at most what it would be if all its positives came first. A slice
-# matters only if that reaches the best lead seen at any slice's end, give or take rounding.
-_MAY_HOLD_PEAK = f"""nvl(
-    {lead("through_positives", "before_rows - before_positives")} + 1e-12 >=
-    max({lead("through_positives", "through_rows - through_positives")}) OVER whole_group,
-    before_rows = 0)"""
+# Inside a slice the lead is at most what it would be if all the slice's positives came first, and at
+# least what it would be if they came last. Only a slice that could beat the best end of any slice,
+# give or take rounding, has to be sorted.
+_MAY_HOLD_PEAK = f"""{_LEAD} + {_share("row_count - positives", "total_rows - total_positives")}
+    >= max({_LEAD}) OVER whole_group - 1e-12"""
+_MAY_HOLD_TROUGH = f"""{_LEAD} - {_share("positives", "total_positives")}
+    <= min({_LEAD}) OVER whole_group + 1e-12"""
 
 
 def usable_scores(scored: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
@@ -55,11 +54,24 @@ def tally_scores(scored: DataFrame, groups: Sequence[str], score: str, label: st
 def ks_of_tally(tally: Tally) -> DataFrame:
     """``row_count``, ``positives`` and exact ``ks`` for each group of a tally."""
     return summarize(
-        tally.running(descending=True, slice_filter=_MAY_HOLD_PEAK),
+        tally.running(descending=True, detail=_MAY_HOLD_PEAK),
+        tally.groups,
+        row_count="max(total_rows)",
+        positives="max(total_positives)",
+        ks=f"100 * max({_LEAD})",
+    )
+
+
+def ks_both_ways(tally: Tally) -> DataFrame:
+    """Like ``ks_of_tally``, with ``ks_high`` for the values and ``ks_low`` for their negations."""
+    # The lead of the values below a threshold is the negated lead of those above it.
+    return summarize(
+        tally.running(descending=True, detail=f"{_MAY_HOLD_PEAK} OR {_MAY_HOLD_TROUGH}"),
         tally.groups,
         row_count="max(total_rows)",
         positives="max(total_positives)",
-        ks=f"100 * max({LEAD})",
+        ks_high=f"100 * max({_LEAD})",
+        ks_low=f"100 * abs(min({_LEAD}))",
     )
 
 
@@ -77,19 +89,20 @@ def ks_curve(
 
     ``is_peak`` marks each group's best cutoff, the highest one if several are equally good.
     """
-    curve = tally_scores(scored, groups, score, label).running(descending=True)
+    tally = tally_scores(scored, groups, score, label)
     # Cross-multiplied in integers, because doubles cannot tell a tie from a near tie.
     exact_lead = """CAST(cum_positives AS DECIMAL(18)) * CAST(total_rows AS DECIMAL(18))
                     - CAST(cum_rows AS DECIMAL(18)) * CAST(total_positives AS DECIMAL(18))"""
-    rises = curve.where("positives > 0 AND total_positives < total_rows")
+    near_peaks = tally.running(descending=True, detail=_MAY_HOLD_PEAK)
+    rises = near_peaks.where("positives > 0 AND total_positives < total_rows")
     peaks = summarize(rises, groups, peak=f"max(struct({exact_lead}, value)).value")
-    return attach(curve, Lookup.of(peaks, groups)).selectExpr(
+    return attach(tally.running(descending=True), Lookup.of(peaks, groups)).selectExpr(
         *map(quoted, groups),
         "value AS score",
         "cum_positives",
         "cum_rows - cum_positives AS cum_negatives",
-        "try_divide(cum_positives, total_positives) AS positive_share",
-        "try_divide(cum_rows - cum_positives, total_rows - total_positives) AS negative_share",
+        f"{_POSITIVE_SHARE} AS positive_share",
+        f"{_NEGATIVE_SHARE} AS negative_share",
         "value <=> peak AS is_peak",
     )
 

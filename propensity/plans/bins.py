@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from propensity.features.binning import BinModel, EntropyBinner
 from propensity.functions.literals import quoted
 from propensity.operators.columns import MELTED_LABEL, derive, melt, summarize
+from propensity.operators.lookups import join_schema_sized
 from propensity.plans.tables import KEY, LABEL, MEASURES, Tables
 from propensity.runtime import local_table
 from propensity.sources.campaigns import CAMPAIGN
@@ -25,7 +25,7 @@ def _per_bin(model: BinModel, rows: DataFrame, carry: list[str], **measures: str
     cells = melt(model.transform(labelled), bins, "int", [MELTED_LABEL, *carry])
     totals = summarize(cells.withColumnRenamed("value", "bin_no"), ["feature", "bin_no"], **measures)
     bounds = _bin_bounds(rows.sparkSession, model)
-    return bounds.join(F.broadcast(totals), ["feature", "bin_no"], "left")
+    return join_schema_sized(bounds, totals, ["feature", "bin_no"], "left")
 
 
 def entropy_bins(spark: SparkSession, data_dir: str, feature: str = "utilization") -> DataFrame:
@@ -37,7 +37,7 @@ def entropy_bins(spark: SparkSession, data_dir: str, feature: str = "utilization
     model = EntropyBinner([feature], LABEL).fit(tables.earlier)
     binned = model.transform(tables.later).selectExpr(KEY, f"{quoted(feature)} AS bin_no")
     top_merged_bin = len(model.with_top_merged().cuts[feature]) + 1
-    return binned.join(F.broadcast(_bin_bounds(spark, model)), "bin_no").selectExpr(
+    return join_schema_sized(binned, _bin_bounds(spark, model), "bin_no").selectExpr(
         KEY, "bin_no", "lower_cut", "upper_cut", f"least(bin_no, {top_merged_bin}) AS merged_bin_no"
     )
 
@@ -65,7 +65,7 @@ def entropy_bin_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.fillna(0, ["dev_rows", "val_rows"])
 
 
-def approx_entropy_bins(spark: SparkSession, data_dir: str, candidates: int = 255) -> DataFrame:
+def approx_entropy_bins(spark: SparkSession, data_dir: str, candidates: int = 100) -> DataFrame:
     """Learn entropy bins from a limited set of thresholds, for columns with very many values.
 
     Returns every bin with its bounds and its exact response in the earlier campaign.

@@ -58,10 +58,10 @@ def one_hot_matched(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tables = Tables(spark, data_dir)
     model = OneHotEncoder(MATCHED_FEATURES).fit_shared(tables.earlier, tables.later)
-    rows = stack(dict(zip(tables.campaigns, match_columns(tables.earlier, tables.later))), CAMPAIGN)
     folder = output_folder(spark, "one_hot_matched", output_dir)
-    model.transform(spread(rows)).write.partitionBy(CAMPAIGN).parquet(f"{folder}/encoded")
-    return model.describe(rows, CAMPAIGN_KEYS)
+    for name, rows in zip(tables.campaigns, match_columns(tables.earlier, tables.later)):
+        model.transform(spread(rows)).write.parquet(f"{folder}/encoded/{CAMPAIGN}={name}")
+    return model.describe(tables.stacked, CAMPAIGN_KEYS)
 
 
 def route_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from propensity.operators.columns import derive, parse_numbers, pick, stack, summarize
+from propensity.operators.lookups import join_schema_sized
 from propensity.operators.profiling import unparsed_values
 from propensity.plans.tables import CAMPAIGN_KEYS, KEY, Tables
 from propensity.runtime import local_table, output_folder
@@ -66,6 +66,6 @@ def catalog_validation(
         ],
         "campaign string, feature string, catalog_rows long, in_table boolean, is_continuous boolean",
     )
-    report = names.join(F.broadcast(counts), [CAMPAIGN, "feature"], "left")
+    report = join_schema_sized(names, counts, [CAMPAIGN, "feature"], "left")
     checked = "IF(in_table AND is_continuous, nvl(unparsed_count, 0), NULL)"
     return derive(report, {"unparsed_count": checked})

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from propensity.features.components import WhitenedPca
 from propensity.features.flags import MissingFlagger, SpecialValueFlagger
@@ -11,6 +10,7 @@ from propensity.features.preparation import Preparation
 from propensity.features.scaling import MedianImputer, RangeScaler, Standardizer
 from propensity.functions.literals import quoted
 from propensity.operators.columns import melt, pick, separate_label, stack, summarize
+from propensity.operators.lookups import join_schema_sized
 from propensity.operators.sampling import SAMPLE
 from propensity.plans.tables import CAMPAIGN_KEYS, KEY, LABEL, MEASURES, SPEND, Tables
 from propensity.runtime import local_table, output_folder
@@ -26,7 +26,7 @@ def _long_form(wide: DataFrame, keys: list[str], legend: dict[str, tuple], schem
     cells = melt(wide, {name: quoted(name) for name in legend}, "double", keys)
     records = [(name, *fields) for name, fields in legend.items()]
     described = local_table(wide.sparkSession, records, f"_column string, {schema}")
-    joined = cells.withColumnRenamed("feature", "_column").join(F.broadcast(described), "_column")
+    joined = join_schema_sized(cells.withColumnRenamed("feature", "_column"), described, "_column")
     return joined.select(*keys, *described.columns[1:], "value")
 
 
@@ -148,4 +148,4 @@ def drop_duplicate_columns(
     counts = summarize(cells, [SAMPLE, "feature"], row_count="count(*)", nonzero_count="count_if(value)")
     places = [(sample, name, place) for sample in samples for place, name in enumerate(kept)]
     report = local_table(spark, places, f"{SAMPLE} string, feature string, feature_no int")
-    return report.join(F.broadcast(counts), [SAMPLE, "feature"], "left").fillna(0)
+    return join_schema_sized(report, counts, [SAMPLE, "feature"], "left").fillna(0)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from propensity.functions.literals import quoted
 from propensity.operators.columns import melt, response_counts
+from propensity.operators.lookups import join_schema_sized
 from propensity.operators.scores import score_matrix
 from propensity.plans.tables import KEY, LABEL, Tables
 from propensity.runtime import local_table, output_folder
@@ -35,7 +35,7 @@ def prediction_matrix_export(
         [(name, int(name), column_no) for column_no, name in enumerate(models)],
         "feature string, model_id long, column_no int",
     )
-    described = cells.join(F.broadcast(header), "feature")
+    described = join_schema_sized(cells, header)
     return described.selectExpr(KEY, "model_id", "column_no", "value AS score")
 
 

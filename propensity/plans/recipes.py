@@ -43,7 +43,7 @@ def baseline_recipe(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tables = Tables(spark, data_dir)
     dev = tables.dev.without_duplicate_features()
-    min_leaf = _baseline_min_leaf(dev.counts.rows)
+    min_leaf = _baseline_min_leaf(dev.rows.count())
     linear = grid(L1Logistic, c_value=BASELINE_C_VALUES)
     forests = grid(RandomForest, depth=BASELINE_DEPTHS, trees=[BASELINE_TREES], min_leaf=[min_leaf])
     fits = compare([*linear, *forests], dev, tables.val)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from propensity.features.risk import CombinedRiskEncoder
 from propensity.operators import sampling
-from propensity.operators.columns import pick, separate_label, summarize
+from propensity.operators.columns import pick, response_counts, separate_label, summarize
+from propensity.operators.ordering import Tally
 from propensity.operators.sampling import SAMPLE
-from propensity.operators.separation import ks_statistic
+from propensity.operators.separation import ks_of_tally
 from propensity.plans.tables import CAMPAIGN_KEYS, KEY, LABEL, Tables
-from propensity.runtime import output_folder
+from propensity.runtime import output_folder, stored
 from propensity.sources.parquet_files import write_table
 
 
@@ -58,13 +59,14 @@ def holdout_risk_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     features = ["segment", "channel"]
     rows = pick(Tables(spark, data_dir).earlier, [KEY, *features, LABEL])
     split = sampling.holdout_split(rows, [KEY])
-    encoder = CombinedRiskEncoder(features, LABEL, "score").fit(split.where(f"{SAMPLE} = 'dev'"))
-    scored = encoder.transform(split)
+    encoder = CombinedRiskEncoder(features, LABEL, "value").fit(split.where(f"{SAMPLE} = 'dev'"))
+    counts = stored(response_counts(encoder.transform(split), [SAMPLE, "value"], LABEL))
     sizes = summarize(
-        scored,
+        counts,
         [SAMPLE],
-        row_count="count(*)",
-        positives=f"count_if({LABEL} = 1)",
-        unscored="count_if(score IS NULL)",
+        row_count="sum(row_count)",
+        positives="sum(positives)",
+        unscored="sum(IF(value IS NULL, row_count, 0))",
     )
-    return sizes.join(ks_statistic(scored, [SAMPLE], label=LABEL).select(SAMPLE, "ks"), SAMPLE, "left")
+    separation = ks_of_tally(Tally(counts.where("value IS NOT NULL"), [SAMPLE]))
+    return sizes.join(separation.select(SAMPLE, "ks"), SAMPLE, "left")

@@ -43,7 +43,7 @@ class ScoreStore:
         current = derive(latest_scores(candidates, _KEYS), {"bucket": _BUCKET})
         with self._store.batch(batch_id) as batch:
             writes = [
-                lambda: batch.replace_partitions("scores", current.hint("rebalance", "bucket"), "bucket"),
+                lambda: batch.replace_partitions("scores", current, "bucket"),
                 lambda: batch.append("quarantine", rejected),
             ]
             concurrently(self._store.spark, writes)

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from tests.support import TABLES
 
-_ALWAYS_FILLED = {"row_id", "response_application", "model_id", "family", "scored_at"}
+ALWAYS_FILLED = {"row_id", "response_application", "model_id", "family", "scored_at"}
 
 _ODD_VALUES = {
     pa.string(): [None, "", " ", "nan", "NULL", "-9999", " 42 ", "+7.", ".5e1", "-0", "1e999", "1d"]
@@ -44,7 +44,7 @@ def write_awkward_tables(source: Path, target: Path) -> None:
 
 def _spoil(record: dict, schema: pa.Schema, chance: random.Random) -> None:
     for field in schema:
-        if field.name in _ALWAYS_FILLED or chance.random() > 0.05:
+        if field.name in ALWAYS_FILLED or chance.random() > 0.05:
             continue
         odd = ["a", "B ", "C"] if field.name == "campaign" else _ODD_VALUES.get(field.type, [None])
         record[field.name] = chance.choice(odd)

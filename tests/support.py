@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -51,11 +53,38 @@ def read_pandas(folder: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{table}.parquet")
 
 
+def read_report(folder: Path | str) -> pd.DataFrame:
+    """The CSV files of a folder, as a reader outside Spark sees them."""
+    options = {"keep_default_na": False, "na_values": [""], "float_precision": "round_trip"}
+    parts = [pd.read_csv(file, **options) for file in sorted(Path(folder).glob("*.csv"))]
+    return pd.concat([part for part in parts if len(part)], ignore_index=True)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def stop_here(*_: object) -> None:
+    """Stands in for a step during which the job is killed."""
+    raise InterruptedError
+
+
+def planted_sample(size: int, seed: int) -> pd.DataFrame:
+    """Model input with few distinct values, in which only two features drive the label."""
+    chance = np.random.default_rng(seed)
+    strong, weak, noise = chance.integers(0, 10, (3, size))
+    labels = chance.logistic(size=size) < 0.5 * strong - 0.3 * weak - 2.5
+    columns = {"strong": strong, "weak": weak * 0.1, "noise": noise, "constant": 0.7}
+    return pd.DataFrame({"id": np.arange(size) - size // 2, **columns, "y": labels.astype("int32")})
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
