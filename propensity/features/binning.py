@@ -24,7 +24,7 @@ from propensity.operators.columns import derive, parse_numbers, summarize
 from propensity.operators.distributions import estimate_cuts, tally_features
 from propensity.operators.lookups import join_schema_sized
 from propensity.operators.ordering import replace_by_bands
-from propensity.runtime import local_table, stored
+from propensity.runtime import local_table, stored_briefly
 
 # Gains closer than this are equal, and the lowest cut wins; a smaller gain is no gain.
 GAIN_TOLERANCE = 1e-12
@@ -76,16 +76,19 @@ class EntropyBinner(Estimator, Stage):
         if self.max_intervals < 2:
             raise ValueError(f"max_intervals must be at least 2, not {self.max_intervals}")
         if self.max_candidates is None:
-            return BinModel(self._greedy_cuts(dataset))
+            return BinModel(self._midpoint_cuts(dataset))
         thresholds = estimate_cuts(dataset, self.features, self.max_candidates)
         banded = replace_by_bands(parse_numbers(dataset, self.features), thresholds)
-        between_bands = self._greedy_cuts(banded).items()
+        between_bands = self._midpoint_cuts(banded).items()
         return BinModel({n: [thresholds[n][int(cut)] for cut in cuts] for n, cuts in between_bands})
 
-    def _greedy_cuts(self, dataset: DataFrame) -> dict[str, list[float]]:
+    def _midpoint_cuts(self, dataset: DataFrame) -> dict[str, list[float]]:
         running = tally_features(dataset, self.features, self.label).running()
         midpoint = "(value + next_value) / 2 AS cut"
-        candidates = stored(running.selectExpr("feature", midpoint, "cum_rows", "cum_positives"))
+        with stored_briefly(running.selectExpr("feature", midpoint, "cum_rows", "cum_positives")) as rows:
+            return self._greedy_cuts(rows)
+
+    def _greedy_cuts(self, candidates: DataFrame) -> dict[str, list[float]]:
         # Only a feature's last row has no cut, and its running counts are the feature's totals.
         boundaries = {
             row.feature: [_Boundary(0, 0), _Boundary(row.cum_rows, row.cum_positives)]

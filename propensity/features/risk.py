@@ -35,7 +35,7 @@ class RiskModel(Model, Stage):
 
     table: DataFrame
     table_bytes: dict[str, int]
-    prior: float | None
+    prior: float
     smoothing: float
     fill_unseen: bool
 
@@ -67,7 +67,7 @@ class RiskEncoder(Estimator, Stage):
         table = stored(level_counts(dataset, self.features, self.label))
         totals = _totals(table, ["feature"]).collect()
         sizes = dict.fromkeys(self.features, 0) | {row.feature: row.size for row in totals}
-        prior, positives = (totals[0].prior, totals[0].positives) if totals else (None, 0)
+        prior, positives = (totals[0].prior, totals[0].positives) if totals else (0.0, 0)
         smoothing = positives if self.smoothing == BY_POSITIVES else self.smoothing
         return RiskModel(table, sizes, prior, smoothing, self.fill_unseen)
 
@@ -80,7 +80,7 @@ class CombinedRiskModel(Model, Stage):
     table_bytes: int
     features: list[str]
     output: str
-    prior: float | None
+    prior: float
     smoothing: float
     drop_inputs: bool
 
@@ -108,7 +108,7 @@ class CombinedRiskEncoder(Estimator, Stage):
         _check_smoothing(self.smoothing)
         levels = _numbered_levels(dataset, self.features)
         table = stored(response_counts(derive(dataset, levels), levels, self.label))
-        total = _totals(table, []).fillna(0, ["size", "positives"]).first()
+        total = _totals(table, []).fillna(0).first()
         smoothing = total.positives if self.smoothing == BY_POSITIVES else self.smoothing
         return CombinedRiskModel(
             table=table,
@@ -175,8 +175,8 @@ def _totals(table: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def _rate(prior: float | None, smoothing: float) -> str:
-    return f"(positives + {double(smoothing * (prior or 0))}) / (row_count + {double(smoothing)})"
+def _rate(prior: float, smoothing: float) -> str:
+    return f"(positives + {double(smoothing * prior)}) / (row_count + {double(smoothing)})"
 
 
 def _check_smoothing(smoothing: float | str) -> None:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import dataclasses
+import inspect
 import json
 import typing
+import uuid
 
 from pyspark.ml.param import Params
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from propensity import files
 
@@ -30,28 +33,37 @@ class Stage(Params, MLWritable, MLReadable):
         return _StageReader(cls)
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a stage has been saved at ``path``. A save that was cut short does not count."""
+    return files.exists(spark, f"{path}/{_METADATA}")
+
+
+def _class_name(kind: type) -> str:
+    return f"{kind.__module__}.{kind.__name__}"
+
+
 class _StageWriter(MLWriter):
     def __init__(self, stage: Stage):
         super().__init__()
         self._stage = stage
 
     def saveImpl(self, path: str) -> None:
+        metadata = self._describe(self._stage, path)
+        files.publish_text(self.sparkSession, f"{path}/{_METADATA}", json.dumps(metadata))
+
+    def _describe(self, stage: Stage, path: str) -> dict:
+        """Write the stage's tables, and return everything else together with their names."""
         state = {}
-        for field in dataclasses.fields(self._stage):
-            value = getattr(self._stage, field.name)
+        for field in dataclasses.fields(stage):
+            value = getattr(stage, field.name)
             if isinstance(value, DataFrame):
-                value.write.parquet(f"{path}/{field.name}")
+                folder = f"{field.name}-{uuid.uuid4().hex}"
+                value.write.parquet(f"{path}/{folder}")
+                value = {"folder": folder, "schema": value.schema.jsonValue()}
             elif isinstance(value, Stage):
-                value.write().session(self.sparkSession).save(f"{path}/{field.name}")
-            else:
-                state[field.name] = value
-        kind = type(self._stage)
-        metadata = {
-            "class": f"{kind.__module__}.{kind.__name__}",
-            "uid": self._stage.uid,
-            "state": state,
-        }
-        files.publish_text(self.sparkSession, f"{path}/{_METADATA}", json.dumps(metadata))
+                value = self._describe(value, path)
+            state[field.name] = value
+        return {"class": _class_name(type(stage)), "uid": stage.uid, "state": state}
 
 
 class _StageReader(MLReader):
@@ -60,14 +72,18 @@ class _StageReader(MLReader):
         self._kind = kind
 
     def load(self, path: str) -> Stage:
-        spark = self.sparkSession
-        metadata = json.loads(files.read_text(spark, f"{path}/{_METADATA}"))
-        if metadata["class"] != f"{self._kind.__module__}.{self._kind.__name__}":
-            raise TypeError(f"{path} holds a {metadata['class']}, not a {self._kind.__name__}")
-        state, types = metadata["state"], typing.get_type_hints(self._kind)
-        for name in (field.name for field in dataclasses.fields(self._kind)):
+        metadata = json.loads(files.read_text(self.sparkSession, f"{path}/{_METADATA}"))
+        return self._restore(self._kind, metadata, path)
+
+    def _restore(self, kind: type[Stage], metadata: dict, path: str) -> Stage:
+        if metadata["class"] != _class_name(kind):
+            raise TypeError(f"{path} holds a {metadata['class']}, not a {kind.__name__}")
+        state, types = {}, typing.get_type_hints(kind)
+        for name, value in metadata["state"].items():
             if types[name] is DataFrame:
-                state[name] = spark.read.parquet(f"{path}/{name}")
-            elif name not in state:
-                state[name] = types[name].read().session(spark).load(f"{path}/{name}")
-        return self._kind(**state)._resetUid(metadata["uid"])
+                reader = self.sparkSession.read.schema(StructType.fromJson(value["schema"]))
+                value = reader.parquet(f"{path}/{value['folder']}")
+            elif inspect.isclass(types[name]) and issubclass(types[name], Stage):
+                value = self._restore(types[name], value, path)
+            state[name] = value
+        return kind(**state)._resetUid(metadata["uid"])

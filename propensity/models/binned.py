@@ -7,25 +7,24 @@ NumPy function over every block, and only the sum of its results leaves a task.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.literals import quoted
 from propensity.models.samples import Sample
 from propensity.models.trees import Tree
 from propensity.operators.distributions import estimate_cuts
-from propensity.runtime import HISTOGRAM_BYTES, stored
+from propensity.runtime import HISTOGRAM_BYTES, cached, stored_briefly
 
-BINS = 128
+BINS = 64
 DRAW_RANGE = 1 << 16
 
 _BLOCK_SCHEMA = "bins binary, labels binary, hashes binary, margins binary"
-_SUM_SCHEMA = "part int, total binary"
 
 # At least this many partial sums fit within the histogram limit, and are merged in one step.
 _MIN_FAN_IN = 8
@@ -64,12 +63,16 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             )
 
 
-def _add_totals(table: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(total.as_buffer()) for total in table["total"])
+def _compressed(total: np.ndarray) -> bytes:
+    """Most bins of a task's histograms are empty or hold small counts."""
+    return pa.compress(total, "zstd", asbytes=True)
 
 
-def _merge_totals(table: pa.Table) -> pa.Table:
-    return pa.table({"part": table["part"][:1], "total": [_add_totals(table).tobytes()]})
+def _add_totals(totals: Iterable[bytes], cells: int) -> np.ndarray:
+    combined = np.zeros(cells)
+    for total in totals:
+        combined += np.frombuffer(pa.decompress(total, combined.nbytes, "zstd"))
+    return combined
 
 
 class BinnedSample:
@@ -99,14 +102,15 @@ class BinnedSample:
                 for place, name in enumerate(sample.features)
             ),
         )
-        self._tasks = max(sample.rows.rdd.getNumPartitions(), 1)
-        self._blocks = columns.mapInArrow(to_blocks, _BLOCK_SCHEMA).persist()
+        self._tasks = sample.rows.rdd.getNumPartitions()
+        self._resources = ExitStack()
+        self._blocks = self._resources.enter_context(cached(columns.mapInArrow(to_blocks, _BLOCK_SCHEMA)))
 
     def __enter__(self) -> BinnedSample:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+        self._resources.close()
 
     @property
     def cells_per_pass(self) -> int:
@@ -123,29 +127,34 @@ class BinnedSample:
             total = np.zeros(cells)
             for block in _unpack(batches):
                 add_block(block, total)
-            yield pa.record_batch({"total": [total.tobytes()]})
+            yield pa.record_batch({"total": [_compressed(total)]})
 
-        sums: DataFrame = self._blocks.mapInArrow(partial_sum, "total binary")
+        def merge(group: pa.Table) -> pa.Table:
+            total = _add_totals(group["total"].to_pylist(), cells)
+            return pa.table({"part": group["part"][:1], "total": [_compressed(total)]})
+
+        sums = self._blocks.mapInArrow(partial_sum, "total binary")
         parts, fan_in = self._tasks, max(self._limit // (8 * cells), 2)
         if parts > fan_in:
             sums = sums.withColumn("part", F.spark_partition_id())
         while parts > fan_in:
             parts = math.ceil(parts / fan_in)
             regrouped = sums.selectExpr(f"part % {parts} AS part", "total").groupBy("part")
-            sums = regrouped.applyInArrow(_merge_totals, _SUM_SCHEMA)
-        return np.zeros(cells) + _add_totals(sums.toArrow())
+            sums = regrouped.applyInArrow(merge, "part int, total binary")
+        return _add_totals((row.total for row in sums.collect()), cells)
 
     def update_margins(self, margins_of: Callable[[Block], np.ndarray]) -> None:
-        """Store new margins with the blocks. Recovery starts from this copy from now on."""
+        """Write the blocks out with new margins, and release the earlier copy."""
 
         def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _unpack(batches):
                 yield _pack(block._replace(margins=margins_of(block)))
 
-        updated = stored(self._blocks.mapInArrow(update, _BLOCK_SCHEMA))
-        self._blocks.unpersist()
-        self._tasks = max(updated.rdd.getNumPartitions(), 1)
-        self._blocks = updated.persist()
+        with self._resources.pop_all():
+            written = stored_briefly(self._blocks.mapInArrow(update, _BLOCK_SCHEMA))
+            blocks = self._resources.enter_context(written)
+        self._tasks = blocks.rdd.getNumPartitions()
+        self._blocks = self._resources.enter_context(cached(blocks))
 
     def with_real_thresholds(self, tree: Tree) -> Tree:
         """A tree grown on bin numbers, restated for the features' own values."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
@@ -31,10 +31,13 @@ class ClassifierScorer(Scorer):
         self.model = model
         self.features = features
 
-    def with_score(self, rows: DataFrame, output: str) -> DataFrame:
-        scored = self.model.transform(rows.withColumn("_features", feature_vector(self.features)))
-        score = vector_to_array(F.col("_probability"))[1]
-        return scored.withColumn(output, score).drop("_features", "_probability", "_raw", "_class")
+    @classmethod
+    def with_scores(cls, rows: DataFrame, models: Mapping[str, ClassifierScorer]) -> DataFrame:
+        for output, own in models.items():
+            rows = own.model.transform(rows.withColumn("_features", feature_vector(own.features)))
+            rows = rows.withColumn(output, vector_to_array(F.col("_probability"))[1])
+            rows = rows.drop("_features", "_probability", "_raw", "_class")
+        return rows
 
 
 @dataclass(frozen=True)

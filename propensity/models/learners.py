@@ -6,7 +6,7 @@ import functools
 import itertools
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
-from typing import Any, ClassVar
+from typing import Any, ClassVar, Self
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
@@ -19,12 +19,13 @@ from propensity.runtime import concurrently
 class Scorer(Model):
     """A fitted model. ``transform`` adds ``score``, the probability of label 1."""
 
+    @classmethod
     @abstractmethod
-    def with_score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the score under the name ``output``."""
+    def with_scores(cls, rows: DataFrame, models: Mapping[str, Self]) -> DataFrame:
+        """Add the scores of several models of this kind, each under the name it is given."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.with_score(dataset, "score")
+        return self.with_scores(dataset, {"score": self})
 
 
 class Learner(ABC):
@@ -36,7 +37,7 @@ class Learner(ABC):
 
     @classmethod
     @abstractmethod
-    def fit_all(cls, learners: Sequence[Any], sample: HeldSample) -> list[Scorer]:
+    def fit_all(cls, learners: Sequence[Self], sample: HeldSample) -> list[Scorer]:
         """Fit several learners of this family, sharing what work they can."""
 
     def fit(self, sample: Sample) -> Scorer:
@@ -67,7 +68,9 @@ def fit_models(learners: Sequence[Learner], sample: HeldSample) -> list[Scorer]:
 
 def score_all(rows: DataFrame, models: Mapping[int, Scorer], carry: Sequence[str]) -> DataFrame:
     """The ``carry`` columns, ``fit_no`` and ``score`` of each row under each model, in one scan."""
-    for fit_no, model in models.items():
-        rows = model.with_score(rows, f"_score_{fit_no}")
+    for kind in dict.fromkeys(map(type, models.values())):
+        own = {f"_score_{no}": model for no, model in models.items() if type(model) is kind}
+        rows = kind.with_scores(rows, own)
     entries = ", ".join(f"{fit_no}, _score_{fit_no}" for fit_no in models)
-    return rows.selectExpr(*map(quoted, carry), f"stack({len(models)}, {entries}) AS (fit_no, score)")
+    scores = f"stack({len(models)}, {entries}) AS (fit_no, score)"
+    return rows.selectExpr(*map(quoted, carry), scores)

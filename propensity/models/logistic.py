@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,6 +15,7 @@ from propensity.functions.literals import double, quoted
 from propensity.models.classifiers import feature_vector
 from propensity.models.learners import Learner, Scorer
 from propensity.models.samples import HeldSample
+from propensity.operators.columns import derive
 from propensity.runtime import concurrently
 
 _MAX_ITERATIONS = 1000
@@ -28,10 +29,13 @@ class LinearScorer(Scorer, Stage):
     coefficients: dict[str, float]
     intercept: float
 
-    def with_score(self, rows: DataFrame, output: str) -> DataFrame:
+    @classmethod
+    def with_scores(cls, rows: DataFrame, models: Mapping[str, LinearScorer]) -> DataFrame:
+        return derive(rows, {output: model._probability() for output, model in models.items()})
+
+    def _probability(self) -> str:
         terms = [f"{double(c)} * {quoted(name)}" for name, c in self.coefficients.items() if c]
-        margin = _balanced_sum([double(self.intercept), *terms])
-        return rows.withColumn(output, F.expr(f"1 / (1 + exp(-{margin}))"))
+        return f"1 / (1 + exp(-{_balanced_sum([double(self.intercept), *terms])}))"
 
 
 def _balanced_sum(terms: Sequence[str]) -> str:

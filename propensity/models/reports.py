@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from propensity.models.learners import Scorer
 from propensity.models.logistic import LinearScorer
 from propensity.models.trees import TreeScorer
 from propensity.operators.gains import gains_table, with_top_decile_ks
@@ -33,6 +33,6 @@ def importance_report(spark: SparkSession, model: TreeScorer) -> DataFrame:
     )
 
 
-def gains_report(model: Scorer, rows: DataFrame, label: str) -> DataFrame:
+def gains_report(model: Transformer, rows: DataFrame, label: str) -> DataFrame:
     """The model's decile gains table on ``rows``, with the top-decile separation on each line."""
     return with_top_decile_ks(gains_table(model.transform(rows), label=label))

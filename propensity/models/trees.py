@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from propensity.features.stage import Stage
 from propensity.functions.literals import quoted
 from propensity.models.learners import Scorer
+from propensity.operators.columns import derive
 
 
 class Tree(NamedTuple):
@@ -70,6 +72,11 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -700, 700)))
 
 
+def _probabilities(trees: list[Tree], is_boosted: bool, columns: np.ndarray) -> np.ndarray:
+    total = add_up(trees, columns, np.arange(columns.shape[1]))
+    return sigmoid(total) if is_boosted else total / len(trees)
+
+
 @dataclass(eq=False)
 class TreeScorer(Scorer, Stage):
     """A forest, whose trees are averaged, or boosted trees, whose sum is a log-odds."""
@@ -91,15 +98,25 @@ class TreeScorer(Scorer, Stage):
             np.add.at(gains, tree["feature"], tree["gain"])
         return dict(zip(self.features, (gains / (gains.sum() or 1)).tolist()))
 
-    def with_score(self, rows: DataFrame, output: str) -> DataFrame:
-        trees = [Tree(**{name: np.array(part) for name, part in tree.items()}) for tree in self.trees]
-        is_boosted = self.is_boosted
-
-        @F.arrow_udf("double")
-        def tree_score(*features: pa.Array) -> pa.Array:
-            columns = np.stack([feature.to_numpy(zero_copy_only=False) for feature in features])
-            total = add_up(trees, columns, np.arange(columns.shape[1]))
-            return pa.array(sigmoid(total) if is_boosted else total / len(trees))
-
-        inputs = [F.expr(f"CAST({quoted(name)} AS DOUBLE)") for name in self.features]
-        return rows.withColumn(output, tree_score(*inputs))
+    @classmethod
+    def with_scores(cls, rows: DataFrame, models: Mapping[str, TreeScorer]) -> DataFrame:
+        """The features are sent to Python once, however many models read them."""
+        features = list(dict.fromkeys(name for own in models.values() for name in own.features))
+        ensembles = [(own._trees_over(features), own.is_boosted) for own in models.values()]
+
+        @F.arrow_udf("array<double>")
+        def tree_scores(*inputs: pa.Array) -> pa.Array:
+            columns = np.stack([values.to_numpy(zero_copy_only=False) for values in inputs])
+            scores = np.stack([_probabilities(*ensemble, columns) for ensemble in ensembles], 1)
+            starts = np.arange(0, scores.size + 1, len(ensembles), dtype=np.int32)
+            return pa.ListArray.from_arrays(starts, scores.ravel())
+
+        inputs = [F.expr(f"CAST({quoted(name)} AS DOUBLE)") for name in features]
+        outputs = {output: f"_scores[{place}]" for place, output in enumerate(models)}
+        return derive(rows.withColumn("_scores", tree_scores(*inputs)), outputs).drop("_scores")
+
+    def _trees_over(self, features: list[str]) -> list[Tree]:
+        """The trees as arrays, with feature numbers that point into ``features``."""
+        places = np.array([features.index(name) for name in self.features])
+        trees = (Tree(**{name: np.array(tree[name]) for name in tree}) for tree in self.trees)
+        return [tree._replace(feature=places[tree.feature]) for tree in trees]

@@ -52,7 +52,8 @@ def quantiles(tally: Tally, shares: Mapping[str, float]) -> DataFrame:
 def moments(tally: Tally) -> DataFrame:
     """Count, sum, range, mean, sample sd and bias-corrected skew and excess kurtosis per feature.
 
-    Powers are taken around the mean, which keeps them accurate for values far from zero.
+    Powers are taken around the mean and in units of the range, which keeps them accurate for values
+    far from zero and finite for wild outliers.
     """
     totals = summarize(
         tally.table,
@@ -64,7 +65,8 @@ def moments(tally: Tally) -> DataFrame:
     )
     mean = "least(max_value, greatest(min_value, value_sum / value_count))"
     totals = derive(totals, {"mean": mean})
-    powers = {f"s{k}": f"sum(row_count * pow(value - mean, {k})) / value_count" for k in range(1, 5)}
+    deviation = "nvl(try_divide(value - mean, max_value - min_value), 0D)"
+    powers = {f"s{k}": f"sum(row_count * pow({deviation}, {k})) / value_count" for k in range(1, 5)}
     sums = summarize(join_schema_sized(tally.table, totals), totals.columns, **powers)
     # s1 is the rounding error of the mean; these are the moments around the true mean.
     central = {
@@ -75,7 +77,7 @@ def moments(tally: Tally) -> DataFrame:
     }
     return derive(sums, central).selectExpr(
         *totals.columns,
-        "IF(n > 1, sqrt(m2 * n / (n - 1)), NULL) AS sd",
+        "IF(n > 1, (max_value - min_value) * sqrt(m2 * n / (n - 1)), NULL) AS sd",
         "IF(n > 2, try_divide(m3, pow(m2, 1.5)) * sqrt(n * (n - 1)) / (n - 2), NULL) AS skew",
         """IF(n > 3, ((n + 1) * (try_divide(m4, m2 * m2) - 3) + 6) * (n - 1) / ((n - 2) * (n - 3)),
               NULL) AS kurtosis""",

@@ -98,6 +98,27 @@ def combine_gains(parts: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
+def cumulative_gains(gains: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """What mailing each decile of a gains table and all better ones would reach.
+
+    ``lift`` is the response rate of those rows over the rate of the whole group.
+    """
+    deciles = Window.partitionBy(*map(quoted, groups))
+    from_top = deciles.orderBy(F.desc("decile"))
+    mailed, reached = F.sum("total").over(from_top), F.sum("goods").over(from_top)
+    mailed_share = mailed / F.sum("total").over(deciles)
+    reached_share = F.try_divide(reached, F.sum("goods").over(deciles))
+    return gains.select(
+        *map(quoted, groups),
+        "decile",
+        mailed.alias("mailed"),
+        reached.alias("responders"),
+        mailed_share.alias("mailed_share"),
+        reached_share.alias("responder_share"),
+        (reached_share / mailed_share).alias("lift"),
+    )
+
+
 _TOP_DECILE_COUNTS = {
     "top_rows": f"sum(IF(decile = {TOP_DECILE}, total, 0))",
     "top_positives": f"sum(IF(decile = {TOP_DECILE}, goods, 0))",

@@ -1,7 +1,7 @@
 """Exact running totals and ranks that never sort a large group in one task.
 
 ``Window.partitionBy(group).orderBy(value)`` gives a whole group to a single task. Here that is done
-only when the whole table was counted and found small. Otherwise the value range is cut into slices
+only for groups that were counted and found small. For the others the value range is cut into slices
 of similar size, each slice is sorted on its own, and the totals of the earlier slices are added.
 The cuts are estimates, but they only decide where work is done: results are exact.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensity.functions.literals import quoted
-from propensity.operators.columns import derive, summarize
+from propensity.operators.columns import derive, summarize, union_all
 from propensity.operators.lookups import Lookup, attach
 from propensity.runtime import WINDOW_ROWS, stored
 
@@ -56,10 +56,6 @@ class Tally:
         )
         return cls(stored(counts), groups)
 
-    @cached_property
-    def size(self) -> int:
-        return self.table.count()
-
     def running(self, descending: bool = False, detail: str = "true") -> DataFrame:
         """The tally with running totals in value order.
 
@@ -71,44 +67,59 @@ class Tally:
         that spans ``first_value`` to ``value``. The condition sees that row, and may use
         ``OVER whole_group``.
         """
-        direction = "DESC" if descending else "ASC"
-        order = f"value {direction}"
-        if self.size <= WINDOW_ROWS.get(self.table.sparkSession):
-            return _with_totals(derive(self.table, {"first_value": "value"}), self.groups, order)
+        order = "value DESC" if descending else "value"
+        small, sliced = self._small_and_sliced
+        running = _with_totals(derive(small, {"first_value": "value"}), self.groups, order)
+        if sliced is None:
+            return running
 
         within = [*self.groups, "_slice"]
         first, last = ("max(value)", "min(value)") if descending else ("min(value)", "max(value)")
         sums = {measure: f"sum({measure})" for measure in _MEASURES}
-        slices = summarize(self._sliced, within, first_value=first, value=last, **sums)
+        slices = summarize(sliced, within, first_value=first, value=last, **sums)
         is_wanted = f"nvl({detail.replace('whole_group', _whole(self.groups))}, false)"
         slices = stored(derive(_with_totals(slices, self.groups, order), {"_wanted": is_wanted}))
-        single_values = self._expand(slices.where("_wanted"), within, order)
-        return single_values.unionByName(slices.where("NOT _wanted").drop("_wanted")).drop("_slice")
+        single_values = _expand(slices.where("_wanted"), sliced, within, order)
+        return union_all([running, single_values, slices.where("NOT _wanted")]).drop("_slice", "_wanted")
 
     @cached_property
-    def _sliced(self) -> DataFrame:
-        """The tally with slice numbers. All groups share the cuts, as a part of a slice is small."""
-        slices = max(_slice_count(self.table.sparkSession, self.size), _MIN_TALLY_SLICES)
-        shares = [place / slices for place in range(slices)]
-        cuts = self.table.approxQuantile("value", shares, 0.5 / slices)
-        return replace_by_bands(derive(self.table, {"_slice": "value"}), {"_slice": cuts})
-
-    def _expand(self, slices: DataFrame, within: Sequence[str], order: str) -> DataFrame:
-        """The single values of some slices, with running totals that go on from the slice before."""
-        offsets = slices.selectExpr(
-            *map(quoted, within),
-            "next_value",
-            *(f"cum_{name} - {measure} AS cum_{name}" for measure, name in _MEASURES.items()),
-            *(f"total_{name}" for name in _MEASURES.values()),
-        )
-        columns = {
-            "first_value": "value",
-            "next_value": f"nvl(lead(value) OVER {_ordered(within, order)}, next_value)",
-        }
-        for measure, name in _MEASURES.items():
-            columns[f"cum_{name}"] = f"cum_{name} + sum({measure}) OVER {_so_far(within, order)}"
-        values = attach(self._sliced, Lookup.measured(offsets, within))
-        return derive(values.where("total_rows IS NOT NULL"), columns)
+    def _small_and_sliced(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the small groups, and those of any large groups with a ``_slice`` number."""
+        spark = self.table.sparkSession
+        size = self.table.count()
+        if size <= WINDOW_ROWS.get(spark):
+            return self.table, None
+        large_groups = Lookup.of(_large_groups(self.table, self.groups), self.groups)
+        if not large_groups.size:
+            return self.table, None
+        marked = attach(self.table, large_groups)
+        small, large = (marked.where(f"_rows IS {test}").drop("_rows") for test in ("NULL", "NOT NULL"))
+        # All groups can share the cuts, because a group's part of a small slice is small.
+        slices = max(_slice_count(spark, size), _MIN_TALLY_SLICES)
+        cuts = large.approxQuantile("value", [place / slices for place in range(slices)], 0.5 / slices)
+        return small, replace_by_bands(derive(large, {"_slice": "value"}), {"_slice": cuts})
+
+
+def _large_groups(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return summarize(rows, groups, _rows="count(*)").where(f"_rows > {WINDOW_ROWS.get(rows.sparkSession)}")
+
+
+def _expand(slices: DataFrame, values: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+    """The single values of some slices, with running totals that go on from the slice before."""
+    offsets = slices.selectExpr(
+        *map(quoted, within),
+        "next_value",
+        *(f"cum_{name} - {measure} AS cum_{name}" for measure, name in _MEASURES.items()),
+        *(f"total_{name}" for name in _MEASURES.values()),
+    )
+    columns = {
+        "first_value": "value",
+        "next_value": f"nvl(lead(value) OVER {_ordered(within, order)}, next_value)",
+    }
+    for measure, name in _MEASURES.items():
+        columns[f"cum_{name}"] = f"cum_{name} + sum({measure}) OVER {_so_far(within, order)}"
+    wanted = attach(values, Lookup.measured(offsets, within)).where("total_rows IS NOT NULL")
+    return derive(wanted, columns)
 
 
 def _with_totals(counts: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
@@ -153,7 +164,7 @@ def ranked(
     spark = rows.sparkSession
     size = rows.count() if size is None else size
     names = [quoted(group) for group in groups]
-    if size <= WINDOW_ROWS.get(spark):
+    if size <= WINDOW_ROWS.get(spark) or _large_groups(rows, groups).isEmpty():
         window = Window.partitionBy(*names).orderBy(*order)
         return rows.withColumn(output, F.row_number().over(window).cast("bigint"))
 

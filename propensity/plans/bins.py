@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from propensity.features.binning import BinModel, EntropyBinner
+from propensity.features.risk import RiskEncoder
 from propensity.functions.literals import quoted
 from propensity.operators.columns import MELTED_LABEL, derive, melt, summarize
 from propensity.operators.lookups import join_schema_sized
@@ -49,6 +51,16 @@ def entropy_bins_many(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(tables.later.select(KEY, *MEASURES))
 
 
+def binned_risk_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the later campaign's continuous features by the response rates of their bins.
+
+    This lets a linear model use a feature whose effect is not monotonic, and needs no filling.
+    """
+    tables = Tables(spark, data_dir)
+    stages = [EntropyBinner(MEASURES, LABEL), RiskEncoder(MEASURES, LABEL, fill_unseen=True)]
+    return Pipeline(stages=stages).fit(tables.earlier).transform(tables.later.select(KEY, *MEASURES))
+
+
 def entropy_bin_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every learned bin, and whether its response rate holds up in the later campaign."""
     tables = Tables(spark, data_dir)

@@ -67,6 +67,15 @@ WITH {_binned(f"feature IN {texts(MEASURES)}")}
 SELECT row_id, {wide("bin_no", MEASURES)} FROM binned WHERE campaign = 'B' GROUP BY row_id
 """
 
+BINNED_RISK_ENCODE = f"""
+WITH {_binned(f"feature IN {texts(MEASURES)}")},
+rated AS (
+    SELECT *, coalesce(avg(label) FILTER (campaign = 'A') OVER (PARTITION BY feature, bin_no),
+                       (SELECT avg(response_application) FROM campaign_a)) AS rate
+    FROM binned)
+SELECT row_id, {wide("rate", MEASURES)} FROM rated WHERE campaign = 'B' GROUP BY row_id
+"""
+
 ENTROPY_BIN_RATES = f"""
 WITH {_binned("feature IN (SELECT feature FROM feature_catalog WHERE data_type = 'continuous')")}
 SELECT feature, bin_no, {_BOUNDS},

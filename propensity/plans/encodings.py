@@ -17,7 +17,7 @@ from propensity.features.risk import (
 )
 from propensity.functions.draws import key_fold
 from propensity.functions.literals import quoted
-from propensity.operators.columns import derive, match_columns, melt, response_counts, stack
+from propensity.operators.columns import derive, match_columns, melt, response_counts
 from propensity.operators.lookups import Lookup, attach
 from propensity.plans.tables import CAMPAIGN_KEYS, KEY, LABEL, Tables
 from propensity.runtime import output_folder, spread

@@ -68,6 +68,11 @@ def top_decile_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     return gains.top_decile_ks(gains_table(spark, data_dir), PER_MODEL)
 
 
+def mailing_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many responders each model reaches when only its best deciles are mailed."""
+    return gains.cumulative_gains(gains_table(spark, data_dir), PER_MODEL)
+
+
 def rank_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order each model's scored rows in each campaign from most to least likely to respond."""
     rows = Tables(spark, data_dir).scores.drop("scored_at")

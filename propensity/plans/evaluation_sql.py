@@ -67,6 +67,15 @@ SELECT model_id, campaign, coalesce(top_n, 0) AS top_rows, coalesce(top_p, 0) AS
 FROM tops
 """
 
+MAILING_DEPTH = f"""
+SELECT model_id, campaign, decile, (sum(total) OVER so_far)::BIGINT AS mailed,
+       (sum(goods) OVER so_far)::BIGINT AS responders, mailed / sum(total) OVER whole AS mailed_share,
+       responders / nullif(sum(goods) OVER whole, 0) AS responder_share,
+       responder_share / mailed_share AS lift
+FROM ({GAINS_TABLE})
+WINDOW whole AS (PARTITION BY {_PER_MODEL}), so_far AS (whole ORDER BY decile DESC)
+"""
+
 RANK_BY_SCORE = f"""
 WITH {SCORED}
 SELECT model_id, campaign,

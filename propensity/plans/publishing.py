@@ -12,6 +12,7 @@ from propensity.plans.tables import KEY, LABEL, Tables
 from propensity.runtime import local_table, output_folder
 from propensity.sources.campaigns import CAMPAIGN
 from propensity.stores.risk import RiskTableStore
+from propensity.stores.scores import ScoreStore
 from propensity.stores.versioned import TableStore
 
 
@@ -40,11 +41,26 @@ def prediction_matrix_export(
 
 
 def risk_table_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored route risk table up to date, reading only campaigns that it still lacks.
+    """Merge each campaign into the stored route risk table, reading only those it still lacks.
 
-    Every campaign is submitted on every run; one that was merged before changes nothing.
+    The later campaign is submitted twice, as it would be after a retry, and counts once.
     """
-    store = RiskTableStore(spark, output_folder(spark, "risk_table_merge", output_dir))
-    for name, rows in Tables(spark, data_dir).campaigns.items():
-        store.merge(f"campaign-{name}", response_counts(rows, ["route_id"], LABEL))
-    return store.read().select("route_id", "row_count", "positives", "rate", "merge_action")
+    campaigns = Tables(spark, data_dir).campaigns
+    folder = output_folder(spark, "risk_table_merge", output_dir)
+    for name in ("A", "B", "B"):
+        counts = response_counts(campaigns[name], ["route_id"], LABEL)
+        RiskTableStore(spark, folder).merge(f"campaign-{name}", counts)
+    merged = RiskTableStore(spark, folder).read()
+    return merged.select("route_id", "row_count", "positives", "rate", "merge_action")
+
+
+def score_store_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str | None = None
+) -> DataFrame:
+    """Upsert the delivered scores into the table of current predictions, and return that table.
+
+    A delivery is applied once. It is known by ``batch_id``, or else by the folder it came in.
+    """
+    store = ScoreStore(spark, output_folder(spark, "score_store_upsert", output_dir))
+    store.upsert(batch_id or data_dir, Tables(spark, data_dir).read("candidate_scores"))
+    return store.scores()

@@ -20,3 +20,11 @@ SELECT route_id, count(*) AS row_count, sum(label)::BIGINT AS positives, avg(lab
             ELSE 'updated' END AS merge_action
 FROM offers GROUP BY route_id
 """
+
+SCORE_STORE_UPSERT = """
+SELECT model_id, campaign, row_id, prediction AS score, scored_at
+FROM candidate_scores
+WHERE isfinite(prediction)
+QUALIFY row_number() OVER (
+    PARTITION BY model_id, campaign, row_id ORDER BY scored_at DESC, prediction DESC) = 1
+"""

@@ -1,8 +1,8 @@
-"""The final results of the streaming queries in DuckDB SQL."""
+"""The streaming jobs' final results in DuckDB SQL."""
 
-from _checks.streaming.queries import ENCODED_FEATURES, LIVE_RISK_FEATURES, SCALED_FEATURES
 from propensity.plans.evaluation_sql import SCORED
 from propensity.plans.preparation_sql import FITTED
+from propensity.plans.streams import ENCODED_FEATURES, LIVE_RISK_FEATURES, SCALED_FEATURES
 from propensity.plans.tables_sql import CELLS, DECILE, edges_by, texts, wide
 
 STREAM_CAMPAIGN_INGEST = f"""

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from propensity.functions.values import as_number
 from propensity.models.samples import Sample
 from propensity.operators.columns import stack
+from propensity.operators.lookups import Lookup, attach
 from propensity.sources.campaigns import CAMPAIGN
 from propensity.sources.catalog import CATEGORICAL, CONTINUOUS, Catalog
+from propensity.streaming.queries import read_inbox
 
 KEY = "row_id"
 LABEL = "response_application"
@@ -52,6 +54,12 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
 
+    def arrivals(self, name: str, inbox: str | None = None) -> DataFrame:
+        """A stream with the schema of a table, of the files in ``inbox`` or else the table's own."""
+        # The braces make the path a pattern, under which Spark also accepts a table of a single file.
+        own_files = f"{self.folder.rstrip('/')}/{{{name}.parquet}}"
+        return read_inbox(self.spark, inbox or own_files, self.read(name).schema)
+
     @cached_property
     def earlier(self) -> DataFrame:
         """Campaign A, from which everything is learned."""
@@ -98,7 +106,9 @@ class Tables:
 
     def of_standing(self, scores: DataFrame, standing: str) -> DataFrame:
         """The scores of the models with one standing, such as 'champion'."""
-        return scores.join(self.models.where(F.col("standing") == standing), "model_id", "left_semi")
+        models = self.models.select("model_id", "standing").where(F.col("standing") == standing)
+        marked = attach(scores, Lookup.measured(models, ["model_id"]))
+        return marked.where("standing IS NOT NULL").drop("standing")
 
     @cached_property
     def deliveries(self) -> DataFrame:

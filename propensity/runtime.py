@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from propensity.files import create_scratch_folder
+from propensity.files import ScratchFolder
 
 
 @dataclass(frozen=True)
@@ -59,18 +58,28 @@ def output_folder(spark: SparkSession, job: str, requested: str | None = None) -
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-_scratch_folder = functools.lru_cache(maxsize=16)(create_scratch_folder)
-
-
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from that copy.
 
-    This cuts the lineage, so losing an executor later costs only a re-read.
+    This cuts the lineage, so losing an executor later costs only a re-read. The copy lasts until
+    the application ends.
     """
-    spark = rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_to(rows, ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession)))
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stored``, for a copy that nothing needs after the ``with`` block."""
+    folder = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        yield _write_to(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _write_to(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

@@ -12,7 +12,10 @@ from propensity.functions.literals import quoted
 from propensity.functions.values import is_missing
 from propensity.operators.columns import blanks_to_nulls, each, pick, summarize
 from propensity.stores.versioned import TableStore
-from propensity.streaming.queries import start, start_into_store
+from propensity.streaming.queries import start, start_into_store, state_partitions
+
+# The state is one row per day, however large the cluster and the campaign are.
+_DAILY_STATE_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -46,19 +49,16 @@ class CampaignIngest:
             positives="count_if(is_positive)",
             missing_cells="sum(gaps)",
         )
-        return [
-            start(
-                cleaned.writeStream.format("parquet").option("path", f"{self.folder}/rows/table"),
-                f"{self.folder}/rows/checkpoint",
-                interval,
-            ),
-            start_into_store(
+        appender = cleaned.writeStream.format("parquet").option("path", f"{self.folder}/rows/table")
+        rows_query = start(appender, f"{self.folder}/rows/checkpoint", interval)
+        with state_partitions(self.spark, _DAILY_STATE_PARTITIONS):
+            counts_query = start_into_store(
                 counts.writeStream.outputMode("complete"),
                 f"{self.folder}/daily",
                 interval,
                 lambda all_days, _, batch: batch.replace("counts", all_days),
-            ),
-        ]
+            )
+        return [rows_query, counts_query]
 
     def rows(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/rows/table")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from propensity.operators.columns import pick
 from propensity.operators.gains import combine_gains, gains_at_edges
 from propensity.operators.lookups import Lookup
 from propensity.operators.response import level_counts
@@ -30,7 +31,9 @@ class LiveRiskTables:
             store = RiskTableStore(rows.sparkSession, self.folder)
             store.merge(str(batch_no), level_counts(rows, features, label))
 
-        return start(arrivals.writeStream.foreachBatch(merge), f"{self.folder}/checkpoint", interval)
+        # Spark cannot prune columns through foreachBatch, so the stream is narrowed beforehand.
+        writer = pick(arrivals, [*features, label]).writeStream.foreachBatch(merge)
+        return start(writer, f"{self.folder}/checkpoint", interval)
 
     def read(self) -> DataFrame:
         return RiskTableStore(self.spark, self.folder).read().drop("merge_action")

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from propensity.operators.ordering import Tally, ranked, replace_by_bands
-from propensity.runtime import local_table
-from tests.support import column, records
+from propensity.runtime import WINDOW_ROWS, local_table
+from tests.support import column, records, settings
 
 
 def uneven_groups() -> list[tuple[str | None, float, int]]:
@@ -21,9 +21,9 @@ def uneven_groups() -> list[tuple[str | None, float, int]]:
     return [(group, value, int(chance.random() < 0.3)) for group, value in values]
 
 
-@pytest.mark.usefixtures("either_route")
+@pytest.mark.parametrize("window_rows", ["0", "100", "10000"], ids=["all", "one", "no group sliced"])
 @pytest.mark.parametrize("descending", [False, True])
-def test_running_totals_equal_a_plain_loop(spark, descending):
+def test_running_totals_equal_a_plain_loop(spark, descending, window_rows):
     data = uneven_groups()
     expected = []
     for group in {group for group, _, _ in data}:
@@ -34,7 +34,8 @@ def test_running_totals_equal_a_plain_loop(spark, descending):
             expected.append((group, value, len(seen), sum(seen), len(own), following))
 
     rows = local_table(spark, data, "g string, value double, y int")
-    running = Tally.of(rows, ["g"], positives="y").running(descending)
+    with settings(spark, {WINDOW_ROWS.setting: window_rows}):
+        running = Tally.of(rows, ["g"], positives="y").running(descending)
     found = records(running, "g", "value", "cum_rows", "cum_positives", "total_rows", "next_value")
     assert collections.Counter(found) == collections.Counter(expected)
 

@@ -84,6 +84,11 @@ def test_moments_are_accurate_far_from_zero(spark):
     assert (row.sd, row.skew, row.kurtosis) == approx((small.std(), small.skew(), small.kurt()))
 
 
+def test_moments_stay_finite_beside_a_wild_outlier(spark):
+    row = distributions.numeric_summary(one_column(spark, ["1", "2", "3", "1e200"], "string"), ["x"]).first()
+    assert (row.sd, row.skew, row.kurtosis) == approx((5e199, 2, 4))
+
+
 def test_top_level_ties_go_to_missing_and_then_to_the_smallest_text(spark):
     data = [("b", "b"), ("b", "b"), ("a", ""), ("a", None), (None, "a")]
     summary = profiling.categorical_summary(local_table(spark, data, "p string, q string"), ["p", "q"])

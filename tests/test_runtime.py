@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from propensity import cli
-from propensity.runtime import concurrently, shared_folder, stored
+from propensity.plans.tables import Tables
+from propensity.runtime import concurrently, shared_folder, stored, stored_briefly
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -13,6 +17,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(folder in path for path in stored(spark.range(3)).inputFiles())
 
 
+def test_a_briefly_stored_table_is_removed_and_nothing_else(spark):
+    kept = stored(spark.range(2))
+    with stored_briefly(spark.range(3)) as rows:
+        paths = [Path(urlparse(file).path) for file in rows.inputFiles()]
+        assert all(path.exists() for path in paths)
+    assert not any(path.exists() for path in paths) and kept.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -40,3 +52,11 @@ def test_the_command_line_lists_every_job(capsys):
         cli.main(["--help"])
     listing = capsys.readouterr().out
     assert all(name in listing for name in cli.find_jobs())
+
+
+def test_the_readme_names_every_job_and_its_example_runs(spark, tiny_dir, tmp_path):
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in cli.find_jobs() if f"`{name}`" not in readme] == []
+    example = readme.split("```python")[1].split("```")[0]
+    exec(example, {"offers": Tables(spark, tiny_dir).earlier, "model_folder": str(tmp_path / "model")})
+    assert len(PipelineModel.load(str(tmp_path / "model")).stages) == 2
