@@ -50,16 +50,18 @@ def _balanced_sum(terms: Sequence[str]) -> str:
 class L1Logistic(Learner):
     """Minimises ``sum(|coefficient|) + c_value * sum(weight * logloss)`` on unscaled features.
 
-    The intercept is not penalised. A smaller ``c_value`` removes more features.
+    The intercept is not penalised. A smaller ``c_value`` removes more features. Every iteration is
+    a pass over the sample, and a larger ``tolerance`` ends the fit after fewer of them.
     """
 
     FAMILY = "l1"
     REPORTED = {"c_value": "double"}
 
     c_value: float
+    tolerance: float = 1e-5
 
     def __post_init__(self) -> None:
-        self._require(c_value=self.c_value > 0)
+        self._require(c_value=self.c_value > 0, tolerance=self.tolerance > 0)
 
     @classmethod
     def fit_all(cls, learners: Sequence[L1Logistic], sample: HeldSample) -> list[Scorer]:
@@ -74,14 +76,15 @@ class L1Logistic(Learner):
             F.expr(weights.sql(sample.label)).alias("weight"),
         )
 
-        def fit(c_value: float) -> LinearScorer:
+        def fit(learner: L1Logistic) -> LinearScorer:
             # Spark minimises the weighted mean loss, so its penalty is ours over the total weight.
             estimator = LogisticRegression(
                 family="binomial",
                 weightCol="weight",
-                regParam=1 / (c_value * total_weight),
+                regParam=1 / (learner.c_value * total_weight),
                 elasticNetParam=1.0,
                 standardization=False,
+                tol=learner.tolerance,
                 maxIter=_MAX_ITERATIONS,
             )
             with sample.room_for_copy:
@@ -91,5 +94,5 @@ class L1Logistic(Learner):
             intercept = model.intercept if any(coefficients) else 0.0
             return LinearScorer(dict(zip(sample.features, coefficients)), intercept)
 
-        jobs = [functools.partial(fit, learner.c_value) for learner in learners]
+        jobs = [functools.partial(fit, learner) for learner in learners]
         return concurrently(design.sparkSession, jobs)

@@ -47,14 +47,15 @@ class Tally:
     def of(
         cls, rows: DataFrame, groups: Sequence[str], row_count: str = "1", positives: str = "0"
     ) -> Tally:
-        """Tally the ``value`` column. The two SQL expressions say what each row adds."""
+        """Tally ``value`` where it is not null. The two SQL expressions say what each row adds."""
         counts = summarize(
             rows,
             [*groups, "value"],
-            row_count=f"sum({row_count})",
+            row_count=f"sum(IF(value IS NULL, 0, {row_count}))",
             positives=f"sum(CAST({positives} AS BIGINT))",
         )
-        return cls(stored(counts), groups)
+        # A filter on the value itself would be pushed down, and compute a model's scores twice.
+        return cls(stored(counts.where("row_count > 0")), groups)
 
     def running(self, descending: bool = False, detail: str = "true") -> DataFrame:
         """The tally with running totals in value order.

@@ -36,19 +36,23 @@ _MAY_HOLD_TROUGH = f"""{_LEAD} - {_share("positives", "total_positives")}
     <= min({_LEAD}) OVER whole_group + 1e-12"""
 
 
-def usable_scores(scored: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
-    """The groups, ``value`` and ``is_positive`` of the rows with a finite score and a label."""
+def _score_values(scored: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
     narrow = scored.selectExpr(
         *map(quoted, groups),
         f"{as_number(scored.schema[score])} AS value",
         f"{quoted(label)} = 1 AS is_positive",
     )
-    return narrow.where("value IS NOT NULL AND is_positive IS NOT NULL")
+    return narrow.where("is_positive IS NOT NULL")
+
+
+def usable_scores(scored: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
+    """The groups, ``value`` and ``is_positive`` of the rows with a finite score and a label."""
+    return _score_values(scored, groups, score, label).where("value IS NOT NULL")
 
 
 def tally_scores(scored: DataFrame, groups: Sequence[str], score: str, label: str) -> Tally:
-    """Count rows and positives at each distinct score of each group."""
-    return Tally.of(usable_scores(scored, groups, score, label), groups, positives="is_positive")
+    """Count rows and positives at each distinct finite score of each group."""
+    return Tally.of(_score_values(scored, groups, score, label), groups, positives="is_positive")
 
 
 def ks_of_tally(tally: Tally) -> DataFrame:

@@ -19,7 +19,6 @@ from propensity.operators.columns import pick
 from propensity.operators.sampling import FOUR_WAY_SAMPLES, SAMPLE, four_way_split
 from propensity.operators.separation import ks_statistic
 from propensity.plans.fits import STANDARD_L1
-from propensity.plans.searches import SHORT_L1_GRID
 from propensity.plans.tables import CAMPAIGN_KEYS, KEY, LABEL, Tables
 from propensity.runtime import concurrently, local_table, output_folder, stored
 from propensity.sources.campaigns import load_campaigns
@@ -32,6 +31,9 @@ BASELINE_DEPTHS = [2, 3, 4, 5]
 BASELINE_TREES = 500
 BASELINE_MIN_LEAF = 10_000
 
+# Prepared campaigns hold near-copies of columns, among which the last digits settle very slowly.
+WORKFLOW_GRID = grid(L1Logistic, c_value=[0.02, 0.1, 0.5], tolerance=[1e-4])
+
 SCORECARD_CONTINUOUS = ["age", "income", "utilization", "months_inactive", "spend_4"]
 SCORECARD_CATEGORICAL = ["channel", "segment", "region_code"]
 
@@ -100,7 +102,7 @@ def campaign_to_model(
     prepared = write_table(pick(preparation.transform(split), columns), f"{folder}/prepared", [SAMPLE])
 
     dev = Sample(_sample(prepared, "dev"), features, LABEL, CAMPAIGN_KEYS)
-    fits = compare(SHORT_L1_GRID, dev.without_duplicate_features(), _sample(prepared, "val1"))
+    fits = compare(WORKFLOW_GRID, dev.without_duplicate_features(), _sample(prepared, "val1"))
     # If val1 cannot tell the fits apart, the most strongly penalised one is the safest.
     best = choose(fits) or fits[0]
     reports = {

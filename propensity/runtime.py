@@ -30,7 +30,7 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-WINDOW_ROWS = Limit("spark.propensity.maxWindowRows", 500_000)
+WINDOW_ROWS = Limit("spark.propensity.maxWindowRows", 200_000)
 BROADCAST_BYTES = Limit("spark.propensity.maxBroadcastBytes", 32 << 20)
 HISTOGRAM_BYTES = Limit("spark.propensity.maxHistogramBytes", 128 << 20)
 CONCURRENT_JOBS = Limit("spark.propensity.maxConcurrentJobs", 8)
