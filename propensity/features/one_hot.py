@@ -11,7 +11,7 @@ from pyspark.ml import feature as spark_features
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propensity.features.risk import replace_levels
+from propensity.features.levels import replace_levels
 from propensity.features.stage import Stage
 from propensity.functions.literals import quoted
 from propensity.functions.values import as_level

@@ -12,12 +12,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from propensity.features.levels import replace_levels
 from propensity.features.stage import Stage
 from propensity.functions.literals import double, quoted
 from propensity.functions.values import as_level
-from propensity.operators.columns import derive, each, melt, response_counts, summarize
+from propensity.operators.columns import MELTED_LABEL, derive, each, melt, response_counts, summarize
 from propensity.operators.lookups import Lookup, attach, row_bytes
 from propensity.operators.response import level_counts
 from propensity.runtime import stored
@@ -126,9 +126,9 @@ def encode_out_of_fold(rows: DataFrame, features: Sequence[str], label: str, fol
 
     This is how to encode the training sample itself: no row's label enters its own feature.
     """
-    carry = [f"{quoted(fold)} AS _fold", f"{quoted(label)} AS _label"]
+    carry = [f"{quoted(fold)} AS _fold", f"{quoted(label)} AS {MELTED_LABEL}"]
     cells = melt(rows, each(rows, features, as_level), "string", carry)
-    counts = response_counts(cells, ["feature", "value", "_fold"], "_label")
+    counts = response_counts(cells, ["feature", "value", "_fold"], MELTED_LABEL)
     all_folds = "OVER (PARTITION BY feature, value)"
     rates = stored(
         counts.selectExpr(
@@ -143,24 +143,6 @@ def encode_out_of_fold(rows: DataFrame, features: Sequence[str], label: str, fol
     return replace_levels(rows, rates, dict.fromkeys(features, 0) | sizes, also_on=[fold])
 
 
-def replace_levels(
-    rows: DataFrame, table: DataFrame, table_bytes: dict[str, int], also_on: Sequence[str] = ()
-) -> DataFrame:
-    """Replace features by ``encoded`` from a table keyed by ``feature`` and ``level_value``.
-
-    ``table_bytes`` names the features and the size of their parts of the table, so each part is
-    joined in the way that suits it. A level that the table lacks gives null.
-    """
-    lookups, found = [], {}
-    for place, (name, level) in enumerate(each(rows, table_bytes, as_level).items()):
-        found[name] = f"_encoded_{place}"
-        on = {"level_value": level, **{key: quoted(key) for key in also_on}}
-        part = table.where(F.col("feature") == name)
-        part = part.selectExpr(*map(quoted, on), f"encoded AS {found[name]}")
-        lookups.append(Lookup(part, on, table_bytes[name]))
-    return derive(attach(rows, *lookups), found).drop(*found.values())
-
-
 def _numbered_levels(rows: DataFrame, features: Sequence[str]) -> dict[str, str]:
     return {f"_level_{at}": sql for at, sql in enumerate(each(rows, features, as_level).values())}
 

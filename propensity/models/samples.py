@@ -105,8 +105,10 @@ class HeldSample(Sample):
     room_for_copy: threading.Semaphore
 
     def in_tasks_of(self, cells: int) -> HeldSample:
-        """With no more tasks than can each get ``cells``, for fits that make many light passes."""
+        """A small sample in fewer tasks of about ``cells``, for fits that make many light passes."""
         tasks = max(math.ceil(self.counts.rows * len(self.features) / cells), 1)
+        if 2 * tasks > self.rows.sparkSession.sparkContext.defaultParallelism:
+            return self
         return dataclasses.replace(self, rows=self.rows.coalesce(tasks))
 
     def where(self, condition: str) -> HeldSample:

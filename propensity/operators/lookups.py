@@ -62,19 +62,21 @@ def row_bytes(table: DataFrame) -> str:
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add each lookup's non-key columns to ``rows``, null where a key has no match.
 
-    A table within the broadcast limit is sent to every executor. A larger one is joined by a
-    shuffle in which the frequent keys of ``rows`` are salted, so no task receives a whole hot key.
+    The smallest tables are sent to every executor, as many as together stay within the broadcast
+    limit. The others are joined by a shuffle in which the frequent keys of ``rows`` are salted, so
+    that no task receives a whole hot key.
     """
-    limit = BROADCAST_BYTES.get(rows.sparkSession)
+    budget = BROADCAST_BYTES.get(rows.sparkSession)
     result = rows
-    for lookup in lookups:
+    for lookup in sorted(lookups, key=lambda lookup: lookup.size):
         types = dict(lookup.table.dtypes)
         names = {key: f"_key_{place}" for place, key in enumerate(lookup.on)}
         table = lookup.table.withColumnsRenamed(names)
         on = {names[key]: f"CAST({sql} AS {types[key]})" for key, sql in lookup.on.items()}
         if not on:
             table, on = table.withColumn("_key", F.lit(0)), {"_key": "0"}
-        if lookup.size <= limit:
+        budget -= lookup.size
+        if budget >= 0:
             result = _left_join(result, F.broadcast(table), on)
         else:
             result = _salted_join(result, table, on, _hot_key_hashes(rows, on))

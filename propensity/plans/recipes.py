@@ -20,7 +20,7 @@ from propensity.operators.sampling import FOUR_WAY_SAMPLES, SAMPLE, four_way_spl
 from propensity.operators.separation import ks_statistic
 from propensity.plans.fits import STANDARD_L1
 from propensity.plans.tables import CAMPAIGN_KEYS, KEY, LABEL, Tables
-from propensity.runtime import concurrently, local_table, output_folder, stored
+from propensity.runtime import concurrently, local_table, output_folder, stored_briefly
 from propensity.sources.campaigns import load_campaigns
 from propensity.sources.csv_files import write_reports
 from propensity.sources.parquet_files import write_table
@@ -129,20 +129,23 @@ def _sample(rows: DataFrame, name: str) -> DataFrame:
 
 
 def saved_model_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Fit and save a small model on the earlier campaign, and score the later one from the copy."""
+    """Write ``scores`` for the raw later campaign, using nothing but a saved model.
+
+    Without ``model_dir``, a small model is first fitted on the earlier campaign and saved as ``model``.
+    """
     tables = Tables(spark, data_dir)
-    learner = Preparation(SCORECARD_CONTINUOUS, SCORECARD_CATEGORICAL, LABEL, flag_missing=False)
-    preparation = learner.fit(tables.earlier)
-    prepared = pick(preparation.transform(tables.earlier), [KEY, *preparation.outputs, LABEL])
-    model = STANDARD_L1.fit(Sample.of(stored(prepared), LABEL, [KEY]))
     folder = output_folder(spark, "saved_model_scoring", output_dir)
-    PipelineModel([preparation, model]).save(f"{folder}/model")
-    return score_campaign(tables.later, f"{folder}/model", f"{folder}/scores")
+    if model_dir is None:
+        model_dir = f"{folder}/model"
+        _fit_scorecard(tables.earlier).save(model_dir)
+    scored = PipelineModel.load(model_dir).transform(tables.later)
+    return write_table(scored.select(KEY, "score"), f"{folder}/scores")
 
 
-def score_campaign(rows: DataFrame, model_folder: str, scores_folder: str) -> DataFrame:
-    """Write the key and ``score`` of raw campaign rows, using nothing but a saved model."""
-    scored = PipelineModel.load(model_folder).transform(rows)
-    return write_table(scored.select(KEY, "score"), scores_folder)
+def _fit_scorecard(rows: DataFrame) -> PipelineModel:
+    learner = Preparation(SCORECARD_CONTINUOUS, SCORECARD_CATEGORICAL, LABEL, flag_missing=False)
+    preparation = learner.fit(rows)
+    with stored_briefly(pick(preparation.transform(rows), [KEY, *preparation.outputs, LABEL])) as prepared:
+        return PipelineModel([preparation, STANDARD_L1.fit(Sample.of(prepared, LABEL, [KEY]))])

@@ -31,7 +31,7 @@ class Limit:
 
 
 WINDOW_ROWS = Limit("spark.propensity.maxWindowRows", 200_000)
-BROADCAST_BYTES = Limit("spark.propensity.maxBroadcastBytes", 32 << 20)
+BROADCAST_BYTES = Limit("spark.propensity.maxBroadcastBytes", 64 << 20)
 HISTOGRAM_BYTES = Limit("spark.propensity.maxHistogramBytes", 128 << 20)
 CONCURRENT_JOBS = Limit("spark.propensity.maxConcurrentJobs", 8)
 

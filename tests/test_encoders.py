@@ -7,7 +7,7 @@ from propensity.features.categorical import CategoricalEncoder
 from propensity.features.one_hot import OneHotEncoder
 from propensity.features.risk import BY_POSITIVES, CombinedRiskEncoder, RiskEncoder, encode_out_of_fold
 from propensity.runtime import local_table
-from tests.support import column, records
+from tests.support import column, physical_plan, records
 
 
 def levels(spark, values):
@@ -35,6 +35,21 @@ def test_risk_encoding(spark, train, options, expected):
     assert column(model.transform(levels(spark, ["a", "b", None, "A"])), "c") == approx(expected)
 
 
+def test_levels_that_look_like_sql_are_just_text(spark):
+    texts = ["it's", "\\", "${spark.app.name}", "a') OR ('", "\0", "`", "--"]
+    rows = levels(spark, texts).selectExpr("*", "int(id % 2) AS y")
+    assert column(RiskEncoder(["c"], "y").fit(rows).transform(rows), "c") == column(rows, "y")
+
+
+def test_only_features_with_many_levels_need_a_join(spark):
+    few = [f"few_{count}" for count in range(2, 30)]
+    columns = [f"id % {count} AS {name}" for count, name in enumerate(few, 2)]
+    rows = spark.range(500).selectExpr("id", *columns, "int(id % 2) AS y")
+    encoded = RiskEncoder(["id", *few], "y").fit(rows).transform(rows)
+    assert physical_plan(encoded).count("HashJoin") == 1
+    assert set(records(encoded, "id", "few_2", "few_28", "y")) == {(0, 0, 0, 0), (1, 1, 1, 1)}
+
+
 @pytest.mark.parametrize("smoothing", [-1, "plenty", float("nan")])
 def test_meaningless_smoothing_is_refused(train, smoothing):
     with pytest.raises(ValueError, match="smoothing"):

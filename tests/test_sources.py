@@ -73,6 +73,14 @@ def test_a_scan_is_parallel_and_fetches_only_the_named_columns(spark, database):
         database.scan(spark, "offers", ["status", "age"], "id")
 
 
+def test_stray_keys_do_not_leave_one_connection_with_the_whole_table(spark, database):
+    keys = [-(10**18), *range(1000), 10**6, 10**12]
+    local_table(spark, [(key,) for key in keys], "id long").write.jdbc(database.url, "offers")
+    scan = database.scan(spark, "offers", ["id"], "id")
+    sizes = scan.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
+    assert len(sizes) == 4 and sizes.sum() == len(keys) and sizes.max() < len(keys) / 3
+
+
 def test_a_refused_connection_and_an_unknown_table_are_reported(spark, database):
     with pytest.raises(DatabaseError, match="Cannot read offers"):
         Database("jdbc:derby:memory:absent").scan(spark, "offers", ["id"], "id")
