@@ -31,7 +31,7 @@ class Derived(NamedTuple):
 class PreparationModel(Model, Stage):
     """Adds flags, fills and scales continuous features, and risk-encodes categorical ones.
 
-    A continuous feature that was constant or empty in training is dropped; its flag is kept.
+    A continuous feature that was constant or empty in training becomes null and is no output.
     """
 
     missing: MissingFlagModel
@@ -58,8 +58,7 @@ class PreparationModel(Model, Stage):
             **self.special.columns(numbers),
             **self.scale.columns(numbers),
         }
-        prepared = derive(parse_numbers(self.risk.transform(dataset), continuous), columns)
-        return prepared.drop(*(name for name in continuous if name not in self.scale.units))
+        return derive(parse_numbers(self.risk.transform(dataset), continuous), columns)
 
 
 @dataclass(eq=False)
