@@ -20,7 +20,7 @@ from propensity.functions.literals import quoted
 from propensity.operators.columns import derive, match_columns, melt, response_counts
 from propensity.operators.lookups import Lookup, attach
 from propensity.plans.tables import CAMPAIGN_KEYS, KEY, LABEL, Tables
-from propensity.runtime import output_folder, spread
+from propensity.runtime import concurrently, output_folder, spread
 from propensity.sources.campaigns import CAMPAIGN
 from propensity.sources.parquet_files import write_table
 
@@ -59,8 +59,12 @@ def one_hot_matched(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables = Tables(spark, data_dir)
     model = OneHotEncoder(MATCHED_FEATURES).fit_shared(tables.earlier, tables.later)
     folder = output_folder(spark, "one_hot_matched", output_dir)
-    for name, rows in zip(tables.campaigns, match_columns(tables.earlier, tables.later)):
+
+    def write(name: str, rows: DataFrame) -> None:
         model.transform(spread(rows)).write.parquet(f"{folder}/encoded/{CAMPAIGN}={name}")
+
+    earlier, later = match_columns(tables.earlier, tables.later)
+    concurrently(spark, [lambda: write("A", earlier), lambda: write("B", later)])
     return model.describe(tables.stacked, CAMPAIGN_KEYS)
 
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+import pkgutil
+import re
 
 import pytest
 
+from propensity import plans
 from propensity.cli import find_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 
 def _cases():
@@ -22,9 +25,22 @@ def _cases():
 CASES = list(_cases())
 
 
+def test_no_sql_statement_is_left_out():
+    modules = [found.name for found in pkgutil.iter_modules(plans.__path__) if found.name.endswith("_sql")]
+    statements = {
+        value
+        for module in modules
+        for value in vars(importlib.import_module(f"{plans.__name__}.{module}")).values()
+        if isinstance(value, str) and value.lstrip().startswith(("SELECT", "WITH"))
+    }
+    assert statements == {case.values[1] for case in CASES}
+
+
 @pytest.mark.parametrize(("job", "sql"), CASES)
 def test_on_the_supplied_tables(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+    result = job(spark, data_dir)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+    assert_matches_sql(result, sql, data_dir)
 
 
 @pytest.mark.usefixtures("large_data_routes")
