@@ -74,7 +74,8 @@ class CyclicBoosting:
 
         numbers = range(features.shape[1])
         boost(combinations(numbers, 1), self.cycles)
-        gains = {pair: self._quadrant_gains(*histograms(*grid(pair))).max() for pair in combinations(numbers, 2)}
+        pairs = combinations(numbers, 2)
+        gains = {pair: self._quadrant_gains(*histograms(*grid(pair))).max() for pair in pairs}
         boost(sorted(gains, key=gains.get, reverse=True)[: self.pairs], self.pair_cycles)
         return model
 
@@ -99,7 +100,7 @@ class CyclicBoosting:
         right = gradient.sum() - left[0], hessian.sum() - left[1]
         cut = 1 + np.argmax(self._gain(*left) + self._gain(*right))
         sides = slice(cut), slice(cut, None)
-        return np.concatenate([self._interval_tree(gradient[side], hessian[side], depth - 1) for side in sides])
+        return np.hstack([self._interval_tree(gradient[side], hessian[side], depth - 1) for side in sides])
 
     def _quadrant_gains(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """What one cut on each of two features gains, for every such pair of cuts."""

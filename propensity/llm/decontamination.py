@@ -124,8 +124,8 @@ def _equal_words(seeds: SpacedSeeds) -> Column:
 def _seed_filter(tests: DataFrame) -> SeedFilter:
     """A test that passes every seed of the benchmark and few others."""
     size = min(1 << (_FILTER_WORDS_PER_SEED * tests.count()).bit_length(), _MOST_FILTER_WORDS)
-    places = tests.selectExpr(f"shiftright(seed, 6) & {size - 1} AS word", "shiftleft(1L, int(seed & 63)) AS bit")
-    filled = places.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    per_word = tests.groupBy(F.expr(f"shiftright(seed, 6) & {size - 1} AS word"))
+    filled = per_word.agg(F.expr("bit_or(shiftleft(1L, int(seed & 63))) AS bits")).toArrow()
     bitmap = np.zeros(size, np.uint64)
     bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
     shared = per_worker(np.asarray, bitmap)

@@ -64,15 +64,16 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Joi
     members = stored(_described(docs, similarity))
     with Scratch() as scratch:
         links = _links(docs, similarity, scratch, every_pair=True)
-        ordered = links.selectExpr("least(node, other) AS node", "greatest(node, other) AS other", "similarity")
-        pairs = stored(ordered.distinct())
+        ordered = ["least(node, other) AS node", "greatest(node, other) AS other"]
+        pairs = stored(links.selectExpr(*ordered, "similarity").distinct())
     classes = _classes(members)
     ends = pairs.selectExpr("stack(2, node.digest, other.digest, other.digest, node.digest) AS (own, digest)")
     linked = ends.join(classes, "digest").groupBy("own").agg(F.sum("copies")).toDF("digest", "linked")
     known = salted_lookup(members, classes.join(linked, "digest", "left"), "digest", spread_by="key")
     n_links = F.expr("nvl(copies - 1, 0) + nvl(linked, 0) AS n_links")
+    class_ids = _doc_id("node").alias("class_id"), _doc_id("other").alias("other_class_id")
     return JoinResult(
-        pairs.select(_doc_id("node").alias("class_id"), _doc_id("other").alias("other_class_id"), "similarity"),
+        pairs.select(*class_ids, "similarity"),
         known.select("key.doc_id", "n_shingles", _doc_id("nvl(root, node)").alias("class_id"), n_links),
     )
 
@@ -123,7 +124,7 @@ def _suspect_sets(docs: DataFrame, similarity: Similarity, scratch: Scratch) ->
 
 
 def _anchors(index: Index, scratch: Scratch) -> DataFrame:
-    """``set_id``, ``size`` and ``anchor``. Busy sets lie in the middle of a group and link with most of it."""
+    """``set_id``, ``size`` and ``anchor``. A busy set is central to its group and links with most of it."""
     standing = F.struct("load", "set_id")
     busiest = scratch.store(index.postings.groupBy("list").agg(F.max(standing).alias("busiest")))
     per_set = index.probes.join(busiest, "list").groupBy("set_id", "size")

@@ -85,7 +85,9 @@ def packed_tokens(
     return token_checksums(read_token_files(spark, folder, as_bytes=True))
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str, width: int = 3, threshold: float = 0.9) -> DataFrame:
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, width: int = 3, threshold: float = 0.9
+) -> DataFrame:
     """Group the documents that are connected by a high Jaccard similarity of their word shingles."""
     return similar_groups(_documents(spark, data_dir), Similarity(width, threshold))
 

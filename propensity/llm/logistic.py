@@ -10,7 +10,9 @@ _MOST_STEPS = 50
 _SMALLEST_STEP = 1e-4
 
 
-def fit_logistic(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
+def fit_logistic(
+    inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, prior: np.ndarray
+) -> np.ndarray:
     """Coefficients for targets in [0, 1], drawn towards ``prior`` by a unit ridge penalty.
 
     Each row stands for ``counts`` observations. Newton steps are halved until they lower the loss.

@@ -38,7 +38,9 @@ class SpanModel:
     coefficients: list[float]
 
 
-def fit_span_model(rows: DataFrame, candidates: str = "candidates", max_training_spans: int = 20_000) -> SpanModel:
+def fit_span_model(
+    rows: DataFrame, candidates: str = "candidates", max_training_spans: int = 20_000
+) -> SpanModel:
     """Learn from a column of ``candidate_spans``; other columns are ignored.
 
     Reliabilities come from all distinct candidates, through counts of the 3^5 patterns of votes, so
@@ -48,13 +50,14 @@ def fit_span_model(rows: DataFrame, candidates: str = "candidates", max_training
     span = F.col("span")
     spans = rows.select(F.explode(candidates).alias("span"))
     draw = F.xxhash64(*(span[field] for field in ("kind", "before", "value", "after")))
-    voted = spans.select(draw.alias("draw"), F.array(*_votes(span)).alias("votes"), _features(span).alias("features"))
+    voted = spans.select(draw, F.array(*_votes(span)), _features(span)).toDF("draw", "votes", "features")
     with Scratch() as scratch:
         examples = scratch.store(voted.distinct())
         patterns = examples.groupBy("votes").count().orderBy("votes").limit(3 ** len(LABELERS)).toArrow()
         sample = bounded_sample(examples, F.col("draw"), max_training_spans)
 
-    reliabilities = estimate_reliabilities(_matrix(patterns["votes"], len(LABELERS)), patterns["count"].to_numpy())
+    counts = patterns["count"].to_numpy()
+    reliabilities = estimate_reliabilities(_matrix(patterns["votes"], len(LABELERS)), counts)
     votes = _matrix(sample["votes"], len(LABELERS))
     # Most text is not personal, so a span that no labeler speaks for is a negative example.
     labels = _posterior(votes, reliabilities) * (votes > 0).any(1)
@@ -64,7 +67,9 @@ def fit_span_model(rows: DataFrame, candidates: str = "candidates", max_training
     return SpanModel(dict(zip(LABELERS, reliabilities.tolist())), coefficients.tolist())
 
 
-def personal_spans(model: SpanModel, candidates: Column | str = "candidates", threshold: float = 0.5) -> Column:
+def personal_spans(
+    model: SpanModel, candidates: Column | str = "candidates", threshold: float = 0.5
+) -> Column:
     """The base spans, and the proposed ones whose probability exceeds ``threshold``.
 
     Gives an array of ``kind``, ``start``, ``end``, ``base`` and ``probability``, ordered by kind and
@@ -74,7 +79,7 @@ def personal_spans(model: SpanModel, candidates: Column | str = "candidates", th
     coefficients = F.expr(f"array({', '.join(map(double, model.coefficients))})")
 
     def judged(span: Column) -> Column:
-        log_odds = F.aggregate(_features(span), F.lit(0.0), lambda total, slot: total + F.get(coefficients, slot))
+        log_odds = F.aggregate(_features(span), F.lit(0.0), lambda total, slot: total + coefficients[slot])
         place = (span[field].alias(field) for field in ("kind", "start", "end"))
         probability = 1 / (1 + F.exp(-log_odds))
         return F.struct(*place, (span["origin"] == BASE).alias("base"), probability.alias("probability"))

@@ -51,7 +51,8 @@ def fit_quality(
     scores everything 0.5. Other columns of both tables are ignored.
     """
     known = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()
-    marks = known.groupBy("doc_id").agg(F.avg("label").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
+    means = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    marks = means.join(docs.select("doc_id").distinct(), "doc_id")
     with Scratch() as scratch:
         picked = bounded_sample(scratch.store(marks), F.xxhash64("doc_id"), max_training_rows)
         chosen = F.broadcast(docs.sparkSession.createDataFrame(picked, marks.schema))

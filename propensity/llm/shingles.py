@@ -30,7 +30,8 @@ class ShingleSets:
 
     def digests(self) -> pa.Array:
         """128 bits that are equal for equal sets; null for the empty set."""
-        sums = np.column_stack([row_sums(part, self.offsets) for part in (self.values, scramble(self.values))])
+        halves = self.values, scramble(self.values)
+        sums = np.column_stack([row_sums(half, self.offsets) for half in halves])
         return pa.array([row.tobytes() for row in sums], pa.binary(), mask=self.sizes == 0)
 
 
@@ -60,7 +61,9 @@ def _shingle_counts(offsets: np.ndarray, width: int) -> np.ndarray:
     return np.maximum(n_words - width + 1, np.minimum(n_words, 1))
 
 
-def _shingle_words(words: np.ndarray, offsets: np.ndarray, counts: np.ndarray, width: int) -> Iterator[np.ndarray]:
+def _shingle_words(
+    words: np.ndarray, offsets: np.ndarray, counts: np.ndarray, width: int
+) -> Iterator[np.ndarray]:
     """The first word of every shingle, then the second, and so on; zero where a short text has none."""
     padded = np.concatenate([words, np.zeros(width, words.dtype)])
     starts, firsts, n_words = ranges(offsets[:-1], counts), offsets_of(counts)[:-1], np.diff(offsets)

@@ -50,6 +50,10 @@ def _passes_luhn(value: str) -> bool:
     return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
 
 
+def _is_card(value: str) -> bool:
+    return 16 <= len(_digits(value)) <= 19 and _passes_luhn(value)
+
+
 def _has_octets(value: str) -> bool:
     parts = (part.lstrip("0") or "0" for part in value.split("."))
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)
@@ -97,21 +101,25 @@ class Finder:
 
 
 _DIGIT = tuple("0123456789")
+_SPELLED_OUT_EMAIL = r"\b[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]+(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]+)+"
+_IBAN = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b"
+_DATE = r"\b(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})\b"
+
 _BASE_FINDERS = (
     Finder("email", ("@",), _email_spans),
     Finder("ip", _DIGIT, _spans(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _has_octets),
-    Finder("card", _DIGIT, _spans(r"[0-9](?:[ -]?[0-9])++"), lambda v: 16 <= len(_digits(v)) <= 19 and _passes_luhn(v)),
-    Finder("phone", ("+",), _spans(r"\+[0-9][ ().0-9-]+[0-9]"), lambda v: 8 <= len(_digits(v)) <= 15),
+    Finder("card", _DIGIT, _spans(r"[0-9](?:[ -]?[0-9])++"), _is_card),
+    Finder("phone", ("+",), _spans(r"\+[0-9][ ().0-9-]+[0-9]"), lambda value: 8 <= len(_digits(value)) <= 15),
 )
 _LOOSE_FINDERS = (
-    Finder("email", ("[at]", "(at)"), _spans(r"\b[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]+(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]+)+")),
+    Finder("email", ("[at]", "(at)"), _spans(_SPELLED_OUT_EMAIL)),
     Finder("ip", (":",), _spans(r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}\b"), _is_ipv6),
     Finder("card", _DIGIT, _spans(r"\b[0-9]{4}[ -]?[0-9]{6}[ -]?[0-9]{4,5}\b"), _passes_luhn),
     Finder("phone", _DIGIT, _spans(r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b")),
     Finder("phone", ("0",), _spans(r"\b0[1-9][0-9]{0,3}(?:[ /-][0-9]{2,8}){1,4}\b")),
-    Finder("iban", _DIGIT, _spans(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b"), _passes_mod_97),
+    Finder("iban", _DIGIT, _spans(_IBAN), _passes_mod_97),
     Finder("national_id", ("-",), _spans(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b")),
-    Finder("birth_date", _DIGIT, _spans(r"\b(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})\b")),
+    Finder("birth_date", _DIGIT, _spans(_DATE)),
     Finder("address", _DIGIT, _spans(r"\b[0-9]{1,5}(?: \p{Lu}\p{Ll}{1,30}){2,3}\b")),
     Finder("name", (" ",), _spans(r"\b\p{Lu}\p{Ll}{1,30} \p{Lu}\p{Ll}{1,30}\b", overlapped=True)),
     Finder("secret", ("=", ":"), _spans(r"""[=:] ?["']?\K[A-Za-z0-9][A-Za-z0-9_+/-]{19,}""")),

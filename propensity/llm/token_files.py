@@ -71,8 +71,8 @@ def write_token_files(
         for number, content in enumerate(_file_contents(encoded, ids_per_file)):
             name = f"{task:07d}-{number:05d}.bin"
             n_ids = _write_file(folder, name, content, width)
-            entry = {"task": task, "file": name, "n_documents": len(content), "n_ids": n_ids, "start": earlier}
-            yield pa.RecordBatch.from_pylist([entry])
+            sizes = {"n_documents": len(content), "n_ids": n_ids, "start": earlier}
+            yield pa.RecordBatch.from_pylist([{"task": task, "file": name, **sizes}])
             earlier += n_ids
 
     # The input partition breaks the last ties, so that even a mass of equal rows is dealt out.

@@ -29,6 +29,9 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LONGEST_CONTEXT = 5
 # Bytes that UTF-8 never uses stand before and after each address.
 _BEGIN, _END = 0xFE, 0xFF
+# Each distinct follower of a context sends this many counts to the shorter context. With the usual
+# one, the random ids in URLs would be learned by heart and drown the words.
+_ESCAPE_COUNT = 8
 _CALIBRATION_FOLDS = 5
 
 
@@ -69,11 +72,17 @@ def judge_urls(
     """
     host, path = host_and_path(url)
     address, ruling = F.concat(host, path), _ruling(host, path, rules)
-    model = fit_url_model(pages.select(address.alias("address"), (ruling["verdict"] == BLOCK).alias("rejected")))
+    model = fit_url_model(pages.select(address, ruling["verdict"] == BLOCK).toDF("address", "rejected"))
     probability = block_probability(model, address)
     verdict = F.coalesce(ruling["verdict"], F.when(probability > threshold, BLOCK).otherwise(ALLOW))
-    fields = {"host": host, "path": path, "rule": ruling["rule"], "verdict": verdict, "block_probability": probability}
-    return pages.withColumn(output, F.struct(*(value.alias(name) for name, value in fields.items())))
+    judged = F.struct(
+        host.alias("host"),
+        path.alias("path"),
+        ruling["rule"].alias("rule"),
+        verdict.alias("verdict"),
+        probability.alias("block_probability"),
+    )
+    return pages.withColumn(output, judged)
 
 
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
@@ -93,10 +102,12 @@ def fit_url_model(examples: DataFrame, smallest_share: float = 2.0**-18) -> UrlM
         known = examples.select("address", "rejected").dropna()
         distinct = scratch.store(known.select(whole_text("address").alias("text"), "rejected").distinct())
         calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-        partial = distinct.where(~calibrates).mapInArrow(_count_grams, "rejected boolean, gram bigint, n bigint")
+        schema = "rejected boolean, gram bigint, n bigint"
+        partial = distinct.where(~calibrates).mapInArrow(_count_grams, schema)
         counts = scratch.store(partial.groupBy("rejected", "gram").agg(F.sum("n").alias("n")))
-        model = UrlModel(*(_smoothed(counts.where(side), smallest_share) for side in ("NOT rejected", "rejected")))
-        ratios = distinct.where(calibrates).select(F.round(log_ratio(model, "text"), 2).alias("ratio"), "rejected")
+        sides = counts.where("NOT rejected"), counts.where("rejected")
+        model = UrlModel(*(_smoothed(side, smallest_share) for side in sides))
+        ratios = distinct.where(calibrates).withColumn("ratio", F.round(log_ratio(model, "text"), 2))
         histogram = ratios.groupBy("ratio", "rejected").count().toArrow()
     return UrlModel(model.accepted, model.rejected, *_calibration(histogram))
 
@@ -107,8 +118,8 @@ def log_ratio(model: UrlModel, address: Column | str) -> Column:
 
     def ratios(texts: pa.Array) -> pa.Array:
         grams, offsets = _grams(texts)
-        rejected, accepted = (_probabilities(table, grams) for table in (shared().rejected, shared().accepted))
-        return pa.array(row_sums(np.log(rejected / accepted), offsets) / np.diff(offsets))
+        odds = _probabilities(shared().rejected, grams) / _probabilities(shared().accepted, grams)
+        return pa.array(row_sums(np.log(odds), offsets) / np.diff(offsets))
 
     return per_text(ratios, address, "double")
 
@@ -141,7 +152,8 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     framed[frames[1:] - 1] = _END
     places = ranges(frames[:-1] + _LONGEST_CONTEXT, lengths + 1)
     orders = np.arange(_LONGEST_CONTEXT + 1)[:, None]
-    return np.cumsum(framed[places - orders] << 8 * orders, axis=0) | 256 << 8 * orders, offsets_of(lengths + 1)
+    spelled = np.cumsum(framed[places - orders] << 8 * orders, axis=0)
+    return spelled | 256 << 8 * orders, offsets_of(lengths + 1)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +169,7 @@ def _smoothed(counts: DataFrame, smallest_share: float) -> pa.Table:
     symbols = counts.where("shiftright(gram, 8) = 1").agg(F.sum("n")).first()[0] or 0
     frequent = F.col("n") >= smallest_share * symbols
     context = Window.partitionBy(F.shiftright("gram", 8))
-    mass = F.sum(F.col("n") + 1).over(context)
+    mass = F.sum(F.col("n") + _ESCAPE_COUNT).over(context)
     escape = (mass - F.sum(F.when(frequent, F.col("n"))).over(context)) / mass
     weights = counts.select("gram", "n", (F.col("n") / mass).alias("direct"), escape.alias("escape"))
     return weights.where(frequent).drop("n").toArrow().sort_by("gram").combine_chunks()
