@@ -1,4 +1,4 @@
-"""Logistic regression on a matrix of bounded size, such as a histogram or a sample."""
+"""Logistic regression on a matrix of bounded size."""
 
 from __future__ import annotations
 
@@ -10,25 +10,19 @@ _MOST_STEPS = 50
 _SMALLEST_STEP = 1e-4
 
 
-def fit_logistic(
-    inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, prior: np.ndarray
-) -> np.ndarray:
-    """Coefficients for targets in [0, 1], drawn towards ``prior`` by a unit ridge penalty.
-
-    Each row stands for ``counts`` observations. Newton steps are halved until they lower the loss.
-    """
+def fit_logistic(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Coefficients for targets in [0, 1] under a unit ridge penalty, by damped Newton steps."""
 
     def loss(coefficients: np.ndarray) -> float:
         log_odds = inputs @ coefficients
-        misfit = counts @ (np.logaddexp(0, log_odds) - targets * log_odds)
-        return misfit + np.sum((coefficients - prior) ** 2) / 2
+        return np.sum(np.logaddexp(0, log_odds) - targets * log_odds) + coefficients @ coefficients / 2
 
-    coefficients = prior.astype(float)
+    coefficients = np.zeros(inputs.shape[1])
     for _ in range(_MOST_STEPS):
         chance = sigmoid(inputs @ coefficients)
-        gradient = inputs.T @ (counts * (chance - targets)) + coefficients - prior
-        scaled = inputs * np.sqrt(counts * chance * (1 - chance))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.eye(len(prior)), gradient)
+        gradient = inputs.T @ (chance - targets) + coefficients
+        scaled = inputs * np.sqrt(chance * (1 - chance))[:, None]
+        step = np.linalg.solve(scaled.T @ scaled + np.eye(len(coefficients)), gradient)
         while np.abs(step).max() > _SMALLEST_STEP and loss(coefficients - step) > loss(coefficients):
             step /= 2
         coefficients -= step

@@ -63,7 +63,7 @@ def fit_span_model(
     labels = _posterior(votes, reliabilities) * (votes > 0).any(1)
     inputs = np.zeros((len(sample), sum(_FEATURE_SIZES)))
     np.put_along_axis(inputs, _matrix(sample["features"], len(_FEATURE_SIZES)), 1, axis=1)
-    coefficients = fit_logistic(inputs, labels, np.ones(len(sample)), np.zeros(inputs.shape[1]))
+    coefficients = fit_logistic(inputs, labels)
     return SpanModel(dict(zip(LABELERS, reliabilities.tolist())), coefficients.tolist())
 
 

@@ -7,7 +7,8 @@ examples that the models did not see.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import functools
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from propensity.llm.arrays import offsets_of, ranges, row_sums
 from propensity.llm.batches import per_text, per_worker, sliced, whole_text
 from propensity.llm.frames import Scratch
-from propensity.llm.logistic import fit_logistic
 from propensity.llm.words import utf8
 
 ALLOW, BLOCK = "allow", "block"
@@ -33,6 +33,8 @@ _BEGIN, _END = 0xFE, 0xFF
 # one, the random ids in URLs would be learned by heart and drown the words.
 _ESCAPE_COUNT = 8
 _CALIBRATION_FOLDS = 5
+# Every byte becomes a 64-bit number per order.
+_SLICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -50,12 +52,15 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Each Markov model is a table of ``gram``, its ``direct`` probability and its context's ``escape``."""
+    """Each Markov model is a table of ``gram``, its ``direct`` probability and its context's ``escape``.
+
+    ``ratios`` and ``probabilities`` are the points of the rising curve that calibrates their difference.
+    """
 
     accepted: pa.Table
     rejected: pa.Table
-    slope: float = 1.0
-    intercept: float = 0.0
+    ratios: Sequence[float] = ()
+    probabilities: Sequence[float] = ()
 
 
 def judge_urls(
@@ -114,21 +119,25 @@ def fit_url_model(examples: DataFrame, smallest_share: float = 2.0**-18) -> UrlM
 
 def log_ratio(model: UrlModel, address: Column | str) -> Column:
     """How much likelier each symbol of the whole address is, in nats, among the rejected URLs."""
-    shared = per_worker(UrlModel, model.accepted, model.rejected)
-
-    def ratios(texts: pa.Array) -> pa.Array:
-        grams, offsets = _grams(texts)
-        odds = _probabilities(shared().rejected, grams) / _probabilities(shared().accepted, grams)
-        return pa.array(row_sums(np.log(odds), offsets) / np.diff(offsets))
-
-    return per_text(ratios, address, "double")
+    return _scored(model, address, lambda ratios: ratios)
 
 
 def block_probability(model: UrlModel, address: Column | str) -> Column:
     """The calibrated chance that an address is of the rejected kind; null if a model is empty."""
     if not len(model.accepted) or not len(model.rejected):
         return F.lit(None).cast("double")
-    return 1 / (1 + F.exp(-(model.slope * log_ratio(model, address) + model.intercept)))
+    return _scored(model, address, functools.partial(np.interp, xp=model.ratios, fp=model.probabilities))
+
+
+def _scored(model: UrlModel, address: Column | str, scale: Callable[[np.ndarray], np.ndarray]) -> Column:
+    shared = per_worker(UrlModel, model.accepted, model.rejected)
+
+    def score(texts: pa.Array) -> pa.Array:
+        grams, offsets = _grams(texts)
+        odds = _probabilities(shared().rejected, grams) / _probabilities(shared().accepted, grams)
+        return pa.array(scale(row_sums(np.log(odds), offsets) / np.diff(offsets)))
+
+    return per_text(score, address, "double", _SLICE_BYTES)
 
 
 def _ruling(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
@@ -157,7 +166,7 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches):
+    for batch in sliced(batches, _SLICE_BYTES):
         for rejected in batch["rejected"].unique():
             texts = batch["text"].filter(pc.equal(batch["rejected"], rejected))
             grams, counts = np.unique(_grams(texts)[0], return_counts=True)
@@ -188,11 +197,23 @@ def _probabilities(table: pa.Table, grams: np.ndarray) -> np.ndarray:
     return chance
 
 
-def _calibration(histogram: pa.Table) -> list[float]:
-    """Platt scaling. Without examples it leaves the ratio as it is."""
-    histogram = histogram.sort_by([("ratio", "ascending"), ("rejected", "ascending")])
-    ratios, rejected, counts = (histogram[name].to_numpy() for name in ("ratio", "rejected", "count"))
-    n_rejected, n_accepted = counts[rejected].sum(), counts[~rejected].sum()
-    targets = np.where(rejected, (n_rejected + 1) / (n_rejected + 2), 1 / (n_accepted + 2))
-    inputs = np.column_stack([ratios, np.ones(len(ratios))])
-    return fit_logistic(inputs, targets, counts, np.array([1.0, 0.0])).tolist()
+def _calibration(histogram: pa.Table) -> tuple[list[float], list[float]]:
+    """Isotonic regression: neighbouring ratios are pooled until the share of rejected URLs rises.
+
+    One imagined example on either side of zero keeps a curve of few examples close to the ratio's sign.
+    """
+    observed = zip(*(histogram[name].to_pylist() for name in ("ratio", "rejected", "count")))
+    totals: dict[float, np.ndarray] = {}
+    for ratio, rejected, count in [(-1.0, False, 1), (1.0, True, 1), *observed]:
+        totals[ratio] = totals.get(ratio, 0) + count * np.array([ratio, rejected, 1])
+
+    def shares(pool: np.ndarray) -> np.ndarray:
+        """The share of rejected URLs as counted, and with half an example added on each side."""
+        return np.array([pool[1] / pool[2], (pool[1] + 0.5) / (pool[2] + 1)])
+
+    pools: list[np.ndarray] = []
+    for pool in map(totals.get, sorted(totals)):
+        while pools and (shares(pools[-1]) >= shares(pool)).any():
+            pool = pool + pools.pop()
+        pools.append(pool)
+    return [pool[0] / pool[2] for pool in pools], [shares(pool)[1] for pool in pools]

@@ -50,12 +50,13 @@ def test_every_link_of_brute_force_is_found_and_no_other(spark, monkeypatch, wid
     texts = tangled_corpus(width)
     sets, links = [shingle_set(text, width) for text in texts], brute_force_links(texts, width, threshold)
     classes, degrees = list(map(sets.index, sets)), Counter(end for pair in links for end in pair)
-    between = {(*sorted((classes[a], classes[b])), float(value)) for (a, b), value in links.items() if value < 1}
+    between = {(*sorted((classes[a], classes[b])), float(j)) for (a, b), j in links.items() if j < 1}
     assert len(between) > 200 and min(value for *_, value in between) == approx(float(threshold), abs=0.002)
 
     result = similar_pairs(documents(spark, texts), Similarity(width, float(threshold)))
     assert records(result.pairs) == sorted(between)
-    assert records(result.members) == [(at, len(sets[at]), classes[at], degrees[at]) for at in range(len(texts))]
+    members = [(at, len(sets[at]), classes[at], degrees[at]) for at in range(len(texts))]
+    assert records(result.members) == members
 
 
 @pytest.mark.usefixtures("large_data_routes")
@@ -96,7 +97,7 @@ def test_unrelated_texts_are_never_indexed_and_probes_avoid_boilerplate(spark):
 
 def test_odd_rows_each_get_a_component(odd_docs):
     found = similar_groups(odd_docs, Similarity(3, 0.9))
-    expected = [(doc_id, len(shingle_set(text, 3)), 6 if doc_id == 7 else doc_id) for doc_id, text, *_ in ODD_ROWS]
+    expected = [(key, len(shingle_set(text, 3)), 6 if key == 7 else key) for key, text, *_ in ODD_ROWS]
     assert records(found) == in_order(expected)
 
 

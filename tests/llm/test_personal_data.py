@@ -60,7 +60,7 @@ def plain_base_spans(text: str) -> list[tuple]:
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and luhn(v)),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 8 <= len(digits(v)) <= 15),
     }
-    matches = ((kind, m, check) for kind, (pattern, check) in kinds.items() for m in re.finditer(pattern, text))
+    matches = ((kind, m, check) for kind, (form, check) in kinds.items() for m in re.finditer(form, text))
     return [(kind, *match.span()) for kind, match, check in matches if check(match[0])]
 
 
@@ -97,8 +97,9 @@ def test_long_runs_do_not_make_the_search_quadratic(unit):
 def test_reliabilities_are_recovered_from_agreement_alone():
     chance, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     truth = chance.choice([-1, 1], (50_000, 1))
-    votes = np.where(chance.random((50_000, 4)) < accuracies, truth, -truth) * (chance.random((50_000, 4)) < 0.7)
-    assert estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True)) == approx(accuracies, abs=0.02)
+    votes = np.where(chance.random((50_000, 4)) < accuracies, truth, -truth)
+    patterns = np.unique(votes * (chance.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    assert estimate_reliabilities(*patterns) == approx(accuracies, abs=0.02)
 
 
 def test_held_out_spans_are_found_and_look_alikes_are_left(spark, model):
@@ -117,7 +118,7 @@ def test_base_spans_stay_whatever_the_labelers_say_and_can_be_redacted(spark, mo
 def test_odd_rows_and_empty_tables_have_no_spans(odd_docs, no_docs):
     for docs, size in ((odd_docs, len(ODD_ROWS)), (no_docs, 0)):
         found = docs.withColumn("candidates", candidate_spans())
-        assert [row[0] for row in found.select(personal_spans(fit_span_model(found))).collect()] == [[]] * size
+        assert found.select(personal_spans(fit_span_model(found))).collect() == [([],)] * size
 
 
 def test_the_job_digests_the_base_spans_and_leaves_plain_prose_alone(spark, data_dir):

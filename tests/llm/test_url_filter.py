@@ -8,14 +8,25 @@ import pytest
 from pytest import approx
 
 from propensity.llm.jobs import URL_RULES
-from propensity.llm.url_filter import ALLOW, BLOCK, Rule, block_probability, fit_url_model, judge_urls, log_ratio
+from propensity.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    Rule,
+    block_probability,
+    fit_url_model,
+    judge_urls,
+    log_ratio,
+)
 from propensity.runtime import local_table
 from tests.llm.support import with_clashing_columns
 from tests.support import column, records
 
 EXAMPLES = "address string, rejected boolean"
 # All URLs in these tests are made up.
-WORDS = {True: "casino win pills cheap bets xxx bonus".split(), False: "library news wiki docs museum".split()}
+WORDS = {
+    True: "casino win pills cheap bets xxx bonus".split(),
+    False: "library news wiki docs museum".split(),
+}
 
 
 def pages_of(spark, urls):
@@ -74,7 +85,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
 @pytest.mark.parametrize("smallest_share", [0, 0.004])
 def test_the_ratio_equals_a_plainly_written_model(spark, smallest_share):
     chance = random.Random(0)
-    examples = local_table(spark, [(made_up_path(chance, spam), spam) for spam in [True, False] * 40], EXAMPLES)
+    rows = [(made_up_path(chance, spam), spam) for spam in [True, False] * 40]
+    examples = local_table(spark, rows, EXAMPLES)
     training = records(examples.where("pmod(xxhash64(address), 5) != 0"))
     accepted, rejected = (
         witten_bell([address for address, spam in training if spam == side], smallest_share)
@@ -91,7 +103,7 @@ def test_urls_without_a_rule_are_judged_by_what_they_resemble(spark):
     hosts = [("bad.test", True), ("good.test", False), ("new.test", True), ("new.test", False)] * 150
     urls = [f"http://{host}{made_up_path(chance, spam)}" for host, spam in hosts]
     judged = judge_urls(pages_of(spark, urls), [Rule(BLOCK, "bad.test"), Rule(ALLOW, "good.test")])
-    assert [row.verdict for row in column(judged, "judged")] == [BLOCK if spam else ALLOW for _, spam in hosts]
+    assert [row.verdict == BLOCK for row in column(judged, "judged")] == [spam for _, spam in hosts]
 
 
 def test_probabilities_are_calibrated_under_noisy_labels(spark):
