@@ -7,7 +7,7 @@ and of the documents are joined, and the aligned words around each hit decide wh
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -17,17 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.llm.arrays import GOLDEN, scramble
-from propensity.llm.batches import per_worker, sliced, whole_text
+from propensity.llm.batches import sliced, whole_text
 from propensity.llm.frames import row_key, unused_name
+from propensity.llm.prefilter import HashFilter, hash_filter
 from propensity.llm.words import plain_words
 from propensity.runtime import stored
 
-SeedFilter = Callable[[np.ndarray], np.ndarray]
-
-_FILTER_WORDS_PER_SEED = 16
-# 32 MB. A larger benchmark lets more seeds through to the join, and gives the same result.
-_MOST_FILTER_WORDS = 1 << 22
-
 
 def _ones(mask: str) -> list[int]:
     return [place for place, mark in enumerate(mask) if mark == "1"]
@@ -76,7 +71,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     tests = stored(_seed_rows(items, seeds, lambda hashes: np.ones(len(hashes), bool)))
     texts = docs.select(row_key().alias("key"), whole_text("text").alias("text"))
     wanted = tests.selectExpr("seed", "key AS item_id", "n_words AS item_words", "context AS item_context")
-    hits = _seed_rows(texts, seeds, _seed_filter(tests)).join(wanted, "seed")
+    hits = _seed_rows(texts, seeds, hash_filter(tests.select("seed"))).join(wanted, "seed")
     needed = F.least("item_words", F.lit(seeds.window - seeds.substitutions))
     confirmed = hits.withColumn("equal_words", _equal_words(seeds)).where(F.col("equal_words") >= needed)
     return confirmed.groupBy("key.doc_id", "key.text_hash", "item_id").agg(
@@ -121,18 +116,7 @@ def _equal_words(seeds: SpacedSeeds) -> Column:
     return F.expr(f"greatest(0, {', '.join(windows)})")
 
 
-def _seed_filter(tests: DataFrame) -> SeedFilter:
-    """A test that passes every seed of the benchmark and few others."""
-    size = min(1 << (_FILTER_WORDS_PER_SEED * tests.count()).bit_length(), _MOST_FILTER_WORDS)
-    per_word = tests.groupBy(F.expr(f"shiftright(seed, 6) & {size - 1} AS word"))
-    filled = per_word.agg(F.expr("bit_or(shiftleft(1L, int(seed & 63))) AS bits")).toArrow()
-    bitmap = np.zeros(size, np.uint64)
-    bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    shared = per_worker(np.asarray, bitmap)
-    return lambda hashes: shared()[(hashes >> 6).view(np.int64) & (size - 1)] >> (hashes & 63) & 1 == 1
-
-
-def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, passes: SeedFilter) -> DataFrame:
+def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, passes: HashFilter) -> DataFrame:
     """The seeds of each text that pass, with their place and the hashes of the words around them."""
 
     def hash_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

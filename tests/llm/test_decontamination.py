@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from propensity.llm import decontamination, jobs
+from propensity.llm import jobs, prefilter
 from propensity.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps, flag_contaminated
 from propensity.runtime import local_table
 from tests.llm.support import ODD_ROWS, documents, in_order, prose, replace_words, with_clashing_columns
@@ -49,7 +49,7 @@ def test_any_two_of_thirteen_words_may_be_replaced_but_not_three(spark):
 
 @pytest.mark.parametrize("filter_words", [1 << 22, 1], ids=["roomy filter", "saturated filter"])
 def test_overlaps_equal_brute_force(spark, monkeypatch, filter_words):
-    monkeypatch.setattr(decontamination, "_MOST_FILTER_WORDS", filter_words)
+    monkeypatch.setattr(prefilter, "_MOST_WORDS", filter_words)
     chance, items = random.Random(1), [prose(length, length) for length in (3, 7, 9, 11, 12, 14, 30, 60)]
     texts = []
     for number in range(300):
