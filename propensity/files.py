@@ -26,6 +26,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
+def identity(spark: SparkSession, path: str) -> str:
+    """A file's path, size and time of change: enough to recognise it without reading it."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. An existing target is an error."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file."""
     system, location = _locate(spark, path)
@@ -49,14 +75,22 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} has already been written")
 
 
-class ScratchFolder:
-    """A new, uniquely named folder, which is removed when the application ends at the latest."""
+class OwnFolder:
+    """A new, uniquely named folder. Such folders are the only thing that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+
+class ScratchFolder(OwnFolder):
+    """A folder of our own that is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "scratch")
+        self._system.deleteOnExit(self._location)

@@ -18,6 +18,7 @@ from propensity.operators.columns import derive, summarize
 from propensity.operators.lookups import Lookup, attach
 from propensity.operators.ordering import Tally
 from propensity.operators.separation import tally_scores, usable_scores
+from propensity.runtime import condensed
 
 TOP_DECILE = 9
 
@@ -35,9 +36,13 @@ def _finite_scores(rows: DataFrame, groups: Sequence[str], score: str) -> DataFr
 
 def decile_edges(rows: DataFrame, groups: Sequence[str] = (), score: str = "score") -> Lookup:
     """The exact ``edge_1`` to ``edge_9`` of each group's finite scores."""
-    tally = Tally.of(_finite_scores(rows, groups, score), groups)
+    values = _finite_scores(rows, groups, score)
     edges = {name: f"min(IF(cum_rows > {at}, value, NULL))" for name, at in _EDGE_POSITIONS.items()}
-    return Lookup.of(summarize(tally.running(detail=_HOLDS_EDGE), groups, **edges), groups)
+
+    def find_edges() -> DataFrame:
+        return summarize(Tally.of(values, groups).running(detail=_HOLDS_EDGE), groups, **edges)
+
+    return Lookup.measured(condensed(rows.sparkSession, find_edges), groups)
 
 
 def estimate_decile_edges(
@@ -62,7 +67,11 @@ def gains_table(
     scored: DataFrame, groups: Sequence[str] = (), score: str = "score", label: str = "label"
 ) -> DataFrame:
     """Score range, ``total`` rows and ``goods`` (positives) of each group's non-empty deciles."""
-    running = tally_scores(scored, groups, score, label).running(detail=_HOLDS_EDGE)
+    return condensed(scored.sparkSession, lambda: _gains_of(tally_scores(scored, groups, score, label)))
+
+
+def _gains_of(tally: Tally) -> DataFrame:
+    running, groups = tally.running(detail=_HOLDS_EDGE), tally.groups
     # A score exceeds the edge at a position exactly when more rows than that lie below it.
     decile = edges_below("(cum_rows - row_count)", _EDGE_POSITIONS.values())
     parts = running.selectExpr(

@@ -15,8 +15,6 @@ from propensity.runtime import BROADCAST_BYTES, stored
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
-_SMALLEST_HOT_SHARE = 0.001
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -95,10 +93,10 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _hot_key_hashes(rows: DataFrame, on: Mapping[str, str]) -> list[int]:
-    """Hashes of the keys that could fill half a shuffle partition: a thousand at the most."""
-    hashes = rows.selectExpr(f"{_key_hash(on.values())} AS key_hash")
-    share = max(0.5 / _shuffle_partitions(rows), _SMALLEST_HOT_SHARE)
-    return hashes.stat.freqItems(["key_hash"], share).first()[0]
+    """Hashes of the keys that fill over half a shuffle partition: fewer than two per partition."""
+    counts = rows.groupBy(F.expr(_key_hash(on.values())).alias("key_hash")).count()
+    hot = counts.where(F.col("count") > rows.count() / (2 * _shuffle_partitions(rows)))
+    return [row.key_hash for row in hot.collect()]
 
 
 def _salted_join(

@@ -17,6 +17,7 @@ from propensity.functions.values import as_number
 from propensity.operators.columns import derive, pick, summarize
 from propensity.operators.lookups import Lookup, attach
 from propensity.operators.ordering import Tally
+from propensity.runtime import condensed, scratch_scope
 
 
 def _share(count: str, total: str) -> str:
@@ -83,7 +84,14 @@ def ks_statistic(
     scored: DataFrame, groups: Sequence[str] = (), score: str = "score", label: str = "label"
 ) -> DataFrame:
     """``row_count``, ``positives`` and exact ``ks`` for each group, however large or small."""
-    return ks_of_tally(tally_scores(scored, groups, score, label))
+    return condensed(scored.sparkSession, lambda: ks_of_tally(tally_scores(scored, groups, score, label)))
+
+
+def ks_by_group(scored: DataFrame, groups: Sequence[str], label: str) -> dict[tuple, float | None]:
+    """The exact KS of each of a few groups, such as the fits of a grid."""
+    with scratch_scope():
+        measured = ks_of_tally(tally_scores(scored, groups, "score", label)).collect()
+    return {row[: len(groups)]: row.ks for row in measured}
 
 
 def ks_curve(

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from propensity.operators import gains, scores, selection, separation
 from propensity.operators.columns import summarize
 from propensity.plans.tables import CAMPAIGN_KEYS, KEY, Tables
-from propensity.runtime import stored
 from propensity.sources.campaigns import CAMPAIGN
 
 PER_MODEL = ["model_id", CAMPAIGN]
@@ -59,7 +58,7 @@ def gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gains tables on estimated decile edges, with exact counts between the edges."""
-    labelled = stored(Tables(spark, data_dir).labelled_scores().select(*PER_MODEL, "score", "label"))
+    labelled = Tables(spark, data_dir).labelled_scores()
     return gains.gains_at_edges(labelled, gains.estimate_decile_edges(labelled, PER_MODEL))
 
 

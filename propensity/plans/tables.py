@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from propensity.functions.values import as_number
 from propensity.models.samples import Sample
 from propensity.operators.columns import stack
-from propensity.operators.lookups import Lookup, attach
 from propensity.sources.campaigns import CAMPAIGN
 from propensity.sources.catalog import CATEGORICAL, CONTINUOUS, Catalog
 from propensity.streaming.queries import read_inbox
@@ -20,6 +19,8 @@ KEY = "row_id"
 LABEL = "response_application"
 CAMPAIGN_KEYS = [CAMPAIGN, KEY]
 
+_LONGEST_FILTER = 1000
+
 SPEND = [f"spend_{number}" for number in range(1, 9)]
 
 # The continuous columns of a campaign, for jobs whose output schema must not follow the catalog.
@@ -51,8 +52,11 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        return f"{self.folder.rstrip('/')}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        return self.spark.read.parquet(self.path(name))
 
     def arrivals(self, name: str, inbox: str | None = None) -> DataFrame:
         """A stream with the schema of a table, of the files in ``inbox`` or else the table's own."""
@@ -105,10 +109,15 @@ class Tables:
         return self.read("candidate_models")
 
     def of_standing(self, scores: DataFrame, standing: str) -> DataFrame:
-        """The scores of the models with one standing, such as 'champion'."""
-        models = self.models.select("model_id", "standing").where(F.col("standing") == standing)
-        marked = attach(scores, Lookup.measured(models, ["model_id"]))
-        return marked.where("standing IS NOT NULL").drop("standing")
+        """The scores of the models with one standing, such as 'champion'.
+
+        A short list of models becomes a filter that reaches the scan, and a longer one is joined.
+        """
+        models = self.models.where(F.col("standing") == standing).select("model_id")
+        listed = [row.model_id for row in models.take(_LONGEST_FILTER + 1)]
+        if len(listed) > _LONGEST_FILTER:
+            return scores.join(models, "model_id", "semi")
+        return scores.where(F.col("model_id").isin(listed))
 
     @cached_property
     def deliveries(self) -> DataFrame:

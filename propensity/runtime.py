@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -35,19 +35,20 @@ BROADCAST_BYTES = Limit("spark.propensity.maxBroadcastBytes", 64 << 20)
 HISTOGRAM_BYTES = Limit("spark.propensity.maxHistogramBytes", 128 << 20)
 CONCURRENT_JOBS = Limit("spark.propensity.maxConcurrentJobs", 8)
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a folder in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="propensity-"))
-        folder = context.getCheckpointDir()
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/propensity"
     return folder.rstrip("/")
 
 
@@ -62,23 +63,45 @@ def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from that copy.
 
     This cuts the lineage, so losing an executor later costs only a re-read. The copy lasts until
-    the application ends.
+    the end of the enclosing ``scratch_scope``, or else of the application.
     """
-    return _write_to(rows, ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession)))
+    return _write_to(rows, _scoped_folder(rows.sparkSession))
 
 
 @contextmanager
-def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+def stored_briefly(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like ``stored``, for a copy that nothing needs after the ``with`` block."""
     folder = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession))
     try:
-        yield _write_to(rows, folder)
+        yield _write_to(rows, folder, partition_by)
     finally:
         folder.remove()
 
 
-def _write_to(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Whatever this thread has ``stored`` within the block is removed at its end."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def condensed(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store a small result, and release the larger tables that were stored on the way to it."""
+    folder = _scoped_folder(spark)
+    with scratch_scope():
+        return _write_to(compute(), folder)
+
+
+def _scoped_folder(spark: SparkSession) -> ScratchFolder:
+    folder = ScratchFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
+def _write_to(rows: DataFrame, folder: ScratchFolder, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -14,6 +14,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The code generated for a few dozen features is longer than the JVM compiles by default.
+    "spark.driver.defaultJavaOptions": "-XX:-DontCompileHugeMethods",
+    "spark.executor.defaultJavaOptions": "-XX:-DontCompileHugeMethods",
 }
 
 

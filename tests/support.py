@@ -23,6 +23,14 @@ TABLES = [
     "candidate_scores",
 ]
 
+# Lets adaptive execution see a hot key in a few thousand rows as it would in billions.
+SKEW_AT_SMALL_SIZES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -53,6 +61,11 @@ def read_pandas(folder: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{table}.parquet")
 
 
+def numbers_of(values: pd.Series) -> pd.Series:
+    """The finite numbers of a raw column, and NaN for all else."""
+    return pd.to_numeric(values, "coerce").astype(float).where(np.isfinite)
+
+
 def read_report(folder: Path | str) -> pd.DataFrame:
     """The CSV files of a folder, as a reader outside Spark sees them."""
     options = {"keep_default_na": False, "na_values": [""], "float_precision": "round_trip"}

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from propensity.operators.lookups import Lookup, attach
+from propensity.operators.lookups import Lookup, _hot_key_hashes, attach
 from propensity.runtime import BROADCAST_BYTES, local_table
 from tests.support import column, physical_plan, settings
 
@@ -36,3 +36,10 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, hot_key):
     assert enriched.task.value_counts().max() < 1.2 * 48_000 / 8
     known = enriched.k >= 0
     assert (enriched.n[known] == enriched.k[known] + 1).all() and enriched.n[~known].isna().all()
+
+
+def test_hot_keys_are_counted_exactly_however_many_partitions_there_are(spark):
+    rows = spark.range(100_000).selectExpr("IF(id < 1600, id % 20, id) AS k")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        found = _hot_key_hashes(rows, {"k": "k"})
+    assert sorted(found) == sorted(row[0] for row in spark.range(20).selectExpr("xxhash64(id)").collect())

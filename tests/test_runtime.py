@@ -31,6 +31,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_single_machine_falls_back_on_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/data/"}, sparkContext=context)
+    assert shared_folder(session) == "file:/data/propensity"
+
+
 def test_concurrent_jobs_inherit_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.scheduler.pool", "nightly")
