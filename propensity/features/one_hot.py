@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml import feature as spark_features
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.features.levels import replace_levels
@@ -20,8 +19,14 @@ from propensity.operators.lookups import Lookup, attach, join_schema_sized, row_
 from propensity.operators.ordering import ranked
 from propensity.runtime import local_table, stored
 
-MAX_COLUMNS = 4096
-_LABEL_LENGTH = 32
+COLUMNS, VECTOR = "columns", "vector"
+
+# Spark ignores case in names and misreads dots, so a digest of the level's exact bytes follows its
+# readable beginning. The legend leads from a name back to the whole level.
+_COLUMN_NAME = """concat(feature, '_', nvl(
+    concat(left(regexp_replace(level_value, '[^0-9A-Za-z]+', '_'), 32), '_',
+           left(sha2(concat(feature, '=', level_value), 256), 16)),
+    'missing'))"""
 
 
 @dataclass(eq=False)
@@ -29,19 +34,22 @@ class OneHotModel(Model, Stage):
     """Replaces each feature by its indicators. A level without an indicator gives all zeros.
 
     ``table`` gives each ``feature`` and ``level_value`` a ``slot``: levels in UTF-8 byte order from
-    0, then missing. A feature with more than ``max_columns`` slots would not fit in a schema, and
-    becomes one sparse vector of the same indicators instead.
+    0, then missing. With the ``form`` 'columns' each indicator is a column, and with 'vector' each
+    feature becomes one sparse vector, which suits many levels. Every learner reads both.
     """
 
     table: DataFrame
     table_bytes: dict[str, int]
     widths: dict[str, int]
-    max_columns: int
+    form: str
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if self.form not in (COLUMNS, VECTOR):
+            raise ValueError(f"form must be '{COLUMNS}' or '{VECTOR}', not {self.form!r}")
 
     @classmethod
-    def of_levels(
-        cls, levels: DataFrame, features: Sequence[str], max_columns: int = MAX_COLUMNS
-    ) -> OneHotModel:
+    def of_levels(cls, levels: DataFrame, features: Sequence[str], form: str = COLUMNS) -> OneHotModel:
         """From distinct (``feature``, ``level_value``) rows, with or without the missing level."""
         missing = [(name, None) for name in features]
         schema = "feature string, level_value string"
@@ -53,7 +61,7 @@ class OneHotModel(Model, Stage):
         order = [F.asc_nulls_last("level_value")]
         numbered = ranked(complete, ["feature"], order, "slot", sum(widths.values()))
         table = stored(derive(numbered, {"slot": "int(slot - 1)"}))
-        return cls(table, {name: found[name].size for name in features}, widths, max_columns)
+        return cls(table, {name: found[name].size for name in features}, widths, form)
 
     def slots(self, dataset: DataFrame) -> DataFrame:
         """Replace each feature by the place of its indicator that is 1; null if there is none."""
@@ -71,29 +79,35 @@ class OneHotModel(Model, Stage):
             *map(quoted, keys), "feature", "value AS level_value", "slot", "width"
         )
 
-    def indicators(self) -> dict[str, list[str]]:
-        """The column names of each feature that is narrow enough to get columns, in slot order.
+    def legend(self) -> DataFrame:
+        """``feature``, ``level_value``, ``slot`` and a ``column_name`` made from the first two alone."""
+        return derive(self.table, {"column_name": _COLUMN_NAME})
 
-        Spark ignores case in names, so the slot number keeps similar levels apart.
-        """
-        names = {name: [] for name, width in self.widths.items() if width <= self.max_columns}
-        levels = self.table.where(F.col("feature").isin(list(names))).collect()
-        for row in sorted(levels, key=lambda row: row.slot):
-            names[row.feature].append(_indicator_name(row.feature, row.slot, row.level_value))
+    def matched_with(self, other: OneHotModel) -> OneHotModel:
+        """This encoding with only the indicators whose names the other one has too."""
+        common = self.legend().join(other.legend(), "column_name", "semi")
+        return self.of_levels(common, list(self.widths), self.form)
+
+    def indicators(self) -> dict[str, list[str]]:
+        """The column names of each feature in slot order. More than a schema can hold is an error."""
+        widest = int(self.table.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+        if sum(self.widths.values()) > widest:
+            raise ValueError(f"There are more levels than spark.sql.pivotMaxValues; use form='{VECTOR}'")
+        names = {name: [] for name in self.widths}
+        for row in sorted(self.legend().collect(), key=lambda row: row.slot):
+            names[row.feature].append(row.column_name)
         return names
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        narrow = self.indicators()
         rows = self.slots(dataset)
-        for name, width in self.widths.items():
-            if name not in narrow:
-                rows = _as_sparse_vector(rows, name, width)
+        if self.form == VECTOR:
+            return _as_sparse_vectors(rows, self.widths)
         columns = {
             column: f"int({quoted(feature)} <=> {slot})"
-            for feature, columns in narrow.items()
+            for feature, columns in self.indicators().items()
             for slot, column in enumerate(columns)
         }
-        return derive(rows, columns).drop(*narrow)
+        return derive(rows, columns).drop(*self.widths)
 
 
 @dataclass(eq=False)
@@ -101,7 +115,7 @@ class OneHotEncoder(Estimator, Stage):
     """Learns every level of ``features``. No level is dropped or pooled."""
 
     features: Sequence[str]
-    max_columns: int = MAX_COLUMNS
+    form: str = COLUMNS
 
     def _fit(self, dataset: DataFrame) -> OneHotModel:
         return self.fit_shared(dataset)
@@ -119,20 +133,21 @@ class OneHotEncoder(Estimator, Stage):
         everywhere = " AND ".join(f"bool_or(sample_no = {at})" for at in range(len(samples)))
         levels = summarize(tagged, ["feature", "value"], shared=everywhere).where("shared")
         levels = levels.withColumnRenamed("value", "level_value")
-        return OneHotModel.of_levels(levels, self.features, self.max_columns)
+        return OneHotModel.of_levels(levels, self.features, self.form)
 
 
-def _indicator_name(feature: str, slot: int, level: str | None) -> str:
-    if level is None:
-        return f"{feature}_missing"
-    return f"{feature}_{slot}_{re.sub('[^0-9A-Za-z]+', '_', level)[:_LABEL_LENGTH]}"
+def _as_sparse_vectors(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
+    if not widths:
+        return rows
+    slots = {name: f"_slot_{place}" for place, name in enumerate(widths)}
+    vectors = {name: f"_vector_{place}" for place, name in enumerate(widths)}
 
+    def slot(name: str) -> Column:
+        # Rows without a slot go to one extra category, which the encoder drops as its last.
+        # Declaring the number of categories spares it a pass over the data.
+        categories = {"ml_attr": {"type": "nominal", "num_vals": widths[name] + 1}}
+        return F.expr(f"nvl({quoted(name)}, {widths[name]})").alias(slots[name], metadata=categories)
 
-def _as_sparse_vector(rows: DataFrame, feature: str, width: int) -> DataFrame:
-    # Rows without a slot go to one extra category, which the encoder drops as its last. Declaring
-    # the number of categories spares it a pass over the data.
-    categories = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
-    slot = F.expr(f"nvl({quoted(feature)}, {width})").alias("_slot", metadata=categories)
-    slotted = rows.select("*", slot)
-    encoder = spark_features.OneHotEncoder(inputCol="_slot", outputCol="_vector").fit(slotted)
-    return derive(encoder.transform(slotted), {feature: "_vector"}).drop("_slot", "_vector")
+    slotted = rows.select("*", *map(slot, widths))
+    encoder = spark_features.OneHotEncoder(inputCols=[*slots.values()], outputCols=[*vectors.values()])
+    return derive(encoder.fit(slotted).transform(slotted), vectors).drop(*slots.values(), *vectors.values())

@@ -1,4 +1,4 @@
-"""A training sample reduced to one byte per cell, and sums over it.
+"""A training sample reduced to a bin number per cell, and sums over it.
 
 Rows are packed into blocks, one per Arrow batch, that stay cached on the executors. A pass runs a
 NumPy function over every block, and only the sum of its results leaves a task.
@@ -6,37 +6,40 @@ NumPy function over every block, and only the sum of its results leaves a task.
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.literals import quoted
 from propensity.models.samples import Sample
 from propensity.models.trees import Tree
-from propensity.operators.distributions import estimate_cuts
+from propensity.operators.distributions import exact_cuts
 from propensity.runtime import HISTOGRAM_BYTES, cached, stored_briefly
 
-BINS = 64
+DEFAULT_BINS = 128
+MOST_BINS = 1 << 16
 DRAW_RANGE = 1 << 16
 
-_BLOCK_SCHEMA = "bins binary, labels binary, hashes binary, margins binary"
+_BLOCK_SCHEMA = "bins binary, labels binary, hashes binary, state binary"
 
 # At least this many partial sums fit within the histogram limit, and are merged in one step.
 _MIN_FAN_IN = 8
 
 
 class Block(NamedTuple):
-    """Some rows: bins by feature, labels, key hashes and, when boosting, log-odds by model."""
+    """Some rows: bins by feature, labels, key hashes and, when boosting, some numbers per model."""
 
     bins: np.ndarray
     labels: np.ndarray
     hashes: np.ndarray
-    margins: np.ndarray
+    state: np.ndarray
 
 
 def row_draws(block: Block, stream: int) -> np.ndarray:
@@ -51,15 +54,15 @@ def _pack(block: Block) -> pa.RecordBatch:
     return pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+def _unpack(batches: Iterator[pa.RecordBatch], bin_type: np.dtype) -> Iterator[Block]:
     for batch in batches:
         for cells in zip(*batch.columns):
-            bins, labels, hashes, margins = (cell.as_py() for cell in cells)
+            bins, labels, hashes, state = (cell.as_py() for cell in cells)
             yield Block(
-                np.frombuffer(bins, np.uint8).reshape(-1, len(labels)),
+                np.frombuffer(bins, bin_type).reshape(-1, len(labels)),
                 np.frombuffer(labels, np.bool_),
                 np.frombuffer(hashes, np.uint64),
-                np.frombuffer(margins).reshape(-1, len(labels)),
+                np.frombuffer(state).reshape(-1, len(labels)),
             )
 
 
@@ -78,11 +81,13 @@ def _add_totals(totals: Iterable[bytes], cells: int) -> np.ndarray:
 class BinnedSample:
     """Use as a context manager, which releases the cached blocks."""
 
-    def __init__(self, sample: Sample, margins: int = 0):
+    def __init__(self, sample: Sample, bins: int, state_size: int = 0):
         if not sample.features:
             raise ValueError("Trees need at least one feature")
-        found = estimate_cuts(sample.rows, sample.features, BINS - 1)
-        self._cuts = cuts = np.full((len(sample.features), BINS), np.inf)
+        found = exact_cuts(sample.rows, sample.features, bins)
+        self.bins = 1 + max(map(len, found.values()), default=0)
+        self._bin_type = bin_type = np.min_scalar_type(self.bins - 1)
+        self._cuts = cuts = np.full((len(sample.features), self.bins), np.inf)
         for row, name in zip(cuts, sample.features):
             row[: len(found.get(name, []))] = found.get(name, [])
         self._limit = HISTOGRAM_BYTES.get(sample.rows.sparkSession)
@@ -90,8 +95,8 @@ class BinnedSample:
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 hashes, labels, *values = (part.to_numpy(zero_copy_only=False) for part in batch)
-                bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, values)], np.uint8)
-                yield _pack(Block(bins, labels, hashes, np.zeros((margins, len(labels)))))
+                bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, values)], bin_type)
+                yield _pack(Block(bins, labels, hashes, np.zeros((state_size, len(labels)))))
 
         lowest = "double('-inf')"
         columns = sample.rows.selectExpr(
@@ -122,10 +127,11 @@ class BinnedSample:
 
         Partial sums are merged by shuffles until those that remain fit within the histogram limit.
         """
+        bin_type = self._bin_type
 
         def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(cells)
-            for block in _unpack(batches):
+            for block in _unpack(batches, bin_type):
                 add_block(block, total)
             yield pa.record_batch({"total": [_compressed(total)]})
 
@@ -143,20 +149,30 @@ class BinnedSample:
             sums = regrouped.applyInArrow(merge, "part int, total binary")
         return _add_totals((row.total for row in sums.collect()), cells)
 
-    def update_margins(self, margins_of: Callable[[Block], np.ndarray]) -> None:
-        """Write the blocks out with new margins, and release the earlier copy."""
-
-        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _unpack(batches):
-                yield _pack(block._replace(margins=margins_of(block)))
-
+    def write_state(self, state_of: Callable[[Block], np.ndarray]) -> None:
+        """Write the blocks out with a new state, and release the earlier copy."""
         with self._resources.pop_all():
-            written = stored_briefly(self._blocks.mapInArrow(update, _BLOCK_SCHEMA))
-            blocks = self._resources.enter_context(written)
+            blocks = self._resources.enter_context(stored_briefly(self._blocks_with(state_of)))
         self._tasks = blocks.rdd.getNumPartitions()
         self._blocks = self._resources.enter_context(cached(blocks))
 
+    @contextmanager
+    def with_state(self, state_of: Callable[[Block], np.ndarray]) -> Iterator[BinnedSample]:
+        """The same rows with another state, which is computed once and cached for a few passes."""
+        changed = copy.copy(self)
+        with cached(self._blocks_with(state_of)) as changed._blocks:
+            yield changed
+
+    def _blocks_with(self, state_of: Callable[[Block], np.ndarray]) -> DataFrame:
+        bin_type = self._bin_type
+
+        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _unpack(batches, bin_type):
+                yield _pack(block._replace(state=state_of(block)))
+
+        return self._blocks.mapInArrow(update, _BLOCK_SCHEMA)
+
     def with_real_thresholds(self, tree: Tree) -> Tree:
         """A tree grown on bin numbers, restated for the features' own values."""
-        bins = np.minimum(tree.threshold, BINS - 1).astype(np.intp)
+        bins = np.minimum(tree.threshold, self.bins - 1).astype(np.intp)
         return tree._replace(threshold=self._cuts[tree.feature, bins])

@@ -4,24 +4,25 @@ from __future__ import annotations
 
 import dataclasses
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
-from propensity.models.binned import DRAW_RANGE, BinnedSample, Block, row_draws
-from propensity.models.growth import grow
-from propensity.models.learners import Learner, Scorer
+from propensity.models.binned import DEFAULT_BINS, DRAW_RANGE, MOST_BINS, BinnedSample, Block, row_draws
+from propensity.models.growth import TreeLearner, grow
+from propensity.models.learners import Scorer
 from propensity.models.samples import HeldSample
 from propensity.models.trees import Tree, TreeScorer, add_up, sigmoid
 
-# Margins are written out after this many trees. In between, each pass replays the newer trees.
-_TREES_PER_UPDATE = 10
+# Margins are written out after this many trees. In between, each tree replays the newer ones once.
+_TREES_PER_UPDATE = 50
 _CELLS_PER_TASK = 1_500_000
 
 
 @dataclass(frozen=True)
-class BoostedTrees(Learner):
+class BoostedTrees(TreeLearner):
     """``rounds`` trees of ``max_depth``, each added at the learning rate ``eta``.
 
     Each tree sees a share ``col_sample`` of the features and ``row_sample`` of the rows. A node with
@@ -53,6 +54,7 @@ class BoostedTrees(Learner):
     positive_weight: float = 1.0
     objective: str = "binary:logistic"
     seed: int = 0
+    max_bins: int = DEFAULT_BINS
 
     def __post_init__(self) -> None:
         self._require(
@@ -68,30 +70,33 @@ class BoostedTrees(Learner):
             positive_weight=self.positive_weight > 0,
             objective=self.objective == "binary:logistic",
             seed=self.seed >= 0,
+            max_bins=2 <= self.max_bins <= MOST_BINS,
         )
 
     @classmethod
-    def fit_all(cls, learners: Sequence[BoostedTrees], sample: HeldSample) -> list[Scorer]:
+    def fit_on_same_bins(cls, learners: Sequence[Self], sample: HeldSample, bins: int) -> list[Scorer]:
         """All learners advance in the same passes; those that differ only in length share trees."""
         lengths: dict[BoostedTrees, int] = {}
         for learner in learners:
             lengths[learner._shape()] = max(learner.rounds, lengths.get(learner._shape(), 0))
         chains: dict[BoostedTrees, list[Tree]] = {shape: [] for shape in lengths}
 
-        with BinnedSample(sample.in_tasks_of(_CELLS_PER_TASK // len(chains)), margins=len(chains)) as binned:
+        with BinnedSample(sample.in_tasks_of(_CELLS_PER_TASK // len(chains)), bins, len(chains)) as binned:
             applied = 0
             for tree_no in range(max(lengths.values())):
                 if tree_no - applied == _TREES_PER_UPDATE:
                     recent = [trees[applied:] for trees in chains.values()]
-                    binned.update_margins(functools.partial(_margins_after, recent))
+                    binned.write_state(functools.partial(_margins_after, recent))
                     applied = tree_no
-                rules = {
-                    shape: _BoostingRule(shape, tree_no, chain_no, trees[applied:], sample)
-                    for chain_no, (shape, trees) in enumerate(chains.items())
-                    if tree_no < lengths[shape]
-                }
-                for shape, tree in zip(rules, grow(binned, list(rules.values()))):
-                    chains[shape].append(tree)
+                growing = [(number, shape) for number, shape in enumerate(chains) if tree_no < lengths[shape]]
+                rules = [
+                    _BoostingRule(shape, tree_no, chain_no, place, chains[shape][applied:], sample)
+                    for place, (chain_no, shape) in enumerate(growing)
+                ]
+                derivatives = functools.partial(_stacked, [rule.derivatives for rule in rules])
+                with binned.with_state(derivatives) as current:
+                    for (_, shape), tree in zip(growing, grow(current, rules)):
+                        chains[shape].append(tree)
 
         ensembles = (
             [binned.with_real_thresholds(tree) for tree in chains[learner._shape()][: learner.rounds]]
@@ -105,23 +110,45 @@ class BoostedTrees(Learner):
 
 def _margins_after(recent: list[list[Tree]], block: Block) -> np.ndarray:
     rows = np.arange(len(block.labels))
-    return block.margins + [add_up(trees, block.bins, rows) for trees in recent]
+    return block.state + [add_up(trees, block.bins, rows) for trees in recent]
 
 
 def _derivatives(
     chain_no: int, recent: list[Tree], stream: int, share: float, positive_weight: float, block: Block
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows drawn for a tree, and the gradient and curvature of their weighted loss."""
+) -> np.ndarray:
+    """The gradient and curvature of each row's weighted loss; NaN for the rows not drawn for a tree."""
     rows = np.flatnonzero(row_draws(block, stream) < share * DRAW_RANGE)
-    predicted = sigmoid(block.margins[chain_no].take(rows) + add_up(recent, block.bins, rows))
+    predicted = sigmoid(block.state[chain_no].take(rows) + add_up(recent, block.bins, rows))
     labels = block.labels.take(rows)
     weights = np.where(labels, positive_weight, 1.0)
-    return rows, weights * np.array([predicted - labels, predicted * (1 - predicted)])
+    derivatives = np.full((2, len(block.labels)), np.nan)
+    derivatives[:, rows] = weights * np.array([predicted - labels, predicted * (1 - predicted)])
+    return derivatives
+
+
+def _stacked(parts: Sequence[Callable[[Block], np.ndarray]], block: Block) -> np.ndarray:
+    return np.vstack([part(block) for part in parts])
+
+
+def _drawn_derivatives(place: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    derivatives = block.state[2 * place : 2 * place + 2]
+    rows = np.flatnonzero(~np.isnan(derivatives[0]))
+    return rows, derivatives.take(rows, 1)
 
 
 class _BoostingRule:
+    """Its ``derivatives`` are computed once per tree, and each level reads them at its ``place``."""
+
+    n_statistics = 2
+
     def __init__(
-        self, settings: BoostedTrees, tree_no: int, chain_no: int, recent: list[Tree], sample: HeldSample
+        self,
+        settings: BoostedTrees,
+        tree_no: int,
+        chain_no: int,
+        place: int,
+        recent: list[Tree],
+        sample: HeldSample,
     ):
         random = np.random.default_rng([settings.seed, tree_no])
         features = len(sample.features)
@@ -130,7 +157,8 @@ class _BoostingRule:
         self.depth = settings.max_depth
         self.min_gain = settings.gamma
         stream = int(random.integers(1 << 64, dtype=np.uint64))
-        self.statistics = functools.partial(
+        self.statistics = functools.partial(_drawn_derivatives, place)
+        self.derivatives = functools.partial(
             _derivatives, chain_no, recent, stream, settings.row_sample, settings.positive_weight
         )
 

@@ -7,22 +7,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.literals import quoted
 from propensity.models.learners import Learner, Scorer
 from propensity.models.samples import HeldSample
+from propensity.models.vectors import with_feature_vector
 from propensity.runtime import concurrently
 
 
-def feature_vector(features: Sequence[str]) -> Column:
-    """The features as one vector. Unlike ``VectorAssembler``, this accepts names with dots."""
-    values = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in features)
-    return array_to_vector(F.expr(f"array({values})"))
-
-
 class ClassifierScorer(Scorer):
     """Scores with a fitted ``pyspark.ml`` classifier, which is available as ``model``."""
 
@@ -34,7 +29,7 @@ class ClassifierScorer(Scorer):
     @classmethod
     def with_scores(cls, rows: DataFrame, models: Mapping[str, ClassifierScorer]) -> DataFrame:
         for output, own in models.items():
-            rows = own.model.transform(rows.withColumn("_features", feature_vector(own.features)))
+            rows = own.model.transform(with_feature_vector(rows, own.features, "_features"))
             rows = rows.withColumn(output, vector_to_array(F.col("_probability"))[1])
             rows = rows.drop("_features", "_probability", "_raw", "_class")
         return rows
@@ -51,8 +46,8 @@ class SparkClassifier(Learner):
     @classmethod
     def fit_all(cls, learners: Sequence[SparkClassifier], sample: HeldSample) -> list[Scorer]:
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        design = sample.rows.select(
-            feature_vector(sample.features).alias("_features"),
+        design = with_feature_vector(sample.rows, sample.features, "_features").select(
+            "_features",
             F.col(quoted(sample.label)).cast("double").alias("_label", metadata=two_classes),
         )
 

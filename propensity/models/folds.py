@@ -12,7 +12,7 @@ from propensity.models.learners import Learner, fit_models
 from propensity.models.samples import HeldSample, Sample
 from propensity.models.search import predictions
 from propensity.operators.columns import derive, union_all
-from propensity.operators.separation import ks_statistic
+from propensity.operators.separation import ks_by_group
 from propensity.runtime import concurrently, stored
 
 
@@ -41,4 +41,4 @@ def out_of_fold_scores(
 
 def pooled_ks(scores: DataFrame, label: str) -> dict[int, float | None]:
     """For each ``fit_no``, the KS of the scores of all folds together."""
-    return {row.fit_no: row.ks for row in ks_statistic(scores, ["fit_no"], label=label).collect()}
+    return {fit_no: ks for (fit_no,), ks in ks_by_group(scores, ["fit_no"], label).items()}

@@ -7,12 +7,13 @@ import functools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
-from propensity.models.binned import DRAW_RANGE, BinnedSample, Block, row_draws
-from propensity.models.growth import grow
-from propensity.models.learners import Learner, Scorer
+from propensity.models.binned import DEFAULT_BINS, DRAW_RANGE, MOST_BINS, BinnedSample, Block, row_draws
+from propensity.models.growth import TreeLearner, grow
+from propensity.models.learners import Scorer
 from propensity.models.samples import ClassCounts, ClassWeights, HeldSample
 from propensity.models.trees import TreeScorer
 
@@ -25,12 +26,13 @@ _COPIES = np.searchsorted(_POISSON_CDF, (np.arange(DRAW_RANGE) + 0.5) / DRAW_RAN
 
 
 @dataclass(frozen=True)
-class RandomForest(Learner):
+class RandomForest(TreeLearner):
     """Bootstrapped trees whose leaf response rates are averaged.
 
     ``class_weight`` is 'auto' (both classes weigh the same in total), 'none' or a pair of weights
     for negatives and positives. ``max_features`` is how many features each split may choose from:
-    'sqrt', 'log2', 'all', a number or a share. ``min_leaf`` counts bootstrapped rows.
+    'sqrt', 'log2', 'all', a number or a share. A leaf holds at least ``min_leaf`` different rows of
+    its tree's bootstrap, however often each was drawn.
     """
 
     FAMILY = "forest"
@@ -50,6 +52,7 @@ class RandomForest(Learner):
     criterion: str = "entropy"
     min_leaf: int = 20
     seed: int = 1
+    max_bins: int = DEFAULT_BINS
 
     def __post_init__(self) -> None:
         weights, features = self.class_weight, self.max_features
@@ -64,10 +67,11 @@ class RandomForest(Learner):
             criterion=self.criterion in ("gini", "entropy"),
             min_leaf=self.min_leaf >= 1,
             seed=self.seed >= 0,
+            max_bins=2 <= self.max_bins <= MOST_BINS,
         )
 
     @classmethod
-    def fit_all(cls, learners: Sequence[RandomForest], sample: HeldSample) -> list[Scorer]:
+    def fit_on_same_bins(cls, learners: Sequence[Self], sample: HeldSample, bins: int) -> list[Scorer]:
         """A tree's random choices depend only on the seed and its number.
 
         So a forest with fewer or shallower trees is a part of a larger one, and is not grown again.
@@ -77,7 +81,7 @@ class RandomForest(Learner):
             for identity in learner._tree_identities():
                 depths[identity] = max(learner.depth, depths.get(identity, 0))
         rules = [_ForestRule(*identity, depth, sample) for identity, depth in depths.items()]
-        with BinnedSample(sample) as binned:
+        with BinnedSample(sample, bins) as binned:
             grown = dict(zip(depths, map(binned.with_real_thresholds, grow(binned, rules))))
         forests = (
             [grown[identity].cut_to(learner.depth) for identity in learner._tree_identities()]
@@ -106,15 +110,16 @@ class RandomForest(Learner):
 
 
 def _bootstrap_counts(stream: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The rows drawn for a tree, and their copies as negatives and as positives."""
+    """The rows drawn for a tree, their copies as negatives and as positives, and a 1 for each."""
     copies = _COPIES.take(row_draws(block, stream))
     rows = np.flatnonzero(copies > 0)
     copies, labels = copies.take(rows), block.labels.take(rows)
-    return rows, np.array([copies * ~labels, copies * labels], float)
+    return rows, np.array([copies * ~labels, copies * labels, copies > 0], float)
 
 
 class _ForestRule:
     min_gain = 0.0
+    n_statistics = 3
 
     def __init__(self, forest: RandomForest, tree_no: int, depth: int, sample: HeldSample):
         self._forest = forest
@@ -138,7 +143,7 @@ class _ForestRule:
         return -self._weight(totals) * impurity
 
     def is_large_enough(self, totals: np.ndarray) -> np.ndarray:
-        return totals[0] + totals[1] >= self._forest.min_leaf
+        return totals[2] >= self._forest.min_leaf
 
     def value(self, totals: np.ndarray) -> np.ndarray:
         weight = self._weight(totals)

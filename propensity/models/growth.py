@@ -1,6 +1,6 @@
 """Growing many trees at once from histograms, with one pass over the sample per level.
 
-For every node that may still split, tasks total two statistics per candidate feature and bin. The
+For every node that may still split, tasks total a few statistics per candidate feature and bin. The
 best splits follow from those totals, whose size does not depend on the number of rows. All trees of
 a forest, and all points of a grid, share the same passes.
 
@@ -12,26 +12,55 @@ and its boosting has no split, child-weight or leaf penalties.
 from __future__ import annotations
 
 import functools
+import math
+from abc import abstractmethod
 from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple, Protocol
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 
-from propensity.models.binned import BINS, BinnedSample, Block
+from propensity.models.binned import BinnedSample, Block
+from propensity.models.learners import Learner, Scorer
+from propensity.models.samples import HeldSample
 from propensity.models.trees import Tree, find_leaves
 
-# The rows of a block that a tree learns from, and two arrays with their statistics.
+# The rows of a block that a tree learns from, and an array for each of their statistics.
 RowStatistics = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
 # A gain below this share of its node's quality is rounding noise.
 _NOISE = 1e-12
 
 
+class TreeLearner(Learner):
+    """A family of trees that split each feature between at most ``max_bins`` bins.
+
+    A feature with no more distinct values than that can be split anywhere. Others are cut at exact
+    quantiles that grow finer towards both ends. More bins make the histograms larger.
+    """
+
+    max_bins: int
+
+    @classmethod
+    def fit_all(cls, learners: Sequence[Self], sample: HeldSample) -> list[Scorer]:
+        sample, models = sample.without_vectors(), {}
+        for bins in dict.fromkeys(learner.max_bins for learner in learners):
+            alike = [learner for learner in learners if learner.max_bins == bins]
+            with sample.room_for_copy:
+                models.update(zip(alike, cls.fit_on_same_bins(alike, sample, bins)))
+        return [models[learner] for learner in learners]
+
+    @classmethod
+    @abstractmethod
+    def fit_on_same_bins(cls, learners: Sequence[Self], sample: HeldSample, bins: int) -> list[Scorer]:
+        """Fit learners that can share one binned copy of the sample."""
+
+
 class GrowthRule(Protocol):
-    """What distinguishes one tree. ``totals`` always has the two statistics on its first axis."""
+    """What distinguishes one tree. ``totals`` always has the statistics on its first axis."""
 
     depth: int
     min_gain: float
+    n_statistics: int
     statistics: RowStatistics
 
     def candidates(self, nodes: int) -> np.ndarray:
@@ -55,17 +84,18 @@ class _Request(NamedTuple):
     nodes: np.ndarray
     features: np.ndarray
     statistics: RowStatistics
+    shape: tuple[int, int, int, int]
 
 
 def _cells(request: _Request) -> int:
-    return 2 * request.features.size * BINS
+    return math.prod(request.shape)
 
 
 def _histograms(requests: Sequence[_Request], flat: np.ndarray) -> Iterator[np.ndarray]:
     """Each request's part of ``flat``, by statistic, node, candidate feature and bin."""
     start = 0
     for request in requests:
-        yield flat[start : start + _cells(request)].reshape(2, *request.features.shape, BINS)
+        yield flat[start : start + _cells(request)].reshape(request.shape)
         start += _cells(request)
 
 
@@ -78,7 +108,7 @@ def _add_block(requests: Sequence[_Request], block: Block, flat: np.ndarray) ->
         place = places.take(find_leaves(request.tree, block.bins, rows))
         wanted = np.flatnonzero(place >= 0)
         rows, place, statistics = rows.take(wanted), place.take(wanted), statistics.take(wanted, 1)
-        first_bin = place * BINS
+        first_bin = place * request.shape[-1]
         for candidate, starts in enumerate(request.features.T * len(block.labels)):
             bins = first_bin + cells.take(starts.take(place) + rows)
             for totals, amounts in zip(histogram[:, :, candidate], statistics):
@@ -90,7 +120,7 @@ def grow(sample: BinnedSample, rules: Sequence[GrowthRule]) -> list[Tree]:
     trees = [Tree.of_leaves(np.zeros(1)) for _ in rules]
     open_nodes = {tree_no: [0] for tree_no in range(len(rules))}
     while open_nodes:
-        requests = list(_requests(trees, rules, open_nodes, sample.cells_per_pass))
+        requests = list(_requests(trees, rules, open_nodes, sample))
         open_nodes = {}
         for batch in _passes(requests, sample.cells_per_pass):
             flat = sample.sum(functools.partial(_add_block, batch), sum(map(_cells, batch)))
@@ -103,15 +133,16 @@ def grow(sample: BinnedSample, rules: Sequence[GrowthRule]) -> list[Tree]:
 
 
 def _requests(
-    trees: Sequence[Tree], rules: Sequence[GrowthRule], open_nodes: dict[int, list[int]], limit: int
+    trees: Sequence[Tree], rules: Sequence[GrowthRule], open_nodes: dict[int, list[int]], sample: BinnedSample
 ) -> Iterator[_Request]:
     for tree_no, nodes in open_nodes.items():
         rule = rules[tree_no]
         features = rule.candidates(len(nodes))
-        step = max(limit // (2 * features.shape[1] * BINS), 1)
+        step = max(sample.cells_per_pass // (rule.n_statistics * features.shape[1] * sample.bins), 1)
         for start in range(0, len(nodes), step):
             some = slice(start, start + step)
-            yield _Request(tree_no, trees[tree_no], np.array(nodes[some]), features[some], rule.statistics)
+            wanted, shape = np.array(nodes[some]), (rule.n_statistics, *features[some].shape, sample.bins)
+            yield _Request(tree_no, trees[tree_no], wanted, features[some], rule.statistics, shape)
 
 
 def _passes(requests: Sequence[_Request], limit: int) -> Iterator[list[_Request]]:
@@ -141,10 +172,10 @@ def _split(
     gains[~(is_allowed & (gains > rule.min_gain + _NOISE * (1 + np.abs(own_quality))))] = 0
     gains = gains.reshape(len(request.nodes), -1)
     places = np.flatnonzero(gains.max(axis=1))
-    candidates, bins = np.divmod(gains[places].argmax(axis=1), BINS)
+    candidates, bins = np.divmod(gains[places].argmax(axis=1), request.shape[-1])
 
     sides = [side[:, places, candidates, bins] for side in (left, right)]
-    totals = np.stack(sides, axis=2).reshape(2, -1)
+    totals = np.stack(sides, axis=2).reshape(rule.n_statistics, -1)
     level = tree.level[request.nodes[0]] + 1
     children = Tree.of_leaves(rule.value(totals), level, len(tree.left))
     grown = Tree(*map(np.concatenate, zip(tree, children)))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 import itertools
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
+from numbers import Integral
 from typing import Any, ClassVar, Self
 
 from pyspark.ml import Model
@@ -45,14 +47,17 @@ class Learner(ABC):
             return self.fit_all([self], held)[0]
 
     def _require(self, **conditions: bool) -> None:
+        counts = {field.name for field in dataclasses.fields(self) if field.type == "int"}
         for setting, holds in conditions.items():
-            if not holds:
-                value = getattr(self, setting)
+            value = getattr(self, setting)
+            if not holds or (setting in counts and not isinstance(value, Integral)):
                 raise ValueError(f"{type(self).__name__} cannot honour {setting}={value!r}")
 
 
 def grid(family: type[Learner], **choices: Iterable[Any]) -> list[Learner]:
     """A learner for every combination of ``choices``, with later settings varying fastest."""
+    if unknown := sorted(set(choices) - {field.name for field in dataclasses.fields(family)}):
+        raise ValueError(f"{family.__name__} has no setting {', '.join(unknown)}")
     return [family(**dict(zip(choices, point))) for point in itertools.product(*choices.values())]
 
 

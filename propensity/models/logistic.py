@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Mapping, Sequence
+import itertools
+import json
+import logging
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,32 +15,59 @@ from pyspark.sql import functions as F
 
 from propensity.features.stage import Stage
 from propensity.functions.literals import double, quoted
-from propensity.models.classifiers import feature_vector
 from propensity.models.learners import Learner, Scorer
 from propensity.models.samples import HeldSample
+from propensity.models.vectors import slot_names, vector_widths, with_feature_vector
 from propensity.operators.columns import derive
 from propensity.runtime import concurrently
 
-_MAX_ITERATIONS = 1000
 _CELLS_PER_TASK = 2_500_000
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(eq=False)
 class LinearScorer(Scorer, Stage):
-    """Scores with a plain column expression, which reads only the features that were kept."""
+    """Scores with a plain column expression, which reads only the features that were kept.
+
+    A feature that is a vector has a list of coefficients, of which a row reads only those it needs.
+    """
 
-    coefficients: dict[str, float]
+    coefficients: dict[str, float | list[float]]
     intercept: float
+    converged: bool = True
+
+    @property
+    def flat_coefficients(self) -> dict[str, float]:
+        """One coefficient per number, with the slots of a vector named like ``channel[0]``."""
+        flat = {}
+        for name, own in self.coefficients.items():
+            flat.update(zip(slot_names(name, len(own)), own) if isinstance(own, list) else {name: own})
+        return flat
 
     @classmethod
     def with_scores(cls, rows: DataFrame, models: Mapping[str, LinearScorer]) -> DataFrame:
-        return derive(rows, {output: model._probability() for output, model in models.items()})
-
-    def _probability(self) -> str:
-        terms = [f"{double(c)} * {quoted(name)}" for name, c in self.coefficients.items() if c]
+        used = (entry for model in models.values() for entry in model.coefficients.items())
+        parts = {name: f"_parts_of_{name}" for name, own in used if isinstance(own, list)}
+        opened = rows.withColumns({column: F.unwrap_udt(quoted(name)) for name, column in parts.items()})
+        scores = {output: model._probability(parts) for output, model in models.items()}
+        return derive(opened, scores).drop(*parts.values())
+
+    def _probability(self, parts: Mapping[str, str]) -> str:
+        terms = [
+            _dot(quoted(parts[name]), own) if name in parts else f"{double(own)} * {quoted(name)}"
+            for name, own in self.coefficients.items()
+            if own
+        ]
         return f"1 / (1 + exp(-{_balanced_sum([double(self.intercept), *terms])}))"
 
 
+def _dot(vector: str, coefficients: list[float]) -> str:
+    """SQL for a product with the parts of a vector. Only a sparse vector has indices."""
+    coefficient = f"from_json('{json.dumps(coefficients)}', 'array<double>')[nvl({vector}.indices[i], i)]"
+    return f"aggregate(transform({vector}.values, (x, i) -> x * {coefficient}), 0D, (a, b) -> a + b)"
+
+
 def _balanced_sum(terms: Sequence[str]) -> str:
     """Bracketed in halves, because Spark's stack overflows on a chain of thousands of terms."""
     if len(terms) == 1:
@@ -51,7 +81,8 @@ class L1Logistic(Learner):
     """Minimises ``sum(|coefficient|) + c_value * sum(weight * logloss)`` on unscaled features.
 
     The intercept is not penalised. A smaller ``c_value`` removes more features. Every iteration is
-    a pass over the sample, and a larger ``tolerance`` ends the fit after fewer of them.
+    a pass over the sample, and a larger ``tolerance`` ends the fit after fewer of them. A fit that is
+    still moving after ``max_iterations`` is logged as a warning, and its model is not ``converged``.
     """
 
     FAMILY = "l1"
@@ -59,19 +90,30 @@ class L1Logistic(Learner):
 
     c_value: float
     tolerance: float = 1e-5
+    max_iterations: int = 1000
 
     def __post_init__(self) -> None:
-        self._require(c_value=self.c_value > 0, tolerance=self.tolerance > 0)
+        self._require(
+            c_value=self.c_value > 0, tolerance=self.tolerance > 0, max_iterations=self.max_iterations >= 1
+        )
 
     @classmethod
     def fit_all(cls, learners: Sequence[L1Logistic], sample: HeldSample) -> list[Scorer]:
-        counts = sample.counts
+        counts, widths = sample.counts, vector_widths(sample.rows, sample.features)
+
+        def by_feature(numbers: Iterator[float]) -> dict[str, float | list[float]]:
+            return {
+                name: list(itertools.islice(numbers, widths[name])) if name in widths else next(numbers)
+                for name in sample.features
+            }
+
         if not (counts.has_both_classes and sample.features):
-            return [LinearScorer(dict.fromkeys(sample.features, 0.0), 0.0) for _ in learners]
+            return [LinearScorer(by_feature(itertools.repeat(0.0)), 0.0) for _ in learners]
         weights = counts.balanced_weights
         total_weight = 2 * counts.positives * weights.positive
-        design = sample.in_tasks_of(_CELLS_PER_TASK).rows.select(
-            feature_vector(sample.features).alias("features"),
+        rows = sample.in_tasks_of(_CELLS_PER_TASK).rows
+        design = with_feature_vector(rows, sample.features, "_features").select(
+            F.col("_features").alias("features"),
             F.col(quoted(sample.label)).alias("label"),
             F.expr(weights.sql(sample.label)).alias("weight"),
         )
@@ -85,14 +127,17 @@ class L1Logistic(Learner):
                 elasticNetParam=1.0,
                 standardization=False,
                 tol=learner.tolerance,
-                maxIter=_MAX_ITERATIONS,
+                maxIter=learner.max_iterations,
             )
             with sample.room_for_copy:
                 model = estimator.fit(design)
             coefficients = model.coefficients.toArray().tolist()
             # With balanced classes and no feature, any intercept but 0 is rounding error.
             intercept = model.intercept if any(coefficients) else 0.0
-            return LinearScorer(dict(zip(sample.features, coefficients)), intercept)
+            converged = model.summary.totalIterations < learner.max_iterations
+            if not converged:
+                _log.warning("%s has not converged; scale the features or allow more iterations", learner)
+            return LinearScorer(by_feature(iter(coefficients)), intercept, converged)
 
         jobs = [functools.partial(fit, learner) for learner in learners]
         return concurrently(design.sparkSession, jobs)

@@ -17,7 +17,7 @@ def coefficient_report(spark: SparkSession, model: LinearScorer, c_value: float)
         spark,
         [
             (feature, c_value, coefficient, abs(coefficient), model.intercept)
-            for feature, coefficient in model.coefficients.items()
+            for feature, coefficient in model.flat_coefficients.items()
         ],
         "feature string, c_value double, coefficient double, abs_coefficient double, intercept double",
     )

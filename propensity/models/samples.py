@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from propensity.functions.literals import double, quoted
+from propensity.models.vectors import single_numbers, with_slots
 from propensity.operators.columns import derive, pick, response_counts
 from propensity.operators.duplicates import distinct_features
 from propensity.runtime import cached
@@ -57,7 +58,7 @@ def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Sample:
-    """Rows with numeric ``features``, a 0/1 ``label`` and ``keys`` that identify each row."""
+    """Rows with numeric or vector ``features``, a 0/1 ``label`` and ``keys`` that identify each row."""
 
     rows: DataFrame
     features: Sequence[str]
@@ -97,7 +98,7 @@ class Sample:
 class HeldSample(Sample):
     """A counted and cached sample.
 
-    A ``pyspark.ml`` fit caches a copy of its own. Holding ``room_for_copy`` during such a fit lets
+    Every fit caches a copy of its own. Holding ``room_for_copy`` during a fit lets
     many run side by side on a small sample, and makes them take turns on a large one.
     """
 
@@ -111,6 +112,11 @@ class HeldSample(Sample):
             return self
         return dataclasses.replace(self, rows=self.rows.coalesce(tasks))
 
+    def without_vectors(self) -> HeldSample:
+        """This sample with every slot of a vector as a feature of its own."""
+        features = single_numbers(self.rows, self.features)
+        return dataclasses.replace(self, rows=with_slots(self.rows, features), features=features)
+
     def where(self, condition: str) -> HeldSample:
         rows = self.rows.where(condition)
         return dataclasses.replace(self, rows=rows, counts=ClassCounts.of(rows, self.label))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from propensity.features.stage import Stage
 from propensity.functions.literals import quoted
 from propensity.models.learners import Scorer
+from propensity.models.vectors import with_slots
 from propensity.operators.columns import derive
 
 
@@ -113,7 +114,9 @@ class TreeScorer(Scorer, Stage):
 
         inputs = [F.expr(f"CAST({quoted(name)} AS DOUBLE)") for name in features]
         outputs = {output: f"_scores[{place}]" for place, output in enumerate(models)}
-        return derive(rows.withColumn("_scores", tree_scores(*inputs)), outputs).drop("_scores")
+        scores = tree_scores(*inputs).alias("_scores")
+        scored = with_slots(rows, features).select(*map(quoted, rows.columns), scores)
+        return derive(scored, outputs).drop("_scores")
 
     def _trees_over(self, features: list[str]) -> list[Tree]:
         """The trees as arrays, with feature numbers that point into ``features``."""

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from propensity.functions.literals import double
 from propensity.operators.columns import MELTED_LABEL, derive, melt_numbers, summarize
 from propensity.operators.lookups import join_schema_sized
 from propensity.operators.ordering import Tally
-from propensity.runtime import local_table
+from propensity.runtime import local_table, scratch_scope
 
 QUARTILES = {"quantile_25": 0.25, "quantile_50": 0.5, "quantile_75": 0.75}
 
@@ -128,6 +129,33 @@ def estimate_cuts(rows: DataFrame, features: Sequence[str], count: int) -> dict[
     return dict(summarize(melt_numbers(rows, features), ["feature"], cuts=cuts).collect())
 
 
+def exact_cuts(rows: DataFrame, features: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """Ascending cuts that divide each feature with values into at most ``bins`` right-closed bins.
+
+    Every distinct value gets a bin if they all fit. Otherwise the cuts are the minimum and exact
+    quantiles: an eighth of the bins go to each tail beyond 1%, where rare responders often sit, and
+    the rest are evenly filled. Nothing depends on the order or partitioning of the rows.
+    """
+    tail_shares = [f"{digit}E-{power}BD" for power in range(3, 10) for digit in (7, 5, 3, 2, 1)][: bins // 8]
+    even = bins - 1 - 2 * len(tail_shares)
+    before = "(cum_rows - row_count)"
+    in_tail = f"""exists(transform(CAST(array({", ".join(tail_shares)}) AS array<decimal(10, 9)>),
+                                   share -> floor(share * total_rows)),
+        n -> n BETWEEN {before} + 1 AND cum_rows OR total_rows - n BETWEEN {before} + 1 AND cum_rows)"""
+    holds_cut = f"""{before} = 0 OR {before} * {even} DIV total_rows < cum_rows * {even} DIV total_rows
+        OR (least({before}, total_rows - cum_rows) * 100 < total_rows AND {in_tail})"""
+    with scratch_scope():
+        tally = tally_features(rows, features)
+        sizes = tally.table.groupBy("feature").count().collect()
+        has_few = F.col("feature").isin([name for name, size in sizes if size <= bins])
+        found = tally.table.where(has_few).select("feature", "value")
+        if any(size > bins for _, size in sizes):
+            running = Tally(tally.table.where(~has_few), tally.groups).running(detail=holds_cut)
+            found = found.union(running.where(holds_cut).select("feature", "value"))
+        ends = summarize(found, ["feature"], ends="sort_array(collect_list(value))").collect()
+    return {name: values[:-1] for name, values in ends}
+
+
 def special_values(tally: Tally) -> DataFrame:
     """The over-represented numbers of each non-constant feature, which are often placeholders.
 

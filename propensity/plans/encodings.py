@@ -22,6 +22,7 @@ from propensity.operators.lookups import Lookup, attach
 from propensity.plans.tables import CAMPAIGN_KEYS, KEY, LABEL, Tables
 from propensity.runtime import concurrently, output_folder, spread
 from propensity.sources.campaigns import CAMPAIGN
+from propensity.sources.csv_files import write_csv
 from propensity.sources.parquet_files import write_table
 
 ONE_HOT_FEATURES = ["channel", "segment", "home_status", "occupation"]
@@ -40,7 +41,7 @@ RISK_FEATURES = [
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the earlier campaign with four features replaced by indicators.
+    """Write the earlier campaign with four features replaced by indicators, and their ``legend``.
 
     Returns, for each row and feature, which indicator is set.
     """
@@ -48,11 +49,12 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
     model = OneHotEncoder(ONE_HOT_FEATURES).fit(rows)
     folder = output_folder(spark, "one_hot_encode", output_dir)
     model.transform(spread(rows)).write.parquet(f"{folder}/encoded")
+    write_csv(model.legend(), f"{folder}/legend")
     return model.describe(rows, [KEY])
 
 
 def one_hot_matched(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write both campaigns one-hot encoded, with only the columns that both have.
+    """Write both campaigns one-hot encoded, with only the columns that both have, and their ``legend``.
 
     Returns, for each row and feature, which indicator is set, if any.
     """
@@ -65,6 +67,7 @@ def one_hot_matched(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     earlier, later = match_columns(tables.earlier, tables.later)
     concurrently(spark, [lambda: write("A", earlier), lambda: write("B", later)])
+    write_csv(model.legend(), f"{folder}/legend")
     return model.describe(tables.stacked, CAMPAIGN_KEYS)
 
 

@@ -1,13 +1,24 @@
 from __future__ import annotations
 
+import dataclasses
+import hashlib
+
 import pytest
 from pytest import approx
 
 from propensity.features.categorical import CategoricalEncoder
-from propensity.features.one_hot import OneHotEncoder
+from propensity.features.one_hot import VECTOR, OneHotEncoder
 from propensity.features.risk import BY_POSITIVES, CombinedRiskEncoder, RiskEncoder, encode_out_of_fold
+from propensity.models.logistic import L1Logistic
+from propensity.models.samples import Sample
+from propensity.operators.columns import match_columns
+from propensity.plans.tables import Tables
 from propensity.runtime import local_table
-from tests.support import column, physical_plan, records
+from tests.support import column, physical_plan, records, settings
+
+
+def indicator(feature: str, level: str) -> str:
+    return f"{feature}_{level}_{hashlib.sha256(f'{feature}={level}'.encode()).hexdigest()[:16]}"
 
 
 def levels(spark, values):
@@ -85,21 +96,54 @@ def test_similar_levels_get_indicators_of_their_own(spark):
     assert records(encoded) == [(at, *(int(at == slot) for slot in range(8))) for at in range(9)]
 
 
-def test_too_many_levels_for_a_schema_become_a_sparse_vector(spark):
-    model = OneHotEncoder(["c"], max_columns=2).fit(levels(spark, ["a", "b"]))
+def test_the_vector_form_holds_the_same_indicators(spark):
+    model = OneHotEncoder(["c"], VECTOR).fit(levels(spark, ["a", "b"]))
     vectors = column(model.transform(levels(spark, ["b", None, "unseen"])), "c")
     assert [list(vector.toArray()) for vector in vectors] == [[0, 1, 0], [0, 0, 1], [0, 0, 0]]
 
 
+@pytest.mark.parametrize("count", [10, 5000])
+def test_the_form_does_not_depend_on_the_levels_and_a_learner_reads_it(spark, count):
+    rows = spark.range(10_000).selectExpr("id", f"IF(id < 5000, id % {count}, 7) AS c", "int(c = 7) AS y")
+    as_columns = OneHotEncoder(["c"]).fit(rows)
+    assert [kind for _, kind in as_columns.transform(rows).dtypes[2:]] == ["int"] * (count + 1)
+    encoded = dataclasses.replace(as_columns, form=VECTOR).transform(rows)
+    assert encoded.dtypes[1] == ("c", "vector")
+    scored = L1Logistic(0.1).fit(Sample.of(encoded, "y", ["id"])).transform(encoded)
+    assert scored.where("int(score > 0.5) != y").isEmpty()
+
+
+def test_more_columns_than_a_schema_holds_are_refused(spark):
+    rows = levels(spark, ["a", "b", "c"])
+    with settings(spark, {"spark.sql.pivotMaxValues": "3"}), pytest.raises(ValueError, match=VECTOR):
+        OneHotEncoder(["c"]).fit(rows).transform(rows)
+
+
+def test_separately_encoded_samples_match_by_name(spark, data_dir):
+    features = ["channel", "list_code"]
+    samples = [rows.select(*features) for rows in Tables(spark, data_dir).campaigns.values()]
+    encoder = OneHotEncoder(features)
+    matched, _ = match_columns(*(encoder.fit(rows).transform(rows) for rows in samples))
+    assert matched.columns == encoder.fit_shared(*samples).transform(samples[0]).columns
+    earlier, later = (rows.toPandas().fillna("") for rows in samples)
+    assert len(matched.columns) == sum(len({*earlier[name], ""} & {*later[name], ""}) for name in features)
+
+
+def test_the_legend_traces_names_to_whole_levels(spark):
+    alike = ["x" * 40 + "1", "x" * 40 + "2", "é", "ü"]
+    legend = OneHotEncoder(["c"]).fit(levels(spark, alike)).legend()
+    assert set(dict(records(legend, "column_name", "level_value")).values()) == {*alike, None}
+
+
 def test_shared_levels_leave_out_those_of_one_sample(spark):
     dev, val = levels(spark, ["a", "b"]), levels(spark, ["b", "c"])
     encoded = OneHotEncoder(["c"]).fit_shared(dev, val).transform(dev)
-    assert encoded.columns == ["id", "c_0_b", "c_missing"]
+    assert encoded.columns == ["id", indicator("c", "b"), "c_missing"]
     assert records(encoded) == [(0, 0, 0), (1, 1, 0)]
 
 
 def test_the_number_of_levels_decides_the_encoding(spark):
     rows = spark.range(6).selectExpr("id", "id % 2 AS few", "id % 3 AS many", "int(id = 0) AS y")
     encoded = CategoricalEncoder(["few", "many"], "y", min_risk_levels=3).fit(rows).transform(rows)
-    assert encoded.columns == ["id", "many", "y", "few_0_0", "few_1_1", "few_missing"]
+    assert encoded.columns == ["id", "many", "y", indicator("few", "0"), indicator("few", "1"), "few_missing"]
     assert records(encoded)[0] == (0, 0.5, 1, 1, 0, 0)
