@@ -7,14 +7,15 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.functions.literals import quoted
 from propensity.models.learners import Learner, Scorer, fit_models, score_all
 from propensity.models.samples import Sample
-from propensity.operators.columns import stack
+from propensity.operators.columns import pick, stack, summarize
 from propensity.operators.selection import OVERFIT_RATIO
-from propensity.operators.separation import ks_statistic
+from propensity.operators.separation import ks_by_group
 from propensity.runtime import local_table
 from propensity.stores.versioned import TableStore
 
@@ -57,8 +58,7 @@ def _measure(
     learners: Sequence[Learner], models: Mapping[int, Scorer], dev: Sample, val_scores: DataFrame
 ) -> list[Fit]:
     scored = stack({"dev": predictions(models, dev), "val": val_scores}, "_sample")
-    measured = ks_statistic(scored, ["fit_no", "_sample"], label=dev.label).collect()
-    ks = {(row.fit_no, row["_sample"]): row.ks for row in measured}
+    ks = ks_by_group(scored, ["fit_no", "_sample"], dev.label)
     return [
         Fit(fit_no, learners[fit_no], model, ks.get((fit_no, "dev")), ks.get((fit_no, "val")))
         for fit_no, model in models.items()
@@ -88,6 +88,16 @@ def results_table(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
     return local_table(spark, records, ", ".join(map(" ".join, columns.items())))
 
 
+def _fingerprint(dev: Sample, val: DataFrame) -> str:
+    """The roles of the columns, and each sample's size and sum of row hashes, which no order changes."""
+    roles = [list(dev.keys), list(dev.features), dev.label]
+    columns = [*dev.keys, *dev.features, dev.label]
+    both = stack({"dev": pick(dev.rows, columns), "val": pick(val, columns)}, "_sample")
+    content = f"sum(CAST(xxhash64({', '.join(map(quoted, columns))}) AS DECIMAL(28)))"
+    totals = summarize(both, ["_sample"], size="count(*)", content=f"string({content})").collect()
+    return repr([roles, sorted(map(tuple, totals))])
+
+
 class GridSearch:
     """A search that saves its results and val predictions as it goes, and resumes where it stopped.
 
@@ -104,13 +114,18 @@ class GridSearch:
         """Make the fits that are not yet saved, and return them.
 
         ``max_saves`` ends the run early, which spreads a long search over several time slots.
+        Progress that was saved for another grid, other rows or other column roles is refused.
         """
         if len({type(learner) for learner in learners}) != 1:
             raise ValueError("A saved search needs learners of exactly one family")
         saved = self._store.read("results").collect() if self._store.has_table("results") else []
         if any(repr(dict(enumerate(learners)).get(row.fit_no)) != row.learner for row in saved):
             raise ValueError(f"{self._store.folder} holds the progress of a different grid")
+        samples = _fingerprint(dev, val)
+        if any(row.samples != samples for row in saved):
+            raise ValueError(f"{self._store.folder} holds the progress of a search on different samples")
         run_no = max((row.run_no for row in saved), default=0) + 1
+        run = {"run_no": F.lit(run_no), "samples": F.lit(samples)}
         batches = list(itertools.batched(range(len(saved), len(learners)), self._fits_per_save))
         if not batches:
             return []
@@ -118,7 +133,7 @@ class GridSearch:
             return [
                 fit
                 for fit_nos in batches[:max_saves]
-                for fit in self._fit_and_save(learners, fit_nos, held, val, run_no)
+                for fit in self._fit_and_save(learners, fit_nos, held, val, run)
             ]
 
     def _fit_and_save(
@@ -127,11 +142,11 @@ class GridSearch:
         fit_nos: Sequence[int],
         dev: Sample,
         val: DataFrame,
-        run_no: int,
+        run: Mapping[str, Column],
     ) -> list[Fit]:
         models = dict(zip(fit_nos, fit_models([learners[fit_no] for fit_no in fit_nos], dev)))
         descriptions = F.lit([repr(learners[fit_no]) for fit_no in fit_nos])
-        progress = {"run_no": F.lit(run_no), "learner": descriptions[F.col("fit_no") - fit_nos[0]]}
+        progress = {**run, "learner": descriptions[F.col("fit_no") - fit_nos[0]]}
         with self._store.batch(f"fits-from-{fit_nos[0]}") as batch:
             written = batch.append("val_predictions", predictions(models, dev.with_rows(val)))
             fits = _measure(learners, models, dev, written)
@@ -140,7 +155,7 @@ class GridSearch:
 
     def results(self) -> DataFrame:
         """The saved fits' settings and KS values, and the ``run_no`` that made each."""
-        return self._store.read("results").drop("learner")
+        return self._store.read("results").drop("learner", "samples")
 
     def val_predictions(self) -> DataFrame:
         return self._store.read("val_predictions")

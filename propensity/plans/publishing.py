@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from propensity.functions.literals import quoted
@@ -11,9 +13,9 @@ from propensity.operators.scores import score_matrix
 from propensity.plans.tables import KEY, LABEL, Tables
 from propensity.runtime import local_table, output_folder
 from propensity.sources.campaigns import CAMPAIGN
+from propensity.sources.csv_files import read_csv, replacing, write_csv
 from propensity.stores.risk import RiskTableStore
 from propensity.stores.scores import ScoreStore
-from propensity.stores.versioned import TableStore
 
 
 def prediction_matrix_export(
@@ -21,16 +23,17 @@ def prediction_matrix_export(
 ) -> DataFrame:
     """Export the later campaign's latest scores as CSV, with a line per row and a column per model.
 
-    A rerun into the same folder replaces the export. Returns its cells as read back from the files.
+    The export is always the folder ``matrix``, which a rerun replaces. Returns its cells as read back.
     """
     later = Tables(spark, data_dir).scores.where(f"{CAMPAIGN} = 'B'")
     matrix = score_matrix(later, KEY, "model_id")
-    store = TableStore(spark, output_folder(spark, "prediction_matrix_export", output_dir))
-    with store.batch() as batch:
-        batch.replace_as_csv("matrix", matrix)
+    folder = f"{output_folder(spark, 'prediction_matrix_export', output_dir)}/matrix"
+    with replacing(spark, folder) as draft:
+        write_csv(matrix, draft)
 
     models = matrix.columns[1:]
-    cells = melt(store.read("matrix"), {name: quoted(name) for name in models}, "double", [KEY])
+    written = read_csv(spark, folder, matrix.schema)
+    cells = melt(written, {name: quoted(name) for name in models}, "double", [KEY])
     header = local_table(
         spark,
         [(name, int(name), column_no) for column_no, name in enumerate(models)],
@@ -40,18 +43,24 @@ def prediction_matrix_export(
     return described.selectExpr(KEY, "model_id", "column_no", "value AS score")
 
 
-def risk_table_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge each campaign into the stored route risk table, reading only those it still lacks.
+def risk_table_merge(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    campaigns: Sequence[str] = ("campaign_a", "campaign_b"),
+    batch_id: str | None = None,
+) -> DataFrame:
+    """Merge the named campaigns, one by one, into the stored route risk table, and return it.
 
-    The later campaign is submitted twice, as it would be after a retry, and counts once.
+    Only files that the store has not seen are read, so a retry changes nothing and new data always
+    counts. Give a ``batch_id`` instead if the same rows may be delivered again in other files.
     """
-    campaigns = Tables(spark, data_dir).campaigns
-    folder = output_folder(spark, "risk_table_merge", output_dir)
-    for name in ("A", "B", "B"):
-        counts = response_counts(campaigns[name], ["route_id"], LABEL)
-        RiskTableStore(spark, folder).merge(f"campaign-{name}", counts)
-    merged = RiskTableStore(spark, folder).read()
-    return merged.select("route_id", "row_count", "positives", "rate", "merge_action")
+    tables = Tables(spark, data_dir)
+    risk = RiskTableStore(spark, output_folder(spark, "risk_table_merge", output_dir))
+    for name in campaigns:
+        if delivery := risk.store.new_delivery(tables.path(name), batch_id and f"{batch_id}/{name}"):
+            risk.merge(delivery.ids, response_counts(delivery.rows, ["route_id"], LABEL))
+    return risk.read().select("route_id", "row_count", "positives", "rate", "merge_action")
 
 
 def score_store_upsert(
@@ -59,8 +68,9 @@ def score_store_upsert(
 ) -> DataFrame:
     """Upsert the delivered scores into the table of current predictions, and return that table.
 
-    A delivery is applied once. It is known by ``batch_id``, or else by the folder it came in.
+    Each file is applied once. With a ``batch_id``, the whole delivery is applied once under that id.
     """
-    store = ScoreStore(spark, output_folder(spark, "score_store_upsert", output_dir))
-    store.upsert(batch_id or data_dir, Tables(spark, data_dir).read("candidate_scores"))
-    return store.scores()
+    scores = ScoreStore(spark, output_folder(spark, "score_store_upsert", output_dir))
+    if delivery := scores.store.new_delivery(Tables(spark, data_dir).path("candidate_scores"), batch_id):
+        scores.upsert(delivery.ids, delivery.rows)
+    return scores.scores()

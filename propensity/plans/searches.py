@@ -143,16 +143,17 @@ def boosted_penalty_search(
 
 
 def grid_search_resume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_saves: int = 0
 ) -> DataFrame:
-    """Run a long forest search in two sittings; the second knows only what the first one saved."""
+    """Go on with a long forest search from whatever ``output_dir`` holds of it, and list its fits.
+
+    Progress is saved every 25 fits. Unless ``max_saves`` is 0, the run ends after so many saves.
+    """
     tables = Tables(spark, data_dir)
-    folder = f"{output_folder(spark, 'grid_search_resume', output_dir)}/progress"
-    GridSearch(spark, folder).run(LONG_FOREST_GRID, tables.dev, tables.val, max_saves=1)
-    resumed = GridSearch(spark, folder)
-    resumed.run(LONG_FOREST_GRID, tables.dev, tables.val)
+    search = GridSearch(spark, f"{output_folder(spark, 'grid_search_resume', output_dir)}/progress")
+    search.run(LONG_FOREST_GRID, tables.dev, tables.val, max_saves or None)
     columns = ["fit_no", "depth", "trees", "min_leaf", "run_no", "dev_ks", "val_ks"]
-    return resumed.results().select(*columns)
+    return search.results().select(*columns)
 
 
 def model_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from propensity.plans.fits import STANDARD_L1
 from propensity.plans.tables import KEY, LABEL, Tables
 from propensity.runtime import concurrently, output_folder
 from propensity.sources.campaigns import CAMPAIGN
+from propensity.sources.parquet_files import bucketed_copy
 from propensity.stores.versioned import TableStore
 from propensity.streaming.ingest import CampaignIngest
 from propensity.streaming.monitors import GainsMonitor, LiveRiskTables
@@ -110,5 +111,7 @@ def stream_gains_monitor(
 
     arrivals = tables.arrivals("candidate_scores", inbox).where(f"{CAMPAIGN} = 'B'")
     scores = arrivals.selectExpr("model_id", KEY, "prediction AS score")
-    monitor.start(scores, tables.later.selectExpr(KEY, f"{LABEL} AS label"), [KEY], edges).awaitTermination()
+    narrow = tables.later.selectExpr(KEY, f"{LABEL} AS label")
+    labels = bucketed_copy(narrow, KEY, f"{monitor.folder}/labels")
+    monitor.start(scores, labels, [KEY], edges).awaitTermination()
     return monitor.read().select("model_id", "decile", "total", "goods", "min_score", "max_score")

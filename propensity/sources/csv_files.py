@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from propensity import files
 from propensity.functions.literals import quoted
 from propensity.runtime import concurrently
 
@@ -24,6 +27,21 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**CSV_OPTIONS).csv(folder)
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Gives a draft folder to write to, which takes the place of ``folder`` when the block ends well.
+
+    Readers thus find one complete export at a stable path. An earlier export is not deleted, but
+    moved into ``_superseded`` beside it.
+    """
+    parent, _, name = folder.rpartition("/")
+    version = f"{name}-{uuid.uuid4().hex}"
+    yield f"{parent}/_draft-{version}"
+    if files.exists(spark, folder):
+        files.move(spark, folder, f"{parent}/_superseded/{version}")
+    files.move(spark, f"{parent}/_draft-{version}", folder)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV files whose headers must match ``schema``; without one, every column is text."""
     # Only text can hold a line break, and files that may hold one cannot be split among tasks.

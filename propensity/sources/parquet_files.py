@@ -1,13 +1,49 @@
-"""Parquet output of jobs."""
+"""Parquet input and output of jobs."""
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from propensity import files
+from propensity.functions.literals import quoted
+
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return the written copy, with the partition columns last."""
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def input_files(rows: DataFrame) -> dict[str, str]:
+    """The path of each file that ``rows`` reads, under the file's identity."""
+    return {files.identity(rows.sparkSession, path): path for path in map(unquote, rows.inputFiles())}
+
+
+def bucketed_copy(rows: DataFrame, key: str, folder: str) -> DataFrame:
+    """Some columns of a stored table, laid out so that a join on ``key`` does not shuffle them.
+
+    The copy is kept in ``folder``, and is written again only when the table's files have changed.
+    """
+    spark = rows.sparkSession
+    folder = files.absolute(spark, folder)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    columns = rows.schema.toNullable().toDDL()
+    version = hashlib.sha256(repr([sorted(input_files(rows)), columns, key, buckets]).encode()).hexdigest()
+    copies = (f"{folder}/{version}/{name}" for name in files.list_names(spark, f"{folder}/{version}"))
+    complete = next((path for path in copies if files.exists(spark, f"{path}/_SUCCESS")), None)
+    table = f"bucketed_{uuid.uuid4().hex}"
+    if complete:
+        layout = f"USING parquet CLUSTERED BY ({quoted(key)}) INTO {buckets} BUCKETS"
+        spark.sql(f"CREATE TABLE {table} ({columns}) {layout} LOCATION :path", {"path": complete})
+    else:
+        writer = rows.repartition(buckets, quoted(key)).write.bucketBy(buckets, key)
+        writer.saveAsTable(table, "parquet", path=f"{folder}/{version}/{table}")
+    bucketed = spark.table(table)
+    # The table is external, so this forgets its name and leaves its files.
+    spark.sql(f"DROP TABLE {table}")
+    return bucketed

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from propensity.operators.columns import derive, summarize
@@ -9,38 +11,42 @@ from propensity.operators.response import with_rate
 from propensity.stores.versioned import TableStore
 
 _TABLE = "risk_table"
+_TOTALS = {
+    "row_count": "sum(row_count)",
+    "positives": "sum(positives)",
+    "first_merge": "min(first_merge)",
+    "last_merge": "max(last_merge)",
+}
 
 
 class RiskTableStore:
-    """Stored ``row_count`` and ``positives`` per level; every other column is part of the level."""
+    """Stored ``row_count`` and ``positives`` per level; every other column is part of the level.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._store = TableStore(spark, folder)
+    A merge writes only its own counts. They are added up on reading, and on disk now and then.
+    """
 
-    def merge(self, batch_id: str, counts: DataFrame) -> bool:
-        """Add a batch's counts. Returns False, changing nothing, if it was merged before.
+    def __init__(self, spark: SparkSession, folder: str):
+        self.store = TableStore(spark, folder)
 
-        ``merge_action`` records what this batch did to each level: 'inserted', 'updated' or 'kept'.
-        """
-        if self._store.has_batch(batch_id):
+    def merge(self, batch_id: str | Sequence[str], counts: DataFrame) -> bool:
+        """Add a batch's counts. Returns False, changing nothing, if it was merged before."""
+        if self.store.skips(batch_id):
             return False
-        keys = [name for name in counts.columns if name not in ("row_count", "positives")]
-        parts = derive(counts, {"is_new": "true"})
-        if self._store.has_table(_TABLE):
-            earlier = self._store.read(_TABLE).drop("merge_action")
-            parts = parts.unionByName(derive(earlier, {"is_new": "false"}))
-        merged = summarize(
-            parts,
-            keys,
-            row_count="sum(row_count)",
-            positives="sum(positives)",
-            merge_action="""CASE WHEN bool_and(is_new) THEN 'inserted'
-                                 WHEN bool_or(is_new) THEN 'updated' ELSE 'kept' END""",
-        )
-        with self._store.batch(batch_id) as batch:
-            batch.replace(_TABLE, merged)
+        version = str(self.store.version + 1)
+        with self.store.batch(batch_id) as batch:
+            batch.append(_TABLE, derive(counts, {"first_merge": version, "last_merge": version}), _added_up)
         return True
 
     def read(self) -> DataFrame:
-        """The current counts, with each level's response ``rate``."""
-        return with_rate(self._store.read(_TABLE))
+        """The current counts, with each level's response ``rate``.
+
+        ``merge_action`` tells what the last merge did to a level: 'inserted', 'updated' or 'kept'.
+        """
+        action = f"""CASE {self.store.version} WHEN first_merge THEN 'inserted'
+                     WHEN last_merge THEN 'updated' ELSE 'kept' END"""
+        merged = derive(_added_up(self.store.read(_TABLE)), {"merge_action": action})
+        return with_rate(merged.drop("first_merge", "last_merge"))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return summarize(counts, [name for name in counts.columns if name not in _TOTALS], **_TOTALS)

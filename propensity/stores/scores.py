@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from propensity.functions.values import as_number
@@ -12,45 +14,42 @@ from propensity.stores.versioned import TableStore
 
 _KEYS = ("model_id", "campaign", "row_id")
 
-# A delivery normally covers a few models in one campaign, and only their buckets are rewritten.
-# The formula is part of the stored layout and cannot change for an existing store.
-_BUCKET = "pmod(xxhash64(model_id, campaign), 16)"
-
 
 class ScoreStore:
     """One ``score`` per ``model_id``, ``campaign`` and ``row_id``: the one scored last.
 
     Ties go to the highest prediction, so the outcome does not depend on how deliveries are cut or
-    ordered, and a late, older score never replaces a newer one.
+    ordered, and a late, older score never replaces a newer one. An upsert writes only its own rows.
+    The latest score is picked on reading, and on disk now and then.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._store = TableStore(spark, folder)
+        self.store = TableStore(spark, folder)
 
-    def upsert(self, batch_id: str, delivery: DataFrame) -> bool:
+    def upsert(self, batch_id: str | Sequence[str], delivery: DataFrame) -> bool:
         """Apply a delivery of keys, ``prediction`` and ``scored_at``; False if it is a replay.
 
         Rows without a finite prediction go to the quarantine. Both tables change together.
         """
-        if self._store.has_batch(batch_id):
+        if self.store.skips(batch_id):
             return False
         parsed = derive(delivery, {"score": as_number(delivery.schema["prediction"])})
         rejected = parsed.where("score IS NULL").drop("score")
-        candidates = parsed.where("score IS NOT NULL").select(*_KEYS, "score", "scored_at")
-        if self._store.has_table("scores"):
-            touched = [row[0] for row in candidates.selectExpr(_BUCKET).distinct().collect()]
-            candidates = candidates.unionByName(self._store.read("scores", touched))
-        current = derive(latest_scores(candidates, _KEYS), {"bucket": _BUCKET})
-        with self._store.batch(batch_id) as batch:
+        accepted = _latest(parsed.where("score IS NOT NULL"))
+        with self.store.batch(batch_id) as batch:
             writes = [
-                lambda: batch.replace_partitions("scores", current, "bucket"),
+                lambda: batch.append("scores", accepted, _latest),
                 lambda: batch.append("quarantine", rejected),
             ]
-            concurrently(self._store.spark, writes)
+            concurrently(self.store.spark, writes)
         return True
 
     def scores(self) -> DataFrame:
-        return self._store.read("scores")
+        return _latest(self.store.read("scores"))
 
     def quarantine(self) -> DataFrame:
-        return self._store.read("quarantine")
+        return self.store.read("quarantine")
+
+
+def _latest(scores: DataFrame) -> DataFrame:
+    return latest_scores(scores, _KEYS)

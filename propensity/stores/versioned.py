@@ -2,22 +2,43 @@
 
 A batch writes new folders and then publishes one small manifest that names the current folders of
 every table. Until then readers see the earlier state, so a job can stop at any point and be rerun.
-Nothing is overwritten or removed. One job at a time may write to a store.
+One job at a time may write to a store.
+
+A manifest does not grow with the store's history: earlier batches are remembered by marker files,
+and appended folders are merged in tiers. A superseded folder stays for one more batch, for readers
+that are under way, and is then removed if this process wrote it. ``unused_folders`` lists the rest.
 """
 
 from __future__ import annotations
 
+import bisect
 import copy
+import hashlib
 import json
-import uuid
-from collections.abc import Collection, Iterator
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from propensity import files
-from propensity.sources.csv_files import read_csv, write_csv
+from propensity.sources.parquet_files import input_files
+
+# So many folders of one tier are merged into one of the next. After n batches a row has been
+# rewritten at most log(n) times to this base.
+FOLDERS_PER_TIER = 16
+
+_log = logging.getLogger(__name__)
+_written_here: dict[str, files.OwnFolder] = {}
+
+
+class Delivery(NamedTuple):
+    """Rows that a store has not taken yet, and the ids under which it is to remember them."""
+
+    ids: list[str]
+    rows: DataFrame
 
 
 class TableStore:
@@ -26,47 +47,90 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        manifests = files.list_names(spark, f"{self.folder}/manifests")
-        self._manifest = {"batches": [], "tables": {}}
-        if manifests:
-            latest = f"{self.folder}/manifests/{manifests[-1]}"
-            self._manifest = json.loads(files.read_text(spark, latest))
+        self.version = self._latest_version()
+        self._manifest = {"batch": [], "tables": {}, "superseded": []}
+        if self.version:
+            self._manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
 
     def has_batch(self, batch_id: str) -> bool:
-        return batch_id in self._manifest["batches"]
+        return files.exists(self.spark, self._marker_path(batch_id)) or batch_id in self._manifest["batch"]
+
+    def skips(self, batch_id: str | Sequence[str]) -> bool:
+        """Whether a batch is a replay, which is then logged."""
+        is_replay = all(map(self.has_batch, _as_list(batch_id)))
+        if is_replay:
+            _log.warning("Batch %s is skipped, because %s already has it", batch_id, self.folder)
+        return is_replay
+
+    def new_delivery(self, path: str, batch_id: str | None = None) -> Delivery | None:
+        """The Parquet files at ``path`` that the store lacks, or all of them under a new ``batch_id``."""
+        rows = self.spark.read.parquet(path)
+        if batch_id:
+            return None if self.skips(batch_id) else Delivery([batch_id], rows)
+        offered = input_files(rows)
+        new = {identity: file for identity, file in offered.items() if not self.has_batch(identity)}
+        if len(new) == len(offered):
+            return Delivery(list(new), rows)
+        _log.warning("%d files of %s are skipped: %s has them", len(offered) - len(new), path, self.folder)
+        reader = self.spark.read.schema(rows.schema).option("basePath", path)
+        return Delivery(list(new), reader.parquet(*new.values())) if new else None
 
     def has_table(self, name: str) -> bool:
         return name in self._manifest["tables"]
 
-    def paths(self, name: str, partitions: Collection[object] | None = None) -> list[str]:
-        """The folders that now make up a table, or only the given partitions of it."""
+    def paths(self, name: str) -> list[str]:
+        """The folders that now make up a table."""
         if not self.has_table(name):
             raise FileNotFoundError(f"No table {name} has been published in {self.folder}")
-        parts = self._manifest["tables"][name]["parts"]
-        wanted = parts if partitions is None else set(map(str, partitions))
-        return [f"{self.folder}/{path}" for part, path in parts.items() if part in wanted]
-
-    def read(self, name: str, partitions: Collection[object] | None = None) -> DataFrame:
-        """A table's current rows. Later batches do not affect the returned DataFrame."""
-        paths = self.paths(name, partitions)
-        table = self._manifest["tables"][name]
-        schema = StructType.fromJson(table["schema"])
-        if table["format"] == "csv":
-            return read_csv(self.spark, *paths, schema)
+        return [f"{self.folder}/{part}" for part in self._manifest["tables"][name]["tiers"]]
+
+    def read(self, name: str) -> DataFrame:
+        """A table's current rows. The next batch does not affect the returned DataFrame."""
+        paths = self.paths(name)
+        schema = StructType.fromJson(self._manifest["tables"][name]["schema"])
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def unused_folders(self) -> list[str]:
+        """Folders that no table needs any more, and that may be deleted while no job uses the store."""
+        return [
+            path
+            for name in self._manifest["tables"]
+            for child in files.list_names(self.spark, f"{self.folder}/{name}")
+            if (path := f"{self.folder}/{name}/{child}") not in self.paths(name)
+        ]
+
     @contextmanager
-    def batch(self, batch_id: str | None = None) -> Iterator[Batch]:
+    def batch(self, batch_id: str | Sequence[str] = ()) -> Iterator[Batch]:
         """Collect changes, and publish them together if the block ends without an error."""
-        batch_id = uuid.uuid4().hex if batch_id is None else batch_id
-        if self.has_batch(batch_id):
+        if any(map(self.has_batch, _as_list(batch_id))):
             raise ValueError(f"Batch {batch_id} is already part of {self.folder}")
-        batch = Batch(self.folder, copy.deepcopy(self._manifest["tables"]))
+        earlier, batch = self._manifest, Batch(self.folder, copy.deepcopy(self._manifest["tables"]))
         yield batch
-        manifest = {"batches": [*self._manifest["batches"], batch_id], "tables": batch.tables}
-        path = f"{self.folder}/manifests/{len(manifest['batches']):010d}.json"
-        files.publish_text(self.spark, path, json.dumps(manifest))
-        self._manifest = manifest
+        for known in earlier["batch"]:
+            files.touch(self.spark, self._marker_path(known))
+        manifest = {"batch": _as_list(batch_id), "tables": batch.tables, "superseded": batch.superseded}
+        files.publish_text(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
+        self._manifest, self.version = manifest, self.version + 1
+        for part in earlier["superseded"]:
+            if own := _written_here.pop(f"{self.folder}/{part}", None):
+                own.remove()
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.folder}/manifests/{version:010d}.json"
+
+    def _marker_path(self, batch_id: str) -> str:
+        return f"{self.folder}/batches/{hashlib.sha256(batch_id.encode()).hexdigest()}"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a search finds the last without listing them all."""
+
+        def is_absent(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(1, beyond), True, key=is_absent)
 
 
 class Batch:
@@ -75,38 +139,39 @@ class Batch:
     def __init__(self, folder: str, tables: dict):
         self._folder = folder
         self.tables = tables
+        self.superseded: list[str] = []
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Let ``rows`` be the whole table."""
-        self.tables.pop(name, None)
+        self.superseded.extend(self.tables.pop(name, {}).get("tiers", ()))
         self.append(name, rows)
 
-    def replace_as_csv(self, name: str, rows: DataFrame) -> None:
-        """Let ``rows`` be the whole table, kept as CSV for readers outside Spark."""
-        path = self._new_path(name)
-        write_csv(rows, f"{self._folder}/{path}")
-        self.tables.pop(name, None)
-        self._entry(name, rows, "csv")["parts"][path] = path
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return their written copy."""
-        path = self._new_path(name)
-        rows.write.parquet(f"{self._folder}/{path}")
-        self._entry(name, rows, "parquet")["parts"][path] = path
-        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self._folder}/{path}")
-
-    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
-        """Replace the partitions that the integer ``column`` of ``rows`` names; keep the others."""
-        path = self._new_path(name)
-        rows.write.partitionBy(column).parquet(f"{self._folder}/{path}")
-        parts = self._entry(name, rows.drop(column), "parquet")["parts"]
-        for child in files.list_names(rows.sparkSession, f"{self._folder}/{path}"):
-            parts[child.removeprefix(f"{column}=")] = f"{path}/{child}"
-
-    @staticmethod
-    def _new_path(name: str) -> str:
-        return f"{name}/{uuid.uuid4().hex}"
-
-    def _entry(self, name: str, rows: DataFrame, file_format: str) -> dict:
-        empty = {"schema": rows.schema.jsonValue(), "format": file_format, "parts": {}}
-        return self.tables.setdefault(name, empty)
+    def append(
+        self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Add ``rows`` to the table, and return their written copy.
+
+        When earlier folders are merged, ``combine`` may condense their rows to fewer of the same meaning.
+        """
+        tiers = self.tables.setdefault(name, {"schema": rows.schema.jsonValue(), "tiers": {}})["tiers"]
+        reader, tier = rows.sparkSession.read.schema(rows.schema), 0
+        while len(full := [part for part in tiers if tiers[part] == tier]) >= FOLDERS_PER_TIER:
+            tier += 1
+            merged = combine(reader.parquet(*(f"{self._folder}/{part}" for part in full)))
+            tiers[self._write(name, merged)] = tier
+            self.superseded.extend(full)
+            for part in full:
+                del tiers[part]
+        part = self._write(name, rows)
+        tiers[part] = 0
+        return reader.parquet(f"{self._folder}/{part}")
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = files.OwnFolder(rows.sparkSession, f"{self._folder}/{name}", "rows")
+        _written_here[folder.path] = folder
+        rows.write.mode("append").parquet(folder.path)
+        return folder.path.removeprefix(f"{self._folder}/")
+
+
+def _as_list(batch_id: str | Sequence[str]) -> list[str]:
+    return [batch_id] if isinstance(batch_id, str) else list(batch_id)

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from propensity.operators.columns import pick
-from propensity.operators.gains import combine_gains, gains_at_edges
+from propensity.operators.columns import derive, pick, summarize
+from propensity.operators.gains import combine_gains, with_deciles
 from propensity.operators.lookups import Lookup
 from propensity.operators.response import level_counts
 from propensity.stores.risk import RiskTableStore
@@ -54,12 +54,20 @@ class GainsMonitor:
         edges: Lookup,
         interval: str | None = None,
     ) -> StreamingQuery:
-        """``arrivals`` has a ``score`` and ``labels`` a ``label``; they are matched on ``keys``."""
+        """``arrivals`` has a ``score`` and ``labels`` a ``label``; they are matched on ``keys``.
+
+        Pass a ``bucketed_copy`` of the labels, and no micro-batch shuffles them. Scores are added
+        up per key and decile first, so a key that is delivered very often costs the join little.
+        """
+        groups = list(edges.on)
+        per_key = {"min_score": "min(score)", "max_score": "max(score)", "total": "count(*)"}
 
         def merge(scores: DataFrame, store: TableStore, batch: Batch) -> None:
-            gains = gains_at_edges(scores.join(labels, list(keys)), edges)
+            placed = summarize(with_deciles(scores, edges), [*keys, *groups, "decile"], **per_key)
+            labelled = placed.join(labels, list(keys)).dropna(subset=["decile", "label"])
+            gains = combine_gains(derive(labelled, {"goods": "IF(label = 1, total, 0)"}), groups)
             if store.has_table("gains"):
-                gains = combine_gains(gains.unionByName(store.read("gains")), list(edges.on))
+                gains = combine_gains(gains.unionByName(store.read("gains")), groups)
             batch.replace("gains", gains)
 
         return start_into_store(arrivals.writeStream, self.folder, interval, merge)

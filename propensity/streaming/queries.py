@@ -50,7 +50,7 @@ def start_into_store(
 
     def publish(rows: DataFrame, batch_no: int) -> None:
         store = TableStore(rows.sparkSession, folder)
-        if store.has_batch(str(batch_no)):
+        if store.skips(str(batch_no)):
             # A stateful query commits its state only while its output is being read.
             rows.write.format("noop").mode("append").save()
             return

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from propensity import files
 from propensity.features.preparation import PreparationModel
 from propensity.features.scaling import ScaleModel
 from propensity.plans import (
@@ -22,7 +23,6 @@ from propensity.plans import (
 )
 from propensity.plans.tables import LABEL, MEASURES, SPEND, Tables
 from propensity.plans.tables_sql import CELLS
-from propensity.stores.versioned import TableStore
 from tests.support import read_pandas, read_report, records, run_sql
 
 
@@ -39,10 +39,13 @@ def test_a_rerun_replaces_the_output(spark, tiny_dir, awkward_dir, tmp_path, job
     assert records(job(spark, tiny_dir, str(tmp_path))) == records(job(spark, tiny_dir))
 
 
-def test_the_matrix_header_names_the_models(spark, tiny_dir, tmp_path):
-    cells = publishing.prediction_matrix_export(spark, tiny_dir, str(tmp_path)).toPandas()
-    (folder,) = TableStore(spark, str(tmp_path)).paths("matrix")
-    assert list(read_report(folder)) == ["row_id", *map(str, sorted(set(cells.model_id)))]
+def test_a_rerun_leaves_one_matrix_at_the_same_path(spark, tiny_dir, awkward_dir, tmp_path):
+    for folder in (awkward_dir, tiny_dir):
+        cells = publishing.prediction_matrix_export(spark, folder, str(tmp_path)).toPandas()
+    assert files.list_names(spark, str(tmp_path)) == ["matrix"]
+    matrix = read_report(tmp_path / "matrix")
+    assert list(matrix) == ["row_id", *map(str, sorted(set(cells.model_id)))]
+    assert sorted(matrix.row_id) == sorted(set(cells.row_id))
 
 
 def test_the_quarantine_holds_every_counted_value(spark, awkward_dir, tmp_path):
@@ -75,6 +78,8 @@ def test_written_indicators_agree_with_the_returned_slots(spark, tables, tmp_pat
         indicators = wide[campaign].sort_values("row_id").filter(regex=f"^{feature}_")
         expected = own.slot.to_numpy()[:, None] == np.arange(own.width.iloc[0])
         assert np.array_equal(indicators, expected)
+        legend = read_report(tmp_path / "legend").query("feature == @feature").sort_values("slot")
+        assert list(indicators) == list(legend.column_name)
 
 
 def test_flags_are_added_beside_unchanged_originals(spark, tables, tmp_path):

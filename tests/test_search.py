@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import dataclasses
+
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from propensity import files
@@ -74,3 +77,14 @@ def test_a_stopped_search_resumes_without_losing_or_repeating_a_fit(
     ]
     with pytest.raises(ValueError, match="different grid"):
         search.run(GRID[::-1], dev, val)
+
+
+def test_a_search_refuses_to_resume_on_other_data(spark, dev, val, tmp_path):
+    search = GridSearch(spark, str(tmp_path))
+    search.run(GRID[:1], dev, val)
+    assert search.run(GRID[:1], dev.with_rows(dev.rows.repartition(3)), val) == []
+    one_changed_cell = val.withColumn("weak", F.expr("IF(id = 0, weak + 1, weak)"))
+    fewer_features = dataclasses.replace(dev, features=["strong"])
+    for samples in [(dev.with_rows(val), val), (dev, one_changed_cell), (fewer_features, val)]:
+        with pytest.raises(ValueError, match="different samples"):
+            search.run(GRID[:1], *samples)

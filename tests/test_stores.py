@@ -6,11 +6,13 @@ import math
 import pytest
 
 from propensity import files
+from propensity.plans import publishing
 from propensity.runtime import local_table
+from propensity.stores import versioned
 from propensity.stores.risk import RiskTableStore
 from propensity.stores.scores import ScoreStore
 from propensity.stores.versioned import TableStore
-from tests.support import records, stop_here
+from tests.support import read_pandas, records, stop_here
 
 
 def counts(spark, *lines):
@@ -79,16 +81,63 @@ def test_current_scores_do_not_depend_on_the_order_of_deliveries(spark, tmp_path
     assert records(store.quarantine(), "row_id") == [(1,), (2,), (3,)]
 
 
-def test_an_upsert_rewrites_only_the_models_it_touches(spark, tmp_path, monkeypatch):
+def test_an_upsert_over_all_models_writes_only_its_own_rows(spark, tmp_path, monkeypatch):
     store = ScoreStore(spark, str(tmp_path))
-    store.upsert("all", delivery(spark, *((model, 1, 0.5, 1) for model in range(30))))
+    store.upsert("all", delivery(spark, *((model, row, 0.5, 1) for model in range(30) for row in range(50))))
     before = set(store.scores().inputFiles())
-    update = delivery(spark, (3, 1, 0.6, 2), (3, 2, None, 2))
+    update = delivery(spark, *((model, 1, 0.6, 2) for model in range(30)), (3, 2, None, 2))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "publish_text", stop_here)
-        store.upsert("one", update)
+        store.upsert("some", update)
     assert set(store.scores().inputFiles()) == before and store.quarantine().isEmpty()
 
-    store.upsert("one", update)
-    assert len(before - set(store.scores().inputFiles())) == 1 < len(before)
-    assert store.scores().count() == 30
+    store.upsert("some", update)
+    assert spark.read.parquet(*set(store.scores().inputFiles()) - before).count() == 30
+    assert records(store.scores().groupBy("score").count()) == [(0.5, 1470), (0.6, 30)]
+
+
+def test_a_long_history_keeps_the_manifest_small_and_retires_merged_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_TIER", 2)
+    for number in range(12):
+        RiskTableStore(spark, str(tmp_path)).merge(f"batch-{number}", counts(spark, (number % 2, 3, 1)))
+    risk = RiskTableStore(spark, str(tmp_path))
+    assert not risk.merge("batch-0", counts(spark, (0, 3, 1)))
+    assert records(risk.read()) == [(0, 18, 6, "kept", 1 / 3), (1, 18, 6, "updated", 1 / 3)]
+    assert len(risk.store.paths("risk_table")) <= 6 and risk.store.unused_folders() == []
+    assert "batch-10" not in max((tmp_path / "manifests").glob("*.json")).read_text()
+
+
+def test_folders_of_other_runs_are_listed_but_never_removed(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    with store.batch() as batch:
+        batch.replace("numbers", spark.range(1))
+    inherited = store.paths("numbers")
+    monkeypatch.setattr(versioned, "_written_here", {})
+    for name in ("numbers", "numbers", "other"):
+        with store.batch() as batch:
+            batch.replace(name, spark.range(2))
+    assert store.unused_folders() == inherited
+
+
+def test_a_further_campaign_changes_the_risk_table_and_a_retry_does_not(
+    spark, tiny_dir, data_dir, tmp_path, caplog
+):
+    def total(folder, **options):
+        merged = publishing.risk_table_merge(spark, folder, str(tmp_path), **options)
+        return merged.toPandas().row_count.sum()
+
+    first, further = total(tiny_dir), len(read_pandas(data_dir, "campaign_b"))
+    assert total(tiny_dir) == first and "skipped" in caplog.text
+    assert total(data_dir, campaigns=["campaign_b"]) == first + further
+    named = {"campaigns": ["campaign_b"], "batch_id": "autumn"}
+    assert total(data_dir, **named) == total(tiny_dir, **named) == first + 2 * further
+
+
+def test_files_added_to_a_delivery_are_applied_once(spark, tmp_path):
+    inbox, folder = tmp_path / "in box", str(tmp_path / "store")
+    for lines in ([(1, 1, 0.2, 1), (1, 2, None, 1)], [(1, 1, 0.7, 2), (1, 3, 0.1, 2)]):
+        delivery(spark, *lines).write.mode("append").parquet(f"{inbox}/candidate_scores.parquet")
+        for _ in range(2):
+            current = publishing.score_store_upsert(spark, str(inbox), folder)
+    assert records(current, "row_id", "score") == [(1, 0.7), (3, 0.1)]
+    assert ScoreStore(spark, folder).quarantine().count() == 1

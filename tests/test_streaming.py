@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import functools
 import math
 
 import pytest
@@ -13,7 +14,8 @@ from propensity.features.preparation import Preparation
 from propensity.operators.columns import blanks_to_nulls
 from propensity.operators.gains import decile_edges, gains_at_edges
 from propensity.operators.response import level_counts, with_rate
-from propensity.runtime import local_table
+from propensity.runtime import local_table, stored
+from propensity.sources.parquet_files import bucketed_copy
 from propensity.streaming.ingest import CampaignIngest
 from propensity.streaming.monitors import GainsMonitor, LiveRiskTables
 from propensity.streaming.queries import read_inbox
@@ -85,6 +87,7 @@ def test_monitored_gains_equal_the_batch_gains(spark, rows, deliver, tmp_path):
     labels = rows.select("id", "label").where("id != 12")
     edges = decile_edges(scores.where("id < 45 AND model > 0"), ["model"])
     job = GainsMonitor(spark, str(tmp_path))
-    deliver(scores, lambda arrivals: [job.start(arrivals, labels, ["id"], edges)])
+    copy_of_labels = functools.partial(bucketed_copy, stored(labels), "id", str(tmp_path / "labels"))
+    deliver(scores, lambda arrivals: [job.start(arrivals, copy_of_labels(), ["id"], edges)])
     assert records(job.read()) == records(gains_at_edges(scores.join(labels, "id"), edges))
     assert job.read().where("model = 0").isEmpty()
