@@ -5,8 +5,11 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import UTC, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,19 +21,31 @@ from propensity.sources.parquet_files import write_table
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
-    """The public functions in ``propensity.plans`` that take a session and a data folder."""
-    jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, value in vars(importlib.import_module(found.name)).items():
-            if inspect.isfunction(value) and not name.startswith("_"):
-                if list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = value
-    return jobs
+def find_jobs(modules: Iterable[ModuleType] | None = None) -> dict[str, Job]:
+    """The public functions that take a session and a data folder, by default in ``propensity.plans``."""
+    if modules is None:
+        found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+        modules = (importlib.import_module(module.name) for module in found)
+    return {
+        name: value
+        for module in modules
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and not name.startswith("_")
+        if list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def _reading(default: object) -> dict:
+    """How an option is read follows from its default: a list as several words, a grid as JSON."""
+    if isinstance(default, Mapping):
+        return {"type": json.loads, "metavar": "JSON"}
+    if isinstance(default, tuple):
+        return {"type": type(default[0]), "nargs": "*"}
+    return {"type": str if default is None else type(default)}
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="propensity", description="Run a response-modelling job.")
+    parser = argparse.ArgumentParser(prog="propensity", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         description = inspect.getdoc(job)
@@ -43,22 +58,22 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
             if option.name != "output_dir":
                 command.add_argument(
                     f"--{option.name.replace('_', '-')}",
-                    type=str if option.default is None else type(option.default),
                     default=option.default,
                     help="default: %(default)s",
+                    **_reading(option.default),
                 )
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run one job, write its main result as a Parquet table, and show the first rows."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     name = options.pop("job")
     spark = build_session(options.pop("master"))
     folder = output_folder(spark, name, options.pop("output_dir"))
     if "output_dir" in inspect.signature(jobs[name]).parameters:
         options["output_dir"] = folder
-    result_folder = f"{folder}/result-{spark.sparkContext.applicationId}"
-    write_table(jobs[name](spark, **options), result_folder).show()
+    result_folder = f"{folder}/result-{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
+    write_table(jobs[name](spark, options.pop("data_dir"), **options), result_folder).show()
     print(f"The result is in {result_folder}")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from propensity.operators import distributions, duplicates, profiling
 from propensity.operators.columns import stack
+from propensity.operators.drift import population_stability
 from propensity.plans.tables import KEY, Tables
 from propensity.runtime import concurrently, local_table, output_folder
 from propensity.sources.campaigns import CAMPAIGN
@@ -91,3 +92,10 @@ def approx_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     features = tables.catalog.listed(tables.stacked.columns)
     return profiling.estimate_level_counts(tables.stacked, features)
+
+
+def campaign_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each feature has shifted from the earlier to the later campaign."""
+    tables = Tables(spark, data_dir)
+    rows = tables.stacked
+    return population_stability(rows, f"{CAMPAIGN} = 'B'", tables.continuous(rows), tables.categorical(rows))

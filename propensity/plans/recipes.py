@@ -3,26 +3,31 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from string import ascii_uppercase
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.features.one_hot import VECTOR, OneHotEncoder
 from propensity.features.preparation import Preparation
+from propensity.functions.literals import double, quoted
 from propensity.models.forest import RandomForest
 from propensity.models.learners import grid
 from propensity.models.logistic import L1Logistic
 from propensity.models.reports import coefficient_report, gains_report, importance_report
 from propensity.models.samples import Sample
 from propensity.models.search import choose, compare, results_table
-from propensity.operators.columns import pick
+from propensity.operators.columns import melt, pick, require_columns, stack, summarize
 from propensity.operators.sampling import FOUR_WAY_SAMPLES, SAMPLE, four_way_split
 from propensity.operators.separation import ks_statistic
 from propensity.plans.fits import STANDARD_L1
-from propensity.plans.tables import CAMPAIGN_KEYS, KEY, LABEL, Tables
-from propensity.runtime import concurrently, local_table, output_folder, stored_briefly
-from propensity.sources.campaigns import load_campaigns
-from propensity.sources.csv_files import write_reports
+from propensity.plans.tables import KEY, LABEL, Tables
+from propensity.runtime import concurrently, local_table, output_folder, stored, stored_briefly
+from propensity.sources.campaigns import CAMPAIGN, load_campaigns
+from propensity.sources.catalog import CATEGORICAL, CONTINUOUS, Catalog
+from propensity.sources.csv_files import write_csv, write_reports
 from propensity.sources.parquet_files import write_table
 
 # The fixed grids of the baseline recipe: L1 loss multipliers, and forest depths, size and leaf size.
@@ -31,9 +36,6 @@ BASELINE_DEPTHS = [2, 3, 4, 5]
 BASELINE_TREES = 500
 BASELINE_MIN_LEAF = 10_000
 
-# Prepared campaigns hold near-copies of columns, among which the last digits settle very slowly.
-WORKFLOW_GRID = grid(L1Logistic, c_value=[0.02, 0.1, 0.5], tolerance=[1e-4])
-
 SCORECARD_CONTINUOUS = ["age", "income", "utilization", "months_inactive", "spend_4"]
 SCORECARD_CATEGORICAL = ["channel", "segment", "region_code"]
 
@@ -81,39 +83,52 @@ def _baseline_min_leaf(rows: int) -> int:
 
 
 def campaign_to_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    campaigns: Sequence[str] = ("campaign_a", "campaign_b"),
+    catalog: str = "feature_catalog",
+    key: str = KEY,
+    label: str = LABEL,
+    c_values: Sequence[float] = (0.02, 0.1, 0.5),
 ) -> DataFrame:
     """Go from raw campaigns to a chosen, saved and evaluated L1 model.
 
     Preparation is learned on the profile sample, models are fitted on dev and chosen on val1, and
-    val2 is used for nothing but the final figures. Writes the ``prepared`` samples, the ``model``
-    (a ``PipelineModel`` for raw rows), ``ks_scores``, ``coefficients`` and ``val2_gains``.
+    val2 is used for nothing but the final figures. Writes the ``prepared`` samples, in which the
+    campaigns are lettered in the given order, the ``model`` (a ``PipelineModel`` for raw rows),
+    ``ks_scores``, ``coefficients`` and ``val2_gains``.
     """
-    tables = Tables(spark, data_dir)
+    tables, learners = Tables(spark, data_dir), grid(L1Logistic, c_value=sorted(c_values))
     folder = output_folder(spark, "campaign_to_model", output_dir)
-    split = four_way_split(load_campaigns(tables.campaigns, tables.catalog, KEY), CAMPAIGN_KEYS)
-
-    candidates = split.drop(KEY, LABEL)
-    preparation = Preparation(
-        tables.continuous(candidates), tables.categorical(candidates), LABEL, flag_special_values=True
-    ).fit(_sample(split, "profile"))
-    features = list(preparation.outputs)
-    columns = [*CAMPAIGN_KEYS, *features, LABEL, SAMPLE]
-    prepared = write_table(pick(preparation.transform(split), columns), f"{folder}/prepared", [SAMPLE])
-
-    dev = Sample(_sample(prepared, "dev"), features, LABEL, CAMPAIGN_KEYS)
-    fits = compare(WORKFLOW_GRID, dev.without_duplicate_features(), _sample(prepared, "val1"))
+    listed, keys = Catalog.from_table(tables.read(catalog)), [CAMPAIGN, key]
+    rows = load_campaigns({_letters(at): tables.read(name) for at, name in enumerate(campaigns)}, listed, key)
+    require_columns(rows, [label], "The catalog")
+    candidates = [name for name in rows.columns if name not in (*keys, label)]
+    continuous, categorical = (listed.declared(kind, candidates) for kind in (CONTINUOUS, CATEGORICAL))
+
+    # The wide raw rows are read once; each later step reads only the sample that it needs.
+    needed = four_way_split(pick(rows, [*keys, *continuous, *categorical, label]), keys)
+    with stored_briefly(needed, [SAMPLE]) as split:
+        learner = Preparation(continuous, categorical, label, flag_special_values=True)
+        preparation = learner.fit(_sample(split, "profile"))
+        features = list(preparation.outputs)
+        transformed = pick(preparation.transform(split), [*keys, *features, label, SAMPLE])
+        prepared = write_table(transformed, f"{folder}/prepared", [SAMPLE])
+
+    dev = Sample(_sample(prepared, "dev"), features, label, keys)
+    fits = compare(learners, dev.without_duplicate_features(), _sample(prepared, "val1"))
     # If val1 cannot tell the fits apart, the most strongly penalised one is the safest.
     best = choose(fits) or fits[0]
     reports = {
         "ks_scores": results_table(spark, fits),
         "coefficients": coefficient_report(spark, best.model, best.learner.c_value),
-        "val2_gains": gains_report(best.model, _sample(prepared, "val2"), LABEL),
+        "val2_gains": gains_report(best.model, _sample(prepared, "val2"), label),
     }
     separation, *_ = concurrently(
         spark,
         [
-            lambda: ks_statistic(best.model.transform(prepared), [SAMPLE], label=LABEL),
+            lambda: ks_statistic(best.model.transform(prepared), [SAMPLE], label=label),
             lambda: PipelineModel([preparation, best.model]).save(f"{folder}/model"),
             lambda: write_reports(reports, folder),
         ],
@@ -124,10 +139,54 @@ def campaign_to_model(
     return report.fillna(0, sizes).select(SAMPLE, *sizes, "c_value", "ks")
 
 
+def _letters(place: int) -> str:
+    """A to Z, then AA to ZZ, and so on."""
+    repeats, letter = divmod(place, len(ascii_uppercase))
+    return ascii_uppercase[letter] * (repeats + 1)
+
+
 def _sample(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col(SAMPLE) == name)
 
 
+def one_hot_to_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, c_value: float = 0.1
+) -> DataFrame:
+    """Fit an L1 model on the indicators that both campaigns share, and write its ``coefficients``.
+
+    Each campaign is encoded on its own, and the indicators are matched by name. They stay sparse,
+    so a row costs the same however many levels there are. The earlier campaign is dev, the later val.
+    """
+    tables = Tables(spark, data_dir)
+    features = tables.categorical(tables.earlier.drop(KEY, LABEL))
+    dev, val = (pick(rows, [KEY, *features, LABEL]) for rows in (tables.earlier, tables.later))
+    encoder = OneHotEncoder(features, VECTOR)
+    of_dev, of_val = concurrently(spark, [lambda: encoder.fit(dev), lambda: encoder.fit(val)])
+    shared = of_dev.matched_with(of_val)
+    model = L1Logistic(c_value).fit(Sample(shared.transform(dev), features, LABEL, [KEY]))
+    val_ks = ks_statistic(model.transform(shared.transform(val)), label=LABEL).first().ks
+
+    by_feature = local_table(spark, model.coefficients.items(), "feature string, coefficients array<double>")
+    coefficients = by_feature.selectExpr("feature", "posexplode(coefficients) AS (slot, coefficient)")
+    slots = shared.slots(stack({"dev": dev, "val": val}, "_sample"))
+    cells = melt(slots, {name: quoted(name) for name in features}, "int", ["_sample"])
+    sizes = {f"{name}_rows": f"count_if(_sample = '{name}')" for name in ("dev", "val")}
+    indicator = ["feature", "slot"]
+    counts = summarize(cells.withColumnRenamed("value", "slot"), indicator, **sizes)
+    report = shared.legend().join(counts, indicator, "left").join(coefficients, indicator).selectExpr(
+        "feature",
+        "level_value",
+        "column_name",
+        *(f"nvl({size}, 0) AS {size}" for size in sizes),
+        "coefficient",
+        f"{double(model.intercept)} AS intercept",
+        f"{double(val_ks)} AS val_ks",
+    )
+    report = stored(report)
+    write_csv(report, f"{output_folder(spark, 'one_hot_to_model', output_dir)}/coefficients")
+    return report
+
+
 def saved_model_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

@@ -8,10 +8,11 @@ import pytest
 from pyspark.ml import PipelineModel
 from pytest import approx
 
+from propensity import cli
 from propensity.models.search import GridSearch
-from propensity.plans import fits, recipes, searches
-from propensity.plans.tables import KEY, LABEL, Tables
-from tests.support import brute_force_ks, read_pandas, read_report
+from propensity.plans import fits, own_data, recipes, searches, streams
+from propensity.plans.tables import KEY, LABEL, MEASURES, Tables
+from tests.support import brute_force_ks, numbers_of, read_pandas, read_report
 
 
 def by_name(job) -> str:
@@ -121,8 +122,9 @@ def test_every_tree_fit_beats_the_best_single_feature(spark, data_dir, val, best
         assert results.val_ks[fit_no] == approx(brute_force_ks(own.score, own[LABEL]))
 
 
-def test_the_second_sitting_makes_the_last_two_fits(spark, tiny_dir):
-    results = searches.grid_search_resume(spark, tiny_dir).orderBy("fit_no").toPandas()
+def test_the_second_sitting_makes_the_last_two_fits(spark, tiny_dir, tmp_path):
+    assert searches.grid_search_resume(spark, tiny_dir, str(tmp_path), max_saves=1).count() == 25
+    results = searches.grid_search_resume(spark, tiny_dir, str(tmp_path)).orderBy("fit_no").toPandas()
     assert list(results.run_no) == [1] * 25 + [2] * 2
     assert list(results.iloc[25][["depth", "trees", "min_leaf"]]) == [3, 7, 20]
 
@@ -208,3 +210,110 @@ def test_scores_from_the_saved_copy_equal_a_plain_calculation(spark, data_dir):
         train[name], rows[name] = old.map(rates), new.map(rates).fillna(earlier[LABEL].mean())
     found = recipes.saved_model_scoring(spark, data_dir).orderBy(KEY).toPandas()
     np.testing.assert_allclose(found.score, exact_l1_scores(train, earlier[LABEL], 0.1, rows), atol=1e-4)
+
+
+def test_streamed_scores_equal_an_independent_solver(spark, data_dir, dev, val, features):
+    found = streams.stream_model_scoring(spark, data_dir).orderBy(KEY).toPandas()
+    expected = exact_l1_scores(dev[features], dev[LABEL], 0.1, val[features])
+    np.testing.assert_allclose(found.score, expected, atol=1e-4)
+
+
+def test_the_workflow_beats_every_single_measure_without_overfitting(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.1")
+    ks = dict(recipes.campaign_to_model(spark, folder, str(tmp_path)).select("sample_name", "ks").collect())
+    raw = pd.concat(read_pandas(folder, f"campaign_{name}").assign(campaign=name.upper()) for name in "ab")
+    val2 = raw.merge(pd.read_parquet(tmp_path / "prepared/sample_name=val2", columns=["campaign", KEY]))
+    measures = [numbers_of(val2[name]).dropna() for name in MEASURES]
+    alone = [brute_force_ks(sign * x, val2[LABEL][x.index]) or 0 for x in measures for sign in (1, -1)]
+    assert len(raw) >= 50_000 and ks["val2"] >= max(alone) and abs(ks["dev"] - ks["val2"]) < 8
+
+
+def test_the_indicator_model_is_optimal_and_traces_every_level(spark, data_dir, tmp_path):
+    report = recipes.one_hot_to_model(spark, data_dir, str(tmp_path)).toPandas().fillna({"level_value": ""})
+    assert report.column_name.str.lower().is_unique
+    assert sorted(read_report(tmp_path / "coefficients").column_name) == sorted(report.column_name)
+    names = sorted(set(report.feature))
+    earlier, later = (read_pandas(data_dir, f"campaign_{name}")[[*names, LABEL]].fillna("") for name in "ab")
+    levels = list(zip(report.feature, report.level_value))
+    assert set(levels) == {(n, level) for n in names for level in {*earlier[n], ""} & {*later[n], ""}}
+    old, new = (np.array([rows[n] == level for n, level in levels], float).T for rows in (earlier, later))
+    assert (list(report.dev_rows), list(report.val_rows)) == (list(old.sum(0)), list(new.sum(0)))
+    coefficients, labels = report.coefficient.to_numpy(), earlier[LABEL].to_numpy()
+    assert report.val_ks[0] == approx(brute_force_ks((new @ coefficients).round(12), later[LABEL]))
+
+    def objective(solution: np.ndarray) -> float:
+        margins = solution[0] + old @ solution[1:]
+        weights = 2 * np.where(labels == 1, 1 - labels.mean(), labels.mean())
+        return abs(solution[1:]).sum() + 0.1 * weights @ (np.logaddexp(0, margins) - labels * margins)
+
+    lowest = objective(exact_l1(old, labels, 0.1))
+    assert objective(np.append(report.intercept[0], coefficients)) < 1.001 * lowest
+
+
+def test_any_table_is_scored_as_a_plain_calculation_would(spark, data_dir, tmp_path):
+    names = {KEY: "score", "has_card": "has.card", "income": "label", "age": KEY, "segment": "sample_name"}
+    rows = read_pandas(data_dir, "campaign_a").sort_values(KEY, ignore_index=True)[[*names, "postage"]]
+    rows.loc[:3, "has_card"] = [None, "", " 1", "yes"]
+    rows.rename(columns=names).to_parquet(tmp_path / "people.parquet")
+    roles = {"key": "score", "label": "has.card", "numeric": ["label", KEY], "categorical": ["sample_name"]}
+    scored = own_data.own_table_to_model(spark, str(tmp_path), str(tmp_path), "people", **roles)
+    found = scored.orderBy(KEY).toPandas()
+
+    labels, in_dev = rows.has_card.map({"0": 0, "1": 1}), found.sample_name == "dev"
+    assert list(found.sample_name == "unlabelled") == list(labels.isna()) and labels.isna().any()
+    assert in_dev.sum() == int(0.8 * labels.count())
+    inputs = rows[["income", "age"]].apply(numbers_of)
+    inputs = (inputs.fillna(inputs[in_dev].median()) - inputs[in_dev].mean()) / inputs[in_dev].std()
+    segments = rows.segment.fillna("")
+    inputs["segment"] = segments.map(labels[in_dev].groupby(segments).mean()).fillna(labels[in_dev].mean())
+    searched = read_report(tmp_path / "ks_scores")
+    (c_value,), val = set(found.c_value), found[found.sample_name == "val"]
+    assert c_value == searched.c_value[searched.val_ks.idxmax()]
+    assert found.val_ks[0] == approx(brute_force_ks(val.score, val.label))
+    expected = exact_l1_scores(inputs[in_dev], labels[in_dev], c_value, inputs)
+    np.testing.assert_allclose(found.score, expected, atol=1e-3)
+    assert set(read_report(tmp_path / "coefficients").feature) == {"label", KEY, "sample_name"}
+
+
+def test_every_family_is_searched_and_exported(spark, data_dir, val):
+    found = own_data.search_from_settings(spark, data_dir).orderBy(KEY).toPandas()
+    searched = found.groupby(["family", "fit_no"])
+    assert list(searched.groups) == [(family, no) for family in ("boosted", "forest", "l1") for no in (0, 1)]
+    for _, own in searched:
+        assert list(own[KEY]) == list(val[KEY])
+        assert list(own.val_ks.unique()) == approx([brute_force_ks(own.score, val.homeowner)])
+    assert found.val_ks.min() >= brute_force_ks(val.affluence_index, val.homeowner) - 5
+
+
+@pytest.mark.parametrize(
+    ("options", "complaint"),
+    [
+        ({"features": ["wealth"]}, "lacks the listed columns: wealth"),
+        ({"features": ["homeowner"]}, "cannot also be a feature"),
+        ({"forest": {"leaves": [3]}}, "no setting leaves"),
+        ({"boosted": {"eta": [7]}}, "cannot honour eta"),
+        ({"l1": {"c_value": []}}, "at least one choice"),
+    ],
+)
+def test_faulty_settings_are_refused(spark, tiny_dir, options, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        own_data.search_from_settings(spark, tiny_dir, **options)
+
+
+def test_the_command_line_takes_other_tables_roles_and_grids(spark, tiny_dir, tmp_path):
+    names = {KEY: "offer", LABEL: "applied"}
+    tables = {"campaign_a": "spring", "feature_catalog": "columns", "model_dev": "train", "model_val": "test"}
+    for old, new in tables.items():
+        renamed = read_pandas(tiny_dir, old).rename(columns=names).replace({"feature": names})
+        renamed.to_parquet(tmp_path / f"{new}.parquet")
+    common = [str(tmp_path), "--output-dir", str(tmp_path / "out"), "--key", "offer", "--label", "applied"]
+
+    cli.main(["campaign_to_model", *common, *"--campaigns spring --catalog columns --c-values 2 0.3".split()])
+    assert list(read_report(tmp_path / "out/ks_scores").c_value) == [0.3, 2]
+
+    search = "--dev-table train --val-table test --features age_index has_loan --forest {} --boosted {} --l1"
+    for grid in ('{"c_value": [5]}', '{"c_value": [0.1, 1, 10]}'):
+        cli.main(["search_from_settings", *common, *search.split(), grid])
+    exported = read_report(tmp_path / "out/exports/l1/val_predictions")
+    assert list(exported) == ["offer", "fit_0", "fit_1", "fit_2"]
+    assert sorted(exported.offer) == sorted(read_pandas(tiny_dir, "model_val")[KEY])
