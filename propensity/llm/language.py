@@ -51,7 +51,8 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> La
     Without any other row the model knows no language. More than ``MAX_LANGUAGES`` is an error,
     which bounds the model whatever the size of the corpus.
     """
-    labelled = docs.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text")).dropna()
+    named = docs.select(F.col(lang).cast("string"), whole_text(text)).toDF("lang", "text")
+    labelled = named.where("lang IS NOT NULL")
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column {lang} names more than {MAX_LANGUAGES} languages")
@@ -100,18 +101,16 @@ def _distinct_word_grams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[str, np.ndarray] = {}
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            counts = totals.setdefault(language, np.zeros(_BUCKETS))
+            counts = np.zeros(_BUCKETS)
             for part in slices(texts):
                 codes, buckets, offsets = _distinct_word_grams(plain_words(texts[part], digits=False))
                 occurrences = np.repeat(np.bincount(codes).astype(float), np.diff(offsets))
                 counts += np.bincount(buckets.ravel(), np.tile(occurrences, len(_ORDERS)), _BUCKETS)
-    for language, counts in totals.items():
-        seen = np.flatnonzero(counts).astype(np.int32)
-        yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": counts[seen]})
+            seen = np.flatnonzero(counts).astype(np.int32)
+            yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": counts[seen]})
 
 
 def _run_evidence(model: LanguageModel, words: Words) -> tuple[np.ndarray, np.ndarray]:
