@@ -26,6 +26,7 @@ from propensity.llm.batches import per_text, struct_of, whole_text
 from propensity.llm.components import connected_components
 from propensity.llm.frames import Scratch, row_key, salted_lookup, unused_name
 from propensity.llm.pigeonhole import Index, Similarity, build_index, suspect_ids
+from propensity.llm.prefilter import filtered_semi_join
 from propensity.llm.shingles import hashed_sets
 from propensity.llm.verification import verified_links
 from propensity.runtime import stored
@@ -117,7 +118,7 @@ def _suspect_sets(docs: DataFrame, similarity: Similarity, scratch: Scratch) ->
     """One ``text`` of each class that may have a partner, with its lowest ``node`` and a ``set_id``."""
     owner = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
     texts = docs.select("doc_id", owner.alias("owner"), whole_text("text").alias("text"))
-    suspects = texts.join(scratch.store(suspect_ids(texts, similarity)), "owner", "semi")
+    suspects = filtered_semi_join(texts, scratch.store(suspect_ids(texts, similarity)), "owner")
     classes = _described(suspects, similarity, "text").groupBy("digest")
     distinct = classes.agg(F.min("node").alias("node"), F.any_value("text").alias("text"))
     return scratch.store(distinct.select(F.monotonically_increasing_id().alias("set_id"), "node", "text"))
