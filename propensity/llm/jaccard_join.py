@@ -129,14 +129,18 @@ def _anchors(index: Index, scratch: Scratch) -> DataFrame:
     standing = F.struct("load", "set_id")
     busiest = scratch.store(index.postings.groupBy("list").agg(F.max(standing).alias("busiest")))
     per_set = index.probes.join(busiest, "list").groupBy("set_id", "size")
-    return scratch.store(per_set.agg(F.max(F.greatest("busiest", standing))["set_id"].alias("anchor")))
+    anchors = scratch.store(per_set.agg(F.max(F.greatest("busiest", standing))["set_id"].alias("anchor")))
+    # Probes avoid the longest lists and so may miss the centre. Going on to the anchor's own anchor
+    # gathers a group into few families.
+    onward = anchors.selectExpr("set_id AS anchor", "anchor AS centre")
+    return salted_lookup(anchors, onward, "anchor", "set_id").selectExpr("set_id", "size", "centre AS anchor")
 
 
 def _links(docs: DataFrame, similarity: Similarity, scratch: Scratch, every_pair: bool) -> DataFrame:
     """Verified links between classes: all of them, or enough to connect what all of them connect."""
     sets = _suspect_sets(docs, similarity, scratch)
     index = build_index(sets, similarity, scratch)
-    anchors = _anchors(index, scratch)
+    anchors = scratch.store(_anchors(index, scratch))
 
     followers = anchors.where("set_id != anchor").withColumnRenamed("anchor", "family")
     leaders = followers.selectExpr("family AS set_id", "0 AS size", "family").distinct()
