@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from propensity.llm.arrays import ranges
 from propensity.llm.components import spanning_stars
-from propensity.llm.frames import salted_lookup
+from propensity.llm.frames import salted_lookup, shuffle_partitions
 from propensity.llm.pigeonhole import Similarity
 from propensity.llm.shingles import ShingleSets, exact_sets
+from propensity.operators.columns import summarize
 
 # Each side of a tile holds about so many sets and shingles at the most.
 _TILE_SETS = 256
 _TILE_SHINGLES = 1 << 18
+# While tasks would otherwise stand idle, a side may be cut so many times finer than that.
+_FINEST_SPLIT = 8
 
 _NODE = "struct<doc_id: bigint, digest: binary>"
 
@@ -35,10 +38,7 @@ def verified_links(
     """
     seats = hosts.withColumn("visits", F.lit(False)).unionByName(visitors.withColumn("visits", F.lit(True)))
     sides = {"host_parts": "NOT visits", "visitor_parts": "visits"}
-    room = f"least(greatest(size / {_TILE_SHINGLES}, 1 / {_TILE_SETS}), 1)"
-    parts = seats.groupBy("family").agg(
-        *(F.expr(f"int(ceil(sum({room}) FILTER (WHERE {side}))) AS {name}") for name, side in sides.items())
-    )
+    parts = summarize(seats, ["family"], **{name: _part_count(seats, side) for name, side in sides.items()})
     seated = salted_lookup(seats, parts, "family", spread_by="set_id").dropna(subset=list(sides))
     tiles = """explode(IF(visits,
         transform(sequence(1, host_parts), part -> array(part, pmod(hash(set_id), visitor_parts) + 1)),
@@ -53,6 +53,13 @@ def verified_links(
     return tiled.groupBy("family", "tile").applyInArrow(compare, schema)
 
 
+def _part_count(seats: DataFrame, side: str) -> str:
+    """SQL for the parts of one side: enough to bound a tile, and to give a large family to all tasks."""
+    room = f"sum(least(greatest(size / {_TILE_SHINGLES}, 1 / {_TILE_SETS}), 1)) FILTER (WHERE {side})"
+    for_all_tasks = f"least({_FINEST_SPLIT} * {room}, sqrt({shuffle_partitions(seats)}))"
+    return f"int(ceil(greatest({room}, {for_all_tasks})))"
+
+
 def _compare(tile: pa.Table, similarity: Similarity, every_pair: bool) -> pa.Table:
     # With the lowest id as the centre of each star, few steps are left for the global components.
     tile = tile.take(np.argsort(tile["node"].combine_chunks().field("doc_id").to_numpy(), kind="stable"))
