@@ -29,31 +29,30 @@ def text_fingerprints(
     their row, so only the samples are shuffled, and nothing if ``docs`` is partitioned by a key.
     """
     safe = [f"key_{place}" for place in range(len(keys))]
-    words = F.sort_array(F.regexp_extract_all(F.lower(F.col(quoted(text))), F.lit(r"\S+"), 0))
-    last_of_each = "filter(sequence(1, size(words)), n -> NOT get(words, n - 1) <=> get(words, n))"
-    counted = "transform(ends, (n, i) -> struct(words[n - 1], n - nvl(get(ends, i - 1), 0)))"
+    words = F.regexp_extract_all(F.lower(F.col(quoted(text))), F.lit(r"\S+"), 0)
+    last_of_each = "filter(sequence(1, size(terms)), n -> NOT get(terms, n - 1) <=> get(terms, n))"
+    counted = "transform(ends, (n, i) -> struct(terms[n - 1], double(n - nvl(get(ends, i - 1), 0))))"
     terms = (
-        docs.select(*map(quoted, keys), words)
-        .toDF(*safe, "words")
-        .selectExpr(*safe, "words", f"{last_of_each} AS ends")
+        docs.select(*map(quoted, keys), F.sort_array(F.transform(words, lambda word: F.xxhash64(word))))
+        .toDF(*safe, "terms")
+        .selectExpr(*safe, "terms", f"{last_of_each} AS ends")
         .selectExpr(*safe, f"inline_outer({counted}) AS (term, weight)")
-        .fillna({"term": "", "weight": 1})
+        .fillna({"term": 0, "weight": 1})
     )
-    return weighted_fingerprints(terms, safe, samples).toDF(*keys, "fingerprint")
+    return _sampled(terms, safe, samples).toDF(*keys, "fingerprint")
 
 
 def weighted_fingerprints(terms: DataFrame, keys: Sequence[str], samples: int = SAMPLES) -> DataFrame:
     """``keys`` and the ``fingerprint`` of their rows of ``term`` and real-valued ``weight``.
 
     Weights that are null, not positive or not finite are left out, and with them a key that has no
-    other. A term that is listed twice counts with its higher weight.
+    other. A term that is listed twice counts with its higher weight. To stay within the precision
+    of doubles, the weights of a key should add up to between 0.1 and a billion.
     """
     safe = [f"key_{place}" for place in range(len(keys))]
     hashed = terms.select(*map(quoted, keys), F.xxhash64("term"), F.col("weight").cast("double"))
     weighted = hashed.toDF(*safe, "term", "weight").where("weight > 0 AND weight < double('inf')")
-    drawn = weighted.groupBy(*safe).agg(*(F.expr(_sample(n)).alias(f"sample_{n}") for n in range(samples)))
-    digits = (f"lpad(hex(sample_{n} & {16**_DIGITS - 1}), {_DIGITS}, '0')" for n in range(samples))
-    return drawn.selectExpr(*safe, f"lower(concat({', '.join(digits)}))").toDF(*keys, "fingerprint")
+    return _sampled(weighted, safe, samples).toDF(*keys, "fingerprint")
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -63,18 +62,29 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.try_divide(_DIGITS * F.array_size(agreeing), F.length(first))
 
 
-def _sample(number: int) -> str:
-    """SQL that aggregates a key's terms to one sample: a hash of the winning term and its step t.
+def _sampled(terms: DataFrame, keys: Sequence[str], samples: int) -> DataFrame:
+    """A winning priority depends only on its term and step, so its hash stands for both."""
+    winners = (F.expr(f"max({_priority(number)}) AS best_{number}") for number in range(samples))
+    digits = (f"lpad(hex(xxhash64(best_{n}) & {16**_DIGITS - 1}), {_DIGITS}, '0')" for n in range(samples))
+    return terms.groupBy(*keys).agg(*winners).selectExpr(*keys, f"lower(concat({', '.join(digits)}))")
 
-    Four uniform numbers are hashed from the term and the sample's number. They give two Gamma(2, 1)
-    variables r = -ln(u1 u2) and c = -ln(u3 u4), and beta = ln(u2) / ln(u1 u2), which is uniform and
-    independent of both. The step is t = floor(ln(weight) / r + beta), and the term with the lowest
-    c / exp(r (t + 1 - beta)) = c u1 (u1 u2)^t wins. For u2 <= weight < 1 / u1, which holds for every
-    word that occurs once, t is zero and needs no logarithm.
+
+def _priority(number: int) -> str:
+    """SQL for exp(-a), where the term with the lowest a = c / exp(r (t + 1 - beta)) wins the sample.
+
+    Here r and c are Gamma(2, 1), beta is uniform, and the step is t = floor(ln(weight) / r + beta).
+    They come from three uniform numbers u, v and w, hashed from the term and the sample's number.
+    A sum of two exponentials is Gamma(2, 1), and either's share of it is uniform and independent:
+
+        c = -ln(u v)    s = ln(u) / ln(u v)    r = -ln(s w)    beta = ln(w) / ln(s w)
+
+    Then a = -ln(u) (s w)^t. A weight of 1, which most words have, gives t = 0 and the priority u,
+    without any logarithm.
     """
-    halves = ("shiftrightunsigned({}, 32)", "({} & 4294967295)")
-    hashes = (f"xxhash64({2 * number + part}, term)" for part in range(2))
-    u1, u2, u3, u4 = (f"(({half.format(bits)} + 0.5D) * {2.0**-32}D)" for bits in hashes for half in halves)
-    r, c = f"-ln({u1} * {u2})", f"-ln({u3} * {u4})"
-    step = f"IF({u2} <= weight AND weight * {u1} < 1, 0, floor(ln(weight / {u2}) / {r}))"
-    return f"min_by(xxhash64({number}, term, {step}), {c} * {u1} * pow({u1} * {u2}, {step}))"
+    first, second = (f"xxhash64({2 * number + part}, term)" for part in range(2))
+    u = f"((shiftrightunsigned({first}, 12) + 0.5D) * {2.0**-52}D)"
+    v = f"((shiftrightunsigned({second}, 32) + 0.5D) * {2.0**-32}D)"
+    w = f"((({second} & {2**32 - 1}) + 0.5D) * {2.0**-32}D)"
+    sw = f"(log({u} * {v}, {u}) * {w})"
+    step = f"floor(log({sw}, {w} / weight))"
+    return f"IF(weight = 1, {u}, pow({u}, pow({sw}, {step})))"
