@@ -9,7 +9,7 @@ worded AS (
     FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(range(1, greatest(len(words) - 2, 1) + 1),
-                                   place -> array_to_string(words[place : place + 2], ' '))) AS shingle
+        lambda place: array_to_string(words[place : place + 2], ' '))) AS shingle
     FROM worded WHERE len(words) > 0),
 sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY ALL),

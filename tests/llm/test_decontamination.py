@@ -11,7 +11,7 @@ from propensity.llm import jobs, prefilter
 from propensity.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps, flag_contaminated
 from propensity.runtime import local_table
 from tests.llm.support import ODD_ROWS, documents, in_order, prose, replace_words, with_clashing_columns
-from tests.support import read_pandas, records
+from tests.support import SKEW_AT_SMALL_SIZES, physical_plan, read_pandas, records, settings
 
 
 def benchmark_of(spark, texts):
@@ -98,3 +98,11 @@ def test_the_job_equals_brute_force(spark, tiny_dir):
     found = jobs.benchmark_overlap(spark, tiny_dir).toPandas()
     assert overlaps and len(found) == len(docs) and found.n_items.sum() == len(overlaps)
     assert set(found.doc_id[found.contaminated]) == {docs.doc_id[place] for place, _ in overlaps}
+
+
+def test_the_join_splits_a_passage_that_a_third_of_all_documents_quote(spark):
+    item = prose(7, "item")
+    docs = spark.range(0, 30_000, 1, 8).selectExpr("id AS doc_id", f"IF(id % 3 = 0, '{item}', 'no') AS text")
+    with settings(spark, SKEW_AT_SMALL_SIZES):
+        found = find_overlaps(docs, benchmark_of(spark, [item]))
+        assert len(found.toArrow()) == 10_000 and "skew=true" in physical_plan(found)

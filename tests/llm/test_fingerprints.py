@@ -7,10 +7,12 @@ import numpy as np
 from pyspark.sql import functions as F
 from pytest import approx
 
+from propensity import cli
+from propensity.llm import jobs
 from propensity.llm.fingerprints import SAMPLES, likeness, text_fingerprints, weighted_fingerprints
 from propensity.runtime import local_table
 from tests.llm.support import ODD_ROWS, documents, prose
-from tests.support import physical_plan, records
+from tests.support import physical_plan, read_pandas, records
 
 WEIGHT_PAIRS = [
     ([1, 1, 1, 0], [0, 1, 1, 1]),
@@ -61,3 +63,10 @@ def test_likeness_counts_whole_samples(spark):
     pairs = [(0, "aaaabbbb", "aaaabbbc"), (1, "aaaabbbb", "bbbbaaaa"), (2, "aaaa", None)]
     rows = local_table(spark, pairs, "id int, a string, b string")
     assert records(rows.select("id", likeness("a", "b"))) == [(0, 0.5), (1, 0), (2, None)]
+
+
+def test_the_command_line_fingerprints_a_folder(spark, tiny_dir, tmp_path, capsys):
+    cli.main(["document_fingerprints", tiny_dir, "--output-dir", str(tmp_path)], cli.find_jobs([jobs]))
+    docs = read_pandas(tiny_dir, "documents")
+    rows = spark.read.parquet(capsys.readouterr().out.split()[-1]).toPandas().merge(docs)
+    assert len(rows) == len(docs) and set(rows.groupby("text").fingerprint.nunique()) == {1}

@@ -32,13 +32,13 @@ def tangled_corpus(seed: int) -> list[str]:
     chance, texts = random.Random(seed), []
     for size in [*range(1, 40, 2), *range(40, 400, 23)]:
         words = prose(size, (seed, size)).split()
-        for _ in range(5):
+        for _ in range(7):
             kept = " ".join(words[: max(1, round(size * chance.uniform(0.75, 1.1)))])
             edits = chance.choices(range(len(kept.split())), k=chance.randint(0, size // 30))
             texts.append(replace_words(kept, edits, chance.randrange(2)))
     chain, cloud, boilerplate = prose(400, "chain").split(), prose(150, "cloud"), prose(80, "boilerplate")
     texts += [" ".join(chain[start : start + 102]) for start in range(0, 200, 5)]
-    texts += [replace_words(cloud, chance.sample(range(150), 1 + n % 5), n) for n in range(60)]
+    texts += [replace_words(cloud, chance.sample(range(150), 1 + n % 5), n) for n in range(100)]
     texts += [f"{boilerplate} {prose(chance.randint(2, 60), n)}" for n in range(40)]
     chance.shuffle(texts)
     return texts

@@ -64,10 +64,10 @@ def plain_base_spans(text: str) -> list[tuple]:
     return [(kind, *match.span()) for kind, match, check in matches if check(match[0])]
 
 
-def sentences(seed: int, rounds: int) -> list[tuple[str, list[tuple]]]:
+def sentences(seed: int, repeats: int) -> list[tuple[str, list[tuple]]]:
     """Texts with one planted phrase each, and the spans that should be found in them."""
     chance, made = random.Random(seed), []
-    for cue, value, kind in rounds * [*PERSONAL, *(("", phrase, None) for phrase in IMPERSONAL)]:
+    for cue, value, kind in repeats * [*PERSONAL, *(("", phrase, None) for phrase in IMPERSONAL)]:
         before = f"{prose(4, chance.random())} {cue}"
         value = value.replace("##", str(chance.randrange(10, 99)))
         spans = [(kind, len(before), len(before) + len(value))] if kind else []
@@ -77,7 +77,7 @@ def sentences(seed: int, rounds: int) -> list[tuple[str, list[tuple]]]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    docs = documents(spark, [text for text, _ in sentences(seed=1, rounds=30)])
+    docs = documents(spark, [text for text, _ in sentences(seed=1, repeats=30)])
     return fit_span_model(docs.select(candidate_spans().alias("candidates")))
 
 
@@ -103,7 +103,7 @@ def test_reliabilities_are_recovered_from_agreement_alone():
 
 
 def test_held_out_spans_are_found_and_look_alikes_are_left(spark, model):
-    texts, expected = zip(*sentences(seed=2, rounds=3))
+    texts, expected = zip(*sentences(seed=2, repeats=3))
     rows = documents(spark, texts).withColumn("spans", personal_spans(model, candidate_spans()))
     found = [[span[:3] for span in spans] for spans in column(rows, "spans", "doc_id")]
     assert list(zip(texts, found)) == list(zip(texts, expected))
@@ -133,3 +133,10 @@ def test_the_job_digests_the_base_spans_and_leaves_plain_prose_alone(spark, data
         assert [span for span in row.spans.split(",") if span in base] == base
         assert re.search("[0-9@]", row.text) or not row.spans
     assert rows.spans.str.contains("secret").any()
+
+
+def test_very_long_candidates_are_judged_like_any_other(spark):
+    texts = ["7" * 200_000, "a" * 200_000 + "@x.org", "token = " + "a1" * 100_000, "+1" + " 1" * 100_000]
+    found = documents(spark, texts).withColumn("candidates", candidate_spans())
+    judged = found.withColumn("kinds", personal_spans(fit_span_model(found))["kind"])
+    assert column(judged, "kinds", "doc_id") == [[], ["email"], ["secret"], []]

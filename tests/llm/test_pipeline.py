@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
 import corpus_pipeline
+from propensity import llm
 from propensity.llm.token_files import read_token_files
 from propensity.runtime import local_table
 from tests.llm.support import ODD_ROWS, SCHEMA, prose, replace_words, with_clashing_columns
@@ -57,3 +59,11 @@ def test_the_first_and_last_stages_work_on_rows_that_were_never_stored(spark, la
     assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [2]
     written = corpus_pipeline.write_tokens(spark, docs, "").orderBy("start")
     assert [row.doc_id for row in written.collect()] == [1, 2]
+
+
+def test_the_guides_example_runs(spark, tiny_dir, tokenizer_path, tmp_path):
+    guide = (Path(llm.__file__).parent / "README.md").read_text()
+    docs, labels = (spark.read.parquet(f"{tiny_dir}/{name}.parquet") for name in ("documents", "labels"))
+    names = {"docs": docs, "labels": labels, "token_folder": str(tmp_path), "tokenizer_path": tokenizer_path}
+    exec(guide.split("```python")[1].split("```")[0], names)
+    assert docs.count() / 2 < read_token_files(spark, str(tmp_path)).count() < docs.count()
