@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity import cli
 from propensity.llm.curriculum import plan_mix, repeating_schedules, training_order
 from propensity.llm.decontamination import drop_contaminated
 from propensity.llm.frames import unused_name
@@ -100,3 +101,7 @@ def _stored_order(docs: DataFrame) -> list[Column]:
         return [F.col("doc_id")]
     # Part numbers outgrow their five digits, so shorter names come first.
     return [F.length(origin["file_name"]), origin["file_name"], origin["row_index"]]
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})
