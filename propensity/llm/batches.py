@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any
@@ -33,7 +35,9 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
 
 def sliced(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches of a task, cut by the size of their ``text`` column."""
-    return (batch[part] for batch in batches for part in slices(batch["text"], size))
+    _hand_back_memory()
+    for batch in batches:
+        yield from (batch[part] for part in slices(batch["text"], size))
 
 
 def per_text(
@@ -43,7 +47,9 @@ def per_text(
 
     @F.arrow_udf(schema)
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(texts, size)])
+        values = pa.concat_arrays([function(texts[part]) for part in slices(texts, size)])
+        _hand_back_memory()
+        return values
 
     return apply(whole_text(text))
 
@@ -63,3 +69,10 @@ def per_worker[Built](build: Callable[..., Built], *arguments: Any) -> Callable[
         return state["built"]
 
     return get
+
+
+def _hand_back_memory() -> None:
+    """Workers outlive their tasks, and the allocators of Arrow and glibc would keep each one's peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

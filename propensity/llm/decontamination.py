@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from propensity.llm.arrays import GOLDEN, scramble
 from propensity.llm.batches import sliced, whole_text
-from propensity.llm.frames import row_key, unused_name
+from propensity.llm.frames import kept, row_key, unused_name
 from propensity.llm.prefilter import HashFilter, hash_filter
 from propensity.llm.words import plain_words
-from propensity.runtime import stored
 
 
 def _ones(mask: str) -> list[int]:
@@ -68,7 +67,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     Both sides of the join are plain shuffles, so Spark splits the partition of a much-quoted passage.
     """
     items = benchmark.select(F.col("item_id").alias("key"), whole_text("text").alias("text")).distinct()
-    tests = stored(_seed_rows(items, seeds, lambda hashes: np.ones(len(hashes), bool)))
+    tests = kept(_seed_rows(items, seeds, lambda hashes: np.ones(len(hashes), bool)))
     texts = docs.select(row_key().alias("key"), whole_text("text").alias("text"))
     wanted = tests.selectExpr("seed", "key AS item_id", "n_words AS item_words", "context AS item_context")
     hits = _seed_rows(texts, seeds, hash_filter(tests.select("seed"))).join(wanted, "seed")
@@ -99,7 +98,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The rows that overlap with no item, with all their columns, whatever these are called."""
     key = unused_name(docs, "key")
-    found = stored(_findings(docs, benchmark, seeds).select(F.col("key").alias(key)))
+    found = kept(_findings(docs, benchmark, seeds).select(F.col("key").alias(key)))
     return docs.join(found, row_key() == F.col(key), "anti")
 
 

@@ -9,9 +9,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensity.runtime import stored_briefly
+from propensity.runtime import stored, stored_briefly
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While an intermediate table is written: its shuffle files are freed as soon as it is complete, and
+# small Arrow batches keep the buffers outside the executors' heap small.
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -54,21 +59,26 @@ def bounded_sample(rows: DataFrame, draw: Column, most: int) -> pa.Table:
     return thinned.orderBy(draw, *rows.columns).limit(most).toArrow()
 
 
+def kept(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and go on from the copy, which a lazy result may read."""
+    with _lean_settings(rows):
+        return stored(rows)
+
+
 class Scratch(ExitStack):
     """Intermediate tables in the shared folder, which last until the end of a ``with`` block."""
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and go on from the copy. The shuffle files behind it are freed at once."""
-        with _freeing_shuffle_files(rows):
+        """Write ``rows`` and go on from the copy."""
+        with _lean_settings(rows):
             return self.enter_context(stored_briefly(rows))
 
 
 @contextmanager
-def _freeing_shuffle_files(rows: DataFrame) -> Iterator[None]:
+def _lean_settings(rows: DataFrame) -> Iterator[None]:
     settings = rows.sparkSession.conf
-    earlier = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in _LEAN_SETTINGS.items():
+            restore.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         yield
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, earlier)

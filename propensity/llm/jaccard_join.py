@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 
 from propensity.llm.batches import per_text, struct_of, whole_text
 from propensity.llm.components import connected_components
-from propensity.llm.frames import Scratch, row_key, salted_lookup, unused_name
+from propensity.llm.frames import Scratch, kept, row_key, salted_lookup, unused_name
 from propensity.llm.pigeonhole import Index, Similarity, build_index, suspect_ids
 from propensity.llm.prefilter import filtered_semi_join
 from propensity.llm.shingles import hashed_sets
 from propensity.llm.verification import verified_links
-from propensity.runtime import stored
 
 _NULL_ID = 2**63 - 1
 
@@ -62,11 +61,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> JoinResult:
     """Every link between different sets. Its size can be quadratic in a group of near copies."""
-    members = stored(_described(docs, similarity))
+    members = kept(_described(docs, similarity))
     with Scratch() as scratch:
         links = _links(docs, similarity, scratch, every_pair=True)
         ordered = ["least(node, other) AS node", "greatest(node, other) AS other"]
-        pairs = stored(links.selectExpr(*ordered, "similarity").distinct())
+        pairs = kept(links.selectExpr(*ordered, "similarity").distinct())
     classes = _classes(members)
     ends = pairs.selectExpr("stack(2, node.digest, other.digest, other.digest, node.digest) AS (own, digest)")
     linked = ends.join(classes, "digest").groupBy("own").agg(F.sum("copies")).toDF("digest", "linked")
@@ -104,12 +103,12 @@ def _classes(members: DataFrame) -> DataFrame:
 
 def _with_roots(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``_described`` with the ``root``, the lowest node of the row's component."""
-    members = stored(_described(docs, similarity))
+    members = kept(_described(docs, similarity))
     with Scratch() as scratch:
         links = _links(docs, similarity, scratch, every_pair=False).select("node", "other")
         linked = connected_components(links, scratch).select("node.digest", "root")
         copied = _classes(members).where("copies > 1").drop("copies")
-        roots = stored(linked.union(copied).groupBy("digest").agg(F.min("root").alias("root")))
+        roots = kept(linked.union(copied).groupBy("digest").agg(F.min("root").alias("root")))
     rooted = salted_lookup(members, roots, "digest", spread_by="key")
     return rooted.withColumn("root", F.coalesce("root", "node"))
 

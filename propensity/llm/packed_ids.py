@@ -24,6 +24,7 @@ _HEADER = "<8s4q"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 # A multiple of eight, so that a block of any width ends on a byte.
 _BLOCK_IDS = 4096
+_IDS_PER_WRITE = 32 * _BLOCK_IDS
 
 
 def bits_per_id(largest_id: int) -> int:
@@ -59,17 +60,19 @@ def write_packed(
     file: BinaryIO, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray, width: int
 ) -> None:
     """Write documents whose ids follow one another in ``ids``."""
-    packed, blocks = pack(ids, width), -(-len(ids) // _BLOCK_IDS)
+    blocks, size = -(-len(ids) // _BLOCK_IDS), -(-len(ids) // 8) * width
     documents = [
         offsets_of(lengths).astype("<i8"),
         doc_ids.fill_null(0).to_numpy().astype("<i8"),
         doc_ids.is_null().to_numpy(zero_copy_only=False),
     ]
     first_block = _HEADER_BYTES + 8 * (blocks + 1) + sum(part.nbytes for part in documents)
-    block_offsets = first_block + np.minimum(np.arange(blocks + 1) * (_BLOCK_IDS * width // 8), len(packed))
+    block_offsets = first_block + np.minimum(np.arange(blocks + 1) * (_BLOCK_IDS * width // 8), size)
     file.write(struct.pack(_HEADER, _MAGIC, width, _BLOCK_IDS, blocks, len(doc_ids)))
-    for part in (block_offsets.astype("<i8"), *documents, packed):
+    for part in (block_offsets.astype("<i8"), *documents):
         file.write(part.tobytes())
+    for start in range(0, len(ids), _IDS_PER_WRITE):
+        file.write(pack(ids[start : start + _IDS_PER_WRITE], width).tobytes())
 
 
 class PackedIds:

@@ -37,4 +37,6 @@ def filtered_semi_join(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     def may_match(hashes: pa.Array) -> pa.Array:
         return pa.array(passes(hashes.to_numpy().view(np.uint64)))
 
-    return rows.where(may_match(F.xxhash64(key))).join(keys, key, "semi")
+    # A broadcast join would put the caller's next Python step into the same task. Executors would then
+    # start twice as many Python workers, and keep them with their memory.
+    return rows.where(may_match(F.xxhash64(key))).join(keys.hint("merge"), key, "semi")

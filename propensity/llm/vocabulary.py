@@ -16,9 +16,10 @@ from tokenizers import Tokenizer
 from propensity.llm.words import between, beyond_ascii, is_blank, strings, utf8
 
 # Larger slices repeat more of their words.
-CHUNKED_SLICE_BYTES = 4 << 20
+CHUNKED_SLICE_BYTES = 2 << 20
 
-_MEMO_ENTRIES = 1 << 20
+_MEMO_ENTRIES = 300_000
+_MISSES_PER_RENEWAL = 4_000_000
 _LONGEST_REMEMBERED = 32
 
 
@@ -37,6 +38,9 @@ def load_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # The library's own word cache only repeats ``Memo``, and is not freed with the tokenizer.
+    if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
+        resize_cache(0)
     return tokenizer
 
 
@@ -92,20 +96,26 @@ def cut_into_chunks(texts: pa.Array, keep_whole: Iterable[str]) -> Chunks:
 
 
 class Memo:
-    """Remembers what a function of many chunks gave for each, within about 150 MB."""
+    """Remembers what a function of many chunks gave for each, within about 50 MB.
+
+    Frequent words come early, so a full memo keeps what it has. After many misses it starts afresh,
+    in case the corpus has moved on to other words.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Iterable]):
         self._compute = compute
         self._known: dict = {}
+        self._misses = 0
 
     def __call__(self, chunks: Sequence[str]) -> list:
-        if len(self._known) >= _MEMO_ENTRIES:
-            self._known.clear()
+        if self._misses >= _MISSES_PER_RENEWAL:
+            self._known, self._misses = {}, 0
         results = list(map(self._known.get, chunks))
         missing = [place for place, result in enumerate(results) if result is None]
         new = [chunks[place] for place in missing]
+        self._misses += len(new)
         for place, chunk, result in zip(missing, new, self._compute(new), strict=True):
             results[place] = result
-            if len(chunk) <= _LONGEST_REMEMBERED:
+            if len(self._known) < _MEMO_ENTRIES and len(chunk) <= _LONGEST_REMEMBERED:
                 self._known[chunk] = result
         return results

@@ -41,12 +41,13 @@ def test_working_by_chunks_equals_the_library_on_whole_texts(counter_and_encoder
     assert encoded == [[*ids, 7] for ids in expected]
 
 
-def test_a_full_memo_starts_afresh(monkeypatch):
-    monkeypatch.setattr(vocabulary, "_MEMO_ENTRIES", 3)
+def test_a_full_memo_keeps_its_first_words_until_it_starts_afresh(monkeypatch):
+    monkeypatch.setattr(vocabulary, "_MEMO_ENTRIES", 2)
+    monkeypatch.setattr(vocabulary, "_MISSES_PER_RENEWAL", 4)
     asked = []
     memo = vocabulary.Memo(lambda chunks: asked.extend(chunks) or map(len, chunks))
-    assert [memo(["a", "bb"]), memo(["bb", "ccc"]), memo(["a"])] == [[1, 2], [2, 3], [1]]
-    assert asked == ["a", "bb", "ccc", "a"]
+    assert [memo(["a", "bb", "ccc"]), memo(["bb", "ccc"]), memo(["a"])] == [[1, 2, 3], [2, 3], [1]]
+    assert asked == ["a", "bb", "ccc", "ccc", "a"]
 
 
 def test_odd_rows_are_counted_one_by_one_without_a_shuffle(odd_docs, no_docs, tokenizer_path, library_ids):
