@@ -14,13 +14,13 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from propensity.files import list_names
+from propensity.files import absolute, list_names
 from propensity.llm.batches import per_worker, sliced, whole_text
 from propensity.llm.frames import Scratch, shuffle_partitions
 from propensity.llm.packed_ids import PackedIds, bits_per_id, write_packed
@@ -56,6 +56,7 @@ def write_token_files(
     Each file appears by a rename, and a retried task writes the same content under the same names.
     The manifest comes last, so a folder that has one is complete.
     """
+    folder = absolute(docs.sparkSession, folder)
     if list_names(docs.sparkSession, folder):
         raise FileExistsError(f"{folder} is not empty")
     definition = read_definition(tokenizer_path)
@@ -90,6 +91,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     ``start`` counts the ids of all documents before it. ``ids`` is an array, or with ``as_bytes``
     a binary value of little-endian unsigned 32-bit integers.
     """
+    folder = absolute(spark, folder)
 
     def read_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _locate(folder)
@@ -167,6 +169,9 @@ def _with_global_starts(files: DataFrame) -> DataFrame:
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:
+    """From a full Hadoop path, which unlike a URI does not escape characters such as spaces."""
+    if folder.startswith("file:"):
+        return LocalFileSystem(), f"{folder.removeprefix('file:')}/ids"
     return FileSystem.from_uri(f"{folder}/ids".replace("s3a://", "s3://", 1))
 
 

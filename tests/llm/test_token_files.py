@@ -72,12 +72,12 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, odd_docs, tokenizer_
     assert stream.tolist() == [token for row in rows for token in row.ids]
 
 
-def test_any_tokenizer_and_order_can_be_used(spark, tmp_path):
+def test_any_tokenizer_order_and_folder_name_can_be_used(spark, tmp_path):
     path, texts = tokenizer_file("word_bpe_49k.json"), [prose(20, 1).upper(), "Two  words\n"]
-    docs = documents(spark, texts)
-    write_token_files(docs, str(tmp_path), path, end_id=70_000, order=[-docs.doc_id])
+    docs, folder = documents(spark, texts), str(tmp_path / "100% of the ids")
+    write_token_files(docs, folder, path, end_id=70_000, order=[-docs.doc_id])
     encodings = Tokenizer.from_file(path).encode_batch(texts[::-1], add_special_tokens=False)
-    rows = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    rows = read_token_files(spark, folder).orderBy("start").collect()
     assert [row.ids for row in rows] == [[*encoding.ids, 70_000] for encoding in encodings]
 
 
