@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from propensity.files import absolute, list_names
+from propensity.llm.arrays import offsets_of
 from propensity.llm.batches import per_worker, sliced, whole_text
 from propensity.llm.frames import Scratch, shuffle_partitions
 from propensity.llm.packed_ids import PackedIds, bits_per_id, write_packed
@@ -32,6 +34,7 @@ from propensity.llm.vocabulary import (
     is_byte_level,
     load_tokenizer,
     read_definition,
+    rejoined,
 )
 from propensity.llm.words import utf8
 
@@ -113,13 +116,23 @@ def text_encoder(definition: str, end_id: int) -> Callable[[pa.Array], pa.Array]
     tokenizer = load_tokenizer(definition)
     specials, by_chunks = added_tokens(tokenizer), is_byte_level(definition)
     ending = array("I", [end_id]).tobytes()
-
-    def encode(texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), 1024):
-            encodings = tokenizer.encode_batch_fast(texts[start : start + 1024], add_special_tokens=False)
+    # A byte-level token spells each of its bytes with one character.
+    token_bytes = np.zeros(1 + max(tokenizer.get_vocab().values()), np.int64)
+    for token, number in tokenizer.get_vocab().items():
+        token_bytes[number] = len(token.encode() if token in specials else token)
+
+    def encode(texts: Iterable[str]) -> Iterator[bytes]:
+        for some in batched(texts, 64):
+            encodings = tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
             yield from (array("I", encoding.ids).tobytes() for encoding in encodings)
 
-    encode_chunks = Memo(encode)
+    @Memo
+    def encode_chunks(chunks: list[str]) -> Iterator[bytes]:
+        """The library is quicker on long strings, whose ids are then dealt out by their lengths."""
+        ids = b"".join(encode(rejoined(chunks)))
+        covered = offsets_of(token_bytes[np.frombuffer(ids, np.uint32)])
+        cuts = _ID_BYTES * np.searchsorted(covered, utf8(pa.array(chunks, pa.string()))[1])
+        return (ids[start:stop] for start, stop in pairwise(cuts.tolist()))
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         if by_chunks:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -21,6 +21,7 @@ CHUNKED_SLICE_BYTES = 2 << 20
 _MEMO_ENTRIES = 300_000
 _MISSES_PER_RENEWAL = 4_000_000
 _LONGEST_REMEMBERED = 32
+_LONGEST_REJOINED = 1024
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -95,6 +96,18 @@ def cut_into_chunks(texts: pa.Array, keep_whole: Iterable[str]) -> Chunks:
     return Chunks(distinct, chunks.indices.to_numpy(), np.searchsorted(edges, bounds))
 
 
+def rejoined(chunks: Iterable[str]) -> Iterator[str]:
+    """The chunks in order, joined into longer strings wherever a space follows a letter."""
+    joined = ""
+    for chunk in chunks:
+        if chunk[0] == " " and joined[-1:].isalpha() and len(joined) < _LONGEST_REJOINED:
+            joined += chunk
+        else:
+            yield joined
+            joined = chunk
+    yield joined
+
+
 class Memo:
     """Remembers what a function of many chunks gave for each, within about 50 MB.
 
