@@ -35,8 +35,8 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
 
 def sliced(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches of a task, cut by the size of their ``text`` column."""
-    _hand_back_memory()
     for batch in batches:
+        _hand_back_memory()
         yield from (batch[part] for part in slices(batch["text"], size))
 
 
@@ -66,6 +66,7 @@ def per_worker[Built](build: Callable[..., Built], *arguments: Any) -> Callable[
         state = shared.value
         if "built" not in state:
             state["built"] = build(*state["arguments"])
+            _hand_back_memory()
         return state["built"]
 
     return get

@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 
 from propensity.runtime import stored, stored_briefly
 
-# While an intermediate table is written: its shuffle files are freed as soon as it is complete, and
-# small Arrow batches keep the buffers outside the executors' heap small.
-_LEAN_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+# Small Arrow batches keep the buffers outside the executors' heap small.
+SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+# The shuffle files behind an intermediate table are freed as soon as it is complete.
+_FREE_SHUFFLE_FILES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -78,7 +76,7 @@ class Scratch(ExitStack):
 def _lean_settings(rows: DataFrame) -> Iterator[None]:
     settings = rows.sparkSession.conf
     with ExitStack() as restore:
-        for name, value in _LEAN_SETTINGS.items():
+        for name, value in (SMALL_BATCHES, _FREE_SHUFFLE_FILES):
             restore.callback(settings.set, name, settings.get(name))
             settings.set(name, value)
         yield

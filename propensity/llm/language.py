@@ -33,6 +33,8 @@ _RUN_WORDS = 4
 # No single run speaks against a language by more than this, in nats.
 _MOST_EVIDENCE = 10.0
 _EM_STEPS = 8
+# Every byte of a distinct word becomes a 64-bit number per order.
+_SLICE_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -81,8 +83,11 @@ def identify_language(
     the model knows no language. Rows are judged one by one from their text, without a shuffle.
     """
     shared = per_worker(LanguageModel, model.languages, model.log_priors, model.log_probabilities)
-    schema = "lang string, score double, shares map<string, double>"
-    return per_text(lambda texts: _identify(shared(), texts, most_languages, penalty), text, schema)
+
+    def identify(texts: pa.Array) -> pa.Array:
+        return _identify(shared(), texts, most_languages, penalty)
+
+    return per_text(identify, text, "lang string, score double, shares map<string, double>", _SLICE_BYTES)
 
 
 def _distinct_word_grams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,7 +110,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             counts = np.zeros(_BUCKETS)
-            for part in slices(texts):
+            for part in slices(texts, _SLICE_BYTES):
                 codes, buckets, offsets = _distinct_word_grams(plain_words(texts[part], digits=False))
                 occurrences = np.repeat(np.bincount(codes).astype(float), np.diff(offsets))
                 counts += np.bincount(buckets.ravel(), np.tile(occurrences, len(_ORDERS)), _BUCKETS)

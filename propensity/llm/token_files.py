@@ -75,7 +75,7 @@ def write_token_files(
         for number, content in enumerate(_file_contents(encoded, ids_per_file)):
             name = f"{task:07d}-{number:05d}.bin"
             n_ids = _write_file(folder, name, content, width)
-            sizes = {"n_documents": len(content), "n_ids": n_ids, "start": earlier}
+            sizes = {"n_documents": len(content.doc_ids), "n_ids": n_ids, "start": earlier}
             yield pa.RecordBatch.from_pylist([{"task": task, "file": name, **sizes}])
             earlier += n_ids
 
@@ -146,31 +146,48 @@ def text_encoder(definition: str, end_id: int) -> Callable[[pa.Array], pa.Array]
     return encode_texts
 
 
-def _file_contents(encoded: Iterator[pa.RecordBatch], ids_per_file: int) -> Iterator[pa.RecordBatch]:
+class _FileContent:
+    """The documents of the next file. Their ids gather in one buffer, so that they are held only once."""
+
+    def __init__(self):
+        self.clear()
+
+    def clear(self) -> None:
+        self.doc_ids, self.lengths, self.ids = [], [], bytearray()
+
+    def extend(self, documents: pa.RecordBatch) -> None:
+        data, bounds = utf8(documents["ids"])
+        self.doc_ids += documents["doc_id"].to_pylist()
+        self.lengths += (np.diff(bounds) // _ID_BYTES).tolist()
+        self.ids += data.data
+
+
+def _file_contents(encoded: Iterator[pa.RecordBatch], ids_per_file: int) -> Iterator[_FileContent]:
     """Group documents by the position of their first id, whatever batches they come in."""
-    held, current, earlier = [], 0, 0
+    held, current, earlier = _FileContent(), 0, 0
     for batch in encoded:
         starts = earlier + utf8(batch["ids"])[1] // _ID_BYTES
         files = np.unique(starts[:-1] // ids_per_file, return_index=True, return_counts=True)
         for number, first, count in zip(*files):
             if number != current:
-                yield pa.concat_batches(held)
-                held, current = [], number
-            held.append(batch.slice(first, count))
+                yield held
+                held.clear()
+                current = number
+            held.extend(batch.slice(first, count))
         earlier = starts[-1]
-    if held:
-        yield pa.concat_batches(held)
+    if held.doc_ids:
+        yield held
 
 
-def _write_file(folder: str, name: str, content: pa.RecordBatch, width: int) -> int:
-    data, bounds = utf8(content["ids"])
+def _write_file(folder: str, name: str, content: _FileContent, width: int) -> int:
+    ids = np.frombuffer(content.ids, np.uint32)
     system, path = _locate(folder)
     system.create_dir(path)
     draft = f"{path}/_draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as file:
-        write_packed(file, content["doc_id"], np.diff(bounds) // _ID_BYTES, data.view(np.uint32), width)
+        write_packed(file, pa.array(content.doc_ids, pa.int64()), np.array(content.lengths), ids, width)
     system.move(draft, f"{path}/{name}")
-    return len(data) // _ID_BYTES
+    return len(ids)
 
 
 def _with_global_starts(files: DataFrame) -> DataFrame:
