@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from propensity import cli
 from propensity.llm.curriculum import plan_mix, repeating_schedules, training_order
 from propensity.llm.decontamination import drop_contaminated
-from propensity.llm.frames import unused_name
+from propensity.llm.frames import SMALL_BATCHES, unused_name
 from propensity.llm.jaccard_join import drop_near_duplicates
 from propensity.llm.jobs import END_ID, MAX_EPOCHS, MIX_BUDGET, SCHEDULES, TOKENIZER, token_checksums
 from propensity.llm.language import fit_languages, identify_language
@@ -33,7 +33,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row's own ``lang`` teaches the model but does not decide about the row, and may be null. If no
     row teaches a language, only the texts without a letter go. Repeated rows stay or go together.
+    The result is computed later by the caller, so the session is left set to small Arrow batches.
     """
+    spark.conf.set(*SMALL_BATCHES)
     docs = spread(docs)
     model = fit_languages(docs)
     if not model.languages:
