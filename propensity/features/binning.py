@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import bisect
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -32,6 +32,9 @@ GAIN_TOLERANCE = 1e-12
 # An interval may be split if it holds at least one in this many of the feature's rows.
 SPLITTABLE_ONE_IN = 5
 
+# A feature's rows are divided into so many stretches, of which only one is searched for ties.
+_STRETCHES = 256
+
 
 @dataclass(eq=False)
 class BinModel(Model, Stage):
@@ -113,7 +116,11 @@ class _Boundary(NamedTuple):
 
 
 def _best_splits(candidates: DataFrame, boundaries: dict[str, list[_Boundary]]) -> list[Row]:
-    """The winning cut, with its running counts, of each feature that can still gain."""
+    """The winning cut, with its running counts, of each feature that can still gain.
+
+    One pass finds the best gain in every stretch of a feature. The lowest tied cut lies in the first
+    stretch that comes within the tolerance of the best, so only there are gains computed again.
+    """
     intervals = local_table(
         candidates.sparkSession,
         [
@@ -129,19 +136,28 @@ def _best_splits(candidates: DataFrame, boundaries: dict[str, list[_Boundary]])
     inside = join_schema_sized(candidates, intervals).where(
         "start_rows < cum_rows AND cum_rows < end_rows"
     )
-    gain = f"(impurity - {_impurity('start', 'cum')} - {_impurity('cum', 'end')}) / ln(2) AS gain"
-    splits = inside.selectExpr(*candidates.columns, gain)
-    best = summarize(splits, ["feature"], best_gain="max(gain)")
-    tolerance = double(GAIN_TOLERANCE)
-    # Without nvl, Spark infers a null check that computes every gain a second time.
-    ties = join_schema_sized(splits, best.where(f"best_gain > {tolerance}")).where(
-        f"nvl(gain, 0D) >= best_gain - {tolerance}"
+    gain = f"(impurity - {_impurity('start', 'cum')} - {_impurity('cum', 'end')}) / ln(2)"
+    placed = derive(inside, {"stretch": f"cum_rows * {_STRETCHES} DIV total_rows"})
+    peaks = summarize(placed, ["feature", "stretch"], gain=f"max({gain})").collect()
+    winners = local_table(
+        candidates.sparkSession, _first_best_stretches(peaks), "feature string, stretch long, needed double"
     )
+    # Without nvl, Spark infers a null check that computes the gains of all the other stretches too.
+    ties = join_schema_sized(placed, winners, ["feature", "stretch"]).where(f"nvl({gain}, 0D) >= needed")
     # Running counts rise with the cut, so the three minima all come from the lowest tied cut.
     lowest = {"cut": "min(cut)", "rows": "min(cum_rows)", "positives": "min(cum_positives)"}
     return summarize(ties, ["feature"], **lowest).collect()
 
 
+def _first_best_stretches(peaks: list[Row]) -> Iterator[tuple[str, int, float]]:
+    """For each feature that can gain, the stretch with its winning cut and the gain that ties with it."""
+    for name, found in itertools.groupby(sorted(peaks), key=lambda peak: peak.feature):
+        gains = {peak.stretch: peak.gain for peak in found}
+        needed = max(gains.values()) - GAIN_TOLERANCE
+        if needed > 0:
+            yield name, min(stretch for stretch, gain in gains.items() if gain >= needed), needed
+
+
 def _impurity(start: str, end: str) -> str:
     """SQL for weight times entropy, in nats, of the rows between two running counts."""
     positives = f"({end}_positives - {start}_positives)"
