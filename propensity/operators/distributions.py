@@ -136,12 +136,12 @@ def exact_cuts(rows: DataFrame, features: Sequence[str], bins: int) -> dict[str,
     quantiles: an eighth of the bins go to each tail beyond 1%, where rare responders often sit, and
     the rest are evenly filled. Nothing depends on the order or partitioning of the rows.
     """
-    tail_shares = [f"{digit}E-{power}BD" for power in range(3, 10) for digit in (7, 5, 3, 2, 1)][: bins // 8]
-    even = bins - 1 - 2 * len(tail_shares)
+    shares = [(digit, 10**power) for power in range(3, 10) for digit in (7, 5, 3, 2, 1)][: bins // 8]
+    tails = [f"(total_rows * {digit} DIV {scale})" for digit, scale in shares]
+    tail_ranks = [*tails, *(f"total_rows - {tail}" for tail in tails)]
+    even = bins - 1 - len(tail_ranks)
     before = "(cum_rows - row_count)"
-    in_tail = f"""exists(transform(CAST(array({", ".join(tail_shares)}) AS array<decimal(10, 9)>),
-                                   share -> floor(share * total_rows)),
-        n -> n BETWEEN {before} + 1 AND cum_rows OR total_rows - n BETWEEN {before} + 1 AND cum_rows)"""
+    in_tail = " OR ".join(["false", *(f"({before} < {rank} AND {rank} <= cum_rows)" for rank in tail_ranks)])
     holds_cut = f"""{before} = 0 OR {before} * {even} DIV total_rows < cum_rows * {even} DIV total_rows
         OR (least({before}, total_rows - cum_rows) * 100 < total_rows AND {in_tail})"""
     with scratch_scope():
@@ -149,8 +149,8 @@ def exact_cuts(rows: DataFrame, features: Sequence[str], bins: int) -> dict[str,
         sizes = tally.table.groupBy("feature").count().collect()
         has_few = F.col("feature").isin([name for name, size in sizes if size <= bins])
         found = tally.table.where(has_few).select("feature", "value")
-        if any(size > bins for _, size in sizes):
-            running = Tally(tally.table.where(~has_few), tally.groups).running(detail=holds_cut)
+        if (largest := max((size for _, size in sizes), default=0)) > bins:
+            running = Tally(tally.table.where(~has_few), tally.groups, largest).running(detail=holds_cut)
             found = found.union(running.where(holds_cut).select("feature", "value"))
         ends = summarize(found, ["feature"], ends="sort_array(collect_list(value))").collect()
     return {name: values[:-1] for name, values in ends}

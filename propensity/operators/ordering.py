@@ -37,11 +37,13 @@ class Tally:
     """``row_count`` and ``positives`` for each distinct finite ``value`` within ``groups``.
 
     Equal values are combined before the shuffle, so a value that fills a third of the table costs
-    one row. Quantiles, KS, gains and entropy cuts are all read from a tally.
+    one row. Quantiles, KS, gains and entropy cuts are all read from a tally. A caller that has
+    already counted the values of the ``largest_group`` passes that on, and saves the counting here.
     """
 
     table: DataFrame
     groups: Sequence[str]
+    largest_group: float = math.inf
 
     @classmethod
     def of(
@@ -87,8 +89,8 @@ class Tally:
     def _small_and_sliced(self) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the small groups, and those of any large groups with a ``_slice`` number."""
         spark = self.table.sparkSession
-        size = self.table.count()
-        if size <= WINDOW_ROWS.get(spark):
+        limit = WINDOW_ROWS.get(spark)
+        if self.largest_group <= limit or (size := self.table.count()) <= limit:
             return self.table, None
         large_groups = Lookup.of(_large_groups(self.table, self.groups), self.groups)
         if not large_groups.size:
