@@ -1,7 +1,8 @@
 """A training sample reduced to a bin number per cell, and sums over it.
 
-Rows are packed into blocks, one per Arrow batch, that stay cached on the executors. A pass runs a
-NumPy function over every block, and only the sum of its results leaves a task.
+Rows are packed into blocks, one per Arrow batch, that are written once and stay cached on the executors.
+A pass runs a NumPy function over every block, and only the sum of its results leaves a task. No pass
+plans the sample's own query again, and a lost executor's blocks are read back instead of rebuilt.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ _MIN_FAN_IN = 8
 
 
 class Block(NamedTuple):
-    """Some rows: bins by feature, labels, key hashes and, when boosting, some numbers per model."""
+    """Some rows: bins by feature, labels, key hashes and a state of some numbers each, at first none."""
 
     bins: np.ndarray
     labels: np.ndarray
@@ -81,7 +82,7 @@ def _add_totals(totals: Iterable[bytes], cells: int) -> np.ndarray:
 class BinnedSample:
     """Use as a context manager, which releases the cached blocks."""
 
-    def __init__(self, sample: Sample, bins: int, state_size: int = 0):
+    def __init__(self, sample: Sample, bins: int):
         if not sample.features:
             raise ValueError("Trees need at least one feature")
         found = exact_cuts(sample.rows, sample.features, bins)
@@ -96,7 +97,7 @@ class BinnedSample:
             for batch in batches:
                 hashes, labels, *values = (part.to_numpy(zero_copy_only=False) for part in batch)
                 bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, values)], bin_type)
-                yield _pack(Block(bins, labels, hashes, np.zeros((state_size, len(labels)))))
+                yield _pack(Block(bins, labels, hashes, np.zeros((0, len(labels)))))
 
         lowest = "double('-inf')"
         columns = sample.rows.selectExpr(
@@ -107,9 +108,8 @@ class BinnedSample:
                 for place, name in enumerate(sample.features)
             ),
         )
-        self._tasks = sample.rows.rdd.getNumPartitions()
         self._resources = ExitStack()
-        self._blocks = self._resources.enter_context(cached(columns.mapInArrow(to_blocks, _BLOCK_SCHEMA)))
+        self._go_on_from(columns.mapInArrow(to_blocks, _BLOCK_SCHEMA))
 
     def __enter__(self) -> BinnedSample:
         return self
@@ -151,10 +151,13 @@ class BinnedSample:
 
     def write_state(self, state_of: Callable[[Block], np.ndarray]) -> None:
         """Write the blocks out with a new state, and release the earlier copy."""
+        self._go_on_from(self._blocks_with(state_of))
+
+    def _go_on_from(self, blocks: DataFrame) -> None:
         with self._resources.pop_all():
-            blocks = self._resources.enter_context(stored_briefly(self._blocks_with(state_of)))
-        self._tasks = blocks.rdd.getNumPartitions()
-        self._blocks = self._resources.enter_context(cached(blocks))
+            written = self._resources.enter_context(stored_briefly(blocks))
+        self._tasks = written.rdd.getNumPartitions()
+        self._blocks = self._resources.enter_context(cached(written))
 
     @contextmanager
     def with_state(self, state_of: Callable[[Block], np.ndarray]) -> Iterator[BinnedSample]:

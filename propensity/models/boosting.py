@@ -81,7 +81,7 @@ class BoostedTrees(TreeLearner):
             lengths[learner._shape()] = max(learner.rounds, lengths.get(learner._shape(), 0))
         chains: dict[BoostedTrees, list[Tree]] = {shape: [] for shape in lengths}
 
-        with BinnedSample(sample.in_tasks_of(_CELLS_PER_TASK // len(chains)), bins, len(chains)) as binned:
+        with BinnedSample(sample.in_tasks_of(_CELLS_PER_TASK // len(chains)), bins) as binned:
             applied = 0
             for tree_no in range(max(lengths.values())):
                 if tree_no - applied == _TREES_PER_UPDATE:
@@ -108,9 +108,14 @@ class BoostedTrees(TreeLearner):
         return dataclasses.replace(self, rounds=1)
 
 
+def _written_margins(chain_no: int, block: Block) -> np.ndarray:
+    return block.state[chain_no] if len(block.state) else np.zeros(len(block.labels))
+
+
 def _margins_after(recent: list[list[Tree]], block: Block) -> np.ndarray:
     rows = np.arange(len(block.labels))
-    return block.state + [add_up(trees, block.bins, rows) for trees in recent]
+    added = (add_up(trees, block.bins, rows) for trees in recent)
+    return np.array([_written_margins(chain_no, block) + more for chain_no, more in enumerate(added)])
 
 
 def _derivatives(
@@ -118,7 +123,7 @@ def _derivatives(
 ) -> np.ndarray:
     """The gradient and curvature of each row's weighted loss; NaN for the rows not drawn for a tree."""
     rows = np.flatnonzero(row_draws(block, stream) < share * DRAW_RANGE)
-    predicted = sigmoid(block.state[chain_no].take(rows) + add_up(recent, block.bins, rows))
+    predicted = sigmoid(_written_margins(chain_no, block).take(rows) + add_up(recent, block.bins, rows))
     labels = block.labels.take(rows)
     weights = np.where(labels, positive_weight, 1.0)
     derivatives = np.full((2, len(block.labels)), np.nan)

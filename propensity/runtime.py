@@ -35,6 +35,9 @@ BROADCAST_BYTES = Limit("spark.propensity.maxBroadcastBytes", 64 << 20)
 HISTOGRAM_BYTES = Limit("spark.propensity.maxHistogramBytes", 128 << 20)
 CONCURRENT_JOBS = Limit("spark.propensity.maxConcurrentJobs", 8)
 
+# Parquet first looks at a page's size after 100 rows, which is too late where each row is a large block.
+_EARLY_SIZE_CHECKS = {"parquet.page.size.row.check.min": "4"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -101,7 +104,7 @@ def _scoped_folder(spark: SparkSession) -> ScratchFolder:
 
 
 def _write_to(rows: DataFrame, folder: ScratchFolder, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+    rows.write.mode("append").options(**_EARLY_SIZE_CHECKS).partitionBy(*partition_by).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
