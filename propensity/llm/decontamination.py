@@ -3,6 +3,10 @@
 Words are lower-cased runs of letters and digits. A spaced seed hashes the words under the ones of a
 mask and ignores those under its zeros, so it survives a replacement there. Seeds of the benchmark
 and of the documents are joined, and the aligned words around each hit decide whether it counts.
+
+A bitmap of bounded size keeps nearly all seeds that the benchmark lacks from leaving their task. Hits
+with the same words around them are one passage, which is verified once however many documents hold it.
+Both the join on seeds and the join back to the documents are salted, so no task gets a whole hot passage.
 """
 
 from __future__ import annotations
@@ -18,9 +22,10 @@ from pyspark.sql import functions as F
 
 from propensity.llm.arrays import GOLDEN, scramble
 from propensity.llm.batches import sliced, whole_text
-from propensity.llm.frames import kept, row_key, unused_name
+from propensity.llm.frames import Scratch, kept, row_key, salted_join, unused_name
 from propensity.llm.prefilter import HashFilter, hash_filter
 from propensity.llm.words import plain_words
+from propensity.runtime import condensed
 
 
 def _ones(mask: str) -> list[int]:
@@ -62,17 +67,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     Gives ``doc_id``, ``text_hash``, ``item_id``, the most ``equal_words`` in one window, and the
     document's words from ``first_word`` up to ``end_word`` that the confirmed seeds span. Repeated
     rows of either table give no further rows. Null and empty texts overlap with nothing.
-
-    A bitmap of bounded size keeps nearly all seeds that the benchmark lacks from being shuffled.
-    Both sides of the join are plain shuffles, so Spark splits the partition of a much-quoted passage.
     """
-    items = benchmark.select(F.col("item_id").alias("key"), whole_text("text").alias("text")).distinct()
-    tests = kept(_seed_rows(items, seeds, lambda hashes: np.ones(len(hashes), bool)))
-    texts = docs.select(row_key().alias("key"), whole_text("text").alias("text"))
-    wanted = tests.selectExpr("seed", "key AS item_id", "n_words AS item_words", "context AS item_context")
-    hits = _seed_rows(texts, seeds, hash_filter(tests.select("seed"))).join(wanted, "seed")
-    needed = F.least("item_words", F.lit(seeds.window - seeds.substitutions))
-    confirmed = hits.withColumn("equal_words", _equal_words(seeds)).where(F.col("equal_words") >= needed)
+    hits, quotes = _hits_and_quotes(docs, benchmark, seeds)
+    confirmed = salted_join(hits, quotes, "passage", spread_by="key")
     return confirmed.groupBy("key.doc_id", "key.text_hash", "item_id").agg(
         F.max("equal_words").alias("equal_words"),
         F.min("first_word").alias("first_word"),
@@ -96,10 +93,37 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """The rows that overlap with no item, with all their columns, whatever these are called."""
+    """The rows that overlap with no item, with all their columns, whatever these are called.
+
+    Documents are never paired with items, so a phrase that many items share costs no more rows.
+    """
     key = unused_name(docs, "key")
-    found = kept(_findings(docs, benchmark, seeds).select(F.col("key").alias(key)))
-    return docs.join(found, row_key() == F.col(key), "anti")
+
+    def contaminated() -> DataFrame:
+        hits, quotes = _hits_and_quotes(docs, benchmark, seeds)
+        confirmed = salted_join(hits, quotes.select("passage").distinct(), "passage", spread_by="key")
+        return confirmed.select(F.col("key").alias(key)).distinct()
+
+    return docs.join(condensed(docs.sparkSession, contaminated), row_key() == F.col(key), "anti")
+
+
+def _hits_and_quotes(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
+) -> tuple[DataFrame, DataFrame]:
+    """Where the documents hold a ``passage`` around a likely seed, and the items that each one quotes."""
+    items = benchmark.select(F.col("item_id").alias("key"), whole_text("text").alias("text")).distinct()
+    texts = docs.select(row_key().alias("key"), whole_text("text").alias("text"))
+    needed = F.least("n_words", F.lit(seeds.window - seeds.substitutions))
+    with Scratch() as scratch:
+        tests = scratch.store(_seed_rows(items, seeds, lambda hashes: np.ones(len(hashes), bool)))
+        likely = _seed_rows(texts, seeds, hash_filter(tests.select("seed")))
+        hits = kept(likely.withColumn("passage", F.struct("seed", F.xxhash64("context").alias("around"))))
+        passages = scratch.store(hits.select("passage", "seed", "context").distinct())
+        wanted = tests.selectExpr("seed", "key AS item_id", "n_words", "context AS item_context")
+        compared = salted_join(passages, wanted, "seed", spread_by="passage")
+        alike = compared.withColumn("equal_words", _equal_words(seeds)).where(F.col("equal_words") >= needed)
+        quotes = kept(alike.groupBy("passage", "item_id").agg(F.max("equal_words").alias("equal_words")))
+    return hits.select("passage", "key", "first_word", "end_word"), quotes
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:

@@ -34,8 +34,8 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a table of any size with one row per key, however many of ``rows`` share a key.
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join a table of any size, however many of ``rows`` share a key. ``rows`` is read twice.
 
     Rows are salted by ``spread_by``. A table row is copied only to the salts that its key really
     has, so a rare key costs one copy and a hot one is dealt out over all tasks.
@@ -43,7 +43,12 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
     salt = unused_name(rows, "salt")
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
     copies = salted.select(key, salt).distinct().join(table, key)
-    return salted.join(copies, [key, salt], "left").drop(salt)
+    return salted.join(copies, [key, salt], how).drop(salt)
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A ``salted_join`` to a table with one row per key, which keeps the rows without a match."""
+    return salted_join(rows, table, key, spread_by, "left")
 
 
 def bounded_sample(rows: DataFrame, draw: Column, most: int) -> pa.Table:

@@ -6,12 +6,35 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from propensity.llm import jobs, prefilter
+from propensity.llm import decontamination, jobs, prefilter
 from propensity.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps, flag_contaminated
+from propensity.llm.frames import salted_join
 from propensity.runtime import local_table
 from tests.llm.support import ODD_ROWS, documents, in_order, prose, replace_words, with_clashing_columns
-from tests.support import SKEW_AT_SMALL_SIZES, physical_plan, read_pandas, records, settings
+from tests.support import read_pandas, records, settings
+
+PLAIN_SHUFFLES = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "16",
+}
+
+
+@pytest.fixture
+def rows_per_task(spark, monkeypatch):
+    """For each join in turn, how many rows its tasks produce when Spark itself splits no hot key."""
+    joins = []
+
+    def measured(*arguments, **options):
+        joined = salted_join(*arguments, **options)
+        joins.append([size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()])
+        return joined
+
+    monkeypatch.setattr(decontamination, "salted_join", measured)
+    with settings(spark, PLAIN_SHUFFLES):
+        yield joins
 
 
 def benchmark_of(spark, texts):
@@ -100,9 +123,24 @@ def test_the_job_equals_brute_force(spark, tiny_dir):
     assert set(found.doc_id[found.contaminated]) == {docs.doc_id[place] for place, _ in overlaps}
 
 
-def test_the_join_splits_a_passage_that_a_third_of_all_documents_quote(spark):
+def test_a_passage_that_a_third_of_all_documents_quote_is_verified_once_and_split(spark, rows_per_task):
     item = prose(7, "item")
     docs = spark.range(0, 30_000, 1, 8).selectExpr("id AS doc_id", f"IF(id % 3 = 0, '{item}', 'no') AS text")
-    with settings(spark, SKEW_AT_SMALL_SIZES):
-        found = find_overlaps(docs, benchmark_of(spark, [item]))
-        assert len(found.toArrow()) == 10_000 and "skew=true" in physical_plan(found)
+    assert find_overlaps(docs, benchmark_of(spark, [item])).count() == 10_000
+    compared, confirmed = rows_per_task
+    assert compared == [1] and sum(confirmed) == 10_000 and max(confirmed) < 10_000 / 3
+
+
+def test_a_hot_seed_in_many_surroundings_is_split(spark, rows_per_task):
+    item = prose(7, "item")
+    docs = spark.range(0, 6000, 1, 8).selectExpr("id AS doc_id", f"concat('w', id, ' {item}') AS text")
+    assert drop_contaminated(docs, benchmark_of(spark, [item])).isEmpty()
+    compared, _ = rows_per_task
+    assert sum(compared) == 6000 and max(compared) < 6000 / 3
+
+
+def test_dropping_never_pairs_documents_with_the_items_that_share_a_phrase(spark, rows_per_task):
+    phrase = prose(7, "item")
+    docs = documents(spark, [phrase] * 500 + [prose(30, "clean")])
+    assert records(drop_contaminated(docs, benchmark_of(spark, [phrase] * 200)), "doc_id") == [(500,)]
+    assert list(map(sum, rows_per_task)) == [200, 500]
