@@ -16,17 +16,29 @@ HashFilter = Callable[[np.ndarray], np.ndarray]
 _WORDS_PER_HASH = 4
 # 32 MB. A larger table lets more strangers through to the join, which gives the same result.
 _MOST_WORDS = 1 << 22
+# A hash sets three bits of one word, chosen by its own bits from these places on: a blocked Bloom filter.
+_BIT_CHOICES = (0, 40, 46)
 
 
 def hash_filter(hashes: DataFrame) -> HashFilter:
     """A test on unsigned hashes that passes all those in a stored table's one column, and few others."""
     size = min(1 << (_WORDS_PER_HASH * hashes.count()).bit_length(), _MOST_WORDS)
     per_word = hashes.toDF("hash").groupBy(F.expr(f"shiftright(hash, 6) & {size - 1} AS word"))
-    filled = per_word.agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits")).toArrow()
+    marks = " | ".join(f"shiftleft(1L, int(shiftright(hash, {place}) & 63))" for place in _BIT_CHOICES)
+    filled = per_word.agg(F.expr(f"bit_or({marks}) AS bits")).toArrow()
     bitmap = np.zeros(size, np.uint64)
     bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
     shared = per_worker(np.asarray, bitmap)
-    return lambda values: shared()[(values >> 6).view(np.int64) & (size - 1)] >> (values & 63) & 1 == 1
+
+    def passes(values: np.ndarray) -> np.ndarray:
+        words = shared()[(values >> 6).view(np.int64) & (size - 1)]
+        passed = words >> (values & 63) & 1 == 1
+        for place in _BIT_CHOICES[1:]:
+            left = np.flatnonzero(passed)
+            passed[left] = words[left] >> (values[left] >> place & 63) & 1 == 1
+        return passed
+
+    return passes
 
 
 def filtered_semi_join(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
