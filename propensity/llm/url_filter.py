@@ -3,13 +3,16 @@
 Both kinds of URL get a variable-order Markov model over their bytes, smoothed after Witten and
 Bell. The difference of the two log-likelihoods, per symbol, is calibrated to a probability on
 examples that the models did not see.
+
+The models keep every n-gram, however rare. The weights of the frequent ones are broadcast, and
+blocks of addresses fetch the others that they need by a join.
 """
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensity.llm.arrays import offsets_of, ranges, row_sums
-from propensity.llm.batches import per_text, per_worker, sliced, whole_text
-from propensity.llm.frames import Scratch
+from propensity.llm.batches import per_worker, sliced, whole_text
+from propensity.llm.frames import Scratch, kept, unused_name
 from propensity.llm.words import utf8
 
 ALLOW, BLOCK = "allow", "block"
@@ -35,6 +38,8 @@ _ESCAPE_COUNT = 8
 _CALIBRATION_FOLDS = 5
 # Every byte becomes a 64-bit number per order.
 _SLICE_BYTES = 1 << 18
+_SIDES = ("accepted", "rejected")
+_EMPTY_CONTEXT = -1
 
 
 @dataclass(frozen=True)
@@ -52,13 +57,17 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Each Markov model is a table of ``gram``, its ``direct`` probability and its context's ``escape``.
+    """Both Markov models, as rows of a ``key`` and its ``accepted`` and ``rejected`` weight.
+
+    A positive key is an n-gram, weighted by its direct probability. A negative key is a context,
+    weighted by what it leaves to the shorter context. Each row is in ``frequent`` or in ``rare``.
 
-    ``ratios`` and ``probabilities`` are the points of the rising curve that calibrates their difference.
+    ``ratios`` and ``probabilities`` are the points of the rising curve that calibrates the models'
+    difference. There are none if a model is empty.
     """
 
-    accepted: pa.Table
-    rejected: pa.Table
+    frequent: pa.Table
+    rare: DataFrame
     ratios: Sequence[float] = ()
     probabilities: Sequence[float] = ()
 
@@ -78,7 +87,8 @@ def judge_urls(
     host, path = host_and_path(url)
     address, ruling = F.concat(host, path), _ruling(host, path, rules)
     model = fit_url_model(pages.select(address, ruling["verdict"] == BLOCK).toDF("address", "rejected"))
-    probability = block_probability(model, address)
+    chance = unused_name(pages.withColumn(output, F.lit(None)), "chance")
+    scored, probability = with_block_probability(pages, model, address, chance), F.col(chance)
     verdict = F.coalesce(ruling["verdict"], F.when(probability > threshold, BLOCK).otherwise(ALLOW))
     judged = F.struct(
         host.alias("host"),
@@ -87,7 +97,7 @@ def judge_urls(
         verdict.alias("verdict"),
         probability.alias("block_probability"),
     )
-    return pages.withColumn(output, judged)
+    return scored.withColumn(output, judged).drop(chance)
 
 
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
@@ -96,12 +106,12 @@ def host_and_path(url: Column | str) -> tuple[Column, Column]:
     return F.translate(host, _CAPITALS, _CAPITALS.lower()), path
 
 
-def fit_url_model(examples: DataFrame, smallest_share: float = 2.0**-18) -> UrlModel:
+def fit_url_model(examples: DataFrame, broadcast_share: float = 2.0**-18) -> UrlModel:
     """Learn from all distinct rows of ``address`` and ``rejected`` in which neither is null.
 
-    A fifth of the addresses, picked by hash, calibrate the models that the others train. An n-gram
-    below ``smallest_share`` of its model's symbols hands its probability to the shorter context.
-    Contexts are thus as deep as the data supports, and an order has at most 1 / share entries.
+    A fifth of the addresses, picked by hash, calibrate the models that the others train. The n-grams
+    and contexts that reach ``broadcast_share`` of all symbols are collected, at most 1 / share of
+    either per order. The rest stay in the shared folder, so the share never changes a result.
     """
     with Scratch() as scratch:
         known = examples.select("address", "rejected").dropna()
@@ -109,35 +119,70 @@ def fit_url_model(examples: DataFrame, smallest_share: float = 2.0**-18) -> UrlM
         calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
         schema = "rejected boolean, gram bigint, n bigint"
         partial = distinct.where(~calibrates).mapInArrow(_count_grams, schema)
-        counts = scratch.store(partial.groupBy("rejected", "gram").agg(F.sum("n").alias("n")))
-        sides = counts.where("NOT rejected"), counts.where("rejected")
-        model = UrlModel(*(_smoothed(side, smallest_share) for side in sides))
-        ratios = distinct.where(calibrates).withColumn("ratio", F.round(log_ratio(model, "text"), 2))
-        histogram = ratios.groupBy("ratio", "rejected").count().toArrow()
-    return UrlModel(model.accepted, model.rejected, *_calibration(histogram))
-
-
-def log_ratio(model: UrlModel, address: Column | str) -> Column:
-    """How much likelier each symbol of the whole address is, in nats, among the rejected URLs."""
-    return _scored(model, address, lambda ratios: ratios)
-
+        sums = (F.sum(F.when(F.col("rejected") == side, F.col("n"))) for side in (False, True))
+        counts = scratch.store(partial.groupBy("gram").agg(F.sum("n"), *sums).toDF("gram", "n", *_SIDES))
+        weights = kept(_smoothed(counts))
+        root = weights.where(F.col("key") == _EMPTY_CONTEXT).first()
+        is_frequent = F.col("n") >= broadcast_share * (root.n if root else 0)
+        frequent = weights.where(is_frequent).drop("n").toArrow().sort_by("key").combine_chunks()
+        model = UrlModel(frequent, weights.where(~is_frequent).drop("n"))
+        # Only an empty model leaves everything to the uniform distribution.
+        if not root or any(root[side] == 1 for side in _SIDES):
+            return model
+        ratios = _scored(distinct.where(calibrates), model, np.asarray)
+        histogram = ratios.groupBy(F.round("score", 2).alias("ratio"), "rejected").count().toArrow()
+    points, probabilities = _calibration(histogram)
+    return replace(model, ratios=points, probabilities=probabilities)
+
+
+def with_log_ratio(rows: DataFrame, model: UrlModel, address: Column | str, output: str) -> DataFrame:
+    """Add how much likelier each symbol of the whole address is, in nats, among the rejected URLs."""
+    return _with_score(rows, model, address, output, np.asarray)
+
+
+def with_block_probability(rows: DataFrame, model: UrlModel, address: Column | str, output: str) -> DataFrame:
+    """Add the calibrated chance that an address is of the rejected kind; null if a model is empty."""
+    if not model.ratios:
+        return rows.withColumn(output, F.lit(None).cast("double"))
+    calibrated = functools.partial(np.interp, xp=model.ratios, fp=model.probabilities)
+    return _with_score(rows, model, address, output, calibrated)
+
+
+def _with_score(
+    rows: DataFrame,
+    model: UrlModel,
+    address: Column | str,
+    output: str,
+    scale: Callable[[np.ndarray], np.ndarray],
+) -> DataFrame:
+    text = whole_text(address)
+    with Scratch() as scratch:
+        # Stored, the scores reach the join by a plain shuffle, whose hot partitions Spark then splits.
+        scores = kept(_scored(scratch.store(rows.select(text.alias("text")).distinct()), model, scale))
+    key, score = (unused_name(rows.withColumn(output, F.lit(None)), name) for name in scores.columns)
+    joined = rows.join(scores.toDF(key, score), text == F.col(key), "left")
+    return joined.withColumn(output, F.col(score)).drop(key, score)
 
-def block_probability(model: UrlModel, address: Column | str) -> Column:
-    """The calibrated chance that an address is of the rejected kind; null if a model is empty."""
-    if not len(model.accepted) or not len(model.rejected):
-        return F.lit(None).cast("double")
-    return _scored(model, address, functools.partial(np.interp, xp=model.ratios, fp=model.probabilities))
 
+def _scored(addresses: DataFrame, model: UrlModel, scale: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Add the ``score`` of each ``text``. A block asks for a key once, however many of its texts have it."""
+    frequent = per_worker(pa.table, model.frequent)
 
-def _scored(model: UrlModel, address: Column | str, scale: Callable[[np.ndarray], np.ndarray]) -> Column:
-    shared = per_worker(UrlModel, model.accepted, model.rejected)
+    def ask(block: pa.Table) -> pa.Table:
+        keys, _, _ = _distinct_keys(block["text"].combine_chunks())
+        wanted = keys[~_find(frequent(), keys)[0]]
+        return pa.table({"block": pa.repeat(block["block"][0], len(wanted)), "key": wanted})
 
-    def score(texts: pa.Array) -> pa.Array:
-        grams, offsets = _grams(texts)
-        odds = _probabilities(shared().rejected, grams) / _probabilities(shared().accepted, grams)
-        return pa.array(scale(row_sums(np.log(odds), offsets) / np.diff(offsets)))
+    def score(block: pa.Table, fetched: pa.Table) -> pa.Table:
+        ratios = _log_ratios([frequent(), fetched.sort_by("key")], block["text"].combine_chunks())
+        return block.drop_columns("block").append_column("score", pa.array(scale(ratios)))
 
-    return per_text(score, address, "double", _SLICE_BYTES)
+    symbols = addresses.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    number = F.pmod(F.xxhash64(F.lit("block"), "text"), F.lit(symbols // _SLICE_BYTES + 1))
+    blocks = addresses.withColumn("block", number).groupBy("block")
+    answers = blocks.applyInArrow(ask, "block bigint, key bigint").join(model.rare, "key")
+    schema = f"{addresses.schema.toDDL()}, score double"
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
 def _ruling(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
@@ -173,28 +218,47 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"rejected": pa.repeat(rejected, len(grams)), "gram": grams, "n": counts})
 
 
-def _smoothed(counts: DataFrame, smallest_share: float) -> pa.Table:
-    """Witten-Bell weights of the frequent n-grams. A context's window holds at most 256 rows."""
-    symbols = counts.where("shiftright(gram, 8) = 1").agg(F.sum("n")).first()[0] or 0
-    frequent = F.col("n") >= smallest_share * symbols
-    context = Window.partitionBy(F.shiftright("gram", 8))
-    mass = F.sum(F.col("n") + _ESCAPE_COUNT).over(context)
-    escape = (mass - F.sum(F.when(frequent, F.col("n"))).over(context)) / mass
-    weights = counts.select("gram", "n", (F.col("n") / mass).alias("direct"), escape.alias("escape"))
-    return weights.where(frequent).drop("n").toArrow().sort_by("gram").combine_chunks()
-
-
-def _probabilities(table: pa.Table, grams: np.ndarray) -> np.ndarray:
-    """Each symbol's probability, interpolated from the uniform one up to its longest known context."""
-    chance = np.full(grams.shape[1], 1 / 256)
-    if not len(table):
-        return chance
-    known, direct, escape = (table[name].to_numpy() for name in ("gram", "direct", "escape"))
-    for gram in grams:
-        exact, sibling = (np.searchsorted(known[:-1], wanted) for wanted in (gram, gram >> 8 << 8))
-        chance *= np.where(known[sibling] >> 8 == gram >> 8, escape[sibling], 1)
-        chance += np.where(known[exact] == gram, direct[exact], 0)
-    return chance
+def _smoothed(counts: DataFrame) -> DataFrame:
+    """Witten-Bell weights and the count ``n`` of every key. A context's window holds at most 256 rows."""
+    context = -F.shiftright("gram", 8)
+    direct, escape = [], []
+    for side in _SIDES:
+        mass = F.sum(F.col(side) + _ESCAPE_COUNT)
+        direct.append(F.coalesce(F.col(side) / mass.over(Window.partitionBy(context)), F.lit(0.0)))
+        escape.append(F.coalesce(_ESCAPE_COUNT * F.count(side) / mass, F.lit(1.0)))
+    contexts = counts.groupBy(context).agg(F.sum("n"), *escape)
+    return counts.select("gram", "n", *direct).union(contexts).toDF("key", "n", *_SIDES)
+
+
+def _distinct_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys that the texts need, and per order where each symbol's n-gram and context are among them."""
+    grams, offsets = _grams(texts)
+    keys = np.stack([grams, -(grams >> 8)], axis=1)
+    encoded = pa.array(keys.ravel()).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(keys.shape), offsets
+
+
+def _find(table: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the keys a sorted table has, and in which rows."""
+    known = table["key"].to_numpy()
+    places = np.searchsorted(known, keys)
+    found = places < len(known)
+    found[found] = known[places[found]] == keys[found]
+    return found, places[found]
+
+
+def _log_ratios(tables: Sequence[pa.Table], texts: pa.Array) -> np.ndarray:
+    """Each symbol's probability is interpolated from the uniform one up to its longest known context."""
+    keys, codes, offsets = _distinct_keys(texts)
+    weights = np.tile((keys < 0).astype(float), (len(_SIDES), 1))
+    for table in tables:
+        found, places = _find(table, keys)
+        weights[:, found] = [table[side].to_numpy()[places] for side in _SIDES]
+    chances = 1 / 256
+    for grams, contexts in codes:
+        chances = chances * weights.take(contexts, axis=1) + weights.take(grams, axis=1)
+    accepted, rejected = chances
+    return row_sums(np.log(rejected / accepted), offsets) / np.diff(offsets)
 
 
 def _calibration(histogram: pa.Table) -> tuple[list[float], list[float]]:

@@ -7,15 +7,16 @@ from collections import Counter, defaultdict
 import pytest
 from pytest import approx
 
+from propensity.llm import url_filter
 from propensity.llm.jobs import URL_RULES
 from propensity.llm.url_filter import (
     ALLOW,
     BLOCK,
     Rule,
-    block_probability,
     fit_url_model,
     judge_urls,
-    log_ratio,
+    with_block_probability,
+    with_log_ratio,
 )
 from propensity.runtime import local_table
 from tests.llm.support import with_clashing_columns
@@ -27,6 +28,7 @@ WORDS = {
     True: "casino win pills cheap bets xxx bonus".split(),
     False: "library news wiki docs museum".split(),
 }
+RARE_WORDS = {"bad.test": "JACKPOT", "good.test": "MUSINGS"}
 
 
 def pages_of(spark, urls):
@@ -37,7 +39,7 @@ def made_up_path(chance: random.Random, spam: bool) -> str:
     return "/" + "-".join(chance.choices(WORDS[spam], k=3)) + f"/{chance.randrange(10**6)}"
 
 
-def witten_bell(addresses: list[str], smallest_share: float):
+def witten_bell(addresses: list[str]):
     """The mean log-probability per symbol under a plainly written model."""
 
     def steps(address):
@@ -48,13 +50,11 @@ def witten_bell(addresses: list[str], smallest_share: float):
     for contexts, symbol in (step for address in addresses for step in steps(address)):
         for context in contexts:
             followers[context][symbol] += 1
-    floor = smallest_share * followers[b""].total()
 
     def chance(contexts, symbol):
         value = 1 / 256
         for seen in filter(None, map(followers.get, contexts)):
-            kept, mass = Counter({s: n for s, n in seen.items() if n >= floor}), seen.total() + 8 * len(seen)
-            value = (kept[symbol] + (mass - kept.total()) * value) / mass
+            value = (seen[symbol] + 8 * len(seen) * value) / (seen.total() + 8 * len(seen))
         return value
 
     return lambda address: sum(math.log(chance(*step)) for step in steps(address)) / len(steps(address))
@@ -82,22 +82,37 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert all(row.verdict in verdicts.get(row.rule, {ALLOW, BLOCK}) for row in judged)
 
 
-@pytest.mark.parametrize("smallest_share", [0, 0.004])
-def test_the_ratio_equals_a_plainly_written_model(spark, smallest_share):
+@pytest.mark.parametrize("broadcast_share", [0, 0.004, 2])
+def test_the_ratio_equals_a_plainly_written_model(spark, monkeypatch, broadcast_share):
+    monkeypatch.setattr(url_filter, "_SLICE_BYTES", 16)
     chance = random.Random(0)
     rows = [(made_up_path(chance, spam), spam) for spam in [True, False] * 40]
     examples = local_table(spark, rows, EXAMPLES)
     training = records(examples.where("pmod(xxhash64(address), 5) != 0"))
     accepted, rejected = (
-        witten_bell([address for address, spam in training if spam == side], smallest_share)
-        for side in (False, True)
+        witten_bell([address for address, spam in training if spam == side]) for side in (False, True)
     )
     addresses = ["", "/casino-news/1", "/ünseen", made_up_path(chance, True)]
-    ratio = log_ratio(fit_url_model(examples.union(examples), smallest_share), "url")
-    found = column(pages_of(spark, addresses).withColumn("ratio", ratio), "ratio")
+    model = fit_url_model(examples.union(examples), broadcast_share)
+    found = column(with_log_ratio(pages_of(spark, addresses), model, "url", "ratio"), "ratio")
     assert found == approx([rejected(address) - accepted(address) for address in addresses])
 
 
+@pytest.mark.usefixtures("large_data_routes")
+def test_a_word_seen_once_still_counts_among_a_million_symbols(spark):
+    candidates = [(f"{host}/{word}/{n}", word) for host, word in RARE_WORDS.items() for n in range(9)]
+    training = local_table(spark, candidates, "address string, word string").where(
+        "pmod(xxhash64(address), 5) != 0"
+    )
+    once = dict(records(training, "word", "address")).values()
+    common = [f"{host}/{'page/' * 200}{number}" for host in RARE_WORDS for number in range(700)]
+    unruled = [f"new.test/{word}" for word in RARE_WORDS.values()]
+    pages = pages_of(spark, [f"http://{address}" for address in (*unruled, *once, *common)])
+    judged = judge_urls(pages, [Rule(BLOCK, "bad.test"), Rule(ALLOW, "good.test")]).where("id < 2")
+    rejected, accepted = column(judged, "judged")
+    assert rejected.block_probability > 0.9 and accepted.block_probability < 0.1
+
+
 def test_urls_without_a_rule_are_judged_by_what_they_resemble(spark):
     chance = random.Random(1)
     hosts = [("bad.test", True), ("good.test", False), ("new.test", True), ("new.test", False)] * 150
@@ -110,7 +125,7 @@ def test_probabilities_are_calibrated_under_noisy_labels(spark):
     chance, rates = random.Random(2), {True: 0.8, False: 0.1}
     rows = [(made_up_path(chance, spam), chance.random() < rates[spam]) for spam in [True, False] * 4000]
     model = fit_url_model(local_table(spark, rows[:7000], EXAMPLES))
-    held_out = local_table(spark, rows[7000:], EXAMPLES).withColumn("p", block_probability(model, "address"))
+    held_out = with_block_probability(local_table(spark, rows[7000:], EXAMPLES), model, "address", "p")
     halves = held_out.toPandas().assign(blocked=lambda rows: rows.p > 0.5).groupby("blocked")
     assert halves.p.mean().tolist() == approx(halves.rejected.mean().tolist(), abs=0.05)
     assert halves.rejected.mean().tolist() == approx([rates[False], rates[True]], abs=0.1)
