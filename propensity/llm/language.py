@@ -69,15 +69,14 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> La
     return LanguageModel(languages, np.log(documents / documents.sum()), np.log(probabilities))
 
 
-def identify_language(
-    model: LanguageModel, text: Column | str = "text", most_languages: int = 3, penalty: float = 12.0
-) -> Column:
+def identify_language(model: LanguageModel, text: Column | str = "text", penalty: float = 12.0) -> Column:
     """A struct of ``lang``, ``score`` and ``shares`` for each whole text.
 
     ``shares`` maps the chosen languages to their proportions; what is missing from 1 is in no known
     language. ``lang`` is the known language that fits the most text, on a tie the commoner and then
     the first by name. ``score`` is its proportion, or its posterior probability if the text is not
     mixed. Each language after the first costs ``penalty`` nats plus half the log of the number of runs.
+    Nothing else limits the set: it can hold every known language and the background.
 
     A text that is null or has no letter gets ``und``, score 0 and no shares, as does every text if
     the model knows no language. Rows are judged one by one from their text, without a shuffle.
@@ -85,7 +84,7 @@ def identify_language(
     shared = per_worker(LanguageModel, model.languages, model.log_priors, model.log_probabilities)
 
     def identify(texts: pa.Array) -> pa.Array:
-        return _identify(shared(), texts, most_languages, penalty)
+        return _identify(shared(), texts, penalty)
 
     return per_text(identify, text, "lang string, score double, shares map<string, double>", _SLICE_BYTES)
 
@@ -141,22 +140,38 @@ def estimate_shares(
     return shares, row_sums(np.log(totals), offsets)
 
 
+def _fit_ceilings(likelihoods: np.ndarray, n_runs: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Per text a log-likelihood that no proportions exceed, by Jensen's inequality around ``shares``."""
+    offsets, totals = offsets_of(n_runs), (likelihoods * np.repeat(shares, n_runs, axis=0)).sum(1)
+    steepest = row_sums(likelihoods / totals[:, None], offsets).max(1)
+    return row_sums(np.log(totals), offsets) + n_runs * np.log(steepest / n_runs)
+
+
 def _best_mixtures(
-    likelihoods: np.ndarray, n_runs: np.ndarray, costs: np.ndarray, most_languages: int
+    likelihoods: np.ndarray, n_runs: np.ndarray, costs: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Among the leading two, three, ... languages, the set with the best penalised likelihood."""
+    """Among the leading two, three, ... languages, the set with the best penalised likelihood.
+
+    A text's set grows until no larger one could make up for its penalty.
+    """
     free, _ = estimate_shares(likelihoods, n_runs, np.ones((len(n_runs), likelihoods.shape[1])))
     rank = np.argsort(np.argsort(-free, axis=1, kind="stable"), axis=1)
+    ceilings = _fit_ceilings(likelihoods, n_runs, free)
     best_shares, best_fit = free, np.full(len(n_runs), -np.inf)
-    for size in range(2, min(most_languages, free.shape[1]) + 1):
-        shares, fit = estimate_shares(likelihoods, n_runs, rank < size)
-        fit -= (size - 1) * costs
-        best_shares = np.where((fit > best_fit)[:, None], shares, best_shares)
-        best_fit = np.maximum(fit, best_fit)
+    for size in range(2, free.shape[1] + 1):
+        growing = ceilings - (size - 1) * costs > best_fit
+        if not growing.any():
+            break
+        runs = likelihoods[np.repeat(growing, n_runs)]
+        shares, fit = estimate_shares(runs, n_runs[growing], rank[growing] < size)
+        fit -= (size - 1) * costs[growing]
+        better = fit > best_fit[growing]
+        improved = np.flatnonzero(growing)[better]
+        best_shares[improved], best_fit[improved] = shares[better], fit[better]
     return best_shares, best_fit
 
 
-def _identify(model: LanguageModel, texts: pa.Array, most_languages: int, penalty: float) -> pa.Array:
+def _identify(model: LanguageModel, texts: pa.Array, penalty: float) -> pa.Array:
     evidence, n_runs = _run_evidence(model, plain_words(texts, digits=False))
     alone = row_sums(evidence, offsets_of(n_runs))
     belief = alone + np.append(model.log_priors, model.log_priors.min(initial=0))
@@ -168,7 +183,7 @@ def _identify(model: LanguageModel, texts: pa.Array, most_languages: int, penalt
     costs = penalty + np.log(np.maximum(n_runs, 1)) / 2
     doubtful = alone.max(1) < -costs
     likelihoods = np.exp(evidence[np.repeat(doubtful, n_runs)])
-    mixtures, fits = _best_mixtures(likelihoods, n_runs[doubtful], costs[doubtful], most_languages)
+    mixtures, fits = _best_mixtures(likelihoods, n_runs[doubtful], costs[doubtful])
     won = fits > alone.max(1)[doubtful]
     mixed = np.flatnonzero(doubtful)[won]
     shares[mixed] = scores[mixed] = mixtures[won]

@@ -51,6 +51,19 @@ def test_the_language_set_and_its_proportions_are_recovered(identify):
     assert (late.lang, late.score) == ("xb", approx(0.6, abs=0.01))
 
 
+def test_a_text_can_hold_every_language_and_unknown_text_too(spark):
+    syllables = SYLLABLES | {"xd": "λα μπο ρε θι ξυ ψω"}
+    examples = [(language, prose(600, 1, parts)) for language, parts in syllables.items()]
+    model = fit_languages(local_table(spark, examples, "lang string, text string"))
+    sizes = {"xa": 160, "xb": 120, "xc": 80, "xd": 40}
+    known = " ".join(prose(size, 2, syllables[language]) for language, size in sizes.items())
+    rows = documents(spark, [known, f"{known} {prose(100, 0, '漢 字 文 書 語 言')}"])
+    found = column(rows.withColumn("found", identify_language(model)), "found", "doc_id")
+    for row, n_words in zip(found, (400, 500), strict=True):
+        assert row.shares == approx({language: size / n_words for language, size in sizes.items()}, abs=0.01)
+        assert (row.lang, row.score) == ("xa", approx(160 / n_words, abs=0.01))
+
+
 def test_a_language_has_to_outweigh_its_penalty(identify):
     text = speak("xa", 200) + speak("xc", 3)
     assert set(identify(text)[0].shares) == {"xa"}
