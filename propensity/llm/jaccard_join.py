@@ -130,9 +130,10 @@ def _anchors(index: Index, scratch: Scratch) -> DataFrame:
     per_set = index.probes.join(busiest, "list").groupBy("set_id", "size")
     anchors = scratch.store(per_set.agg(F.max(F.greatest("busiest", standing))["set_id"].alias("anchor")))
     # Probes avoid the longest lists and so may miss the centre. Going on to the anchor's own anchor
-    # gathers a group into few families.
+    # gathers a group into few families. An anchor whose probes meet no posting has none, and stays.
     onward = anchors.selectExpr("set_id AS anchor", "anchor AS centre")
-    return salted_lookup(anchors, onward, "anchor", "set_id").selectExpr("set_id", "size", "centre AS anchor")
+    centred = salted_lookup(anchors, onward, "anchor", "set_id")
+    return centred.selectExpr("set_id", "size", "nvl(centre, anchor) AS anchor")
 
 
 def _links(docs: DataFrame, similarity: Similarity, scratch: Scratch, every_pair: bool) -> DataFrame:

@@ -12,7 +12,7 @@ from propensity.llm import jaccard_join, verification
 from propensity.llm.components import connected_components, spanning_stars
 from propensity.llm.frames import Scratch, salted_lookup
 from propensity.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
-from propensity.llm.pigeonhole import Similarity, build_index, suspect_ids
+from propensity.llm.pigeonhole import Index, Similarity, build_index, suspect_ids
 from propensity.runtime import local_table
 from tests.llm.support import (
     ODD_ROWS,
@@ -71,6 +71,20 @@ def test_components_equal_brute_force_although_comparisons_are_skipped(spark, mo
     assert records(found, "doc_id", "component_id") == list(enumerate(roots))
 
 
+def test_sets_still_link_when_their_anchor_has_no_anchor_of_its_own(spark, monkeypatch):
+    def one_list(sets, *_):
+        """All sets are posted in list 0. The busiest, document 2, probes only an empty list."""
+        entries = sets.selectExpr("set_id", "100 AS size", "node.doc_id + 1 AS load")
+        probes = entries.withColumn("list", F.expr("IF(load = 3, 1, 0)"))
+        return Index(entries.withColumn("list", F.lit(0)), probes)
+
+    monkeypatch.setattr(jaccard_join, "build_index", one_list)
+    base, unrelated = prose(102, "base"), prose(102, "unrelated")
+    texts = [base, replace_words(base, [50]), unrelated, unrelated]
+    found = similar_groups(documents(spark, texts), Similarity(3, 0.9))
+    assert records(found, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 2)]
+
+
 def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, monkeypatch):
     base, visits = prose(200, "base"), []
 
