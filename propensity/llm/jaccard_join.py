@@ -6,8 +6,9 @@ No list, bucket or number of partners is capped.
 
 To keep a large group of near copies from costing all its pairs, each set is first compared with its
 anchor, the busiest set in the lists that it probes. The sets that link with one anchor are its core
-and the rest its fringe. Probes are then joined to these families instead of to single sets. For
-components, sets of one core need no comparison with each other.
+and the rest its fringe. Probes are then joined to these families instead of to single sets, and only
+to those at least as large as their own. For components, sets of one core need no comparison with
+each other.
 
 In every function, a null or blank text has the empty set and links with nothing. Rows are judged by
 their own text even where ``doc_id`` repeats. A null id counts as the highest. Empty tables give
@@ -136,6 +137,12 @@ def _anchors(index: Index, scratch: Scratch) -> DataFrame:
     return centred.selectExpr("set_id", "size", "nvl(centre, anchor) AS anchor")
 
 
+def _ranked_by_size(families: DataFrame) -> DataFrame:
+    """Put the number of its sets first in each ``family``, so that the larger one compares as greater."""
+    counted = salted_lookup(families, families.groupBy("family").count(), "family", spread_by="set_id")
+    return counted.selectExpr("set_id", "size", "struct(count, family.core, family.anchor) AS family")
+
+
 def _links(docs: DataFrame, similarity: Similarity, scratch: Scratch, every_pair: bool) -> DataFrame:
     """Verified links between classes: all of them, or enough to connect what all of them connect."""
     sets = _suspect_sets(docs, similarity, scratch)
@@ -146,12 +153,14 @@ def _links(docs: DataFrame, similarity: Similarity, scratch: Scratch, every_pair
     leaders = followers.selectExpr("family AS set_id", "0 AS size", "family").distinct()
     to_anchors = scratch.store(verified_links(leaders, followers, sets, similarity, every_pair=True))
     family = "struct(set_id = anchor OR similarity IS NOT NULL AS core, anchor) AS family"
-    families = scratch.store(anchors.join(to_anchors, "set_id", "left").selectExpr("set_id", "size", family))
+    placed = anchors.join(to_anchors, "set_id", "left").selectExpr("set_id", "size", family)
+    families = scratch.store(_ranked_by_size(placed))
 
     posted = scratch.store(index.postings.join(families, "set_id").select("list", "family").distinct())
-    reached = index.probes.join(posted, "list").select("set_id", "family").distinct()
-    # Both sets of a similar pair reach each other's family, so visits in one direction are enough.
+    probes = index.probes.drop("size").join(families.withColumnRenamed("family", "home"), "set_id")
+    # Both sets of a similar pair reach each other's family, so visits in one direction are enough. The
+    # smaller family travels: the other way round, a large one would be sent whole to each of many.
     at_home = (F.col("family") == F.col("home")) & (F.lit(every_pair) | ~F.col("home.core"))
-    visits = reached.join(families.withColumnRenamed("family", "home"), "set_id")
-    visitors = scratch.store(visits.where((F.col("family") > F.col("home")) | at_home).drop("home"))
+    visits = probes.join(posted, "list").where((F.col("family") > F.col("home")) | at_home)
+    visitors = scratch.store(visits.select("set_id", "size", "family").distinct())
     return to_anchors.union(verified_links(families, visitors, sets, similarity, every_pair))

@@ -99,6 +99,29 @@ def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, mon
     assert sum(visits) < 1500
 
 
+def test_a_large_group_is_not_sent_to_the_strangers_in_one_of_its_lists(spark, monkeypatch):
+    def shared_list(sets, *_):
+        """The first 100 sets probe lists 0 to 2. The others probe their own, but are posted in list 2."""
+        entries = sets.selectExpr("set_id", "200 AS size", "node.doc_id AS number")
+        group = entries.where("number < 100").selectExpr("*", "200 - number AS load")
+        group = group.withColumn("list", F.explode(F.lit([0, 1, 2])))
+        strangers = entries.where("number >= 100").selectExpr("*", "1L AS load", "number AS list")
+        probes = group.union(strangers)
+        return Index(probes.union(strangers.withColumn("list", F.lit(2))), probes)
+
+    def counting(hosts, visitors, *arguments, **options):
+        visits.append(visitors.count())
+        return verification.verified_links(hosts, visitors, *arguments, **options)
+
+    base, visits = prose(200, "base"), []
+    monkeypatch.setattr(jaccard_join, "build_index", shared_list)
+    monkeypatch.setattr(jaccard_join, "verified_links", counting)
+    texts = [base, *(replace_words(base, [at]) for at in range(99)), *(prose(200, n % 20) for n in range(40))]
+    found = similar_groups(documents(spark, texts), Similarity(3, 0.9))
+    assert records(found.groupBy("component_id").count()) == [(0, 100), *((n, 2) for n in range(100, 120))]
+    assert visits == [99, 0]
+
+
 def test_unrelated_texts_are_never_indexed_and_probes_avoid_boilerplate(spark):
     boilerplate = prose(260, "boilerplate")
     texts = [*(prose(300, n) for n in range(50)), *(f"{boilerplate} {prose(60, -n)}" for n in range(1, 51))]
