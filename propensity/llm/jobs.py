@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.llm.batches import whole_text
-from propensity.llm.curriculum import plan_mix, repeating_schedules
+from propensity.llm.curriculum import plan_mix, repeating_schedules, training_order
 from propensity.llm.decontamination import flag_contaminated
 from propensity.llm.fingerprints import text_fingerprints
 from propensity.llm.jaccard_join import similar_groups
@@ -24,6 +24,7 @@ from propensity.llm.token_files import read_token_files, write_token_files
 from propensity.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from propensity.llm.vocabulary import tokenizer_file
 from propensity.runtime import output_folder, spread, stored
+from propensity.sources.parquet_files import write_table
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
@@ -93,18 +94,35 @@ def near_duplicate_groups(
 
 
 def source_mix(
-    spark: SparkSession, data_dir: str, budget: float = MIX_BUDGET, max_epochs: int = MAX_EPOCHS
+    spark: SparkSession,
+    data_dir: str,
+    budget: float = MIX_BUDGET,
+    max_epochs: int = MAX_EPOCHS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Say how many words a curriculum takes from each document, and when it first and last does."""
+    """Write a curriculum's ``training_order``, and say how many words it takes from each document, and when.
+
+    The order has a row per use, sorted by ``position`` within and across its files. Its ``row_key``
+    tells documents apart even where ``doc_id`` is null or repeated.
+    """
     schedules = repeating_schedules(_table(spark, data_dir, "documents"), SCHEDULES)
-    return plan_mix(_documents(spark, data_dir), schedules, budget, max_epochs).selectExpr(
+    mixed = plan_mix(_documents(spark, data_dir), schedules, budget, max_epochs)
+    planned = stored(mixed.selectExpr("monotonically_increasing_id() AS row_key", "doc_id", "source", "mix"))
+    folder = f"{output_folder(spark, 'source_mix', output_dir)}/training_order"
+    order = write_table(training_order(planned.select("*", "mix.size")), folder)
+    uses = order.groupBy("row_key").agg(
+        F.sum("size").alias("taken"),
+        F.min("position").alias("first_position"),
+        F.max("position").alias("last_position"),
+    )
+    return planned.join(uses, "row_key", "left").selectExpr(
         "doc_id",
         "mix.size",
         "mix.source_size",
         "mix.target",
-        "mix.taken",
-        "array_min(mix.positions) AS first_position",
-        "array_max(mix.positions) AS last_position",
+        "nvl(taken, 0) AS taken",
+        "first_position",
+        "last_position",
     )
 
 

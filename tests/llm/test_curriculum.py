@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -96,3 +97,16 @@ def test_the_job_meets_the_targets_of_a_plain_resharing(spark, data_dir):
     assert sources.target.max().tolist() == approx(targets.tolist())
     assert (abs(sources.taken.sum() - targets) <= sources["size"].max() / 2).all()
     assert set(rows.taken / rows["size"]) == {0, 1, 2}
+
+
+def test_the_job_writes_every_use_in_training_order(spark, data_dir, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = jobs.source_mix(spark, data_dir, output_dir=str(tmp_path)).toPandas()
+    parts = sorted((tmp_path / "training_order").glob("part-*"))
+    order = pd.concat(map(pd.read_parquet, parts))
+    assert len(parts) > 1 and order.position.is_monotonic_increasing
+    used, uses = rows[rows.taken > 0].set_index("doc_id"), order.groupby("doc_id")
+    assert uses["size"].sum().to_dict() == used.taken.to_dict()
+    assert uses.position.first().to_dict() == used.first_position.to_dict()
+    assert uses.position.last().to_dict() == used.last_position.to_dict()
+    assert len(used) < len(rows) == len(read_pandas(data_dir, "documents"))
