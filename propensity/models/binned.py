@@ -1,6 +1,6 @@
 """A training sample reduced to a bin number per cell, and sums over it.
 
-Rows are packed into blocks, one per Arrow batch, that are written once and stay cached on the executors.
+Rows are packed into blocks of bounded size that are written once and stay cached on the executors.
 A pass runs a NumPy function over every block, and only the sum of its results leaves a task. No pass
 plans the sample's own query again, and a lost executor's blocks are read back instead of rebuilt.
 """
@@ -29,6 +29,9 @@ MOST_BINS = 1 << 16
 DRAW_RANGE = 1 << 16
 
 _BLOCK_SCHEMA = "bins binary, labels binary, hashes binary, state binary"
+# Enough rows to hide the cost of a NumPy call, and few enough for the processor's cache.
+_BLOCK_ROWS = 1 << 15
+_BLOCK_CELLS = 1 << 23
 
 # At least this many partial sums fit within the histogram limit, and are merged in one step.
 _MIN_FAN_IN = 8
@@ -51,6 +54,18 @@ def row_draws(block: Block, stream: int) -> np.ndarray:
     return ((block.hashes * np.uint64(stream | 1)) >> np.uint64(48)).view(np.int64)
 
 
+def _in_blocks_of(size: int, parts: Iterable[Block]) -> Iterator[Block]:
+    """The same rows in blocks of ``size``, and a last one that may be smaller."""
+    rest = None
+    for part in parts:
+        rest = part if rest is None else Block(*(np.concatenate(pair, -1) for pair in zip(rest, part)))
+        while len(rest.labels) >= size:
+            yield Block(*(array[..., :size] for array in rest))
+            rest = Block(*(array[..., size:] for array in rest))
+    if rest is not None and len(rest.labels):
+        yield rest
+
+
 def _pack(block: Block) -> pa.RecordBatch:
     return pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
 
@@ -93,11 +108,14 @@ class BinnedSample:
             row[: len(found.get(name, []))] = found.get(name, [])
         self._limit = HISTOGRAM_BYTES.get(sample.rows.sparkSession)
 
+        def binned(batch: pa.RecordBatch) -> Block:
+            hashes, labels, *values = (part.to_numpy(zero_copy_only=False) for part in batch)
+            bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, values)], bin_type)
+            return Block(bins, labels, hashes, np.zeros((0, len(labels))))
+
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                hashes, labels, *values = (part.to_numpy(zero_copy_only=False) for part in batch)
-                bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, values)], bin_type)
-                yield _pack(Block(bins, labels, hashes, np.zeros((0, len(labels)))))
+            size = min(_BLOCK_ROWS, math.ceil(_BLOCK_CELLS / len(cuts)))
+            return map(_pack, _in_blocks_of(size, map(binned, batches)))
 
         lowest = "double('-inf')"
         columns = sample.rows.selectExpr(

@@ -11,10 +11,10 @@ from typing import Self
 import numpy as np
 
 from propensity.models.binned import DEFAULT_BINS, DRAW_RANGE, MOST_BINS, BinnedSample, Block, row_draws
-from propensity.models.growth import TreeLearner, grow
+from propensity.models.growth import RowStatistics, TreeLearner, grow
 from propensity.models.learners import Scorer
 from propensity.models.samples import HeldSample
-from propensity.models.trees import Tree, TreeScorer, add_up, sigmoid
+from propensity.models.trees import Ensemble, Tree, TreeScorer, sigmoid
 
 # Margins are written out after this many trees. In between, each tree replays the newer ones once.
 _TREES_PER_UPDATE = 50
@@ -85,7 +85,7 @@ class BoostedTrees(TreeLearner):
             applied = 0
             for tree_no in range(max(lengths.values())):
                 if tree_no - applied == _TREES_PER_UPDATE:
-                    recent = [trees[applied:] for trees in chains.values()]
+                    recent = [Ensemble(trees[applied:]) for trees in chains.values()]
                     binned.write_state(functools.partial(_margins_after, recent))
                     applied = tree_no
                 growing = [(number, shape) for number, shape in enumerate(chains) if tree_no < lengths[shape]]
@@ -112,33 +112,32 @@ def _written_margins(chain_no: int, block: Block) -> np.ndarray:
     return block.state[chain_no] if len(block.state) else np.zeros(len(block.labels))
 
 
-def _margins_after(recent: list[list[Tree]], block: Block) -> np.ndarray:
-    rows = np.arange(len(block.labels))
-    added = (add_up(trees, block.bins, rows) for trees in recent)
+def _margins_after(recent: list[Ensemble], block: Block) -> np.ndarray:
+    added = (trees.add_up(block.bins) for trees in recent)
     return np.array([_written_margins(chain_no, block) + more for chain_no, more in enumerate(added)])
 
 
 def _derivatives(
-    chain_no: int, recent: list[Tree], stream: int, share: float, positive_weight: float, block: Block
+    chain_no: int, recent: Ensemble, stream: int, share: float, positive_weight: float, block: Block
 ) -> np.ndarray:
-    """The gradient and curvature of each row's weighted loss; NaN for the rows not drawn for a tree."""
-    rows = np.flatnonzero(row_draws(block, stream) < share * DRAW_RANGE)
-    predicted = sigmoid(_written_margins(chain_no, block).take(rows) + add_up(recent, block.bins, rows))
-    labels = block.labels.take(rows)
-    weights = np.where(labels, positive_weight, 1.0)
-    derivatives = np.full((2, len(block.labels)), np.nan)
-    derivatives[:, rows] = weights * np.array([predicted - labels, predicted * (1 - predicted)])
-    return derivatives
+    """The gradient and curvature of each row's weighted loss; zero for the rows not drawn for a tree."""
+    predicted = sigmoid(_written_margins(chain_no, block) + recent.add_up(block.bins))
+    weights = np.where(block.labels, positive_weight, 1.0) * (row_draws(block, stream) < share * DRAW_RANGE)
+    return weights * np.array([predicted - block.labels, predicted * (1 - predicted)])
 
 
 def _stacked(parts: Sequence[Callable[[Block], np.ndarray]], block: Block) -> np.ndarray:
     return np.vstack([part(block) for part in parts])
 
 
-def _drawn_derivatives(place: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
-    derivatives = block.state[2 * place : 2 * place + 2]
-    rows = np.flatnonzero(~np.isnan(derivatives[0]))
-    return rows, derivatives.take(rows, 1)
+def _paired_derivatives(place: int, block: Block) -> np.ndarray:
+    pairs = np.empty(len(block.labels), complex)
+    pairs.real, pairs.imag = block.state[2 * place : 2 * place + 2]
+    return pairs
+
+
+def _both_derivatives(sums: np.ndarray) -> list[np.ndarray]:
+    return [sums.real, sums.imag]
 
 
 class _BoostingRule:
@@ -162,9 +161,9 @@ class _BoostingRule:
         self.depth = settings.max_depth
         self.min_gain = settings.gamma
         stream = int(random.integers(1 << 64, dtype=np.uint64))
-        self.statistics = functools.partial(_drawn_derivatives, place)
+        self.statistics = RowStatistics(functools.partial(_paired_derivatives, place), _both_derivatives)
         self.derivatives = functools.partial(
-            _derivatives, chain_no, recent, stream, settings.row_sample, settings.positive_weight
+            _derivatives, chain_no, Ensemble(recent), stream, settings.row_sample, settings.positive_weight
         )
 
     def candidates(self, nodes: int) -> np.ndarray:

@@ -12,7 +12,7 @@ from typing import Self
 import numpy as np
 
 from propensity.models.binned import DEFAULT_BINS, DRAW_RANGE, MOST_BINS, BinnedSample, Block, row_draws
-from propensity.models.growth import TreeLearner, grow
+from propensity.models.growth import RowStatistics, TreeLearner, grow
 from propensity.models.learners import Scorer
 from propensity.models.samples import ClassCounts, ClassWeights, HeldSample
 from propensity.models.trees import TreeScorer
@@ -23,6 +23,8 @@ _FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2, "all": int}
 # can decide without seeing any other row. This maps a uniform draw to that number.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(10)])
 _COPIES = np.searchsorted(_POISSON_CDF, (np.arange(DRAW_RANGE) + 0.5) / DRAW_RANGE).astype(np.uint8)
+# Three counts share one integer. Each has room for ten copies of every row of a block.
+_COUNT_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -109,12 +111,15 @@ class RandomForest(TreeLearner):
         return counts.balanced_weights if is_balanced else ClassWeights(1, 1)
 
 
-def _bootstrap_counts(stream: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The rows drawn for a tree, their copies as negatives and as positives, and a 1 for each."""
-    copies = _COPIES.take(row_draws(block, stream))
-    rows = np.flatnonzero(copies > 0)
-    copies, labels = copies.take(rows), block.labels.take(rows)
-    return rows, np.array([copies * ~labels, copies * labels, copies > 0], float)
+def _bootstrap_counts(stream: int, block: Block) -> np.ndarray:
+    """Each row's copies in a tree as a negative and as a positive, and a 1 if it is drawn at all."""
+    copies = np.arange(len(_POISSON_CDF) + 1)[:, None]
+    counts = copies << np.array([0, _COUNT_BITS]) | np.sign(copies) << 2 * _COUNT_BITS
+    return counts.take(2 * _COPIES.take(row_draws(block, stream)) + block.labels.view(np.uint8))
+
+
+def _three_counts(sums: np.ndarray) -> list[np.ndarray]:
+    return [sums >> place * _COUNT_BITS & (1 << _COUNT_BITS) - 1 for place in range(3)]
 
 
 class _ForestRule:
@@ -128,7 +133,7 @@ class _ForestRule:
         self._weights = forest.weights(sample.counts)
         self.depth = depth
         stream = int(self._random.integers(1 << 64, dtype=np.uint64))
-        self.statistics = functools.partial(_bootstrap_counts, stream)
+        self.statistics = RowStatistics(functools.partial(_bootstrap_counts, stream), _three_counts)
 
     def candidates(self, nodes: int) -> np.ndarray:
         shuffled = self._random.random((nodes, self._features)).argsort(axis=1)

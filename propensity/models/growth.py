@@ -22,13 +22,23 @@ import numpy as np
 from propensity.models.binned import BinnedSample, Block
 from propensity.models.learners import Learner, Scorer
 from propensity.models.samples import HeldSample
-from propensity.models.trees import Tree, find_leaves
-
-# The rows of a block that a tree learns from, and an array for each of their statistics.
-RowStatistics = Callable[[Block], tuple[np.ndarray, np.ndarray]]
+from propensity.models.trees import Ensemble, Tree
 
 # A gain below this share of its node's quality is rounding noise.
 _NOISE = 1e-12
+# For so few nodes, masking whole columns is faster than looking up each row's cells.
+_FEW_NODES = 32
+
+
+class RowStatistics(NamedTuple):
+    """All statistics of a row travel in one number, so that a histogram takes one addition per row.
+
+    ``packed`` gives that number for each row of a block, and zero for a row that the tree does not
+    learn from. ``unpacked`` takes sums of such numbers over one block apart again.
+    """
+
+    packed: Callable[[Block], np.ndarray]
+    unpacked: Callable[[np.ndarray], Sequence[np.ndarray]]
 
 
 class TreeLearner(Learner):
@@ -99,20 +109,44 @@ def _histograms(requests: Sequence[_Request], flat: np.ndarray) -> Iterator[np.n
         start += _cells(request)
 
 
-def _add_block(requests: Sequence[_Request], block: Block, flat: np.ndarray) -> None:
-    cells = block.bins.ravel()
-    for request, histogram in zip(requests, _histograms(requests, flat)):
-        rows, statistics = request.statistics(block)
-        places = np.full(len(request.tree.left), -1)
-        places[request.nodes] = np.arange(len(request.nodes))
-        place = places.take(find_leaves(request.tree, block.bins, rows))
-        wanted = np.flatnonzero(place >= 0)
-        rows, place, statistics = rows.take(wanted), place.take(wanted), statistics.take(wanted, 1)
-        first_bin = place * request.shape[-1]
-        for candidate, starts in enumerate(request.features.T * len(block.labels)):
-            bins = first_bin + cells.take(starts.take(place) + rows)
-            for totals, amounts in zip(histogram[:, :, candidate], statistics):
-                totals += np.bincount(bins, amounts, totals.size).reshape(totals.shape)
+def _candidate_bins(
+    features: np.ndarray, own: np.ndarray, paths: np.ndarray, bins: np.ndarray
+) -> np.ndarray:
+    """By candidate, each row's bin in that feature of its node. ``own`` holds the path to each node."""
+    found = bins[features[0]]
+    others = np.flatnonzero((features != features[0]).any(axis=1))
+    if len(others) > _FEW_NODES:
+        starts = np.zeros((features.shape[1], int(max(own.max(), paths.max())) + 1), np.intp)
+        starts[:, own] = features.T * len(paths)
+        for chosen, start in zip(found, starts):
+            chosen[:] = bins.take(start.take(paths) + np.arange(len(paths)))
+        return found
+    for place in others:
+        change = bins[features[place]]
+        change ^= found
+        change &= -(paths == int(own[place])).astype(bins.dtype)
+        found ^= change
+    return found
+
+
+def _add_block(requests: Sequence[_Request], trees: Ensemble, block: Block, flat: np.ndarray) -> None:
+    routes = trees.paths(block.bins)
+    for request, histogram, (paths, leaves) in zip(requests, _histograms(requests, flat), routes):
+        _, nodes, candidates, bins = request.shape
+        # A leaf above the last level has several numbers, of which its rows get the lowest.
+        lowest = np.full(len(request.tree.left), len(leaves))
+        np.minimum.at(lowest, leaves, np.arange(len(leaves)))
+        own = lowest[request.nodes]
+        # The rows of all other nodes go to one more histogram, which is left out at the end.
+        first_bins = np.full(len(leaves), nodes * bins, np.min_scalar_type((nodes + 1) * bins))
+        first_bins[own] = np.arange(nodes) * bins
+        cells = first_bins.take(paths) + _candidate_bins(request.features, own, paths, block.bins)
+        amounts = request.statistics.packed(block)
+        sums = np.zeros((candidates, nodes + 1, bins), amounts.dtype)
+        for totals, places in zip(sums, cells):
+            np.add.at(totals.ravel(), places.astype(np.intp), amounts)
+        for totals, more in zip(histogram, request.statistics.unpacked(sums[:, :nodes])):
+            totals += more.swapaxes(0, 1)
 
 
 def grow(sample: BinnedSample, rules: Sequence[GrowthRule]) -> list[Tree]:
@@ -123,7 +157,8 @@ def grow(sample: BinnedSample, rules: Sequence[GrowthRule]) -> list[Tree]:
         requests = list(_requests(trees, rules, open_nodes, sample))
         open_nodes = {}
         for batch in _passes(requests, sample.cells_per_pass):
-            flat = sample.sum(functools.partial(_add_block, batch), sum(map(_cells, batch)))
+            so_far = Ensemble([request.tree for request in batch])
+            flat = sample.sum(functools.partial(_add_block, batch, so_far), sum(map(_cells, batch)))
             for request, histogram in zip(batch, _histograms(batch, flat)):
                 tree_no = request.tree_no
                 trees[tree_no], opened = _split(trees[tree_no], rules[tree_no], request, histogram)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,6 +17,11 @@ from propensity.models.learners import Scorer
 from propensity.models.vectors import with_slots
 from propensity.operators.columns import derive
 
+# Up to this depth a row's path fits in a byte, and trying every node on packed bits beats following it.
+_MAX_PACKED_DEPTH = 8
+# So many bytes of node masks are worked on at once, which keeps them in the processor's cache.
+_MASK_BYTES = 1 << 19
+
 
 class Tree(NamedTuple):
     """One entry per node, level by level from the root.
@@ -61,21 +66,69 @@ def find_leaves(tree: Tree, columns: np.ndarray, rows: np.ndarray) -> np.ndarray
     return nodes
 
 
-def add_up(trees: list[Tree], columns: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The sum of the leaf values that each of ``rows`` reaches."""
-    total = np.zeros(len(rows))
-    for tree in trees:
-        total += tree.value.take(find_leaves(tree, columns, rows))
-    return total
+class Ensemble:
+    """Sends the rows of a features-by-rows matrix down many trees together.
+
+    Each distinct split is tested once for all trees, and a node's rows are a mask of one bit each.
+    """
+
+    def __init__(self, trees: Sequence[Tree]):
+        self.trees = trees
+        self._levels: list[np.ndarray] = []
+        depth = max((tree.level[-1] for tree in trees), default=0)
+        if not 0 < depth <= _MAX_PACKED_DEPTH:
+            return
+        joined, sizes = Tree(*map(np.concatenate, zip(*trees))), [len(tree.left) for tree in trees]
+        roots = np.cumsum([0, *sizes[:-1]])
+        left, nodes = joined.left + np.repeat(roots, sizes), roots[:, None]
+        splits = zip(joined.feature.tolist(), joined.threshold.tolist())
+        self._splits: dict[tuple[int, float], int] = {}
+        split_of = np.array([self._splits.setdefault(split, len(self._splits)) for split in splits])
+        for _ in range(depth):
+            self._levels.append(split_of[nodes])
+            nodes = np.hstack([left[nodes], left[nodes] + (left[nodes] != nodes)])
+        self._leaves = nodes - roots[:, None]
+
+    def paths(self, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each tree, the number of each row's path, and the leaf that each number leads to."""
+        size = columns.shape[1]
+        if not self._levels or not size:
+            for tree in self.trees:
+                yield find_leaves(tree, columns, np.arange(size)), np.arange(len(tree.left))
+            return
+        goes_right = np.array([np.packbits(_above(columns[at], limit)) for at, limit in self._splits])
+        step = max(_MASK_BYTES // (self._leaves.shape[1] * goes_right.shape[1]), 1)
+        for start in range(0, len(self.trees), step):
+            leaves = self._leaves[start : start + step]
+            masks = np.full((len(leaves), 1, goes_right.shape[1]), 0xFF, np.uint8)
+            paths = np.zeros((len(leaves), size), np.uint8)
+            for level, splits in enumerate(self._levels):
+                right = masks & goes_right[splits[start : start + step]]
+                paths += np.unpackbits(np.bitwise_or.reduce(right, 1), 1, size) * (1 << level)
+                if level + 1 < len(self._levels):
+                    masks = np.concatenate([masks ^ right, right], 1)
+            yield from zip(paths, leaves)
+
+    def add_up(self, columns: np.ndarray) -> np.ndarray:
+        """The sum of the leaf values that each row reaches."""
+        total = np.zeros(columns.shape[1])
+        for tree, (paths, leaves) in zip(self.trees, self.paths(columns)):
+            total += tree.value[leaves].take(paths)
+        return total
+
+
+def _above(values: np.ndarray, threshold: float) -> np.ndarray:
+    """Bin numbers are compared as they are, without being widened to doubles."""
+    return values > (int(threshold) if values.dtype.kind == "u" and threshold.is_integer() else threshold)
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -700, 700)))
 
 
-def _probabilities(trees: list[Tree], is_boosted: bool, columns: np.ndarray) -> np.ndarray:
-    total = add_up(trees, columns, np.arange(columns.shape[1]))
-    return sigmoid(total) if is_boosted else total / len(trees)
+def _probabilities(ensemble: Ensemble, is_boosted: bool, columns: np.ndarray) -> np.ndarray:
+    total = ensemble.add_up(columns)
+    return sigmoid(total) if is_boosted else total / len(ensemble.trees)
 
 
 @dataclass(eq=False)
@@ -103,7 +156,7 @@ class TreeScorer(Scorer, Stage):
     def with_scores(cls, rows: DataFrame, models: Mapping[str, TreeScorer]) -> DataFrame:
         """The features are sent to Python once, however many models read them."""
         features = list(dict.fromkeys(name for own in models.values() for name in own.features))
-        ensembles = [(own._trees_over(features), own.is_boosted) for own in models.values()]
+        ensembles = [(Ensemble(own._trees_over(features)), own.is_boosted) for own in models.values()]
 
         @F.arrow_udf("array<double>")
         def tree_scores(*inputs: pa.Array) -> pa.Array:

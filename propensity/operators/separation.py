@@ -17,7 +17,10 @@ from propensity.functions.values import as_number
 from propensity.operators.columns import derive, pick, summarize
 from propensity.operators.lookups import Lookup, attach
 from propensity.operators.ordering import Tally
-from propensity.runtime import condensed, scratch_scope
+from propensity.runtime import WINDOW_ROWS, condensed, scratch_scope, stored
+
+# A power of two, so that the edges of the bands of probabilities are exact doubles.
+_BANDS = 1 << 13
 
 
 def _share(count: str, total: str) -> str:
@@ -90,10 +93,29 @@ def ks_statistic(
 def ks_by_group(scored: DataFrame, groups: Sequence[str], label: str) -> dict[tuple, float | None]:
     """The exact KS of each of a few groups, such as the fits of a grid."""
     with scratch_scope():
-        measured = ks_of_tally(tally_scores(scored, groups, "score", label)).collect()
+        values = stored(_score_values(scored, groups, "score", label))
+        if values.count() > WINDOW_ROWS.get(scored.sparkSession):
+            values = _banded_away_from_peak(values.where("value IS NOT NULL"), groups)
+        measured = ks_of_tally(Tally.of(values, groups, positives="is_positive")).collect()
     return {row[: len(groups)]: row.ks for row in measured}
 
 
+def _banded_away_from_peak(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Give one value to all scores of a band in which the peak cannot lie, which leaves KS as it is.
+
+    The bands divide 0 to 1 evenly, and the outer two also take whatever lies beyond.
+    """
+    band = f"floor(least(greatest(value, 0D), 1D) * {_BANDS}) / {_BANDS}D"
+    banded = derive(values, {"value": band})
+    counts = summarize(banded, [*groups, "value"], row_count="count(*)", positives="count_if(is_positive)")
+    whole_group = f"(PARTITION BY {', '.join(map(quoted, groups))})" if groups else "()"
+    running = Tally(stored(counts), groups, largest_group=_BANDS + 1).running(descending=True)
+    wanted = derive(running, {"_wanted": _MAY_HOLD_PEAK.replace("whole_group", whole_group)}).where("_wanted")
+    spans = Lookup.of(summarize(wanted, groups, _lowest="min(value)", _highest="max(value)"), groups)
+    value = f"IF({band} >= _lowest AND {band} <= _highest, value, {band})"
+    return derive(attach(values, spans), {"value": value}).drop("_lowest", "_highest")
+
+
 def ks_curve(
     scored: DataFrame, groups: Sequence[str] = (), score: str = "score", label: str = "label"
 ) -> DataFrame:
