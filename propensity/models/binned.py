@@ -32,6 +32,8 @@ _BLOCK_SCHEMA = "bins binary, labels binary, hashes binary, state binary"
 # Enough rows to hide the cost of a NumPy call, and few enough for the processor's cache.
 _BLOCK_ROWS = 1 << 15
 _BLOCK_CELLS = 1 << 23
+# Bins are far smaller than the numbers they stand for, so a task takes several of the sample's splits.
+_SPLITS_PER_TASK = 16
 
 # At least this many partial sums fit within the histogram limit, and are merged in one step.
 _MIN_FAN_IN = 8
@@ -126,8 +128,10 @@ class BinnedSample:
                 for place, name in enumerate(sample.features)
             ),
         )
+        cores = columns.sparkSession.sparkContext.defaultParallelism
+        waves = max(math.ceil(columns.rdd.getNumPartitions() / (cores * _SPLITS_PER_TASK)), 1)
         self._resources = ExitStack()
-        self._go_on_from(columns.mapInArrow(to_blocks, _BLOCK_SCHEMA))
+        self._go_on_from(columns.coalesce(waves * cores).mapInArrow(to_blocks, _BLOCK_SCHEMA))
 
     def __enter__(self) -> BinnedSample:
         return self

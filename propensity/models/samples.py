@@ -20,6 +20,8 @@ from propensity.runtime import cached
 
 # A fit makes dozens of passes, and a task with fewer cells than this costs more to start than run.
 _MIN_CELLS_PER_TASK = 200_000
+# However large the sample, a task reads no more than about this: 64 MB of doubles.
+_MAX_CELLS_PER_TASK = 8_000_000
 # How much of the executors' memory concurrent fits may fill with their copies: 128 MB of doubles.
 _MAX_CELLS_PER_CORE = 16_000_000
 
@@ -81,14 +83,19 @@ class Sample:
 
     @contextmanager
     def held(self) -> Iterator[HeldSample]:
-        """This sample, cached for repeated passes and spread over the cores it can keep busy."""
+        """This sample, cached for repeated passes, in tasks of bounded size that keep the cores busy."""
         rows = pick(self.rows, [*self.keys, *self.features, self.label])
-        counts = ClassCounts.of(rows, self.label)
+        splits = response_counts(derive(rows, {"_split": "spark_partition_id()"}), ["_split"], self.label)
+        totals = splits.selectExpr("sum(row_count)", "sum(positives)", "max(row_count)").first()
+        size, positives, largest = (total or 0 for total in totals)
+        counts = ClassCounts(size, positives)
         cells = max(counts.rows * len(self.features), 1)
         cores = rows.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(cells / (cores * _MAX_CELLS_PER_TASK))
         tasks = math.ceil(cells / _MIN_CELLS_PER_TASK)
-        if min(tasks, rows.rdd.getNumPartitions()) <= cores:
-            rows = rows.repartition(min(tasks, cores), *map(quoted, self.keys))
+        is_crowded = largest * len(self.features) > _MAX_CELLS_PER_TASK
+        if is_crowded or min(tasks, rows.rdd.getNumPartitions()) <= cores:
+            rows = rows.repartition(min(tasks, waves * cores), *map(quoted, self.keys))
         copies = threading.Semaphore(max(cores * _MAX_CELLS_PER_CORE // cells, 1))
         with cached(rows):
             yield HeldSample(rows, self.features, self.label, self.keys, counts, copies)
