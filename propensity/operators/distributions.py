@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.literals import double
-from propensity.operators.columns import MELTED_LABEL, derive, melt_numbers, summarize
+from propensity.functions.values import as_number
+from propensity.operators.columns import MELTED_LABEL, derive, each, melt_numbers, summarize
 from propensity.operators.lookups import join_schema_sized
 from propensity.operators.ordering import Tally
 from propensity.runtime import local_table, scratch_scope
@@ -20,6 +23,9 @@ QUARTILES = {"quantile_25": 0.25, "quantile_50": 0.5, "quantile_75": 0.75}
 SPECIAL_ONE_IN = 10
 STRICT_MULTIPLE = 5
 
+# So many cells are counted together inside a task: 32 MB of doubles.
+_CELLS_PER_COUNT = 1 << 22
+
 
 def tally_features(rows: DataFrame, features: Sequence[str], label: str | None = None) -> Tally:
     """Count the rows, and with a label the positives, at each number of each feature."""
@@ -27,6 +33,34 @@ def tally_features(rows: DataFrame, features: Sequence[str], label: str | None =
     return Tally.of(melt_numbers(rows, features, label), ["feature"], positives=positives)
 
 
+def count_numbers(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Partial counts of the finite numbers: ``feature``, ``value`` and its ``copies`` in a run of rows.
+
+    Counting column by column within a task spares Spark a row for every single cell.
+    """
+    numbers = each(rows, features, as_number)
+    names, run_rows = list(numbers), _CELLS_PER_COUNT / max(len(numbers), 1)
+
+    def count_run(run: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, column in zip(names, pa.Table.from_batches(run).columns):
+            values, copies = np.unique(column.drop_null().to_numpy(), return_counts=True)
+            feature = pa.repeat(name, len(values))
+            yield pa.record_batch({"feature": feature, "value": values, "copies": copies})
+
+    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, size = [], 0
+        for batch in batches:
+            run.append(batch)
+            if (size := size + len(batch)) >= run_rows:
+                yield from count_run(run)
+                run, size = [], 0
+        if run:
+            yield from count_run(run)
+
+    columns = rows.selectExpr(*(f"{sql} AS number_{place}" for place, sql in enumerate(numbers.values())))
+    return columns.mapInArrow(count_task, "feature string, value double, copies bigint")
+
+
 def for_every_feature(
     report: DataFrame, features: Sequence[str], zero: Sequence[str] = ()
 ) -> DataFrame:
@@ -145,7 +179,7 @@ def exact_cuts(rows: DataFrame, features: Sequence[str], bins: int) -> dict[str,
     holds_cut = f"""{before} = 0 OR {before} * {even} DIV total_rows < cum_rows * {even} DIV total_rows
         OR (least({before}, total_rows - cum_rows) * 100 < total_rows AND {in_tail})"""
     with scratch_scope():
-        tally = tally_features(rows, features)
+        tally = Tally.of(count_numbers(rows, features), ["feature"], row_count="copies")
         sizes = tally.table.groupBy("feature").count().collect()
         has_few = F.col("feature").isin([name for name, size in sizes if size <= bins])
         found = tally.table.where(has_few).select("feature", "value")
