@@ -24,7 +24,15 @@ from propensity.operators.sampling import FOUR_WAY_SAMPLES, SAMPLE, four_way_spl
 from propensity.operators.separation import ks_statistic
 from propensity.plans.fits import STANDARD_L1
 from propensity.plans.tables import KEY, LABEL, Tables
-from propensity.runtime import concurrently, local_table, output_folder, stored, stored_briefly
+from propensity.runtime import (
+    COMPILED_METHODS,
+    concurrently,
+    local_table,
+    output_folder,
+    session_settings,
+    stored,
+    stored_briefly,
+)
 from propensity.sources.campaigns import CAMPAIGN, load_campaigns
 from propensity.sources.catalog import CATEGORICAL, CONTINUOUS, Catalog
 from propensity.sources.csv_files import write_csv, write_reports
@@ -107,32 +115,34 @@ def campaign_to_model(
     candidates = [name for name in rows.columns if name not in (*keys, label)]
     continuous, categorical = (listed.declared(kind, candidates) for kind in (CONTINUOUS, CATEGORICAL))
 
-    # The wide raw rows are read once; each later step reads only the sample that it needs.
-    needed = four_way_split(pick(rows, [*keys, *continuous, *categorical, label]), keys)
-    with stored_briefly(needed, [SAMPLE]) as split:
-        learner = Preparation(continuous, categorical, label, flag_special_values=True)
-        preparation = learner.fit(_sample(split, "profile"))
-        features = list(preparation.outputs)
-        transformed = pick(preparation.transform(split), [*keys, *features, label, SAMPLE])
-        prepared = write_table(transformed, f"{folder}/prepared", [SAMPLE])
-
-    dev = Sample(_sample(prepared, "dev"), features, label, keys)
-    fits = compare(learners, dev.without_duplicate_features(), _sample(prepared, "val1"))
-    # If val1 cannot tell the fits apart, the most strongly penalised one is the safest.
-    best = choose(fits) or fits[0]
-    reports = {
-        "ks_scores": results_table(spark, fits),
-        "coefficients": coefficient_report(spark, best.model, best.learner.c_value),
-        "val2_gains": gains_report(best.model, _sample(prepared, "val2"), label),
-    }
-    separation, *_ = concurrently(
-        spark,
-        [
-            lambda: ks_statistic(best.model.transform(prepared), [SAMPLE], label=label),
-            lambda: PipelineModel([preparation, best.model]).save(f"{folder}/model"),
-            lambda: write_reports(reports, folder),
-        ],
-    )
+    # With a writer open for each sample, the wide rows need not be sorted by sample first.
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(len(FOUR_WAY_SAMPLES) + 1)}
+    with session_settings(spark, COMPILED_METHODS | unsorted):
+        split = four_way_split(pick(rows, [*keys, *continuous, *categorical, label]), keys)
+        # Only the profile sample is read several times in its raw form, so only that is copied.
+        with stored_briefly(_sample(split, "profile")) as profile:
+            preparation = Preparation(continuous, categorical, label, flag_special_values=True).fit(profile)
+            features = list(preparation.outputs)
+            transformed = pick(preparation.transform(split), [*keys, *features, label, SAMPLE])
+            prepared = write_table(transformed, f"{folder}/prepared", [SAMPLE])
+
+        dev = Sample(_sample(prepared, "dev"), features, label, keys)
+        fits = compare(learners, dev.without_duplicate_features(), _sample(prepared, "val1"))
+        # If val1 cannot tell the fits apart, the most strongly penalised one is the safest.
+        best = choose(fits) or fits[0]
+        reports = {
+            "ks_scores": results_table(spark, fits),
+            "coefficients": coefficient_report(spark, best.model, best.learner.c_value),
+            "val2_gains": gains_report(best.model, _sample(prepared, "val2"), label),
+        }
+        separation, *_ = concurrently(
+            spark,
+            [
+                lambda: ks_statistic(best.model.transform(prepared), [SAMPLE], label=label),
+                lambda: PipelineModel([preparation, best.model]).save(f"{folder}/model"),
+                lambda: write_reports(reports, folder),
+            ],
+        )
     chosen = [(name, best.learner.c_value) for name in FOUR_WAY_SAMPLES]
     report = local_table(spark, chosen, f"{SAMPLE} string, c_value double").join(separation, SAMPLE, "left")
     sizes = ["row_count", "positives"]
