@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml import feature as spark_features
 from pyspark.sql import Column, DataFrame
@@ -18,9 +20,13 @@ from propensity.operators.columns import derive, each, melt, melt_levels, summar
 from propensity.operators.lookups import Lookup, attach, join_schema_sized, row_bytes
 from propensity.operators.ordering import ranked
 from propensity.runtime import local_table, stored
+from propensity.sources.parquet_files import arrow_location, write_row_groups
 
 COLUMNS, VECTOR = "columns", "vector"
 
+# What a task holds of a row group before it is written, at one byte per indicator.
+_ROW_GROUP_BYTES = 96 << 20
+
 # Spark ignores case in names and misreads dots, so a digest of the level's exact bytes follows its
 # readable beginning. The legend leads from a name back to the whole level.
 _COLUMN_NAME = """concat(feature, '_', nvl(
@@ -98,6 +104,45 @@ class OneHotModel(Model, Stage):
             names[row.feature].append(row.column_name)
         return names
 
+    def write_encoded(self, dataset: DataFrame, folder: str) -> None:
+        """Write ``transform(dataset)`` as a new Parquet table.
+
+        Spark's writer takes a row's cells one by one, which is slow for thousands of indicators. So
+        where Arrow reaches the folder, each task builds and writes whole columns from the rows' slots.
+        """
+        if self.form == VECTOR or not arrow_location(dataset.sparkSession, folder):
+            self.transform(dataset).write.parquet(folder)
+            return
+        slotted, indicators = self.slots(dataset), self.indicators()
+        added = [name for names in indicators.values() for name in names]
+        empty = derive(slotted.limit(0), dict.fromkeys(added, "0")).drop(*self.widths)
+        order, dataset_columns = empty.columns, dataset.columns
+
+        def widened(run: list[pa.RecordBatch]) -> pa.Table:
+            table, digits = pa.Table.from_batches(run), pa.array([0, 1], pa.int32())
+            columns = dict(zip(table.column_names, table.columns))
+            for feature, names in indicators.items():
+                slots = table[feature].fill_null(-1).to_numpy()
+                for slot, name in enumerate(names):
+                    is_set = (slots == slot).view(np.int8)
+                    columns[name] = pa.DictionaryArray.from_arrays(is_set, digits, safe=False)
+            fields = [pa.field(name, columns[name].type, name in dataset_columns) for name in order]
+            return pa.table([columns[name] for name in order], schema=pa.schema(fields))
+
+        def row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+            run, size = [], 0
+            for batch in batches:
+                run.append(batch)
+                if (size := size + batch.nbytes + len(batch) * len(added)) >= _ROW_GROUP_BYTES:
+                    yield widened(run)
+                    run, size = [], 0
+            if run:
+                yield widened(run)
+
+        # Without Arrow's own schema in the files, every reader sees the indicators as plain integers.
+        options = {"store_schema": False, "use_dictionary": dataset_columns, "compression": "zstd"}
+        write_row_groups(slotted, row_groups, empty, folder, **options)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         rows = self.slots(dataset)
         if self.form == VECTOR:

@@ -48,7 +48,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
     rows = Tables(spark, data_dir).earlier
     model = OneHotEncoder(ONE_HOT_FEATURES).fit(rows)
     folder = output_folder(spark, "one_hot_encode", output_dir)
-    model.transform(spread(rows)).write.parquet(f"{folder}/encoded")
+    model.write_encoded(spread(rows), f"{folder}/encoded")
     write_csv(model.legend(), f"{folder}/legend")
     return model.describe(rows, [KEY])
 
@@ -63,7 +63,7 @@ def one_hot_matched(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, "one_hot_matched", output_dir)
 
     def write(name: str, rows: DataFrame) -> None:
-        model.transform(spread(rows)).write.parquet(f"{folder}/encoded/{CAMPAIGN}={name}")
+        model.write_encoded(spread(rows), f"{folder}/encoded/{CAMPAIGN}={name}")
 
     earlier, later = match_columns(tables.earlier, tables.later)
     concurrently(spark, [lambda: write("A", earlier), lambda: write("B", later)])

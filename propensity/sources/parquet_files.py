@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.sql import DataFrame, SparkSession
 
 from propensity import files
 from propensity.functions.literals import quoted
@@ -19,6 +22,56 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def arrow_location(spark: SparkSession, folder: str) -> tuple[FileSystem, str] | None:
+    """How Arrow reaches a folder, or None if only Spark knows its file system."""
+    folder = files.absolute(spark, folder)
+    if folder.startswith("file:"):
+        return LocalFileSystem(), folder.removeprefix("file:")
+    try:
+        return FileSystem.from_uri(folder)
+    except (pa.ArrowException, OSError):
+        return None
+
+
+def write_row_groups(
+    rows: DataFrame,
+    row_groups: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Table]],
+    empty: DataFrame,
+    folder: str,
+    **options: object,
+) -> None:
+    """Write a new table from the row groups that each task makes of its rows, a column at a time.
+
+    ``empty`` has the table's columns, and ``folder`` must have an ``arrow_location``. Only the files of
+    the attempts that Spark accepted enter the table, which appears whole or not at all.
+    """
+    spark = rows.sparkSession
+    if files.exists(spark, folder):
+        raise FileExistsError(f"{folder} already exists")
+    draft = files.OwnFolder(spark, files.absolute(spark, folder).rpartition("/")[0], "_draft")
+    system, attempts = arrow_location(spark, draft.path)
+
+    def write_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, writer = f"{uuid.uuid4().hex}.parquet", None
+        for group in row_groups(batches):
+            writer = writer or pq.ParquetWriter(f"{attempts}/{name}", group.schema, system, **options)
+            writer.write_table(group)
+        if writer:
+            writer.close()
+            yield pa.record_batch({"name": [name]})
+
+    try:
+        written = rows.mapInArrow(write_task, "name string").collect()
+        for number, (name,) in enumerate(written):
+            files.move(spark, f"{draft.path}/{name}", f"{draft.path}/table/part-{number:05}-{name}")
+        if not written:
+            empty.write.parquet(f"{draft.path}/table")
+        files.touch(spark, f"{draft.path}/table/_SUCCESS")
+        files.move(spark, f"{draft.path}/table", folder)
+    finally:
+        draft.remove()
+
+
 def input_files(rows: DataFrame) -> dict[str, str]:
     """The path of each file that ``rows`` reads, under the file's identity."""
     return {files.identity(rows.sparkSession, path): path for path in map(unquote, rows.inputFiles())}

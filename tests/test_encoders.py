@@ -3,9 +3,11 @@ from __future__ import annotations
 import dataclasses
 import hashlib
 
+import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
+from propensity.features import one_hot
 from propensity.features.categorical import CategoricalEncoder
 from propensity.features.one_hot import VECTOR, OneHotEncoder
 from propensity.features.risk import BY_POSITIVES, CombinedRiskEncoder, RiskEncoder, encode_out_of_fold
@@ -147,3 +149,25 @@ def test_the_number_of_levels_decides_the_encoding(spark):
     encoded = CategoricalEncoder(["few", "many"], "y", min_risk_levels=3).fit(rows).transform(rows)
     assert encoded.columns == ["id", "many", "y", indicator("few", "0"), indicator("few", "1"), "few_missing"]
     assert records(encoded)[0] == (0, 0.5, 1, 1, 0, 0)
+
+
+@pytest.mark.parametrize("size", [0, 90])
+def test_indicators_written_by_column_equal_the_transformed_rows(spark, tmp_path, monkeypatch, size):
+    monkeypatch.setattr(one_hot, "_ROW_GROUP_BYTES", 1)
+    rows = spark.range(0, 90, 1, 2).selectExpr(
+        "id",
+        "nullif(string(id % 7), '0') AS level",
+        "timestamp_seconds(id) AS sent",
+        "timestamp_ntz '2024-03-01 10:00:00' AS loaded",
+        "double(nullif(id, 3)) AS amount",
+    )
+    model, folder = OneHotEncoder(["level"]).fit(rows.where("id < 5")), tmp_path / "wide table"
+    rows = rows.where(f"id < {size}")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        model.write_encoded(rows, str(folder))
+    written, expected = spark.read.parquet(str(folder)), model.transform(rows)
+    assert written.dtypes == expected.dtypes and records(written) == records(expected)
+    assert [path.name for path in tmp_path.iterdir()] == [folder.name]
+    assert sum(pq.read_metadata(part).num_row_groups for part in folder.glob("part-*")) == size // 15
+    with pytest.raises(FileExistsError):
+        model.write_encoded(rows, str(folder))
