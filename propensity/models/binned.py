@@ -75,7 +75,7 @@ def _pack(block: Block) -> pa.RecordBatch:
 def _unpack(batches: Iterator[pa.RecordBatch], bin_type: np.dtype) -> Iterator[Block]:
     for batch in batches:
         for cells in zip(*batch.columns):
-            bins, labels, hashes, state = (cell.as_py() for cell in cells)
+            bins, labels, hashes, state = (cell.as_buffer() for cell in cells)
             yield Block(
                 np.frombuffer(bins, bin_type).reshape(-1, len(labels)),
                 np.frombuffer(labels, np.bool_),
