top_prospects: drop outranked scores before the join

Symptom: To pick 100 people per model, every score was shuffled and sorted twice, for the join to the campaigns and again per person.
Evidence: On 0.075 GB, 7.1 million scores entered the first shuffle and 6.8 million rows the second: 196 MB written and read, 18.7 CPU seconds, 120 MB in the largest task.
Fix: Rank one row id in 64 first. Its last place is one that the full list must reach, so whatever comes after it is dropped: lower scores before the join, losing ties right after it. All rows are still read, results are identical, and one row per model is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 560 -> 166 s, shuffle 2.16 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.79 GB, longest task 16 -> 3 s, peak JVM execution memory of a task 789 -> 122 MB; at 6 GB of input CPU 1939 -> 433 s, shuffle 13.09 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 4.77 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 445 -> 436 MB; with hot keys, at 1 GB of input CPU 397 -> 165 s, shuffle 1.92 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.84 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 815 -> 134 MB.

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from propensity.functions.literals import quoted
 from propensity.operators.columns import derive, pick, summarize
+from propensity.operators.lookups import Lookup
 from propensity.operators.ordering import ranked
+from propensity.runtime import BROADCAST_BYTES
+
+# Ranking one key in this many first leaves about this many contenders for each place of a top list.
+_KEYS_PER_TRIAL_KEY = 64
 
 
 def align_labels(scores: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,6 +51,27 @@ def top_entities(scores: DataFrame, groups: Sequence[str], entity: str, count: i
     return derive(numbered.where(f"score_rank <= {count}"), {"score_rank": "int(score_rank)"})
 
 
+def drop_outranked(scores: DataFrame, groups: Sequence[str], entity: str, count: int, key: str) -> DataFrame:
+    """Drop rows that cannot matter to ``top_entities``, which gives the same result for the rest.
+
+    A trial ranks the rows of a share of the ``key`` values. More rows can only raise a group's last
+    place, so whatever comes after it in the trial is out. A group whose list the trial does not fill
+    keeps all its rows. ``scores`` is read twice; if it is a join on ``key``, Spark applies both the
+    trial's filter and the score to beat before that join's shuffle.
+    """
+    trial = scores.where(f"pmod(xxhash64({quoted(key)}), {_KEYS_PER_TRIAL_KEY}) = 0")
+    last_places = top_entities(trial, groups, entity, count).where(f"score_rank = {count}")
+    names = {f"_group_{place}": group for place, group in enumerate(groups)}
+    last = Lookup.of(pick(last_places, [*groups, entity, "score"]).toDF(*names, "_entity", "_score"), names)
+    if not 0 < last.size <= BROADCAST_BYTES.get(scores.sparkSession):
+        return scores
+    same_group = [f"{quoted(group)} = {name}" for name, group in names.items()]
+    # The first test does not need the entity, and so can run before the join that supplies it.
+    for outranked in ("score < _score", f"score <= _score AND {quoted(entity)} > _entity"):
+        scores = scores.join(F.broadcast(last.table), F.expr(" AND ".join([*same_group, outranked])), "anti")
+    return scores
+
+
 def score_matrix(scores: DataFrame, key: str, model: str) -> DataFrame:
     """One row per ``key`` and one column per ``model``, in rising order, with the latest scores."""
     widest = int(scores.sparkSession.conf.get("spark.sql.pivotMaxValues"))

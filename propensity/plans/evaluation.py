@@ -81,7 +81,8 @@ def rank_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_prospects(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """Pick each model's most promising people across both campaigns, each person once."""
     people = Tables(spark, data_dir).labelled_scores("prospect_id")
-    best = scores.top_entities(people, ["model_id"], "prospect_id", count)
+    contenders = scores.drop_outranked(people, ["model_id"], "prospect_id", count, KEY)
+    best = scores.top_entities(contenders, ["model_id"], "prospect_id", count)
     return best.select("model_id", "score_rank", "prospect_id", "score")
 
 
