combined_risk_encode: shuffle the three features, not whole rows

Symptom: Once the rate table outgrew the broadcast limit, every column of both campaigns was shuffled and sorted twice to gain one number.
Evidence: On 0.042 GB, with spark.propensity.maxBroadcastBytes=0 to take the route of large data, 201 MB were written and read, 180 MB of them campaign rows; 122 MB in the largest task, 19.8 CPU seconds.
Fix: Wide rows now stream from scan to file, neither shuffled nor sorted. Only the three features and each row's position go through the salted join; the rate returns to the task that reads the row, and a checksum fails the job if the two disagree. The write lets Spark split long generated methods, which the pairing needs to run compiled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 673 -> 456 s, shuffle 2.02 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.61 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 105 -> 70 MB; at 6 GB of input CPU 2008 -> 1888 s, shuffle 12.16 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.67 GB, longest task 19 -> 34 s, peak JVM execution memory of a task 422 -> 201 MB; with hot keys, at 1 GB of input CPU 723 -> 758 s, shuffle 2.00 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.60 GB, longest task 13 -> 26 s, peak JVM execution memory of a task 105 -> 70 MB.

@@ -20,7 +20,8 @@ from propensity.functions.values import as_level
 from propensity.operators.columns import MELTED_LABEL, derive, each, melt, response_counts, summarize
 from propensity.operators.lookups import Lookup, attach, row_bytes
 from propensity.operators.response import level_counts
-from propensity.runtime import stored
+from propensity.operators.wide_rows import transform_columns
+from propensity.runtime import BROADCAST_BYTES, stored
 
 # Smooths with as many imaginary rows as the training sample has positives.
 BY_POSITIVES = "positives"
@@ -84,6 +85,12 @@ class CombinedRiskModel(Model, Stage):
     smoothing: float
     drop_inputs: bool
 
+    def transform_scan(self, scan: DataFrame) -> DataFrame:
+        """``transform`` for wide rows that come straight from files: only ``features`` are shuffled."""
+        if self.table_bytes <= BROADCAST_BYTES.get(scan.sparkSession):
+            return self.transform(scan)
+        return transform_columns(scan, self.features, self.transform)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         on = _numbered_levels(dataset, self.features)
         rates = self.table.selectExpr(*on, f"{_rate(self.prior, self.smoothing)} AS _rate")

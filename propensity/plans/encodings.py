@@ -20,7 +20,7 @@ from propensity.functions.literals import quoted
 from propensity.operators.columns import derive, match_columns, melt, response_counts
 from propensity.operators.lookups import Lookup, attach
 from propensity.plans.tables import CAMPAIGN_KEYS, KEY, LABEL, Tables
-from propensity.runtime import concurrently, output_folder, spread
+from propensity.runtime import COMPILED_METHODS, concurrently, output_folder, session_settings, spread
 from propensity.sources.campaigns import CAMPAIGN
 from propensity.sources.csv_files import write_csv
 from propensity.sources.parquet_files import write_table
@@ -107,7 +107,10 @@ def combined_risk_encode(
     tables = Tables(spark, data_dir)
     model = CombinedRiskEncoder(COMBINED_FEATURES, LABEL, "combined_risk").fit(tables.earlier)
     folder = output_folder(spark, "combined_risk_encode", output_dir)
-    written = write_table(model.transform(tables.stacked), f"{folder}/encoded", [CAMPAIGN])
+    # With a writer open for each campaign, the wide rows need not be sorted by campaign first.
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables.campaigns) + 1)}
+    with session_settings(spark, COMPILED_METHODS | unsorted):
+        written = write_table(model.transform_scan(tables.stacked), f"{folder}/encoded", [CAMPAIGN])
     return written.select(*CAMPAIGN_KEYS, "combined_risk")
 
 

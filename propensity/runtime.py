@@ -126,7 +126,10 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
     """Change SQL settings for the length of a ``with`` block."""
     with ExitStack() as restore:
         for name, value in values.items():
-            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            if (earlier := spark.conf.get(name)) is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, earlier)
             spark.conf.set(name, value)
         yield
 
