@@ -21,10 +21,16 @@ def align_labels(scores: DataFrame, labels: DataFrame, keys: Sequence[str]) -> D
     """Give every score its ``label`` and a ``status``: 'ok', 'no_label' or 'no_score'.
 
     ``labels`` has one row per key. Both tables grow, so the join strategy is left to adaptive
-    execution, which also splits the partition of a key that is delivered very often.
+    execution, which also splits the partition of a key that is delivered very often. The join is
+    cheapest if ``keys`` run from coarse to fine, such as campaign and then row id.
     """
+    # Spark sorts fastest by a first key that seldom ties. With that key right after the score, the
+    # values that change from row to row also lie together, and the shuffle compresses better.
+    finest_first = list(reversed(keys))
+    others = scores.drop("score", *keys).columns
+    joined = pick(scores, [*others, "score", *finest_first]).join(labels, finest_first, "left")
     status = "CASE WHEN label IS NULL THEN 'no_label' WHEN score IS NULL THEN 'no_score' ELSE 'ok' END"
-    return derive(scores.join(labels, list(keys), "left"), {"status": status})
+    return derive(pick(joined, [*keys, *scores.columns, *labels.columns]), {"status": status})
 
 
 def latest_scores(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
