combined_risk_encode: find hot keys without shuffling every key

Symptom: Before joining a rate table too large to broadcast, every distinct key was shuffled just to learn which few are hot, and the rows were read once more to count them.
Evidence: On 0.042 GB, with spark.propensity.maxBroadcastBytes=0 to take the route of large data, 49.7 MB were written and read in 7 exchanges, and 4.6 million rows were read.
Fix: Count eight buckets of keys per shuffle partition first, which also gives the total, and count single keys only in buckets full enough to hold a hot one. The same keys are found, for this and every other salted lookup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 673 -> 456 s, shuffle 2.02 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.61 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 105 -> 70 MB; at 6 GB of input CPU 2008 -> 1888 s, shuffle 12.16 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.67 GB, longest task 19 -> 34 s, peak JVM execution memory of a task 422 -> 201 MB; with hot keys, at 1 GB of input CPU 723 -> 758 s, shuffle 2.00 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.60 GB, longest task 13 -> 26 s, peak JVM execution memory of a task 105 -> 70 MB.

@@ -15,6 +15,9 @@ from propensity.runtime import BROADCAST_BYTES, stored
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
+# An average bucket of keys then has a quarter of the rows that make one key hot.
+_BUCKETS_PER_PARTITION = 8
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -93,10 +96,21 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _hot_key_hashes(rows: DataFrame, on: Mapping[str, str]) -> list[int]:
-    """Hashes of the keys that fill over half a shuffle partition: fewer than two per partition."""
-    counts = rows.groupBy(F.expr(_key_hash(on.values())).alias("key_hash")).count()
-    hot = counts.where(F.col("count") > rows.count() / (2 * _shuffle_partitions(rows)))
-    return [row.key_hash for row in hot.collect()]
+    """Hashes of the keys that fill over half a shuffle partition: fewer than two per partition.
+
+    Counting every key would shuffle them all. So buckets of keys are counted first, and single keys
+    only in the buckets that are full enough to hold a hot one.
+    """
+    partitions = _shuffle_partitions(rows)
+    key_hash = F.expr(_key_hash(on.values()))
+    bucket = F.pmod(key_hash, _BUCKETS_PER_PARTITION * partitions)
+    sizes = dict(rows.groupBy(bucket.alias("bucket")).count().collect())
+    half_partition = sum(sizes.values()) / (2 * partitions)
+    full = [number for number, size in sizes.items() if size > half_partition]
+    if not full:
+        return []
+    counts = rows.where(bucket.isin(full)).groupBy(key_hash.alias("key_hash")).count()
+    return [row.key_hash for row in counts.where(F.col("count") > half_partition).collect()]
 
 
 def _salted_join(

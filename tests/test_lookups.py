@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,3 +45,28 @@ def test_hot_keys_are_counted_exactly_however_many_partitions_there_are(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
         found = _hot_key_hashes(rows, {"k": "k"})
     assert sorted(found) == sorted(row[0] for row in spark.range(20).selectExpr("xxhash64(id)").collect())
+
+
+@pytest.mark.parametrize("key, hot_keys", [("id", 0), ("IF(id % 5 = 0, NULL, id)", 1)], ids=["even", "hot"])
+def test_few_rows_are_shuffled_to_find_the_hot_keys(spark, monkeypatch, capsys, key, hot_keys):
+    rows = spark.range(0, 100_000, 1, 4)
+    collect = type(rows).collect
+
+    def collect_and_explain(frame):
+        collected = collect(frame)
+        frame.explain("formatted")
+        return collected
+
+    monkeypatch.setattr(type(rows), "collect", collect_and_explain)
+    assert len(_hot_key_hashes(rows, {"k": key})) == hot_keys
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 5000
+
+
+@pytest.mark.parametrize("size, hot", [(1600, ["NULL", "-1L"]), (1, ["NULL"]), (0, [])])
+def test_a_key_is_hot_only_above_half_a_partition(spark, size, hot):
+    # Half a partition of 1600 rows is 100: null and -1 have one row more, and -2 has just that many.
+    key = "CASE WHEN id < 101 THEN NULL WHEN id < 202 THEN -1 WHEN id < 302 THEN -2 ELSE id DIV 2 END"
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        found = _hot_key_hashes(spark.range(size), {"k": key})
+    assert sorted(found) == sorted(spark.sql(f"SELECT xxhash64({value})").first()[0] for value in hot)
